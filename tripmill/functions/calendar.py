@@ -89,17 +89,20 @@ def range_label(times: Sequence[str], ranges: Sequence[TimeRange], fallback: str
 
 def day_period(hour: str) -> str:
     """The period of the day that an hour belongs to. A null hour gets `OTHER_PERIOD`."""
-    cases = " ".join(
-        f"WHEN {_within([hour], first, last)} THEN '{name}'"
-        for name, (first, last) in DAY_PERIODS.items()
-    )
-    return f"CASE {cases} ELSE '{OTHER_PERIOD}' END"
+    periods = [OTHER_PERIOD] * 24
+    for name, (first, last) in DAY_PERIODS.items():
+        periods[first : last + 1] = [name] * (last - first + 1)
+    return _label_at(hour, periods, OTHER_PERIOD)
 
 
 def day_name(weekday: str) -> str:
     """The name of a weekday, where Monday is 0. Null and other numbers get `NO_DAY`."""
-    return f"coalesce(get(array({', '.join(map(literal, DAY_NAMES))}), {weekday}), '{NO_DAY}')"
+    return _label_at(weekday, DAY_NAMES, NO_DAY)
 
 
-def _within(values: Sequence[str], low: object, high: object) -> str:
+def _label_at(number: str, labels: Sequence[str], fallback: str) -> str:
+    return f"coalesce(get(split('{','.join(labels)}', ','), int({number})), '{fallback}')"
+
+
+def _within(values: Sequence[str], low: str, high: str) -> str:
     return f"({' AND '.join(f'{value} >= {low} AND {value} <= {high}' for value in values)})"

@@ -33,7 +33,7 @@ UNREADABLE_TIME = "unreadable_time"
 NOT_AN_INTEGER = "not_an_integer"
 
 # The columns of all services together. Yellow has those of green, one under another name.
-_COMMON_TYPES = GREEN.table_types | FHV.table_types
+TRIP_TYPES = {"service": "string"} | GREEN.table_types | FHV.table_types
 _COMMON_NAMES = {"sf_flag": "store_and_fwd_flag"}
 
 # What tables loaded with legacy values hold in place of a missing value.
@@ -233,8 +233,8 @@ def _join_commonest_code(distinct_rows: str, alias: str) -> str:
 def _common_columns(service: Service) -> dict[str, str]:
     """What each column of `all_trips` holds for the service."""
     own = {_COMMON_NAMES.get(name, name): name for name in service.table_types}
-    values = {name: own.get(name, f"CAST(NULL AS {kind})") for name, kind in _COMMON_TYPES.items()}
-    return {"service": f"'{service.name}'"} | values
+    own["service"] = f"'{service.name}'"
+    return {name: own.get(name, f"CAST(NULL AS {kind})") for name, kind in TRIP_TYPES.items()}
 
 
 def _table_value(field: Field, options: CleaningOptions) -> str:

@@ -16,6 +16,7 @@ from tripmill.runtime import side_by_side
 from tripmill.services import FILE_KEY, SERVICES, Service
 from tripmill.sources.feed import FeedFile, find_feed_files, landed_rows, plain_name, read_feed
 from tripmill.sources.lake import Lake, replace_months
+from tripmill.sources.monthly_parquet import find_monthly_files, read_monthly_files
 
 logger = logging.getLogger(__name__)
 
@@ -55,6 +56,14 @@ def _store_bad_lines(lake: Lake, service: Service, files: Sequence[FeedFile]) ->
     replace_months(lines, lake.quarantine_folder(service), [file.month for file in files])
 
 
+def import_monthly_files(source: str, lake: Lake, services: Collection[Service]) -> None:
+    """Copy these services from a lake of one Parquet file per month, giving them one schema."""
+    for service in services:
+        files = find_monthly_files(lake.spark, source, service)
+        rows = read_monthly_files(lake.spark, files, service)
+        lake.replace_months(service, rows, [file.month for file in files])
+
+
 def read_landed(lake: Lake) -> DataFrame:
     """The raw rows of all services in one frame, with one name for each of the two times."""
     landed = {

@@ -79,8 +79,7 @@ class TripLoader:
         of `files_per_commit` files.
         """
         check_columns(raw, self.service.lake_types, f"raw {self.service.name} rows")
-        months = months_of(raw) if months is None else months
-        pending = sorted(set(months).difference(self.recorded()))
+        pending = self.pending(months_of(raw) if months is None else months)
         loaded = {}
         for start in range(0, len(pending), files_per_commit):
             loaded |= self.load(raw, pending[start : start + files_per_commit])
@@ -89,22 +88,28 @@ class TripLoader:
     def load_strictly(self, raw: DataFrame) -> dict[Month, str]:
         """Load only faultless files, and return for each file `LOADED` or why it was refused."""
         statuses = self._validate(raw)
+        for month, status in statuses.items():
+            if status != LOADED:
+                logger.warning("%s %s is refused: %s", self.service.name, month, status)
         self.load(raw, [month for month, status in statuses.items() if status == LOADED])
         return statuses
 
     def write(self, raw: DataFrame, months: Sequence[Month]) -> None:
-        """Replace these files' trips and quarantined rows."""
-        files = raw.where(filed_in(months))
-
-        def store_trips() -> None:
-            trips = clean_trips(files, self.service, self.options)
-            self.warehouse.replace_partitions(self.trips, _by_file(trips, months), months)
-
-        def store_rejected() -> None:
-            rejected = rejected_rows(files, self.service)
-            self.warehouse.replace_partitions(self.quarantine, rejected, months)
-
-        side_by_side(raw.sparkSession, [store_trips, store_rejected])
+        """Replace these files' trips and quarantined rows, without recording it."""
+        writes = [partial(write, raw, months) for write in (self.write_trips, self.write_quarantine)]
+        side_by_side(raw.sparkSession, writes)
+
+    def write_trips(self, raw: DataFrame, months: Sequence[Month]) -> None:
+        trips = clean_trips(raw.where(filed_in(months)), self.service, self.options)
+        if len(months) > 1:
+            # Otherwise every task writes a small part of every month. Unlike repartitioning,
+            # rebalancing still splits a large month over as many tasks as it needs.
+            trips = trips.hint("rebalance", *FILE_KEY)
+        self.warehouse.replace_partitions(self.trips, trips, months)
+
+    def write_quarantine(self, raw: DataFrame, months: Sequence[Month]) -> None:
+        rejected = rejected_rows(raw.where(filed_in(months)), self.service)
+        self.warehouse.replace_partitions(self.quarantine, rejected, months)
 
     def record(self, raw: DataFrame, months: Sequence[Month]) -> dict[Month, FileCounts]:
         """Count what is stored for these files and add it to the log."""
@@ -128,6 +133,10 @@ class TripLoader:
         """Every file in the log, with the counts of its latest load."""
         return _latest(self._log_entries())
 
+    def pending(self, months: Sequence[Month]) -> list[Month]:
+        """Those of `months` that the log lacks, oldest first."""
+        return sorted(set(months).difference(self.recorded()))
+
     def _log_entries(self) -> list:
         """The whole log, which has one row per load of a monthly file."""
         self.warehouse.declare(self.log)
@@ -161,11 +170,3 @@ class TripLoader:
 def _latest(entries: list) -> dict[Month, FileCounts]:
     in_order = sorted(entries, key=lambda entry: entry.commit_no)
     return {Month(year, month): FileCounts(*numbers) for year, month, *numbers, _ in in_order}
-
-
-def _by_file(trips: DataFrame, months: Sequence[Month]) -> DataFrame:
-    """Regroup a load of several months, or every task would write a small part of each.
-
-    Unlike repartitioning, rebalancing splits a large month over as many tasks as it needs.
-    """
-    return trips.hint("rebalance", *FILE_KEY) if len(months) > 1 else trips

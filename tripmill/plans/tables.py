@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tripmill.frames import aggregate, union_all
-from tripmill.months import Month, months_of
+from tripmill.months import Month, filed_in, months_of
 from tripmill.plans.cleaning import DEFAULT_OPTIONS, CleaningOptions, all_trips, by_service
 from tripmill.plans.loading import TripLoader
 from tripmill.runtime import side_by_side
@@ -31,11 +31,12 @@ def load_services(
     options: CleaningOptions = DEFAULT_OPTIONS,
     *,
     reload: bool = False,
+    strict: bool = False,
 ) -> None:
     """Load the named services side by side.
 
-    Files that are already loaded are skipped unless `reload` is set. An unknown name is refused
-    before anything is written.
+    Files that are already loaded are skipped unless `reload` is set, and `strict` refuses faulty
+    files as a whole. An unknown name is refused before anything is written.
     """
     names = sorted(set(names))
     services = services_named(name for name in names if name != ZONE_SERVICE)
@@ -43,8 +44,13 @@ def load_services(
     def load_trips(service: Service) -> None:
         loader = TripLoader(warehouse, service, options)
         warehouse.declare(loader.trips)
-        load = loader.load if reload else loader.load_new
-        load(lake.read(service), lake.months(service))
+        raw, months = lake.read(service), lake.months(service)
+        if strict:
+            loader.load_strictly(raw.where(filed_in(months if reload else loader.pending(months))))
+        elif reload:
+            loader.load(raw, months)
+        else:
+            loader.load_new(raw, months)
 
     loads = [partial(load_trips, service) for service in services]
     if ZONE_SERVICE in names:
@@ -96,7 +102,7 @@ def table_sizes(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
             f"{len(set(rows.columns).difference(FILE_KEY))} AS column_count",
         )
 
-    return union_all(map(size, names))
+    return union_all(map(size, sorted(set(names))))
 
 
 def load_history(warehouse: Warehouse, services: Sequence[Service] = SERVICES) -> DataFrame:

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmill.months import months_of
 from tripmill.plans.loading import TripLoader
 from tripmill.plans.tables import load_zones, stored_trips, stored_zones
 from tripmill.queries.dataset import Dataset
@@ -47,7 +48,12 @@ def _loaded(
     spark: SparkSession, data_dir: str, services: Sequence[Service], zones: bool = False
 ) -> Warehouse:
     data, warehouse = Dataset(spark, data_dir), Workspace(spark).warehouse
-    loads = [partial(TripLoader(warehouse, each).load, data.raw(each)) for each in services]
+
+    def load_trips(service: Service) -> None:
+        raw = data.raw(service)
+        TripLoader(warehouse, service).write_trips(raw, months_of(raw))
+
+    loads = [partial(load_trips, service) for service in services]
     if zones:
         loads.append(partial(load_zones, data.zones(), warehouse))
     side_by_side(spark, loads)

@@ -26,6 +26,11 @@ class Files:
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = self._jvm.org.apache.hadoop.fs.Path
 
+    def absolute(self, location: str) -> str:
+        """`location` in full, with its scheme."""
+        system, path = self._locate(location)
+        return system.makeQualified(path).toString()
+
     def children(self, folder: str) -> list[Entry]:
         """What a folder holds, without the names that Spark hides. A missing one is an error."""
         system, path = self._locate(folder)

@@ -42,7 +42,9 @@ class Warehouse:
             raise ValueError(f"{database!r} is not a valid database name")
         self.spark = spark
         self.database = database
-        self.location = location or f"{spark.conf.get('spark.sql.warehouse.dir')}/{database}.db"
+        self._files = Files(spark)
+        default_location = f"{spark.conf.get('spark.sql.warehouse.dir')}/{database}.db"
+        self.location = self._files.absolute(location or default_location)
         self._declared: dict[str, Table] = {}
 
     def qualified(self, name: str) -> str:
@@ -95,8 +97,7 @@ class Warehouse:
 
     def _create(self, table: Table) -> None:
         name, folder = self.qualified(table.name), f"{self.location}/{table.name}"
-        files = Files(self.spark)
-        files.make_folder(folder)
+        self._files.make_folder(folder)
         partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})"
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {literal(self.location)}"
@@ -107,5 +108,5 @@ class Warehouse:
             {partitioning if table.partition_by else ""}
             LOCATION {literal(folder)}
         """)
-        if table.partition_by and files.children(folder):
+        if table.partition_by and self._files.children(folder):
             self.spark.catalog.recoverPartitions(name)

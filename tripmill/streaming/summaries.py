@@ -14,7 +14,7 @@ from tripmill.functions.text import tidy_base
 from tripmill.functions.times import from_seconds, to_seconds
 from tripmill.months import filed_in
 from tripmill.operators.timeline import merge_sessions
-from tripmill.plans.cleaning import all_trips, clean_trips
+from tripmill.plans.cleaning import TRIP_TYPES, clean_all_trips
 from tripmill.reports.zone_join import with_zone
 from tripmill.services import FHV, FILE_KEY, METERED, SERVICES, Service
 from tripmill.sources.lake import Lake
@@ -46,19 +46,15 @@ class LiveSummary:
         every: str | None = None,
         max_files: int | None = None,
     ) -> StreamingQuery:
-        no_trips = {each: small_frame(lake.spark, [], each.table_types) for each in self.services}
-        no_shares = self.share(all_trips(no_trips))
+        no_shares = self.share(small_frame(lake.spark, [], TRIP_TYPES))
         shares = Table.like(f"{self.name}_by_file", no_shares, _FILE)
         summary = Table.like(self.name, self.combine(no_shares))
         warehouse.declare(summary)
 
         def update(arrivals: Arrivals) -> None:
-            trips = {
-                service: clean_trips(lake.read(service).where(filed_in(months)), service)
-                for service, months in arrivals.items()
-            }
+            raw = {each: lake.read(each).where(filed_in(arrivals[each])) for each in arrivals}
             files = [(each.name, *month) for each in arrivals for month in arrivals[each]]
-            new_shares = self.share(all_trips(trips)).hint("rebalance", *_FILE)
+            new_shares = self.share(clean_all_trips(raw)).hint("rebalance", *_FILE)
             warehouse.replace_partitions(shares, new_shares, files)
             warehouse.overwrite(summary, self.combine(warehouse.read(shares.name)))
 
