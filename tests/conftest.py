@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_tables import write_tables
 from tripmill.runtime import unique_name
 from tripmill.sources.lake import Lake
 from tripmill.sources.warehouse import Warehouse
@@ -38,6 +39,11 @@ def medium_data() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), rows_per_file=150)
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))

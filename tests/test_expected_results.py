@@ -2,12 +2,33 @@
 
 import pytest
 
+from tests.awkward_tables import write_tables
 from tests.compare import assert_same_rows, open_tables
 from tripmill.queries.catalog import QUERIES
 from tripmill.queries.expected import expected_sql, stated_queries
 
 
+@pytest.mark.parametrize("tables", ["small_data", "awkward_data"])
 @pytest.mark.parametrize("name", stated_queries())
-def test_query_matches_its_sql(spark, small_data, name):
-    result = QUERIES[name](spark, small_data).toArrow()
-    assert_same_rows(open_tables(small_data), result, expected_sql(name))
+def test_query_matches_its_sql(spark, request, name, tables):
+    folder = request.getfixturevalue(tables)
+    result = QUERIES[name](spark, folder).toArrow()
+    assert_same_rows(open_tables(folder), result, expected_sql(name))
+
+
+@pytest.mark.parametrize(
+    ("name", "rows"),
+    [
+        ("csv_to_answers", 0),
+        ("etl_all_services", 4),
+        ("borough_revenue_rollup", 1),
+        ("weekday_hour_demand", 168),
+        ("approx_pickup_shares", 17),
+        ("approx_heavy_routes", 0),
+        ("zone_pagerank", 0),
+        ("zone_demand_forecast", 0),
+        ("zone_profile_clusters", 0),
+    ],
+)
+def test_empty_tables_leave_only_the_fixed_rows(spark, tmp_path, name, rows):
+    assert len(QUERIES[name](spark, write_tables(tmp_path, rows_per_file=0)).collect()) == rows

@@ -22,7 +22,7 @@ _KNOWN_ROUTES = """
 """
 
 
-def solved_pagerank(nodes: list, links: list) -> dict:
+def solved_pagerank(nodes: list, links: list, damping: float = 0.85) -> dict:
     place = {node: number for number, node in enumerate(nodes)}
     size = len(nodes)
     weights = np.zeros((size, size))
@@ -30,7 +30,7 @@ def solved_pagerank(nodes: list, links: list) -> dict:
         weights[place[source], place[target]] = weight
     weights[weights.sum(axis=1) == 0] = 1
     moves = weights / weights.sum(axis=1, keepdims=True)
-    scores = np.linalg.solve(np.eye(size) - 0.85 * moves.T, np.full(size, 0.15 / size))
+    scores = np.linalg.solve(np.eye(size) - damping * moves.T, np.full(size, (1 - damping) / size))
     return dict(zip(nodes, scores, strict=True))
 
 
@@ -58,6 +58,18 @@ def test_pagerank_converges(spark, links):
     assert dict(scores.collect()) == pytest.approx(solved_pagerank(nodes, links), abs=1e-9)
 
 
+def test_pagerank_converges_across_blocks(spark):
+    dice, nodes = random.Random(5), list(range(30))
+    links = [(a, b, dice.randint(1, 9)) for a in nodes[3:] for b in dice.sample(nodes, 4)]
+    scores = graph.pagerank(
+        small_frame(spark, [[node] for node in nodes], {"node": "bigint"}),
+        small_frame(spark, links, LINK_TYPES | {"weight": "bigint"}),
+        damping=0.4,
+        nodes_per_block=10,
+    )
+    assert dict(scores.collect()) == pytest.approx(solved_pagerank(nodes, links, 0.4), abs=1e-9)
+
+
 def test_roots_are_found_at_the_end_of_long_chains_and_cycles(spark):
     ids = random.Random(1).sample(range(-500, 500), 200)
     chain, cycle, alone = ids[:120], ids[120:199], ids[199]

@@ -1,4 +1,4 @@
-"""Loaded trips that reports miss or misplace: late ones, and those without a zone or a season."""
+"""Loaded trips that reports miss or misplace: the late, the implausible and the unlabelled."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from tripmill.frames import aggregate
 from tripmill.functions.calendar import DEFAULT_SEASONS, NO_SEASON, TimeRange
 from tripmill.functions.numbers import money_sum
 from tripmill.functions.text import literal
+from tripmill.functions.times import TRIP_SECONDS
 from tripmill.plans.cleaning import TIME_COLUMNS
 from tripmill.reports.zone_join import with_zone
 from tripmill.services import FILE_KEY
@@ -54,3 +55,16 @@ def unlabelled_seasons(
     END AS reason"""
     unlabelled = trips.where(f"season = {literal(fallback)}")
     return aggregate(unlabelled, ["service", *FILE_KEY, reason], trips="count(*)")
+
+
+def implausible_trips(trips: DataFrame, max_hours: int = 24, max_mph: int = 100) -> DataFrame:
+    """Per file, the loaded trips whose times or speed cannot be right. Loads let them all pass."""
+    return aggregate(
+        trips.selectExpr("*", f"{TRIP_SECONDS} AS seconds"),
+        ["service", *FILE_KEY],
+        trips="count(*)",
+        backwards="count_if(seconds < 0)",
+        instant="count_if(seconds = 0)",
+        too_long=f"count_if(seconds > {max_hours * 3600})",
+        too_fast=f"count_if(seconds > 0 AND distance * 3600 > {max_mph} * seconds)",
+    )

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from tripmill.frames import aggregate
 from tripmill.months import filed_in, months_of
 from tripmill.operators.commonest import commonest
-from tripmill.operators.copies import changed_copies, first_copies
+from tripmill.operators.copies import changed_copies, count_copies, first_copies
 from tripmill.operators.profile import profile_columns
-from tripmill.plans.cleaning import feed_rows, screened_rows
+from tripmill.plans.cleaning import clean_trips, feed_rows, screened_rows
 from tripmill.services import FILE_KEY, Service
 
 
@@ -59,6 +59,20 @@ def delivery_diff(raw: DataFrame, delivery: DataFrame, service: Service) -> Data
     return changed_copies(feed_rows(replaced, service), feed_rows(delivery, service))
 
 
+def stale_table_months(raw: DataFrame, stored: DataFrame, service: Service) -> DataFrame:
+    """Per file, how the `stored` table differs from what loading `raw` now would give.
+
+    A month with missing or surplus rows was landed again or changed by hand, and needs a reload.
+    """
+    return aggregate(
+        count_copies(stored, clean_trips(raw, service)),
+        FILE_KEY,
+        stored_rows="sum(old_copies)",
+        missing_rows="sum(greatest(new_copies - old_copies, 0))",
+        surplus_rows="sum(greatest(old_copies - new_copies, 0))",
+    )
+
+
 def rejection_summary(quarantined: DataFrame, service: Service) -> DataFrame:
     """The rows of a service's quarantine table, in the columns that all services share."""
     return quarantined.selectExpr(

@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.functions.calendar import DEFAULT_SEASONS, three_month_seasons
+from tripmill.months import Month
 from tripmill.plans import tables
 from tripmill.plans.cleaning import CleaningOptions
 from tripmill.plans.export import export_trips
@@ -147,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("load", _load, lake, warehouse, cleaning, result)
     option("--services", nargs="+", choices=tables.TABLE_NAMES, default=list(tables.TABLE_NAMES))
-    option("--reload", action="store_true", help="also load files that are already loaded")
+    option("--reload", nargs="+", type=Month.parse, default=(), metavar="YYYY-MM", help="load anew")
     option("--strict", action="store_true", help="refuse faulty files instead of quarantining rows")
 
     option = command("follow", _follow, feed, lake, warehouse, cleaning)

@@ -34,11 +34,12 @@ DIGITS_PATTERN = r"^[+-]?\d++\z"
 # A field, quoted or bare, and the comma after it.
 _FIELD_PATTERN = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
+_SQL_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "{": r"\u007B", "}": r"\u007D"})
+
 
 def literal(text: str) -> str:
-    """Any text as a SQL string constant."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
-    return f"'{escaped}'"
+    """Any text as a SQL string constant, also in a statement that has `{placeholders}`."""
+    return f"'{text.translate(_SQL_ESCAPES)}'"
 
 
 def tidy_base(base: str) -> str:

@@ -15,12 +15,12 @@ from tripmill.functions.times import TRIP_SECONDS
 from tripmill.models.training import feature_vector, or_prior
 from tripmill.operators.ranking import top
 from tripmill.plans.cleaning import clean_trips
-from tripmill.services import Service
+from tripmill.services import ROUTE, Service
 
-_CHARGES = ("distance", "fare", "extra", "mta_tax", "tolls_amount", "congestion_surcharge")
-_FEATURES = (*_CHARGES, "try_divide(fare, distance)", f"try_divide(fare, {TRIP_SECONDS})")
+_MEASURES = ("distance", "fare", "extra", "mta_tax", "tolls_amount", "congestion_surcharge", *ROUTE)
+_FEATURES = (*_MEASURES, "try_divide(fare, distance)", f"try_divide(fare, {TRIP_SECONDS})")
 
-INPUTS = ("pickup_time", "dropoff_time", *_CHARGES)
+INPUTS = ("pickup_time", "dropoff_time", *_MEASURES)
 
 # The tree tells this many codes apart. A tariff has a handful, and rarer values are typing errors.
 _CLASSES = 32
@@ -53,4 +53,5 @@ def score(trips: DataFrame, path: str) -> DataFrame:
 
 
 def _with_features(trips: DataFrame) -> DataFrame:
-    return trips.withColumn("features", feature_vector(_FEATURES))
+    # A charge of zero says something, so a missing one has to look different.
+    return trips.withColumn("features", feature_vector(_FEATURES, missing=-1))

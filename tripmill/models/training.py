@@ -23,9 +23,9 @@ def hold_out_latest(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
     return trips.where(~latest), trips.where(latest)
 
 
-def feature_vector(features: Sequence[str]) -> Column:
-    """SQL expressions as a dense vector, with zero for null."""
-    values = ", ".join(f"coalesce(double({feature}), 0)" for feature in features)
+def feature_vector(features: Sequence[str], missing: float = 0) -> Column:
+    """SQL expressions as a dense vector, with `missing` for null."""
+    values = ", ".join(f"coalesce(double({feature}), {missing}D)" for feature in features)
     return array_to_vector(F.expr(f"array({values})"))
 
 

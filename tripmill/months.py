@@ -17,6 +17,11 @@ class Month(NamedTuple):
     year: int
     month: int
 
+    @classmethod
+    def parse(cls, text: str) -> Month:
+        day = date.fromisoformat(f"{text}-01")
+        return cls(day.year, day.month)
+
     def __str__(self) -> str:
         return f"{self.year:04d}-{self.month:02d}"
 

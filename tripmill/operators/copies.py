@@ -21,10 +21,14 @@ def first_copies(rows: DataFrame, batch: str) -> DataFrame:
     )
 
 
-def changed_copies(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The distinct rows whose number of copies differs, with `old_copies` and `new_copies`."""
+def count_copies(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The distinct rows of two frames, with their `old_copies` and `new_copies`."""
     both = old.selectExpr("*", "false AS is_new").unionByName(new.selectExpr("*", "true AS is_new"))
-    counts = aggregate(
+    return aggregate(
         both, old.columns, old_copies="count_if(NOT is_new)", new_copies="count_if(is_new)"
     )
-    return counts.where("old_copies != new_copies")
+
+
+def changed_copies(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Those rows of `count_copies` whose number of copies differs."""
+    return count_copies(old, new).where("old_copies != new_copies")

@@ -1,66 +1,75 @@
 """Iterative graph algorithms over frames of `source`, `target` and a value per link.
 
-Every step is a join and an aggregation. The state is cut from its lineage with reliable
-checkpoints, and only one number per pass comes back from the cluster to decide whether to go on.
+The graph stays in the cluster. Each pass cuts its state from its lineage in the shared folder, and
+returns one number by which to decide whether to go on.
 """
 
-from __future__ import annotations
+import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.frames import aggregate, union_all
 from tripmill.runtime import checkpoint, materialize
 
-_STEPS_PER_CHECKPOINT = 8
-_HOPS_PER_CHECKPOINT = 8
+_HOPS_PER_PASS = 4
 
 
 def pagerank(
-    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9
+    nodes: DataFrame,
+    links: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-10,
+    nodes_per_block: int = 1000,
 ) -> DataFrame:
     """The weighted PageRank `score` of every `node`, given `links` with a `weight` among them.
 
-    Steps go on until the scores together move by less than `tolerance` over a pass.
+    Whatever is spread evenly, the undamped part and all that a node without links holds, only
+    scales the result. So this solves score = 1 + what arrives along links, and normalises last.
+
+    It does so by block Jacobi iteration. Nodes are hashed into blocks of bounded size, a task solves
+    the equations of one block, and joins carry scores along the links between blocks. Scores only
+    rise, and passes go on until their sum grows by less than `tolerance` of itself.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
-    count = max(nodes.count(), 1)
-    moves = materialize(_moves(nodes, count, links, damping))
-    scores = nodes.selectExpr("node", f"1D / {count} AS score")
-    change = 1.0
-    while change >= tolerance:
-        previous = scores
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            passed_on = scores.join(moves, F.expr("node <=> source"))
-            scores = aggregate(passed_on, ["target AS node"], score="sum(score * share)")
-        scores = checkpoint(scores)
-        both = scores.unionByName(previous.selectExpr("node", "-score AS score"))
-        moved = aggregate(both, ["node"], moved="abs(sum(score))")
-        change = moved.selectExpr("coalesce(sum(moved), 0D)").first()[0]
-    scores = scores.where("node IS NOT NULL")
-    total = scores.selectExpr("sum(score)").first()[0]
-    return scores.withColumn("score", F.col("score") / total)
-
-
-def _moves(nodes: DataFrame, count: int, links: DataFrame, damping: float) -> DataFrame:
-    """The `share` of its score that each source passes to each target in one step.
-
-    What is spread evenly, namely the undamped part and all that a node without links holds, goes
-    through one extra node with a null id. That takes two links per node instead of one per pair,
-    and needs no total between steps. The extra node keeps half, so that scores cannot oscillate.
-    """
+    blocks = max(math.ceil(nodes.count() / nodes_per_block), 1)
+
+    def block_of(node: str) -> str:
+        return f"pmod(xxhash64({node}), {blocks})"
+
+    def solve_block(terms: pd.DataFrame) -> pd.DataFrame:
+        inflow = terms.groupby("target").inflow.sum()
+        place = inflow.index.get_indexer
+        system = np.eye(len(inflow))
+        np.subtract.at(system, (place(terms.target), place(terms.source)), terms.share.to_numpy())
+        return pd.DataFrame({"node": inflow.index, "score": np.linalg.solve(system, inflow)})
+
     outgoing = aggregate(links, ["source"], outgoing="sum(weight)")
-    sources = nodes.selectExpr("node AS source").join(outgoing, "source", "left")
-    along_links = f"{damping}D * weight / outgoing AS share"
-    return union_all(
-        [
-            links.join(outgoing, "source").selectExpr("source", "target", along_links),
-            sources.selectExpr("source", f"IF(outgoing IS NULL, 1, 1 - {damping}D) AS share"),
-            nodes.selectExpr("node AS target", f"0.5D / {count} AS share"),
-            nodes.sparkSession.sql("SELECT 0.5D AS share"),
-        ]
+    shares = materialize(
+        links.join(outgoing, "source").selectExpr(
+            "source",
+            "target",
+            f"{damping}D * weight / outgoing AS share",
+            f"{block_of('source')} = {block_of('target')} AS within_block",
+        )
     )
+    inner_links = shares.where("within_block").selectExpr("source", "target", "share", "0D AS inflow")
+    base = scores = nodes.selectExpr("node", "1D AS score")
+    previous_total = 0.0
+    while True:
+        arriving = shares.where("NOT within_block").join(scores, F.expr("source = node"))
+        inflows = base.union(aggregate(arriving, ["target"], score="sum(score * share)")).selectExpr(
+            "node AS source", "node AS target", "0D AS share", "score AS inflow"
+        )
+        by_block = inner_links.union(inflows).groupBy(F.expr(block_of("target")))
+        scores = checkpoint(by_block.applyInPandas(solve_block, base.schema))
+        total = scores.selectExpr("coalesce(sum(score), 1D)").first()[0]
+        if blocks == 1 or total - previous_total < tolerance * total:
+            return scores.withColumn("score", F.col("score") / total)
+        previous_total = total
 
 
 def follow_to_roots(pointers: DataFrame) -> DataFrame:
@@ -75,12 +84,12 @@ def follow_to_roots(pointers: DataFrame) -> DataFrame:
     distance = 1
     while distance < nodes:
         onward = jumps.toDF("target", "next_target", "next_lowest")
-        for _ in range(_HOPS_PER_CHECKPOINT - 1):
+        for _ in range(_HOPS_PER_PASS - 1):
             jumps = jumps.join(onward, "target").selectExpr(
                 "source", "next_target AS target", "least(lowest, next_lowest) AS lowest"
             )
         jumps = materialize(jumps)
-        distance *= _HOPS_PER_CHECKPOINT
+        distance *= _HOPS_PER_PASS
     # Each target now lies on a cycle, and its own jump has been around all of that cycle.
     cycles = jumps.selectExpr("source AS target", "lowest AS root")
     return jumps.join(cycles, "target").select("source", "root")
@@ -89,25 +98,30 @@ def follow_to_roots(pointers: DataFrame) -> DataFrame:
 def shortest_paths(links: DataFrame) -> DataFrame:
     """The smallest total `length` between all different nodes that a chain of `links` connects.
 
-    Lengths must not be negative. A pass extends only the paths that the one before improved, and
-    the first pass without improvement is the last.
+    Lengths must be positive. A pass extends only the paths that the one before improved, and only
+    by direct links that no chain has beaten. The first pass without improvement is the last.
     """
-    onward = links.selectExpr("source AS target", "target AS next_target", "length AS next_length")
-    paths = links.selectExpr("source", "target", "length", "true AS improved")
+    tasks = links.sparkSession.sparkContext.defaultParallelism
+    paths = links.selectExpr("source", "target", "length", "true AS improved", "true AS direct")
     while not paths.where("improved").isEmpty():
+        onward = paths.where("direct").selectExpr("source AS target", "target AS next", "length AS leg")
+        # Few rows fan out into many here, so they are spread first, however small they are.
         extended = (
             paths.where("improved")
+            .repartition(tasks, "source")
             .join(onward, "target")
-            .where("source != next_target")
-            .selectExpr("source", "next_target AS target", "length + next_length AS length")
+            .where("source != next")
+            .selectExpr("source", "next AS target", "length + leg AS length")
         )
-        known = paths.selectExpr("source", "target", "length", "length AS known_length")
+        known = paths.selectExpr("source", "target", "length", "length AS known_length", "direct")
+        unbeaten = "min(length) <=> min(known_length)"
         paths = materialize(
             aggregate(
                 union_all([known, extended]),
                 ["source", "target"],
                 length="min(length)",
-                improved="NOT (min(length) <=> min(known_length))",
+                improved=f"NOT ({unbeaten})",
+                direct=f"{unbeaten} AND bool_or(direct)",
             )
         )
-    return paths.drop("improved")
+    return paths.select("source", "target", "length")

@@ -152,17 +152,16 @@ def all_trips(trips: Mapping[Service, DataFrame]) -> DataFrame:
 
 
 def _run(statement: str, raw: Mapping[Service, DataFrame]) -> DataFrame:
-    """Plan a statement in which `_raw` stands for each service's frame."""
-    statement = statement.replace("{", "{{").replace("}", "}}")
+    """Plan a statement over the services' frames, after checking their columns."""
     for service, rows in raw.items():
         check_columns(rows, service.lake_types, f"raw {service.name} rows")
-        statement = statement.replace(_raw(service), f"{{{service.name}}}")
     frames = {service.name: rows for service, rows in raw.items()}
     return next(iter(raw.values())).sparkSession.sql(statement, **frames)
 
 
 def _raw(service: Service) -> str:
-    return f"<{service.name} raw rows>"
+    """The placeholder for a service's frame in a statement."""
+    return f"{{{service.name}}}"
 
 
 def _feed_columns(service: Service) -> str:

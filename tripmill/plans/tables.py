@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -30,13 +30,13 @@ def load_services(
     warehouse: Warehouse,
     options: CleaningOptions = DEFAULT_OPTIONS,
     *,
-    reload: bool = False,
+    reload: Collection[Month] = (),
     strict: bool = False,
 ) -> None:
     """Load the named services side by side.
 
-    Files that are already loaded are skipped unless `reload` is set, and `strict` refuses faulty
-    files as a whole. An unknown name is refused before anything is written.
+    Files that are already loaded are skipped, except those of the months in `reload`. `strict`
+    refuses faulty files as a whole. An unknown name is refused before anything is written.
     """
     names = sorted(set(names))
     services = services_named(name for name in names if name != ZONE_SERVICE)
@@ -45,12 +45,13 @@ def load_services(
         loader = TripLoader(warehouse, service, options)
         warehouse.declare(loader.trips)
         raw, months = lake.read(service), lake.months(service)
+        again = [month for month in months if month in reload]
         if strict:
-            loader.load_strictly(raw.where(filed_in(months if reload else loader.pending(months))))
-        elif reload:
-            loader.load(raw, months)
-        else:
-            loader.load_new(raw, months)
+            loader.load_strictly(raw.where(filed_in({*again, *loader.pending(months)})))
+            return
+        if again:
+            loader.load(raw, again)
+        loader.load_new(raw, months)
 
     loads = [partial(load_trips, service) for service in services]
     if ZONE_SERVICE in names:

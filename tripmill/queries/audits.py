@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.audits import coverage, fares, raw_files
 from tripmill.plans.cleaning import by_service, rejected_rows
+from tripmill.plans.loading import TripLoader
 from tripmill.queries.dataset import Dataset
 from tripmill.queries.workspace import Workspace
 from tripmill.runtime import side_by_side
@@ -54,6 +55,16 @@ def reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_files.delivery_diff(data.raw(YELLOW), data.reissues(YELLOW), YELLOW)
 
 
+def stale_table_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which months of the yellow table are out of date once a later delivery is in the lake."""
+    data, workspace = Dataset(spark, data_dir), Workspace(spark)
+    lake, warehouse = workspace.lake, workspace.warehouse
+    lake.replace_months(YELLOW, data.raw(YELLOW))
+    TripLoader(warehouse, YELLOW).write_trips(lake.read(YELLOW), lake.months(YELLOW))
+    lake.replace_months(YELLOW, data.reissues(YELLOW))
+    return raw_files.stale_table_months(lake.read(YELLOW), warehouse.read(YELLOW.table), YELLOW)
+
+
 def late_rows_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's trips by how many months late or early they are dated."""
     return coverage.late_rows_by_file(Dataset(spark, data_dir).trips())
@@ -70,6 +81,11 @@ def unlabelled_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.unlabelled_seasons(Dataset(spark, data_dir).trips())
 
 
+def implausible_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's trips that run backwards, take no time or over a day, or are too fast."""
+    return coverage.implausible_trips(Dataset(spark, data_dir).trips())
+
+
 def fare_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps between trips' totals and the sums of their charges, per vendor."""
     return fares.fare_reconciliation(Dataset(spark, data_dir).trips(METERED))

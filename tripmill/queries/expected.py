@@ -27,6 +27,7 @@ _VIEWS = (
     "yellow_feed_rows",
     "tidied_trips",
     "replaced_trips",
+    "refund_matches",
     "question_rankings",
 )
 

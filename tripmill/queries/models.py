@@ -48,9 +48,7 @@ def tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_code_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A predicted rate code for the newest file's yellow trips, and for all that lack a code."""
     trips = rate_code.trips_with_reported_code(Dataset(spark, data_dir).raw(YELLOW), YELLOW)
-    history, newest = hold_out_latest(
-        trips.select(*rate_code.INPUTS, *ROUTE, "reported_code", *FILE_KEY)
-    )
+    history, newest = hold_out_latest(trips.select(*rate_code.INPUTS, "reported_code", *FILE_KEY))
     model_path = Workspace(spark).path("rate_code_model")
     rate_code.train(history, model_path)
     scored = rate_code.score(newest.union(history.where("reported_code IS NULL")), model_path)

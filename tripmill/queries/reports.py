@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmill.audits import fares
 from tripmill.functions.calendar import three_month_seasons
 from tripmill.operators.rules import apply_rule
 from tripmill.queries.dataset import Dataset
@@ -63,6 +64,14 @@ def borough_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.borough_revenue_rollup(data.trips(METERED), data.zones())
 
 
+def net_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per drop-off zone name once refunded trips are taken out."""
+    data = Dataset(spark, data_dir)
+    trips = data.trips(METERED)
+    refunded = fares.refunded_trips(trips, data.per_service(fares.refunds, METERED))
+    return revenue.net_zone_revenue(trips, refunded, data.zones())
+
+
 def tips_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tipping by service, payment type and period of the day."""
     return revenue.tips_by_payment(Dataset(spark, data_dir).trips(METERED))

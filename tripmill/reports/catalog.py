@@ -43,6 +43,7 @@ REPORTS = {
     "late_rows_by_file": Report(coverage.late_rows_by_file),
     "unmatched_locations": Report(coverage.unmatched_locations, needs_zones=True),
     "unlabelled_seasons": Report(coverage.unlabelled_seasons),
+    "implausible_trips": Report(coverage.implausible_trips),
     "fare_reconciliation": Report(fares.fare_reconciliation, METERED),
     "route_fare_outliers": Report(fares.route_fare_outliers, METERED),
     "fare_drift_by_file": Report(fares.fare_drift_by_file, METERED),

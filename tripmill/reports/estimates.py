@@ -125,14 +125,15 @@ def heavy_routes(trips: DataFrame, share: float = 0.002) -> DataFrame:
     so the line is drawn at three quarters.
     """
     tracked, reported = math.ceil(16 / share), math.ceil(2 / share)
-    routes = trips.dropna(subset=list(ROUTE)).selectExpr(
-        f"{_ROUTE_TEXT} AS route", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group"
-    )
     sketches = aggregate(
-        routes, ["merge_group"], trips="count(*)", sketch=f"approx_top_k_accumulate(route, {tracked})"
+        trips.dropna(subset=list(ROUTE)).withColumn("task", F.spark_partition_id()),
+        [f"task % {_MERGE_GROUPS}"],
+        trips="count(*)",
+        sketch=f"approx_top_k_accumulate({_ROUTE_TEXT}, {tracked})",
     )
-    merged = sketches.selectExpr(
-        "sum(trips) AS all_trips", f"approx_top_k_combine(sketch, {tracked}) AS sketch"
+    # A constant key leaves no group when there are no sketches, which could not be combined.
+    merged = aggregate(
+        sketches, ["'all'"], all_trips="sum(trips)", sketch="approx_top_k_combine(sketch)"
     )
     return (
         merged.selectExpr("all_trips", f"inline(approx_top_k_estimate(sketch, {reported}))")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.frames import aggregate, union_all
-from tripmill.functions.numbers import money_sum
+from tripmill.functions.numbers import cents, money_sum
 from tripmill.reports.zone_join import with_zone
 from tripmill.services import METERED
 
@@ -44,3 +44,13 @@ def tips_by_payment(trips: DataFrame) -> DataFrame:
         tipped_trips="count_if(tip > 0)",
         tip_rate="try_divide(sum(tip), sum(fare) FILTER (WHERE tip IS NOT NULL))",
     )
+
+
+def net_zone_revenue(trips: DataFrame, refunded: DataFrame, zones: DataFrame) -> DataFrame:
+    """Cents per drop-off zone name, before and after what `audits.fares.refunded_trips` cancels."""
+    paid = trips.selectExpr("dropoff_location_id", f"{cents('total_amount')} AS gross_cents")
+    sums = {name: f"coalesce(sum({name}), 0)" for name in ("gross_cents", "cancelled_cents")}
+    cancelled = refunded.where("loaded_trips > 0").select("dropoff_location_id", "cancelled_cents")
+    locations = aggregate(union_all([paid, cancelled]), ["dropoff_location_id"], **sums)
+    names = aggregate(with_zone(locations, zones, "dropoff_location_id"), ["zone_name"], **sums)
+    return names.selectExpr("*", "gross_cents - cancelled_cents AS net_cents")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import closing
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -22,9 +23,9 @@ class Files:
     """Hadoop's file system calls, so that local, HDFS and object-store paths all work."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._jvm = spark._jvm
+        self._java_class = cache(partial(getattr, spark._jvm))
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = self._jvm.org.apache.hadoop.fs.Path
+        self._path = self._java_class("org.apache.hadoop.fs.Path")
 
     def absolute(self, location: str) -> str:
         """`location` in full, with its scheme."""
@@ -51,10 +52,10 @@ class Files:
     def first_line(self, file: str, encoding: str) -> str:
         """The first line of a gzip file, which takes reading only its start."""
         system, path = self._locate(file)
-        java = self._jvm.java
         with closing(system.open(path)) as stream:
-            text = java.io.InputStreamReader(java.util.zip.GZIPInputStream(stream), encoding)
-            return java.io.BufferedReader(text).readLine() or ""
+            unzipped = self._java_class("java.util.zip.GZIPInputStream")(stream)
+            text = self._java_class("java.io.InputStreamReader")(unzipped, encoding)
+            return self._java_class("java.io.BufferedReader")(text).readLine() or ""
 
     def make_folder(self, folder: str) -> None:
         system, path = self._locate(folder)

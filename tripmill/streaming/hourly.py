@@ -21,59 +21,56 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_KEY = ("hour_start", "pulocationid")
+_TYPES = {"hour_start": "timestamp_ntz", "pulocationid": "bigint", "trips": "bigint"}
 
 
 class HourlyPickups:
-    """Counts a metered service's distinct billable rows.
+    """Counts a service's distinct billable rows in table `counts`.
 
-    Each micro-batch writes only the hours that it changed, as a partition of its own. A replay
-    overwrites that partition, and readers take the latest revision of each hour.
+    Each micro-batch stores what its first-seen rows add to every hour as a partition of its own,
+    which a replay overwrites. The counts are the sum of those additions.
     """
 
     def __init__(self, warehouse: Warehouse, service: Service) -> None:
+        name = f"{service.name}_hourly_pickups"
         self.warehouse = warehouse
         self.service = service
-        types = {
-            "hour_start": "timestamp_ntz",
-            "pulocationid": "bigint",
-            "trips": "bigint",
-            "revision": "bigint",
-        }
-        self.revisions = Table(f"{service.name}_hourly_pickups", types, ["revision"])
+        self.counts = Table(name, _TYPES)
+        self.additions = Table(f"{name}_by_batch", _TYPES | {"batch_id": "bigint"}, ["batch_id"])
 
     def follow(self, raw: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """Count the stream of `raw` rows."""
-
-        def store(changed: DataFrame, batch_id: int) -> None:
-            revised = changed.selectExpr("*", f"{batch_id}L AS revision")
-            self.warehouse.overwrite(self.revisions, revised)
-
-        self.warehouse.declare(self.revisions)
-        writer = self._counts(raw).writeStream.outputMode("update").foreachBatch(store)
+        """Count the stream of `raw` rows. The tables and the checkpoint belong together."""
+        self.warehouse.declare(self.counts)
+        writer = self._first_seen(raw).writeStream.outputMode("update").foreachBatch(self._add)
         with default_settings(raw.sparkSession, _STATE_ON_DISK):
             return start(writer, checkpoint, every)
 
     def read(self) -> DataFrame:
-        """The current count of every hour and zone."""
-        revisions = self.warehouse.read(self.revisions.name)
-        return aggregate(revisions, _KEY, trips="max_by(trips, revision)")
+        return self.warehouse.read(self.counts.name)
+
+    def _first_seen(self, raw: DataFrame) -> DataFrame:
+        """The pickup of each distinct row, in the micro-batch that first brings it.
 
-    def _counts(self, raw: DataFrame) -> DataFrame:
-        # The state compares bytes, and adding zero turns -0.0 into 0.0.
-        content = [
-            f"{field.feed_name} + 0D AS {field.feed_name}"
-            if field.feed_type == "double"
-            else field.feed_name
-            for field in self.service.fields
-        ]
+        `dropDuplicates` would send all copies of a row to one task. An aggregation merges them
+        before the shuffle, and the time of the batch, which a replay keeps, tells new from known.
+        """
+        rows = feed_rows(raw, self.service).where(is_billable(self.service))
+        seen = aggregate(
+            rows.selectExpr("*", "current_timestamp() AS batch_time"),
+            self.service.feed_columns,
+            is_new="min(batch_time) = max(batch_time)",
+        )
         pickup_time = parse_time(self.service.feed_name("pickup_time"))
-        pickups = (
-            feed_rows(raw, self.service)
-            .where(f"{is_billable(self.service)} AND {pickup_time} IS NOT NULL")
-            .selectExpr(*content)
-            .dropDuplicates()
-            .selectExpr(f"{pickup_time} AS pickup_time", "pulocationid")
+        return seen.where("is_new").selectExpr(f"{pickup_time} AS pickup_time", "pulocationid")
+
+    def _add(self, pickups: DataFrame, batch_id: int) -> None:
+        added = aggregate(
+            pickups.where("pickup_time IS NOT NULL"),
+            [f"{hour_start('pickup_time')} AS hour_start", "pulocationid"],
+            trips="count(*)",
+            batch_id=f"{batch_id}L",
         )
-        keys = [f"{hour_start('pickup_time')} AS hour_start", "pulocationid"]
-        return aggregate(pickups, keys, trips="count(*)")
+        self.warehouse.replace_partitions(self.additions, added, [(batch_id,)])
+        additions = self.warehouse.read(self.additions.name)
+        counts = aggregate(additions, ["hour_start", "pulocationid"], trips="sum(trips)")
+        self.warehouse.overwrite(self.counts, counts)
