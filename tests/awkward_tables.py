@@ -92,12 +92,14 @@ def write_tables(folder: Path, rows_per_file: int, seed: int = 0) -> str:
     ids = dice.sample(range(-10_000, 10_000), len(lines))
     line_types = {"line_id": "bigint", "file_name": "string", "line_text": "string"}
     _write(folder, "feed_files", {"file_name": "string", "header_line": "string"}, headers)
-    _write(folder, "feed_lines", line_types, [(n, *line) for n, line in zip(ids, lines, strict=True)])
+    numbered = [(number, *line) for number, line in zip(ids, lines, strict=True)]
+    _write(folder, "feed_lines", line_types, numbered)
     return str(folder)
 
 
 def _trip(dice: random.Random, service: Service) -> dict:
-    trip = {name: dice.choice(_POOLS.get(name, _CHARGES)) for name in map(plain_name, service.feed_columns)}
+    names = map(plain_name, service.feed_columns)
+    trip = {name: dice.choice(_POOLS.get(name, _CHARGES)) for name in names}
     moment = dice.choice(_MOMENTS)
     for name in ("pickup_datetime", "dropoff_datetime"):
         moment += timedelta(seconds=dice.choice(_SECONDS))
@@ -111,7 +113,8 @@ def _raw_rows(dice: random.Random, service: Service, files: dict, rows_per_file:
         for _ in range(rows_per_file):
             trip = dice.choice(trips) if trips and dice.random() < 0.3 else _trip(dice, service)
             if service.metered and dice.random() < 0.15:
-                trip = trip | {name: -(trip[name] or 1.0) for name in ("fare_amount", "total_amount")}
+                refund = {name: -(trip[name] or 1.0) for name in ("fare_amount", "total_amount")}
+                trip = trip | refund
             trips.append(trip | shared | {"file_year": year, "file_month": month})
     dice.shuffle(trips)
     return [[trip[plain_name(name)] for name in service.lake_types] for trip in trips]
@@ -130,6 +133,6 @@ def _line(dice: random.Random, service: Service, columns: list[str]) -> str:
 
 
 def _write(folder: Path, table: str, types: dict[str, str], rows: list) -> None:
-    schema = pa.schema({name: pa.type_for_alias(_ARROW_TYPES[kind]) for name, kind in types.items()})
+    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in types.items()])
     records = [dict(zip(types, row, strict=True)) for row in rows]
     pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{table}.parquet")

@@ -32,7 +32,7 @@ def test_gaps_take_the_commonest_code_of_their_own_file(spark):
     def file(month, *rows):
         return [{"file_month": month, **row} for row in (*rows, {"ratecodeid": NAN, "extra": 9.0})]
 
-    unbillable = [{"ratecodeid": 5.0, "trip_distance": 0.0}, {"ratecodeid": 5.0, "fare_amount": 0.0}]
+    unbillable = [{"ratecodeid": 5.0, name: 0.0} for name in ("trip_distance", "fare_amount")]
     raw = raw_rows(
         spark,
         YELLOW,
@@ -53,11 +53,13 @@ def test_a_gap_is_rejected_if_the_code_that_would_fill_it_is_unfit(spark):
     assert bag(rejected_rows(raw, YELLOW), "file_month", "ratecodeid") == Counter(
         [(1, 1.5), (1, None), (2, 1.5)]
     )
-    assert bag(cleaning_row_counts(raw, YELLOW), "file_month", "rows_loaded") == {(1, 0): 1, (2, 3): 1}
+    counts = cleaning_row_counts(raw, YELLOW)
+    assert bag(counts, "file_month", "rows_loaded") == Counter([(1, 0), (2, 3)])
 
 
 def test_only_distance_and_fare_must_be_positive(spark):
-    failing = [{name: bad} for name in ("trip_distance", "fare_amount") for bad in (0, -1, None, NAN)]
+    tested = ("trip_distance", "fare_amount")
+    failing = [{name: bad} for name in tested for bad in (0, -1, None, NAN)]
     raw = raw_rows(spark, YELLOW, *failing, {"total_amount": 0.0, "passenger_count": None})
     assert bag(clean_trips(raw, YELLOW), "total_amount", "passengers") == {(0.0, None): 1}
 
@@ -76,13 +78,14 @@ def test_rejected_rows_name_their_first_offender(spark):
         ("passengers", "not_an_integer"): 1,
         ("payment_type", "not_an_integer"): 1,
     }
-    assert clean_trips(raw, GREEN).where("payment_type = 1 AND dropoff_time > pickup_time").isEmpty()
+    trips = clean_trips(raw, GREEN)
+    assert trips.where("payment_type = 1 AND dropoff_time > pickup_time").isEmpty()
 
 
 def test_calendar_labels_at_their_edges(spark):
     expected = {
         ("2019-01-07 05:59:59", "2019-01-07 06:00:00"): "winter,5,6,0,Late night,Morning,Monday",
-        ("2019-02-28 21:50:00", "2019-02-28 23:59:59"): "winter,21,23,3,Evening,Late night,Thursday",
+        ("2019-02-28 09:50:00", "2019-02-28 23:59:59"): "winter,9,23,3,Morning,Late night,Thursday",
         ("2019-02-28 21:50:00", "2019-03-01 00:00:00"): "0,21,0,3,Evening,Late night,Thursday",
         ("2019-03-10 02:30:00", "2019-03-10 03:10:00"): "spring,2,3,6,Late night,Late night,Sunday",
         ("2019-07-02 13:00:00", "2019-07-02 11:00:00"): "summer,13,11,1,Afternoon,Morning,Tuesday",

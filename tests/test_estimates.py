@@ -61,7 +61,8 @@ def test_distinct_routes(spark, medium_data, trips):
 def test_heavy_routes(spark, medium_data, trips):
     counts = trips.groupby(list(ROUTE)).size()
     thousandth = counts.sum() / 1000
-    found = {row[:2]: row.trips for row in reports.approx_heavy_routes(spark, medium_data).collect()}
+    routes = reports.approx_heavy_routes(spark, medium_data).collect()
+    found = {row[:2]: row.trips for row in routes}
     assert set(counts[counts >= 2 * thousandth].index) <= found.keys()
     for route, estimate in found.items():
         assert counts[route] >= thousandth

@@ -46,7 +46,11 @@ def floyd_warshall(links: list) -> dict:
 
 @pytest.mark.parametrize(
     "links",
-    [[], [(1, 2, 3), (1, 1, 1), (2, 3, 1), (4, 2, 5)], [(1, 2, 1), (2, 1, 1), (3, 1, 1), (4, 4, 1)]],
+    [
+        [],
+        [(1, 2, 3), (1, 1, 1), (2, 3, 1), (4, 2, 5)],
+        [(1, 2, 1), (2, 1, 1), (3, 1, 1), (4, 4, 1)],
+    ],
     ids=["no links", "dead ends", "closed loops"],
 )
 def test_pagerank_converges(spark, links):
@@ -93,7 +97,9 @@ def test_a_long_chain_beats_a_slow_direct_link(spark):
 def test_zone_pagerank(spark, small_data):
     tables = open_tables(small_data)
     zones = [zone for (zone,) in tables.sql("SELECT locationid FROM zone_lookup").fetchall()]
-    counts = f"SELECT pickup_location_id, dropoff_location_id, count(*) {_KNOWN_ROUTES} GROUP BY ALL"
+    counts = f"""
+        SELECT pickup_location_id, dropoff_location_id, count(*) {_KNOWN_ROUTES} GROUP BY ALL
+    """
     expected = solved_pagerank(zones, tables.sql(with_views(counts)).fetchall())
     found = dict(reports.zone_pagerank(spark, small_data).collect())
     assert found == pytest.approx(expected, abs=1e-9)

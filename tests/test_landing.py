@@ -59,7 +59,8 @@ def test_bad_lines_are_quarantined_with_their_leftmost_fault(lake, feed_folder):
 
 
 def test_a_rerun_replaces_only_the_months_that_it_lands(lake, feed_folder, tmp_path):
-    for name in (JANUARY, FEBRUARY, "fhv_tripdata_2020-01.csv.gz", "fhv_old_tripdata_2019-03.csv.gz"):
+    others = ["fhv_tripdata_2020-01.csv.gz", "fhv_old_tripdata_2019-03.csv.gz"]
+    for name in (JANUARY, FEBRUARY, *others):
         publish(feed_folder, name, [FHV_HEADER, "first", "bad,,,x"])
     land_feed(str(feed_folder), lake, [FHV], [2019, 2020])
     next_year = data_files(tmp_path / "lake/fhv/file_year=2020")
@@ -87,7 +88,9 @@ def test_a_large_gzip_file_is_parsed_by_several_tasks(spark, feed_folder, monkey
 def test_an_archive_is_restored_and_a_long_file_lands_from_its_parts(spark, lake, feed_folder):
     names = [JANUARY, FEBRUARY, "../outside"]
     headers = small_frame(
-        spark, [(name, FHV_HEADER) for name in names], {"file_name": "string", "header_line": "string"}
+        spark,
+        [(name, FHV_HEADER) for name in names],
+        {"file_name": "string", "header_line": "string"},
     )
     long_file = [(100 + number, FEBRUARY, f"K{number}") for number in range(50)]
     lines = small_frame(

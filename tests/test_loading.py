@@ -100,7 +100,8 @@ def test_a_strict_load_takes_a_file_whole_or_not_at_all(spark, warehouse):
     }
     rows = [{"file_month": month, **row} for month, own in files.items() for row in own]
     statuses = TripLoader(warehouse, YELLOW).load_strictly(raw_rows(spark, YELLOW, *rows))
-    assert list(statuses.values()) == ["loaded", "no_rate_code", "unreadable_time", "not_an_integer"]
+    expected = ["loaded", "no_rate_code", "unreadable_time", "not_an_integer"]
+    assert list(statuses.values()) == expected
     assert bag(warehouse.read(YELLOW.table), "file_month") == {1: 1}
 
 

@@ -59,7 +59,8 @@ def test_tip_model(spark, medium_data, trips):
 def test_rate_code_model(spark, medium_data, trips):
     found = models.rate_code_model(spark, medium_data).toPandas()
     newest = trips[trips.newest & (trips.service == "yellow")]
-    in_newest = (found.file_year == newest.file_year.max()) & (found.file_month == newest.file_month.max())
+    year, month = newest.file_year.max(), newest.file_month.max()
+    in_newest = (found.file_year == year) & (found.file_month == month)
     assert in_newest.sum() == len(newest)
     assert found[~in_newest].reported_code.isna().all()
     assert found.predicted_code.notna().all()
@@ -83,7 +84,8 @@ def test_zone_demand_forecast(spark, medium_data, trips):
 def test_zones_lie_nearest_to_their_own_centre(spark, medium_data, trips):
     found = models.zone_profile_clusters(spark, medium_data).toPandas().set_index("location_id")
     known = trips[trips.known_zone.eq(True)]
-    hours = known.groupby(["pickup_location_id", known.pickup_time.dt.hour]).size().unstack(fill_value=0)
+    counts = known.groupby(["pickup_location_id", known.pickup_time.dt.hour]).size()
+    hours = counts.unstack(fill_value=0)
     assert dict(found.trips) == dict(hours.sum(axis=1))
     profiles = hours.div(hours.sum(axis=1), axis=0).loc[found.index]
     centres = profiles.groupby(found.cluster_id).mean()

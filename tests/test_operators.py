@@ -130,10 +130,11 @@ def test_profiles_tell_large_integers_apart_but_not_the_two_zeros(spark):
 
 def test_ties_go_to_the_smaller_label_and_nulls_come_last(spark):
     rows = small_frame(spark, [(None, 5), ("a", 5), ("B", 5), ("A", None), ("c", -1)], EVENT_TYPES)
-    assert [row.key for row in top(rows, "second", "key", 5).collect()] == ["B", "a", None, "c", "A"]
+    ranked = top(rows, "second", "key", 5).collect()
+    assert [row.key for row in ranked] == ["B", "a", None, "c", "A"]
 
 
 def test_a_rule_sees_nulls_and_exact_integers(spark):
     rows = small_frame(spark, [("a", 2**60 + 1), ("b", None), ("c", 2**60 + 1)], EVENT_TYPES)
-    found = apply_rule(rows, "second", lambda value: -1 if value is None else value % 2, "int", "odd")
+    found = apply_rule(rows, "second", lambda n: -1 if n is None else n % 2, "int", "odd")
     assert bag(found, "key", "odd") == Counter([("a", 1), ("b", -1), ("c", 1)])

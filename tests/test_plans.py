@@ -55,4 +55,5 @@ def test_a_question_reads_only_its_columns_and_joins_totals(
 
 
 def test_a_preview_is_limited_before_the_shuffle(final_plan, spark, small_data):
-    assert re.search("WindowGroupLimit.*Partial", final_plan(landing.preview_rows(spark, small_data)))
+    plan = final_plan(landing.preview_rows(spark, small_data))
+    assert re.search("WindowGroupLimit.*Partial", plan)

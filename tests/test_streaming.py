@@ -93,12 +93,16 @@ def test_hourly_counts_ignore_resent_rows_and_take_late_ones(spark, lake, wareho
         pickups.follow(lake.read_stream(YELLOW), str(checkpoint)).awaitTermination()
 
     sent = {"extra": 0.0, "tip_amount": None}
-    lake.replace_months(YELLOW, raw_rows(spark, YELLOW, sent, {"pickup_datetime": "2084-01-01 00:30:00"}))
+    years_ahead = {"pickup_datetime": "2084-01-01 00:30:00"}
+    lake.replace_months(YELLOW, raw_rows(spark, YELLOW, sent, years_ahead))
     catch_up()
     resent = {"file_month": 2, "extra": -0.0, "tip_amount": NAN}
     lake.replace_months(YELLOW, raw_rows(spark, YELLOW, resent, {"file_month": 2, "extra": 1.0}))
     catch_up()
     forget_last_commit(checkpoint)
     catch_up()
-    assert bag(pickups.read()) == {(datetime(2019, 1, 7, 8), 1, 2): 1, (datetime(2084, 1, 1), 1, 1): 1}
+    assert bag(pickups.read()) == {
+        (datetime(2019, 1, 7, 8), 1, 2): 1,
+        (datetime(2084, 1, 1, 0), 1, 1): 1,
+    }
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None

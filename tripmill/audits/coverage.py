@@ -19,7 +19,8 @@ from tripmill.services import FILE_KEY
 def late_rows_by_file(trips: DataFrame) -> DataFrame:
     """Each file's trips by the calendar months that their pickup lies before the file's month."""
     lateness = "(file_year - year(pickup_time)) * 12 + file_month - month(pickup_time)"
-    counts = aggregate(trips, ["service", *FILE_KEY, f"{lateness} AS months_late"], trips="count(*)")
+    keys = ["service", *FILE_KEY, f"{lateness} AS months_late"]
+    counts = aggregate(trips, keys, trips="count(*)")
     return counts.selectExpr(
         "*", "trips / sum(trips) OVER (PARTITION BY service, file_year, file_month) AS share"
     )
@@ -29,7 +30,9 @@ def unmatched_locations(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and revenue per pickup or drop-off id that is null or absent from the zone lookup."""
     sides = trips.selectExpr(
         "service",
-        "stack(2, 'pickup', pickup_location_id, 'dropoff', dropoff_location_id) (side, location_id)",
+        """stack(
+            2, 'pickup', pickup_location_id, 'dropoff', dropoff_location_id
+        ) AS (side, location_id)""",
         "total_amount",
     )
     keys = ["service", "side", "location_id"]

@@ -69,7 +69,7 @@ def refunded_trips(trips: DataFrame, paid_back: DataFrame) -> DataFrame:
 
 
 def route_fare_outliers(trips: DataFrame, spread: float = 1.5) -> DataFrame:
-    """Trips whose fare lies more than `spread` interquartile ranges outside their route's quartiles."""
+    """Trips with a fare over `spread` interquartile ranges outside their route's quartiles."""
     keys = ["service", *ROUTE]
     routed = materialize(trips.select(*keys, "pickup_time", "distance", "fare").dropna(subset=keys))
     counts = aggregate(routed, [*keys, "fare"], trips="count(*)")

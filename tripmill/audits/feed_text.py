@@ -42,7 +42,7 @@ def infer_column_types(headers: DataFrame, lines: DataFrame) -> DataFrame:
         _non_blank(lines)
         .selectExpr("file_name", f"{csv_values('line_text')} AS cells")
         .join(widths, "file_name")
-        .selectExpr("file_name", "posexplode(IF(size(cells) <= width, cells, NULL)) AS (place, cell)")
+        .selectExpr("*", "posexplode(IF(size(cells) <= width, cells, NULL)) AS (place, cell)")
     )
     found = aggregate(
         cells,

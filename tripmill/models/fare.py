@@ -42,5 +42,6 @@ def _with_features(trips: DataFrame) -> DataFrame:
     curve = ["miles", "minutes", "miles * miles", "minutes * minutes", "miles * minutes"]
     cases = ["minutes IS NULL", "service = 'green'"]
     cases += [f"rate_code_id = {code}" for code in _SPECIAL_RATES]
-    own_curves = [f"IF({case}, {term}, 0)" for case in cases for term in ("1", "miles", "miles * miles")]
+    own_terms = ("1", "miles", "miles * miles")
+    own_curves = [f"IF({case}, {term}, 0)" for case in cases for term in own_terms]
     return measured.withColumn("features", feature_vector([*curve, *own_curves]))

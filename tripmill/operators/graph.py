@@ -29,7 +29,7 @@ def pagerank(
     Whatever is spread evenly, the undamped part and all that a node without links holds, only
     scales the result. So this solves score = 1 + what arrives along links, and normalises last.
 
-    It does so by block Jacobi iteration. Nodes are hashed into blocks of bounded size, a task solves
+    The method is block Jacobi. Nodes are hashed into blocks of bounded size, a task solves
     the equations of one block, and joins carry scores along the links between blocks. Scores only
     rise, and passes go on until their sum grows by less than `tolerance` of itself.
     """
@@ -56,15 +56,16 @@ def pagerank(
             f"{block_of('source')} = {block_of('target')} AS within_block",
         )
     )
-    inner_links = shares.where("within_block").selectExpr("source", "target", "share", "0D AS inflow")
+    inner = shares.where("within_block").selectExpr("source", "target", "share", "0D AS inflow")
     base = scores = nodes.selectExpr("node", "1D AS score")
     previous_total = 0.0
     while True:
         arriving = shares.where("NOT within_block").join(scores, F.expr("source = node"))
-        inflows = base.union(aggregate(arriving, ["target"], score="sum(score * share)")).selectExpr(
+        received = aggregate(arriving, ["target"], score="sum(score * share)")
+        inflows = base.union(received).selectExpr(
             "node AS source", "node AS target", "0D AS share", "score AS inflow"
         )
-        by_block = inner_links.union(inflows).groupBy(F.expr(block_of("target")))
+        by_block = inner.union(inflows).groupBy(F.expr(block_of("target")))
         scores = checkpoint(by_block.applyInPandas(solve_block, base.schema))
         total = scores.selectExpr("coalesce(sum(score), 1D)").first()[0]
         if blocks == 1 or total - previous_total < tolerance * total:
@@ -104,7 +105,9 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     tasks = links.sparkSession.sparkContext.defaultParallelism
     paths = links.selectExpr("source", "target", "length", "true AS improved", "true AS direct")
     while not paths.where("improved").isEmpty():
-        onward = paths.where("direct").selectExpr("source AS target", "target AS next", "length AS leg")
+        onward = paths.where("direct").selectExpr(
+            "source AS target", "target AS next", "length AS leg"
+        )
         # Few rows fan out into many here, so they are spread first, however small they are.
         extended = (
             paths.where("improved")

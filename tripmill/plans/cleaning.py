@@ -174,7 +174,9 @@ def _feed_columns(service: Service) -> str:
 def _distinct_rows(service: Service, only: str = "true") -> str:
     # A join on the file key adds this filter to one side. Stated on both, their shuffles are equal.
     in_a_file = "file_year IS NOT NULL AND file_month IS NOT NULL"
-    return f"SELECT DISTINCT {_feed_columns(service)} FROM {_raw(service)} WHERE {in_a_file} AND {only}"
+    return f"""
+        SELECT DISTINCT {_feed_columns(service)} FROM {_raw(service)} WHERE {in_a_file} AND ({only})
+    """
 
 
 def _typed_rows(
@@ -223,7 +225,8 @@ def _join_doubtful_code(service: Service) -> str:
 def _join_commonest_code(distinct_rows: str, alias: str) -> str:
     """Join each file's commonest rate code as `{alias}.code`. The broadcast is a row per month."""
     return f"""LEFT JOIN (
-        SELECT /*+ BROADCAST */ file_year AS year, file_month AS month, mode(ratecodeid, true) AS code
+        SELECT /*+ BROADCAST */ file_year AS year, file_month AS month,
+               mode(ratecodeid, true) AS code
         FROM ({distinct_rows})
         GROUP BY file_year, file_month
     ) AS {alias} ON file_year = {alias}.year AND file_month = {alias}.month"""

@@ -96,7 +96,7 @@ class TripLoader:
 
     def write(self, raw: DataFrame, months: Sequence[Month]) -> None:
         """Replace these files' trips and quarantined rows, without recording it."""
-        writes = [partial(write, raw, months) for write in (self.write_trips, self.write_quarantine)]
+        writes = [partial(each, raw, months) for each in (self.write_trips, self.write_quarantine)]
         side_by_side(raw.sparkSession, writes)
 
     def write_trips(self, raw: DataFrame, months: Sequence[Month]) -> None:
@@ -157,7 +157,9 @@ class TripLoader:
     def _validate(self, raw: DataFrame) -> dict[Month, str]:
         lacks_codes = "count(ratecodeid) = 0" if self.service.metered else "count(*) = 0"
         codes = aggregate(
-            feed_rows(raw, self.service), FILE_KEY, reason=f"IF({lacks_codes}, '{NO_RATE_CODE}', NULL)"
+            feed_rows(raw, self.service),
+            FILE_KEY,
+            reason=f"IF({lacks_codes}, '{NO_RATE_CODE}', NULL)",
         )
         rejections = rejected_rows(raw, self.service).select(*FILE_KEY, "reason").distinct()
         findings = {(Month(*key), reason) for *key, reason in codes.union(rejections).collect()}

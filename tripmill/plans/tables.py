@@ -107,11 +107,12 @@ def table_sizes(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
 
 
 def load_history(warehouse: Warehouse, services: Sequence[Service] = SERVICES) -> DataFrame:
-    """From the load logs, the rows that each file has in its table and the table's size up to it."""
+    """From the load logs, each file's stored rows and its table's size up to that file."""
     logs = {each: warehouse.read(TripLoader(warehouse, each).log.name) for each in services}
     files = aggregate(
         by_service(logs), ["service", *FILE_KEY], rows_loaded="max_by(rows_loaded, commit_no)"
     )
     return files.selectExpr(
-        "*", "sum(rows_loaded) OVER (PARTITION BY service ORDER BY file_year, file_month) table_rows"
+        "*",
+        "sum(rows_loaded) OVER (PARTITION BY service ORDER BY file_year, file_month) AS table_rows",
     )

@@ -37,7 +37,8 @@ def etl_yellow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def etl_fhv_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the for-hire files with the stored values that older readers depend on."""
-    return _load(spark, data_dir, FHV, CleaningOptions(legacy_values=True)).warehouse.read(FHV.table)
+    workspace = _load(spark, data_dir, FHV, CleaningOptions(legacy_values=True))
+    return workspace.warehouse.read(FHV.table)
 
 
 def drop_null_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tripmill.services import FILE_KEY, METERED, ROUTE, YELLOW
 
 
 def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest file's metered trips, each with the fare that earlier months lead one to expect."""
+    """The newest file's metered trips, each with the fare that earlier months would suggest."""
     trips = Dataset(spark, data_dir).trips(METERED)
     history, newest = hold_out_latest(trips.select(*fare.INPUTS, *ROUTE, "fare", *FILE_KEY))
     model_path = Workspace(spark).path("fare_model")
@@ -52,7 +52,8 @@ def rate_code_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model_path = Workspace(spark).path("rate_code_model")
     rate_code.train(history, model_path)
     scored = rate_code.score(newest.union(history.where("reported_code IS NULL")), model_path)
-    return scored.select(*FILE_KEY, *TIME_COLUMNS, *ROUTE, "fare", "reported_code", "predicted_code")
+    shown = [*FILE_KEY, *TIME_COLUMNS, *ROUTE, "fare"]
+    return scored.select(*shown, "reported_code", "predicted_code")
 
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 WITH months AS (
-    SELECT borough, date_trunc('month', pickup_time)::DATE AS month_start, service, count(*) AS trips
+    SELECT
+        borough, date_trunc('month', pickup_time)::DATE AS month_start, service, count(*) AS trips
     FROM trips JOIN zone_lookup ON locationid = pickup_location_id
     WHERE pickup_time IS NOT NULL
     GROUP BY ALL

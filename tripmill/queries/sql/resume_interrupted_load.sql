@@ -1,6 +1,7 @@
 SELECT
     *,
-    sum(rows_loaded) OVER (PARTITION BY service ORDER BY file_year, file_month)::BIGINT AS table_rows
+    sum(rows_loaded) OVER (PARTITION BY service ORDER BY file_year, file_month)::BIGINT
+        AS table_rows
 FROM (
     SELECT
         source AS service, file_year, file_month,

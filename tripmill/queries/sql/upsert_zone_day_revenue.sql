@@ -13,7 +13,8 @@ SELECT
     later.* EXCLUDE (stage),
     CASE
         WHEN earlier.stage IS NULL THEN 'inserted'
-        WHEN earlier.trips = later.trips AND earlier.total_cents = later.total_cents THEN 'unchanged'
+        WHEN (earlier.trips, earlier.total_cents) = (later.trips, later.total_cents)
+            THEN 'unchanged'
         ELSE 'updated'
     END AS change_kind
 FROM (SELECT * FROM totals WHERE stage = 'final') AS later

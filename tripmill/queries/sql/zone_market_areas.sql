@@ -5,7 +5,9 @@ WITH RECURSIVE favourites AS (
         AND pickup_location_id IN (SELECT locationid FROM zone_lookup)
         AND dropoff_location_id IN (SELECT locationid FROM zone_lookup)
     GROUP BY pickup_location_id, dropoff_location_id
-    QUALIFY row_number() OVER (PARTITION BY location_id ORDER BY count(*) DESC, main_destination) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY location_id ORDER BY count(*) DESC, main_destination
+    ) = 1
 ), links(here, there) AS (
     SELECT location_id, main_destination FROM favourites
     UNION

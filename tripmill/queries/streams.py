@@ -35,7 +35,8 @@ def stream_csv_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     feed_folder = workspace.path("feed")
     for wave in _WAVES:
         restore_feed_files(dated.where(wave), lines, feed_folder)
-        ingest.land_arrivals(feed_folder, workspace.lake, workspace.path("progress")).awaitTermination()
+        stream = ingest.land_arrivals(feed_folder, workspace.lake, workspace.path("progress"))
+        stream.awaitTermination()
     return aggregate(
         read_landed(workspace.lake),
         ["service", *FILE_KEY],

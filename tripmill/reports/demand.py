@@ -79,13 +79,14 @@ def weekday_hour_demand(trips: DataFrame) -> DataFrame:
 
 
 def daily_trips_rolling(trips: DataFrame) -> DataFrame:
-    """Each service's trips per date, with a seven-day mean, last week's count and a running total."""
+    """Trips per service and date, with a seven-day mean, last week's count and a running total."""
     days = aggregate(trips, ["service", "to_date(pickup_time) AS pickup_date"], trips="count(*)")
     by_date = "PARTITION BY service ORDER BY unix_date(pickup_date)"
+    a_week_ago = f"{by_date} RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING"
     return days.where("pickup_date IS NOT NULL").selectExpr(
         "*",
         f"sum(trips) OVER ({by_date} RANGE 6 PRECEDING) / 7 AS mean_7d",
-        f"nvl(sum(trips) OVER ({by_date} RANGE BETWEEN 7 PRECEDING AND 7 PRECEDING), 0) week_before",
+        f"coalesce(sum(trips) OVER ({a_week_ago}), 0) AS week_before",
         f"sum(trips) OVER ({by_date}) AS running_trips",
     )
 

@@ -33,7 +33,9 @@ _MERGE_GROUPS = 256
 _ROUTE_TEXT = "pickup_location_id || '>' || dropoff_location_id"
 
 
-def pickup_shares(raw: Mapping[Service, DataFrame], error: float = 0.01, seed: int = 0) -> DataFrame:
+def pickup_shares(
+    raw: Mapping[Service, DataFrame], error: float = 0.01, seed: int = 0
+) -> DataFrame:
     """The share of trips with each season, period and weekday label, to within `error`.
 
     The sample is drawn from the raw rows by a seeded hash. Copies of a row share their fate, so
@@ -99,7 +101,7 @@ def trip_quantiles(
 
 
 def route_sketches(trips: DataFrame) -> DataFrame:
-    """Per service and file, its trips with both locations and a HyperLogLog sketch of their routes."""
+    """Per service and file, its fully located trips and a HyperLogLog sketch of their routes."""
     return aggregate(
         trips.dropna(subset=list(ROUTE)),
         ["service", *FILE_KEY],

@@ -36,7 +36,8 @@ def zone_market_areas(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return (
         destinations.join(roots, "source")
         .join(areas, "root")
-        .selectExpr("source AS location_id", "commonest AS main_destination", "area_id", "area_zones")
+        .select("source", "commonest", "area_id", "area_zones")
+        .withColumnsRenamed({"source": "location_id", "commonest": "main_destination"})
     )
 
 

@@ -14,7 +14,7 @@ from tripmill.services import ROUTE
 
 
 def route_matrix(trips: DataFrame) -> DataFrame:
-    """Per route: its trips, the exact median and 90th percentile of their durations, and revenue."""
+    """Per route: its trips, their exact median and 90th percentile duration, and revenue."""
     durations = aggregate(
         trips.selectExpr("*", f"IF(dropoff_time > pickup_time, {TRIP_SECONDS}, NULL) AS seconds"),
         [*ROUTE, "seconds"],

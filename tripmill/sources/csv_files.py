@@ -39,7 +39,7 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFr
 
 
 def read_zones(spark: SparkSession, path: str) -> DataFrame:
-    """The zone lookup, bound by header name in any order and case. The name may be headed `Zone`."""
+    """The zone lookup, bound by header name in any order and case. `Zone` means `zone_name`."""
     header = [name.lower() for name in spark.read.csv(path, **_DIALECT).columns]
     names = ["zone_name" if name == "zone" else name for name in header]
     if missing := {"locationid", "zone_name"}.difference(names):

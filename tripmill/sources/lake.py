@@ -53,7 +53,9 @@ class Lake:
             reader = reader.option("maxFilesPerTrigger", max_files)
         return reader.schema(ddl(service.lake_types)).parquet(self.folder(service))
 
-    def replace_months(self, service: Service, raw: DataFrame, months: Iterable[Month] = ()) -> None:
+    def replace_months(
+        self, service: Service, raw: DataFrame, months: Iterable[Month] = ()
+    ) -> None:
         """Store whole monthly files in place of earlier versions, leaving the others untouched."""
         check_columns(raw, service.lake_types, f"the {service.name} lake")
         replace_months(raw, self.folder(service), months)

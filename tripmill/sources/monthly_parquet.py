@@ -62,7 +62,7 @@ def read_monthly_files(
 
 
 def read_with_drift(spark: SparkSession, root: str, service: Service) -> DataFrame:
-    """All of a service's rows, with the declared doubles that their file has as `integer_columns`."""
+    """A service's rows, with the declared doubles that their file stores as `integer_columns`."""
     files = find_monthly_files(spark, root, service)
     doubles = {field.feed_name for field in service.fields if field.feed_type == "double"}
 

@@ -73,7 +73,9 @@ class Warehouse:
         """Replace the partitions that `rows` fall in, or all of a table without partitions."""
         self._checked(table, rows).write.insertInto(self.qualified(table.name), overwrite=True)
 
-    def replace_partitions(self, table: Table, rows: DataFrame, partitions: Iterable[tuple]) -> None:
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, partitions: Iterable[tuple]
+    ) -> None:
         """Make `partitions` hold exactly `rows`, even if that leaves some of them empty."""
         self.declare(table)
         name = self.qualified(table.name)
