@@ -1,19 +1,23 @@
 """Every query whose result is stated in SQL returns exactly that."""
 
+from functools import partial
+
 import pytest
 
 from tests.awkward_tables import write_tables
 from tests.compare import assert_same_rows, open_tables
 from tripmill.queries.catalog import QUERIES
 from tripmill.queries.expected import expected_sql, stated_queries
+from tripmill.runtime import side_by_side
 
 
-@pytest.mark.parametrize("tables", ["small_data", "awkward_data"])
 @pytest.mark.parametrize("name", stated_queries())
-def test_query_matches_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
-    result = QUERIES[name](spark, folder).toArrow()
-    assert_same_rows(open_tables(folder), result, expected_sql(name))
+def test_query_matches_its_sql(spark, small_data, awkward_data, name):
+    def compare(folder):
+        result = QUERIES[name](spark, folder).toArrow()
+        assert_same_rows(open_tables(folder), result, expected_sql(name))
+
+    side_by_side(spark, [partial(compare, small_data), partial(compare, awkward_data)])
 
 
 @pytest.mark.parametrize(

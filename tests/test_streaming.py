@@ -1,14 +1,16 @@
 """Streams across stops, replays, late rows and files that are split over micro-batches."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
 from tests.builders import FHV_HEADER, NAN, bag, data_files, publish, raw_rows
+from tripmill.months import Month
 from tripmill.plans.cleaning import clean_trips
 from tripmill.services import FHV, YELLOW
 from tripmill.streaming import ingest, summaries
 from tripmill.streaming.hourly import HourlyPickups
+from tripmill.streaming.sessions import BaseSessions
 
 
 @pytest.fixture
@@ -71,19 +73,40 @@ def test_counts_survive_a_replay_and_follow_a_republished_file(spark, lake, ware
 
 
 def test_a_late_row_joins_two_sessions(spark, lake, warehouse, checkpoint):
-    summary = summaries.base_sessions()
+    sessions = BaseSessions(warehouse)
 
     def deliver(month, *clock_times):
         rows = [
             {"file_month": month, "pickup_datetime": f"2019-03-10 {time}"} for time in clock_times
         ]
         lake.replace_months(FHV, raw_rows(spark, FHV, *rows))
-        summary.follow(lake, warehouse, str(checkpoint)).awaitTermination()
+        sessions.follow(lake, str(checkpoint)).awaitTermination()
         ends = [f"right(string({end}), 8)" for end in ("first_pickup", "last_pickup")]
-        return sorted(bag(warehouse.read(summary.name), *ends, "trips").elements())
+        return sorted(bag(sessions.read(), *ends, "trips").elements())
 
+    joined = [("01:40:00", "02:40:00", 3), ("03:10:01", "03:10:01", 1)]
     assert len(deliver(3, "01:40:00", "02:40:00", "03:10:01")) == 3
-    assert deliver(9, "02:10:00") == [("01:40:00", "02:40:00", 3), ("03:10:01", "03:10:01", 1)]
+    assert deliver(9, "02:10:00") == joined
+    forget_last_commit(checkpoint)
+    assert deliver(9) == joined
+
+
+def test_sessions_cross_periods_and_other_periods_are_not_rewritten(spark, warehouse, tmp_path):
+    sessions = BaseSessions(warehouse, max_gap_seconds=2 * 86_400)
+    days = [datetime(2019, 1, 1) + timedelta(days=2 * number) for number in range(60)]
+
+    def deliver(month, moments):
+        rows = [{"file_month": month, "pickup_datetime": str(moment)} for moment in moments]
+        sessions.apply(clean_trips(raw_rows(spark, FHV, *rows), FHV), [Month(2019, month)])
+        return sorted(bag(sessions.read(), "first_pickup", "last_pickup", "trips").elements())
+
+    apart = [(days[0], days[29], 30), (days[31], days[59], 29)]
+    assert deliver(1, days[:30] + days[31:]) == apart
+    before = data_files(tmp_path / "warehouse" / sessions.by_period.name)
+    assert deliver(2, [days[30]]) == [(days[0], days[59], 60)]
+    after = data_files(tmp_path / "warehouse" / sessions.by_period.name)
+    assert len({file.parent for file in before.keys() - after.keys()}) == 1
+    assert deliver(2, []) == apart
 
 
 def test_hourly_counts_ignore_resent_rows_and_take_late_ones(spark, lake, warehouse, checkpoint):

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tripmill.frames import aggregate, union_all
 from tripmill.functions.numbers import cents
-from tripmill.months import Month, filed_in
-from tripmill.runtime import materialize, side_by_side
+from tripmill.months import Month
+from tripmill.plans.shares import replacing_shares
+from tripmill.runtime import materialize
 from tripmill.services import FILE_KEY, FILE_KEY_TYPES, Service
 from tripmill.sources.warehouse import Table, Warehouse
 
@@ -26,11 +26,7 @@ _TYPES = {
 
 
 class DailyRevenue:
-    """The summary, and beside it each file's share of every key.
-
-    Late rows mean that a date draws on several files. With their shares stored, a key is totalled
-    again without going back to the trips of files that did not change.
-    """
+    """The summary, partitioned by year, and beside it each file's share of every key."""
 
     def __init__(self, warehouse: Warehouse, service: Service) -> None:
         name = f"{service.name}_zone_day_revenue"
@@ -39,35 +35,20 @@ class DailyRevenue:
         self.shares = Table(f"{name}_by_file", _TYPES | FILE_KEY_TYPES, FILE_KEY)
 
     def read(self) -> DataFrame:
-        self.warehouse.declare(self.summary)
-        return self.warehouse.read(self.summary.name).drop("pickup_year")
+        return self.warehouse.open(self.summary).drop("pickup_year")
 
     def apply(self, trips: DataFrame, months: Sequence[Month]) -> DataFrame:
         """Take `trips` as all that the files of `months` now hold.
 
-        Returns the keys that changed, as 'inserted', 'updated' or 'deleted'. The summary is written
-        before the shares and never adds to its own totals, so running this again, also after a
-        failure at any point, gives the same totals.
+        Returns the keys that changed, as 'inserted', 'updated' or 'deleted'. Totals are made from
+        the shares and never added to, so applying a delivery twice leaves them the same.
         """
-        spark = trips.sparkSession
-        delivered, *_ = side_by_side(
-            spark,
-            [
-                lambda: materialize(_file_shares(trips.where(filed_in(months)))),
-                partial(self.warehouse.declare, self.summary),
-                partial(self.warehouse.declare, self.shares),
-            ],
-        )
-        stored = self.warehouse.read(self.shares.name)
-        touched = union_all([delivered, stored.where(filed_in(months))])
-        years = [tuple(row) for row in touched.select("pickup_year").distinct().collect()]
-
-        after = union_all([delivered, stored.where(~filed_in(months))])
-        before = self.warehouse.read(self.summary.name)
-        totals = materialize(_compare(before, after, [year for (year,) in years]))
-        remaining = totals.where("change_kind != 'deleted'").drop("change_kind")
-        self.warehouse.replace_partitions(self.summary, remaining, years)
-        self.warehouse.replace_partitions(self.shares, delivered, months)
+        before = self.warehouse.open(self.summary)
+        new = _file_shares(trips)
+        with replacing_shares(self.warehouse, self.shares, new, months, "pickup_year") as touched:
+            totals = materialize(_compare(before.where(touched.condition), touched.shares))
+            remaining = totals.where("change_kind != 'deleted'").drop("change_kind")
+            self.warehouse.replace_partitions(self.summary, remaining, touched.partitions)
         return totals.where("change_kind != 'unchanged'").select(*KEY, "change_kind")
 
 
@@ -87,15 +68,14 @@ def _file_shares(trips: DataFrame) -> DataFrame:
         *FILE_KEY,
     ]
     amount = f"coalesce(sum({cents('total_amount')}), 0)"
-    return aggregate(trips, keys, trips="count(*)", total_cents=amount).hint("rebalance", *FILE_KEY)
+    return aggregate(trips, keys, trips="count(*)", total_cents=amount)
 
 
-def _compare(summary: DataFrame, shares: DataFrame, years: Sequence[int]) -> DataFrame:
-    """The totals of `shares` in the given years, and how each differs from `summary`."""
+def _compare(summary: DataFrame, shares: DataFrame) -> DataFrame:
+    """The totals of `shares`, and how each differs from `summary`."""
     old = summary.withColumnsRenamed({"trips": "old_trips", "total_cents": "old_cents"})
-    both = union_all([shares, old])
     sums = {name: f"sum({name})" for name in ("trips", "total_cents", "old_trips", "old_cents")}
-    totals = aggregate(both.where(both.pickup_year.isin(years)), [*KEY, "pickup_year"], **sums)
+    totals = aggregate(union_all([shares, old]), [*KEY, "pickup_year"], **sums)
     return totals.selectExpr(
         *_TYPES,
         """CASE

@@ -6,20 +6,26 @@ import logging
 from collections.abc import Collection, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tripmill.frames import aggregate, small_frame
 from tripmill.functions.file_names import feed_file_name, month_text, monthly_parquet_path
 from tripmill.functions.text import is_blank
 from tripmill.plans.cleaning import by_service
 from tripmill.runtime import side_by_side
-from tripmill.services import FILE_KEY, SERVICES, Service
+from tripmill.services import FILE_KEY, FILE_KEY_TYPES, SERVICES, Service
 from tripmill.sources.feed import FeedFile, find_feed_files, landed_rows, plain_name, read_feed
 from tripmill.sources.lake import Lake, replace_months
 from tripmill.sources.monthly_parquet import find_monthly_files, read_monthly_files
 
 logger = logging.getLogger(__name__)
 
+_QUARANTINE_TYPES = {
+    **dict.fromkeys(["file_name", "line_text", "reason", "bad_column"], "string"),
+    **FILE_KEY_TYPES,
+}
+
 
 def land_feed(
     feed_folder: str, lake: Lake, services: Collection[Service], years: Collection[int]
@@ -35,25 +41,29 @@ def land_feed(
 
 def land_files(files: Sequence[FeedFile], lake: Lake) -> None:
     """Replace the months of `files` in the lake and in its quarantine, and no others."""
-    writes = [
-        partial(write, lake, service, own)
+    landings = [
+        partial(_land_service, own, service, lake)
         for service in SERVICES
         if (own := [file for file in files if file.service == service])
-        for write in (_store_good_lines, _store_bad_lines)
     ]
-    side_by_side(lake.spark, writes)
-    logger.info("landed %s", ", ".join(file.name for file in files) or "nothing")
-
-
-def _store_good_lines(lake: Lake, service: Service, files: Sequence[FeedFile]) -> None:
-    rows = landed_rows(read_feed(lake.spark, service, files), service)
-    lake.replace_months(service, rows, [file.month for file in files])
-
-
-def _store_bad_lines(lake: Lake, service: Service, files: Sequence[FeedFile]) -> None:
-    lines = read_feed(lake.spark, service, files).where("reason IS NOT NULL")
-    lines = lines.selectExpr("file_name", "line_text", "reason", "bad_column", *FILE_KEY)
-    replace_months(lines, lake.quarantine_folder(service), [file.month for file in files])
+    side_by_side(lake.spark, landings)
+
+
+def _land_service(files: Sequence[FeedFile], service: Service, lake: Lake) -> None:
+    """Write the good lines, and read again only those files that turned out to have bad ones."""
+    months = [file.month for file in files]
+    seen = Observation()
+    faulty_names = F.expr("collect_set(IF(reason IS NULL, NULL, file_name)) AS names")
+    lines = read_feed(lake.spark, service, files).observe(seen, faulty_names)
+    lake.replace_months(service, landed_rows(lines, service), months)
+    logger.info("landed %s %s", service.name, ", ".join(map(str, months)))
+
+    bad_lines = small_frame(lake.spark, [], _QUARANTINE_TYPES)
+    if names := seen.get["names"]:
+        logger.info("quarantining lines of %s", ", ".join(sorted(names)))
+        faulty = read_feed(lake.spark, service, [file for file in files if file.name in names])
+        bad_lines = faulty.where("reason IS NOT NULL").selectExpr(*_QUARANTINE_TYPES)
+    replace_months(bad_lines, lake.quarantine_folder(service), months)
 
 
 def import_monthly_files(source: str, lake: Lake, services: Collection[Service]) -> None:

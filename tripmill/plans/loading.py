@@ -139,8 +139,7 @@ class TripLoader:
 
     def _log_entries(self) -> list:
         """The whole log, which has one row per load of a monthly file."""
-        self.warehouse.declare(self.log)
-        return self.warehouse.read(self.log.name).collect()
+        return self.warehouse.open(self.log).collect()
 
     def _count(self, raw: DataFrame, months: Sequence[Month]) -> dict[Month, FileCounts]:
         """Rows per file at each stage. Only the file key is read, so no data page is decoded."""

@@ -19,10 +19,11 @@ from tripmill.plans.landing import read_landed
 from tripmill.queries.dataset import Dataset
 from tripmill.queries.workspace import Workspace
 from tripmill.runtime import side_by_side
-from tripmill.services import FILE_KEY, YELLOW, Service
+from tripmill.services import FHV, FILE_KEY, YELLOW, Service
 from tripmill.sources.feed_archive import restore_feed_files
 from tripmill.streaming import ingest, summaries
 from tripmill.streaming.hourly import HourlyPickups
+from tripmill.streaming.sessions import BaseSessions
 
 _WAVES = ("file_month > 6", "file_month <= 6 OR file_month IS NULL")
 
@@ -67,7 +68,10 @@ def stream_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_base_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each for-hire base's unbroken spells of dispatching as files arrive."""
-    return _summarise(Dataset(spark, data_dir), summaries.base_sessions())
+    workspace = Workspace(spark)
+    sessions = BaseSessions(workspace.warehouse)
+    _replay(Dataset(spark, data_dir), [FHV], workspace, partial(sessions.follow, workspace.lake))
+    return sessions.read()
 
 
 def stream_hourly_zone_pickups(spark: SparkSession, data_dir: str) -> DataFrame:

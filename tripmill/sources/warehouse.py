@@ -55,6 +55,11 @@ class Warehouse:
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
+    def open(self, table: Table) -> DataFrame:
+        """Like `read`, but a table that was never written is empty instead of an error."""
+        self.declare(table)
+        return self.read(table.name)
+
     def declare(self, table: Table) -> None:
         """Create the table if it is absent, and refuse an existing one with other columns."""
         if self._declared.get(table.name) == table:

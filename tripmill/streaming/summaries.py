@@ -10,13 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmill.frames import aggregate, small_frame
 from tripmill.functions.numbers import money_sum
-from tripmill.functions.text import tidy_base
-from tripmill.functions.times import from_seconds, to_seconds
 from tripmill.months import filed_in
-from tripmill.operators.timeline import merge_sessions
 from tripmill.plans.cleaning import TRIP_TYPES, clean_all_trips
 from tripmill.reports.zone_join import with_zone
-from tripmill.services import FHV, FILE_KEY, METERED, SERVICES, Service
+from tripmill.services import FILE_KEY, METERED, SERVICES, Service
 from tripmill.sources.lake import Lake
 from tripmill.sources.warehouse import Table, Warehouse
 from tripmill.streaming.arrivals import Arrivals, follow_lake
@@ -30,7 +27,8 @@ class LiveSummary:
 
     `share` reduces trips to rows that still name their service and file, and `combine` makes the
     summary from all such rows. The shares are the stream's state. They are stored by file, so only
-    new files are ever cleaned, and a file that is seen again replaces its share.
+    new files are ever cleaned, and a file that is seen again replaces its share. This suits
+    summaries whose size does not grow with the trips, since all of it is rewritten each time.
     """
 
     name: str
@@ -96,29 +94,3 @@ def zone_revenue(zones: DataFrame) -> LiveSummary:
         )
 
     return LiveSummary("zone_revenue", METERED, share, combine)
-
-
-def base_sessions(max_gap_seconds: int = 30 * 60) -> LiveSummary:
-    """Each for-hire base's spells of dispatching without a longer gap between pickups.
-
-    A file's share is the sessions within it. A late row merges them like any other.
-    """
-
-    def share(trips: DataFrame) -> DataFrame:
-        pickups = trips.selectExpr(
-            *_FILE,
-            f"{tidy_base('dispatching_base_num')} AS base",
-            f"{to_seconds('pickup_time')} AS start",
-        )
-        spans = pickups.dropna().selectExpr("*", "start AS end", "1 AS events")
-        return merge_sessions(spans, [*_FILE, "base"], max_gap_seconds)
-
-    def combine(shares: DataFrame) -> DataFrame:
-        return merge_sessions(shares, ["base"], max_gap_seconds).selectExpr(
-            "base",
-            f"{from_seconds('start')} AS first_pickup",
-            f"{from_seconds('end')} AS last_pickup",
-            "events AS trips",
-        )
-
-    return LiveSummary("base_sessions", [FHV], share, combine)
