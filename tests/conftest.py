@@ -44,6 +44,11 @@ def awkward_data(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), rows_per_file=150)
 
 
+@pytest.fixture(scope="module", params=["medium_data", "awkward_data"])
+def either_data(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))

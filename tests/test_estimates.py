@@ -14,15 +14,15 @@ from tripmill.services import FHV, ROUTE, SERVICES
 
 
 @pytest.fixture(scope="module")
-def trips(medium_data) -> pd.DataFrame:
-    return open_tables(medium_data).sql(with_views("SELECT * FROM trips")).df()
+def trips(either_data) -> pd.DataFrame:
+    return open_tables(either_data).sql(with_views("SELECT * FROM trips")).df()
 
 
-def test_sampled_shares(spark, medium_data, trips):
-    raw = {service: Dataset(spark, medium_data).raw(service) for service in SERVICES}
+def test_sampled_shares(spark, either_data, trips):
+    raw = {service: Dataset(spark, either_data).raw(service) for service in SERVICES}
     shares = pickup_shares(raw, error=0.025, seed=3).toPandas()
     assert len(shares) == 17
-    assert 0 < shares.sample_trips.max() < len(trips) / 3
+    assert shares.sample_trips.max() == pytest.approx(min(len(trips), 12_000), rel=0.1)
     assert list(shares.groupby("dimension").share.sum()) == pytest.approx([1, 1, 1])
     for dimension, label, share, _ in shares.itertuples(index=False):
         assert share == pytest.approx((trips[dimension] == label).mean(), abs=0.025)
@@ -34,9 +34,9 @@ def test_a_sample_that_cleaning_leaves_too_small_is_drawn_again(spark):
     assert {row[1:] for row in shares.collect()} == {("winter", 0.5, 2), ("0", 0.5, 2)}
 
 
-def test_quantile_ranks(spark, medium_data, trips):
+def test_quantile_ranks(spark, either_data, trips):
     files = dict(list(trips.groupby(["service", "file_year", "file_month"])))
-    estimates = reports.approx_trip_quantiles(spark, medium_data).collect()
+    estimates = reports.approx_trip_quantiles(spark, either_data).collect()
     assert len(estimates) == 9 * sum(service != "fhv" for service, *_ in files)
     for *file, measure, pct, n, estimate in estimates:
         values = np.sort(files[tuple(file)][measure].dropna())
@@ -45,12 +45,12 @@ def test_quantile_ranks(spark, medium_data, trips):
         assert np.abs(positions - n * pct / 100).min() <= 0.005 * n + 1
 
 
-def test_distinct_routes(spark, medium_data, trips):
+def test_distinct_routes(spark, either_data, trips):
     located = trips.dropna(subset=list(ROUTE))
     groups = dict(list(located.groupby(["service", "file_year", "file_month"])))
     groups |= {(service, None, None): own for service, own in located.groupby("service")}
     groups["ALL", None, None] = located
-    estimates = reports.approx_distinct_routes(spark, medium_data).collect()
+    estimates = reports.approx_distinct_routes(spark, either_data).collect()
     assert len(estimates) == len(groups)
     for *key, count, routes in estimates:
         group = groups[tuple(key)]
@@ -58,10 +58,10 @@ def test_distinct_routes(spark, medium_data, trips):
         assert routes == pytest.approx(group.groupby(list(ROUTE)).ngroups, rel=0.05, abs=2)
 
 
-def test_heavy_routes(spark, medium_data, trips):
+def test_heavy_routes(spark, either_data, trips):
     counts = trips.groupby(list(ROUTE)).size()
     thousandth = counts.sum() / 1000
-    routes = reports.approx_heavy_routes(spark, medium_data).collect()
+    routes = reports.approx_heavy_routes(spark, either_data).collect()
     found = {row[:2]: row.trips for row in routes}
     assert set(counts[counts >= 2 * thousandth].index) <= found.keys()
     for route, estimate in found.items():

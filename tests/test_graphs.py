@@ -94,25 +94,25 @@ def test_a_long_chain_beats_a_slow_direct_link(spark):
     assert {(a, b): length for a, b, length in found.collect()} == floyd_warshall(links)
 
 
-def test_zone_pagerank(spark, small_data):
-    tables = open_tables(small_data)
+def test_zone_pagerank(spark, either_data):
+    tables = open_tables(either_data)
     zones = [zone for (zone,) in tables.sql("SELECT locationid FROM zone_lookup").fetchall()]
     counts = f"""
         SELECT pickup_location_id, dropoff_location_id, count(*) {_KNOWN_ROUTES} GROUP BY ALL
     """
     expected = solved_pagerank(zones, tables.sql(with_views(counts)).fetchall())
-    found = dict(reports.zone_pagerank(spark, small_data).collect())
+    found = dict(reports.zone_pagerank(spark, either_data).collect())
     assert found == pytest.approx(expected, abs=1e-9)
 
 
-def test_zone_travel_times(spark, small_data):
+def test_zone_travel_times(spark, either_data):
     medians = f"""
         SELECT pickup_location_id, dropoff_location_id,
                list_sort(list(date_diff('second', pickup_time, dropoff_time)))[(count(*) + 1) // 2]
         {_KNOWN_ROUTES} AND pickup_location_id <> dropoff_location_id AND dropoff_time > pickup_time
         GROUP BY ALL
     """
-    links = open_tables(small_data).sql(with_views(medians)).fetchall()
+    links = open_tables(either_data).sql(with_views(medians)).fetchall()
     direct = {(source, target): length for source, target, length in links}
     expected = [(*pair, best, direct.get(pair)) for pair, best in floyd_warshall(links).items()]
-    assert bag(reports.zone_travel_times(spark, small_data)) == Counter(expected)
+    assert bag(reports.zone_travel_times(spark, either_data)) == Counter(expected)

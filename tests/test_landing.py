@@ -30,7 +30,7 @@ def quarantine(lake):
     return lake.spark.read.parquet(lake.quarantine_folder(FHV))
 
 
-def test_each_file_is_bound_by_its_own_header(lake, feed_folder):
+def test_each_file_is_bound_by_its_own_header(lake, feed_folder, caplog):
     quoted = '" K1 ","soon",,"41.0","NA",1,"Café ""q"", b\\"'
     publish(feed_folder, JANUARY, [FHV_HEADER, quoted, quoted, "", "   ", "short", "\t"])
     publish(feed_folder, FEBRUARY, ["DOLOCATIONID,colour,pulocationid", "7,red,8"], "\r\n")
@@ -41,6 +41,7 @@ def test_each_file_is_bound_by_its_own_header(lake, feed_folder):
         ("\t", *[None] * 6, 2019, 1): 1,
         (None, None, None, 8, 7, None, None, 2019, 2): 1,
     }
+    assert f"{FEBRUARY} lacks or adds affiliated_base_number, colour" in caplog.text
 
 
 def test_bad_lines_are_quarantined_with_their_leftmost_fault(lake, feed_folder):

@@ -129,3 +129,20 @@ def test_a_first_month_is_scored_without_history(spark, first_month, query, rows
     predictions = [row[-1] for row in query(spark, first_month).collect()]
     assert len(predictions) == rows
     assert np.isfinite(predictions).all()
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        models.fare_model,
+        models.trip_duration_model,
+        models.tip_model,
+        models.rate_code_model,
+        models.zone_demand_forecast,
+        models.zone_profile_clusters,
+    ],
+)
+def test_odd_rows_get_finite_results(spark, awkward_data, query):
+    results = np.array([row[-1] for row in query(spark, awkward_data).collect()])
+    assert results.size > 0
+    assert (np.isfinite(results) & (results >= 0)).all()

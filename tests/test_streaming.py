@@ -1,5 +1,6 @@
 """Streams across stops, replays, late rows and files that are split over micro-batches."""
 
+import os
 from datetime import datetime, timedelta
 
 import pytest
@@ -36,6 +37,8 @@ def test_published_files_land_once_each(lake, checkpoint, tmp_path):
     catch_up()
     landed = data_files(tmp_path / "lake/fhv/file_year=2031")
     publish(feed_folder, "fhv_tripdata_2019-01.csv.gz", ["DOlocationID,PUlocationID", "4,3"])
+    long_ago = datetime(2019, 2, 1).timestamp()
+    os.utime(feed_folder / "fhv_tripdata_2019-01.csv.gz", (long_ago, long_ago))
     catch_up()
     forget_last_commit(checkpoint)
     catch_up()

@@ -51,6 +51,9 @@ def land_files(files: Sequence[FeedFile], lake: Lake) -> None:
 
 def _land_service(files: Sequence[FeedFile], service: Service, lake: Lake) -> None:
     """Write the good lines, and read again only those files that turned out to have bad ones."""
+    for file in files:
+        if file.unbound_columns:
+            logger.warning("%s lacks or adds %s", file.name, ", ".join(file.unbound_columns))
     months = [file.month for file in files]
     seen = Observation()
     faulty_names = F.expr("collect_set(IF(reason IS NULL, NULL, file_name)) AS names")

@@ -142,7 +142,7 @@ class TripLoader:
         return self.warehouse.open(self.log).collect()
 
     def _count(self, raw: DataFrame, months: Sequence[Month]) -> dict[Month, FileCounts]:
-        """Rows per file at each stage. Only the file key is read, so no data page is decoded."""
+        """Rows per file at each stage. Only the file key is read."""
         stored = [self.warehouse.read(table.name) for table in (self.quarantine, self.trips)]
         marked = union_all(
             rows.where(filed_in(months)).selectExpr(*FILE_KEY, f"{stage} AS stage")
@@ -154,7 +154,7 @@ class TripLoader:
         return dict.fromkeys(months, FileCounts()) | counts
 
     def _validate(self, raw: DataFrame) -> dict[Month, str]:
-        lacks_codes = "count(ratecodeid) = 0" if self.service.metered else "count(*) = 0"
+        lacks_codes = "count(ratecodeid) = 0" if self.service.metered else "false"
         codes = aggregate(
             feed_rows(raw, self.service),
             FILE_KEY,

@@ -57,8 +57,9 @@ def dropoff_to_next_pickup(trips: DataFrame) -> DataFrame:
         ) AS (location_id, second, is_target)""",
     ).dropna()
     period = day_period(f"pmod(second, {SECONDS_PER_DAY}) DIV 3600")
-    waits = wait_for_next(ends, ["service", "location_id"])
-    keys = ["service", "location_id", "dropoff_timeofday"]
+    # The key with the most values leads, which lets a sort decide most comparisons on it alone.
+    waits = wait_for_next(ends, ["location_id", "service"])
+    keys = ["location_id", "service", "dropoff_timeofday"]
     counts = aggregate(
         waits.selectExpr("*", f"{period} AS dropoff_timeofday"),
         [*keys, "wait"],
@@ -67,7 +68,7 @@ def dropoff_to_next_pickup(trips: DataFrame) -> DataFrame:
     )
     return aggregate(
         running_totals(materialize(counts), keys, "wait", ["matched"], SECONDS_PER_DAY),
-        keys,
+        ["service", "location_id", "dropoff_timeofday"],
         dropoffs="sum(dropoffs)",
         matched="sum(matched)",
         median_wait_seconds=quantile("wait", "matched", 0.5),

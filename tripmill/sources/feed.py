@@ -5,6 +5,7 @@ A feed file is one gzip file, or a folder of that name whose gzip parts all repe
 
 from __future__ import annotations
 
+import csv
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -47,6 +48,12 @@ class FeedFile:
     header_line: str
     parts: Sequence[Entry]
 
+    @property
+    def unbound_columns(self) -> list[str]:
+        """The columns that only the header or only the service has. They do not land."""
+        header = {plain_name(name.lower()) for name in next(csv.reader([self.header_line]))}
+        return sorted(header.symmetric_difference(map(plain_name, self.service.feed_columns)))
+
 
 def find_feed_files(
     spark: SparkSession, folder: str, wanted: Callable[[Service, Month], bool]

@@ -8,6 +8,11 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# By default a file stream skips files a week older than the newest that it has seen, which would
+# lose an old month that is copied in with its time stamp. A file that is replaced before it is
+# read needs no error, because its successor follows.
+FILE_STREAM_OPTIONS = {"maxFileAge": "36500d", "ignoreMissingFiles": True}
+
 
 class Entry(NamedTuple):
     path: str

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill.frames import check_columns, ddl
 from tripmill.months import Month
 from tripmill.services import FILE_KEY, Service
-from tripmill.sources.files import Files
+from tripmill.sources.files import FILE_STREAM_OPTIONS, Files
 from tripmill.sources.partitions import partition_path, write_and_find_stale
 
 
@@ -47,8 +47,7 @@ class Lake:
     def read_stream(self, service: Service, max_files: int | None = None) -> DataFrame:
         """The service's rows as they arrive, at most `max_files` Parquet parts to a batch."""
         self.create([service])
-        # A month may be replaced before its first parts are read. Their successors then follow.
-        reader = self.spark.readStream.option("ignoreMissingFiles", True)
+        reader = self.spark.readStream.options(**FILE_STREAM_OPTIONS)
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
         return reader.schema(ddl(service.lake_types)).parquet(self.folder(service))

@@ -15,6 +15,7 @@ from tripmill.plans.loading import TripLoader
 from tripmill.runtime import side_by_side
 from tripmill.services import SERVICES, Service
 from tripmill.sources.feed import find_feed_files
+from tripmill.sources.files import FILE_STREAM_OPTIONS
 from tripmill.sources.lake import Lake
 from tripmill.sources.warehouse import Warehouse
 from tripmill.streaming.arrivals import Arrivals, follow_lake, start
@@ -36,7 +37,7 @@ def land_arrivals(
 
     lake.create(SERVICES)
     files = lake.spark.readStream.load(
-        feed_folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True
+        feed_folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, **FILE_STREAM_OPTIONS
     )
     names = files.selectExpr("regexp_extract(path, '.*/([^/]*_tripdata_[^/]*)') AS file_name")
     return start(names.writeStream.foreachBatch(land), checkpoint, every)
