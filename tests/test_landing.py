@@ -77,11 +77,21 @@ def test_a_rerun_replaces_only_the_months_that_it_lands(lake, feed_folder, tmp_p
     assert data_files(tmp_path / "lake/fhv/file_year=2020") == next_year
 
 
+def test_parts_land_whatever_their_names_but_only_under_one_header(lake, feed_folder):
+    publish(feed_folder, JANUARY, [])
+    publish(feed_folder, f"{FEBRUARY}/fhv_tripdata_2019-02-a.csv.gz", [FHV_HEADER, "K1"])
+    land_feed(str(feed_folder), lake, [FHV], [2019])
+    publish(feed_folder, f"{FEBRUARY}/other.csv.gz", ["SR_Flag,PUlocationID", "1,2"])
+    with pytest.raises(Exception, match="other.csv.gz"):
+        land_feed(str(feed_folder), lake, [FHV], [2019])
+    assert bag(lake.read(FHV), "file_month", "dispatching_base_num") == {(2, "K1"): 1}
+
+
 def test_a_large_gzip_file_is_parsed_by_several_tasks(spark, feed_folder, monkeypatch):
     publish(feed_folder, JANUARY, [FHV_HEADER, *[f"K{number}" for number in range(100)]])
     monkeypatch.setattr(feed, "_GZIP_BYTES_PER_TASK", 100)
     files = feed.find_feed_files(spark, str(feed_folder), lambda service, month: True)
-    tasks = bag(feed.read_feed(spark, FHV, files), "spark_partition_id()")
+    tasks = bag(feed.read_feed(spark, files), "spark_partition_id()")
     assert len(tasks) > 1
     assert tasks.total() == 100
 

@@ -33,6 +33,11 @@ def feed_name_parts(name: str) -> list[str]:
     return [f"{service} AS service", f"int({year}) AS file_year", f"int({month}) AS file_month"]
 
 
+def feed_name_in(path: str) -> str:
+    """The name of the feed file that a path is, or is a part of; empty if there is none."""
+    return f"regexp_extract({path}, r'/({_name_pattern(FEED_SUFFIX)})(/|$)')"
+
+
 def month_text(month: str) -> str:
     """A month number as two digits."""
     return f"lpad(string({month}), 2, '0')"

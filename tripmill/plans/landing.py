@@ -57,14 +57,14 @@ def _land_service(files: Sequence[FeedFile], service: Service, lake: Lake) -> No
     months = [file.month for file in files]
     seen = Observation()
     faulty_names = F.expr("collect_set(IF(reason IS NULL, NULL, file_name)) AS names")
-    lines = read_feed(lake.spark, service, files).observe(seen, faulty_names)
+    lines = read_feed(lake.spark, files).observe(seen, faulty_names)
     lake.replace_months(service, landed_rows(lines, service), months)
     logger.info("landed %s %s", service.name, ", ".join(map(str, months)))
 
     bad_lines = small_frame(lake.spark, [], _QUARANTINE_TYPES)
     if names := seen.get["names"]:
         logger.info("quarantining lines of %s", ", ".join(sorted(names)))
-        faulty = read_feed(lake.spark, service, [file for file in files if file.name in names])
+        faulty = read_feed(lake.spark, [file for file in files if file.name in names])
         bad_lines = faulty.where("reason IS NOT NULL").selectExpr(*_QUARANTINE_TYPES)
     replace_months(bad_lines, lake.quarantine_folder(service), months)
 

@@ -34,17 +34,20 @@ def write_csv(
 
 
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
-    """Read files whose columns are `types`, in that order. A malformed row fails the job."""
-    return spark.read.csv(path, schema=ddl(types), multiLine=True, mode="FAILFAST", **_DIALECT)
+    """Read files whose columns are `types`, in that order. Anything else fails the job."""
+    return spark.read.csv(
+        path, schema=ddl(types), enforceSchema=False, multiLine=True, mode="FAILFAST", **_DIALECT
+    )
 
 
 def read_zones(spark: SparkSession, path: str) -> DataFrame:
     """The zone lookup, bound by header name in any order and case. `Zone` means `zone_name`."""
-    header = [name.lower() for name in spark.read.csv(path, **_DIALECT).columns]
-    names = ["zone_name" if name == "zone" else name for name in header]
+    header = spark.read.csv(path, **_DIALECT).columns
+    names = ["zone_name" if name == "zone" else name for name in map(str.lower, header)]
     if missing := {"locationid", "zone_name"}.difference(names):
         raise SchemaMismatch(f"{path} has no column {' or '.join(sorted(missing))}")
-    zones = read_csv(spark, path, {name: ZONE_TYPES.get(name, "string") for name in names})
+    types = [ZONE_TYPES.get(name, "string") for name in names]
+    zones = read_csv(spark, path, dict(zip(header, types, strict=True))).toDF(*names)
     return zones.selectExpr(
         *[name if name in names else f"string(NULL) AS {name}" for name in ZONE_TYPES]
     )

@@ -7,14 +7,21 @@ from __future__ import annotations
 
 import csv
 import re
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from tripmill.frames import small_frame
-from tripmill.functions.file_names import FEED_SUFFIX, feed_name_parts, parse_file_name
+from pyspark.sql.types import StructType
+
+from tripmill.frames import small_frame, union_all
+from tripmill.functions.file_names import (
+    FEED_SUFFIX,
+    feed_name_in,
+    feed_name_parts,
+    parse_file_name,
+)
 from tripmill.functions.text import (
     csv_fields,
     csv_values,
@@ -69,19 +76,12 @@ def find_feed_files(
     return found
 
 
-def read_feed(spark: SparkSession, service: Service, files: Sequence[FeedFile]) -> DataFrame:
-    """`parse_lines` over files of one service, in one scan however their headers differ."""
-    scan = spark.read.csv(
-        [file.path for file in files],
-        schema="line_text string",
-        header=True,
-        encoding=ENCODING,
-        recursiveFileLookup=True,
-        **_WHOLE_LINES,
-    )
-    prefix = f"'{service.name}_tripdata_'"
-    rest = f"substring_index(substring_index(_metadata.file_path, {prefix}, -1), '/', 1)"
-    lines = scan.selectExpr(f"{prefix} || {rest} AS file_name", "line_text")
+def read_feed(spark: SparkSession, files: Sequence[FeedFile]) -> DataFrame:
+    """`parse_lines` over files that `find_feed_files` found."""
+    paths_by_header = defaultdict(list)
+    for file in files:
+        paths_by_header[file.header_line].append(file.path)
+    lines = union_all(_read_lines(spark, *layout) for layout in paths_by_header.items())
     sizes = [part.size for file in files for part in file.parts]
     if max(sizes) > _GZIP_BYTES_PER_TASK:
         tasks = max(sum(sizes) // _GZIP_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
@@ -129,6 +129,20 @@ def plain_name(column: str) -> str:
     return re.sub(_METER_PREFIX, "", column)
 
 
+def _read_lines(spark: SparkSession, header: str, paths: list[str]) -> DataFrame:
+    """The lines below the header. A part that starts with any other header fails the job."""
+    scan = spark.read.csv(
+        paths,
+        schema=StructType().add(header, "string"),
+        header=True,
+        enforceSchema=False,
+        encoding=ENCODING,
+        recursiveFileLookup=True,
+        **_WHOLE_LINES,
+    )
+    return scan.selectExpr(feed_name_in("_metadata.file_path"), "*").toDF("file_name", "line_text")
+
+
 def _layouts(headers: DataFrame) -> DataFrame:
     """Per file, the numeric `kinds` of its columns and the `positions` of its service's fields."""
 

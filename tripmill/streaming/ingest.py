@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmill.functions.file_names import FEED_SUFFIX, parse_file_name
+from tripmill.functions.file_names import FEED_SUFFIX, feed_name_in, parse_file_name
 from tripmill.plans.cleaning import DEFAULT_OPTIONS, CleaningOptions
 from tripmill.plans.landing import land_files
 from tripmill.plans.loading import TripLoader
@@ -39,7 +39,7 @@ def land_arrivals(
     files = lake.spark.readStream.load(
         feed_folder, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, **FILE_STREAM_OPTIONS
     )
-    names = files.selectExpr("regexp_extract(path, '.*/([^/]*_tripdata_[^/]*)') AS file_name")
+    names = files.selectExpr(feed_name_in("path"))
     return start(names.writeStream.foreachBatch(land), checkpoint, every)
 
 
