@@ -30,6 +30,10 @@ def test_from_published_files_to_answers_reports_and_exports(spark, tmp_path, ca
         ("Friday", 2): 1,
     }
 
+    main(["load", *lake, *warehouse, "--services", "fhv", "--reload", "2020-05"])
+    stored = spark.read.parquet(f"{tmp_path}/warehouse/fhv_tripdata")
+    assert bag(stored, "file_month", "season") == {(4, "spring"): 1, (5, "0"): 1}
+
     main(["report", "monthly_service_share", *lake, *warehouse])
     assert "North" in capsys.readouterr().out
     main(["export", "fhv", f"{tmp_path}/export", *warehouse])

@@ -119,6 +119,12 @@ def test_copies_treat_nulls_as_equal(spark):
     assert bag(changed_copies(old, new)) == Counter(changes)
 
 
+def test_batches_are_counted_beyond_one_word_of_bits(spark):
+    rows = small_frame(spark, [("a", batch % 130) for batch in range(200)], EVENT_TYPES)
+    assert bag(first_copies(rows, "second")) == {("a", 0, 200, 130): 1}
+    assert first_copies(rows.where("false"), "second").isEmpty()
+
+
 def test_profiles_tell_large_integers_apart_but_not_the_two_zeros(spark):
     types = {"key": "int", "id": "bigint", "amount": "double", "name": "string"}
     rows = small_frame(spark, [(1, 2**60, 0.0, "é😀"), (1, 2**60 + 1, -0.0, None)], types)

@@ -11,13 +11,21 @@ def first_copies(rows: DataFrame, batch: str) -> DataFrame:
     """One row per distinct combination of all columns but `batch`, with its `first_batch`.
 
     Adds `copies`, the number of occurrences, and `batches`, the number of batches that hold one.
+    `batch` is an integer with few values, such as a month. Each gets a bit in a mask, which saves
+    the second shuffle of whole rows that a distinct count would take.
     """
+    numbers = [str(number) for (number,) in rows.select(batch).dropna().distinct().collect()]
+    place = f"int(array_position(array({', '.join(numbers) or 0}), {batch}))"
+    masks = [
+        f"bit_or(IF({place} DIV 64 = {word}, shiftleft(1L, {place} % 64), 0))"
+        for word in range(len(numbers) // 64 + 1)
+    ]
     return aggregate(
         rows,
         [name for name in rows.columns if name != batch],
         first_batch=f"min({batch})",
         copies="count(*)",
-        batches=f"count(DISTINCT {batch})",
+        batches=" + ".join(f"bigint(bit_count({mask}))" for mask in masks),
     )
 
 
