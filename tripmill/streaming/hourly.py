@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmill.frames import aggregate
 from tripmill.functions.times import hour_start, parse_time
 from tripmill.plans.cleaning import feed_rows, is_billable
-from tripmill.runtime import default_settings
+from tripmill.runtime import default_settings, is_local
 from tripmill.services import Service
 from tripmill.sources.warehouse import Table, Warehouse
 from tripmill.streaming.arrivals import start
@@ -19,6 +19,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _TYPES = {"hour_start": "timestamp_ntz", "pulocationid": "bigint", "trips": "bigint"}
@@ -42,7 +43,7 @@ class HourlyPickups:
         """Count the stream of `raw` rows. The tables and the checkpoint belong together."""
         self.warehouse.declare(self.counts)
         writer = self._first_seen(raw).writeStream.outputMode("update").foreachBatch(self._add)
-        with default_settings(raw.sparkSession, _STATE_ON_DISK):
+        with default_settings(raw.sparkSession, _state_settings(raw.sparkSession)):
             return start(writer, checkpoint, every)
 
     def read(self) -> DataFrame:
@@ -74,3 +75,9 @@ class HourlyPickups:
         additions = self.warehouse.read(self.additions.name)
         counts = aggregate(additions, ["hour_start", "pulocationid"], trips="sum(trips)")
         self.warehouse.overwrite(self.counts, counts)
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Each shuffle partition gets a store, and Spark's default of 200 would swamp one machine."""
+    cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return _STATE_ON_DISK | cores if is_local(spark) else _STATE_ON_DISK
