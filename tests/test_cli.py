@@ -45,6 +45,12 @@ def test_an_unknown_service_is_a_usage_error():
         main(["load", "--lake", "unused", "--database", "unused", "--services", "blue"])
 
 
+def test_a_mistyped_database_is_not_answered_as_empty(spark):
+    with pytest.raises(SystemExit, match="nothing has been loaded"):
+        main(["answers", "--database", "mistyped"])
+    assert not spark.catalog.databaseExists("mistyped")
+
+
 def test_every_report_has_a_documented_query_of_the_same_name():
     assert REPORTS.keys() <= QUERIES.keys()
     assert all(query.__doc__ for query in QUERIES.values())

@@ -1,5 +1,6 @@
 from collections import Counter
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -41,6 +42,21 @@ def test_an_existing_table_with_other_columns_is_refused(warehouse):
         warehouse.declare(Table("prices", {"day": "int", "price": "double"}))
 
 
+def test_zones_are_replaced_by_a_good_file_and_outlive_a_corrupt_one(lake, warehouse):
+    file = Path(lake.zone_file)
+    file.parent.mkdir(parents=True)
+
+    def load(line):
+        file.write_text(f"LocationID,Zone\n{line}\n")
+        tables.load_services(["taxi"], lake, warehouse)
+
+    load("1,Quay")
+    load("2,Hill")
+    with pytest.raises(Exception, match="zone_lookup.csv"):
+        load("made-up corrupt id,Field")
+    assert bag(warehouse.read("zone")) == {(2, "Hill"): 1}
+
+
 def test_a_load_reports_its_counts_and_a_rerun_adds_no_rows(spark, warehouse):
     raw = raw_rows(spark, YELLOW, {}, {}, {"fare_amount": 0.0}, {"passenger_count": 1.5})
     loader = TripLoader(warehouse, YELLOW)

@@ -53,7 +53,7 @@ def _import(spark: SparkSession, args: Namespace) -> None:
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the lake's new files into the warehouse, and show the size of each table."""
-    lake, warehouse = Lake(spark, args.lake), _warehouse(spark, args)
+    lake, warehouse = Lake(spark, args.lake), Warehouse(spark, args.database, args.location)
     tables.load_services(
         args.services, lake, warehouse, _cleaning(args), reload=args.reload, strict=args.strict
     )
@@ -62,7 +62,7 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Land and load the CSV files that were published since the last run."""
-    lake, warehouse = Lake(spark, args.lake), _warehouse(spark, args)
+    lake, warehouse = Lake(spark, args.lake), Warehouse(spark, args.database, args.location)
     landing = ingest.land_arrivals(args.feed, lake, f"{args.checkpoint}/landing", args.every)
     if not args.every:
         landing.awaitTermination()
@@ -77,14 +77,14 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
 
 def _answers(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer the four standing questions from the loaded tables."""
-    warehouse = _warehouse(spark, args)
+    warehouse = _loaded_warehouse(spark, args)
     return questions.rankings(warehouse) if args.rankings else questions.answers(warehouse)
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a report on the loaded tables."""
     report = REPORTS[args.name]
-    inputs = [tables.stored_trips(_warehouse(spark, args), report.services)]
+    inputs = [tables.stored_trips(_loaded_warehouse(spark, args), report.services)]
     if report.needs_zones:
         inputs.append(read_zones(spark, Lake(spark, args.lake).zone_file))
     return report.plan(*inputs)
@@ -92,7 +92,8 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write a loaded table as monthly gzip CSV files."""
-    export_trips(_warehouse(spark, args).read(tables.TABLE_NAMES[args.service]), args.folder)
+    trips = _loaded_warehouse(spark, args).read(tables.TABLE_NAMES[args.service])
+    export_trips(trips, args.folder)
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -100,8 +101,10 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return QUERIES[args.name](spark, args.data_dir)
 
 
-def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+def _loaded_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     warehouse = Warehouse(spark, args.database, args.location)
+    if not warehouse.exists():
+        raise SystemExit(f"nothing has been loaded into {args.database} at {warehouse.location}")
     tables.declare_tables(warehouse)
     return warehouse
 

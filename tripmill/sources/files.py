@@ -37,6 +37,10 @@ class Files:
         system, path = self._locate(location)
         return system.makeQualified(path).toString()
 
+    def exists(self, location: str) -> bool:
+        system, path = self._locate(location)
+        return system.exists(path)
+
     def children(self, folder: str) -> list[Entry]:
         """What a folder holds, without the names that Spark hides. A missing one is an error."""
         system, path = self._locate(folder)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.frames import check_columns, ddl
 from tripmill.functions.text import literal
+from tripmill.runtime import materialize
 from tripmill.sources.files import Files
 from tripmill.sources.partitions import partition_path, write_and_find_stale
 
@@ -47,6 +48,10 @@ class Warehouse:
         self.location = self._files.absolute(location or default_location)
         self._declared: dict[str, Table] = {}
 
+    def exists(self) -> bool:
+        """Whether the catalog knows the database, or an earlier session left its files."""
+        return self.spark.catalog.databaseExists(self.database) or self._files.exists(self.location)
+
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
@@ -76,7 +81,11 @@ class Warehouse:
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in, or all of a table without partitions."""
-        self._checked(table, rows).write.insertInto(self.qualified(table.name), overwrite=True)
+        rows = self._checked(table, rows)
+        if not table.partition_by and self.read(table.name).inputFiles():
+            # Spark empties such a table before it computes the new rows, which may yet fail.
+            rows = materialize(rows)
+        rows.write.insertInto(self.qualified(table.name), overwrite=True)
 
     def replace_partitions(
         self, table: Table, rows: DataFrame, partitions: Iterable[tuple]
