@@ -1,8 +1,10 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from tripmill.runtime import materialize, shared_folder, side_by_side
+from tripmill.runtime import Scratch, materialize, shared_folder, side_by_side
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
@@ -11,6 +13,15 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_a_scratch_block_removes_its_own_tables_and_no_others(spark):
+    lasting = materialize(spark.range(3))
+    with Scratch(spark) as scratch:
+        held = [Path(urlparse(file).path) for file in scratch.hold(spark.range(3)).inputFiles()]
+        assert held and all(file.exists() for file in held)
+    assert not any(file.exists() for file in held)
+    assert lasting.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -51,15 +51,39 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{unique_name()}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
     """Write `rows` to the shared folder as Parquet and return them as read from there.
 
     For results that are read several times. They survive the loss of executors, and Spark
     knows their true size when it decides whether a join may broadcast them.
     """
-    path = scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return Scratch(rows.sparkSession).hold(rows, **options)
+
+
+class Scratch:
+    """Intermediate tables in a new folder of their own. A `with` block removes it at its end."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = scratch_path(spark)
+
+    def path(self) -> str:
+        """A new path in the folder."""
+        return f"{self._folder}/{uuid.uuid4().hex}"
+
+    def hold(self, rows: DataFrame, **options: str) -> DataFrame:
+        """Write `rows` as Parquet and return them as read from there."""
+        path = self.path()
+        rows.write.options(**options).parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_failure: object) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        settings = self._spark._jsparkSession.sessionState().newHadoopConf()
+        folder.getFileSystem(settings).delete(folder, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
