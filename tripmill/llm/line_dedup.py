@@ -51,7 +51,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_bytes: int =
     results = {
         "text": f"if(removed_lines IS NULL, text, {rest})",
         "removed_lines": "coalesce(removed_lines, array())",
-        "n_lines": f"coalesce(array_size({lines}), 0)",
+        "n_lines": f"coalesce(array_size({lines}), 0L)",
     }
     return joined.withColumns({name: F.expr(sql) for name, sql in results.items()}).drop(lines)
 

@@ -42,24 +42,25 @@ _RESULT = (
 )
 
 _WINDOWS_AT_ONCE = 1 << 16
-_BUCKET_SUFFIXES = 1 << 16
 _REMEMBERED_STRETCHES = 1 << 16
 
 
-def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, lead: int = 32) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, min_bytes: int = 200, lead: int = 32, bucket_suffixes: int = 1 << 16
+) -> DataFrame:
     """Per row: `doc_id`, `text_hash`, `n_bytes`, `n_removed`, the removed `spans` and `kept`.
 
     A byte of the UTF-8 text goes if it lies in a string of `min_bytes` that also starts anywhere
     else, in this document or another. All copies go, overlapping ones too, and matches never cross
     documents. `kept` is binary, since a cut can fall within a character. `lead`, which is 8 times
-    a power of two, affects only the work.
+    a power of two, and `bucket_suffixes`, the most that a task sorts at once, affect only the work.
 
     A null text is empty. Repeated rows are copies of each other, and so lose their text. Null ids
     pass through, other columns are ignored, and no rows give no rows.
     """
     if lead < 8 or lead & (lead - 1) or lead > min_bytes:
         raise ValueError("lead must be 8 times a power of two, and at most min_bytes")
-    picker = _SuffixPicker(min_bytes, lead)
+    picker = _SuffixPicker(min_bytes, lead, bucket_suffixes)
     # Both joins take these very columns, so that Spark shuffles the texts only once.
     texts = docs.select(F.col("doc_id").cast("long"), doc_rank(), text_hash(), text_bytes())
 
@@ -86,6 +87,7 @@ class _SuffixPicker:
 
     window: int
     lead: int
+    bucket_suffixes: int
 
     def leads(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """The hash of each lead in a portion of documents, its uses there and one of its users."""
@@ -118,9 +120,9 @@ class _SuffixPicker:
         for batch in batches:
             yield _spans(batch.filter(batch["suffix"].is_null()))
             held.append(batch.filter(batch["suffix"].is_valid()))
-            while sum(map(len, held)) > _BUCKET_SUFFIXES:
+            while sum(map(len, held)) > self.bucket_suffixes:
                 rows = pa.Table.from_batches(held)
-                bucket, rest = rows.slice(0, _BUCKET_SUFFIXES), rows.slice(_BUCKET_SUFFIXES)
+                bucket, rest = rows.slice(0, self.bucket_suffixes), rows.slice(self.bucket_suffixes)
                 lead_after = rest["suffix"][0].as_py()[: self.lead]
                 yield from self._compare_bucket(bucket, [lead_before, lead_after])
                 held, lead_before = rest.to_batches(), bucket["suffix"][-1].as_py()[: self.lead]
@@ -184,8 +186,8 @@ class _SuffixPicker:
         start, end = (position - repeats.most)[hit], (position - repeats.least)[hit] + self.window
         yield {**_keys(rows, hit), "start": start, "end": end, "digest": pa.nulls(len(hit))}
 
-        for first in range(0, len(repeats.edge), _BUCKET_SUFFIXES):
-            edge = repeats.edge[first : first + _BUCKET_SUFFIXES]
+        for first in range(0, len(repeats.edge), self.bucket_suffixes):
+            edge = repeats.edge[first : first + self.bucket_suffixes]
             windows = (
                 befores[row][len(befores[row]) - back :] + suffixes[row][: self.window - back]
                 for row, back in edge.tolist()
