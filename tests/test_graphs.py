@@ -1,6 +1,7 @@
 """The graph operators and zone reports against dense linear algebra and brute force."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -12,6 +13,7 @@ from tripmill.frames import small_frame
 from tripmill.operators import graph
 from tripmill.queries import reports
 from tripmill.queries.expected import with_views
+from tripmill.runtime import Scratch
 
 LINK_TYPES = {"source": "bigint", "target": "bigint"}
 
@@ -62,16 +64,23 @@ def test_pagerank_converges(spark, links):
     assert dict(scores.collect()) == pytest.approx(solved_pagerank(nodes, links), abs=1e-9)
 
 
-def test_pagerank_converges_across_blocks(spark):
+def test_pagerank_passes_stay_in_the_jvm(spark, monkeypatch):
+    plans, hold = [], Scratch.hold
+
+    def note_plan(scratch, rows):
+        plans.append(rows._jdf.queryExecution().analyzed().toString())
+        return hold(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "hold", note_plan)
     dice, nodes = random.Random(5), list(range(30))
     links = [(a, b, dice.randint(1, 9)) for a in nodes[3:] for b in dice.sample(nodes, 4)]
     scores = graph.pagerank(
         small_frame(spark, [[node] for node in nodes], {"node": "bigint"}),
         small_frame(spark, links, LINK_TYPES | {"weight": "bigint"}),
-        damping=0.4,
-        nodes_per_block=10,
     )
-    assert dict(scores.collect()) == pytest.approx(solved_pagerank(nodes, links, 0.4), abs=1e-9)
+    assert dict(scores.collect()) == pytest.approx(solved_pagerank(nodes, links), abs=1e-9)
+    assert len(plans) > 3
+    assert not re.search("Python|Pandas|Arrow", "".join(plans))
 
 
 def test_roots_are_found_at_the_end_of_long_chains_and_cycles(spark):

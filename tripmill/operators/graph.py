@@ -4,15 +4,10 @@ The graph stays in the cluster. Each pass cuts its state from its lineage in the
 returns one number by which to decide whether to go on.
 """
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tripmill.frames import aggregate, union_all
-from tripmill.runtime import checkpoint, materialize
+from tripmill.runtime import Scratch, materialize
 
 _HOPS_PER_PASS = 4
 
@@ -21,56 +16,42 @@ def pagerank(
     nodes: DataFrame,
     links: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-10,
-    nodes_per_block: int = 1000,
+    tolerance: float = 1e-9,
+    steps_per_pass: int = 10,
 ) -> DataFrame:
     """The weighted PageRank `score` of every `node`, given `links` with a `weight` among them.
 
     Whatever is spread evenly, the undamped part and all that a node without links holds, only
-    scales the result. So this solves score = 1 + what arrives along links, and normalises last.
-
-    The method is block Jacobi. Nodes are hashed into blocks of bounded size, a task solves
-    the equations of one block, and joins carry scores along the links between blocks. Scores only
-    rise, and passes go on until their sum grows by less than `tolerance` of itself.
+    scales the result. So each step sets score = 1 + what arrives along links, by a join and a sum.
+    After a pass of several steps the scores are rescaled until that evenly spread part is 1 per
+    node, which removes the slowest part of the error. Passes go on until the scores, as shares of
+    their total, have moved by less than `tolerance` in all.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
-    blocks = max(math.ceil(nodes.count() / nodes_per_block), 1)
-
-    def block_of(node: str) -> str:
-        return f"pmod(xxhash64({node}), {blocks})"
-
-    def solve_block(terms: pd.DataFrame) -> pd.DataFrame:
-        inflow = terms.groupby("target").inflow.sum()
-        place = inflow.index.get_indexer
-        system = np.eye(len(inflow))
-        np.subtract.at(system, (place(terms.target), place(terms.source)), terms.share.to_numpy())
-        return pd.DataFrame({"node": inflow.index, "score": np.linalg.solve(system, inflow)})
-
-    outgoing = aggregate(links, ["source"], outgoing="sum(weight)")
-    shares = materialize(
-        links.join(outgoing, "source").selectExpr(
-            "source",
-            "target",
-            f"{damping}D * weight / outgoing AS share",
-            f"{block_of('source')} = {block_of('target')} AS within_block",
-        )
-    )
-    inner = shares.where("within_block").selectExpr("source", "target", "share", "0D AS inflow")
-    base = scores = nodes.selectExpr("node", "1D AS score")
-    previous_total = 0.0
-    while True:
-        arriving = shares.where("NOT within_block").join(scores, F.expr("source = node"))
-        received = aggregate(arriving, ["target"], score="sum(score * share)")
-        inflows = base.union(received).selectExpr(
-            "node AS source", "node AS target", "0D AS share", "score AS inflow"
-        )
-        by_block = inner.union(inflows).groupBy(F.expr(block_of("target")))
-        scores = checkpoint(by_block.applyInPandas(solve_block, base.schema))
-        total = scores.selectExpr("coalesce(sum(score), 1D)").first()[0]
-        if blocks == 1 or total - previous_total < tolerance * total:
-            return scores.withColumn("score", F.col("score") / total)
-        previous_total = total
+    with Scratch(nodes.sparkSession) as scratch:
+        outgoing = aggregate(links, ["source AS node"], outgoing="sum(weight)")
+        weighted = links.withColumnRenamed("source", "node").join(outgoing, "node")
+        share = f"{damping}D * weight / outgoing AS share"
+        shares = scratch.hold(weighted.selectExpr("node", "target", share))
+        spread = f"IF(outgoing IS NULL, 1D, 1 - {damping}D) AS spread"
+        start = nodes.join(outgoing, "node", "left").selectExpr("node", spread, "1D AS score")
+        state = scratch.hold(start)
+        while True:
+            scores = state.select("node", "score")
+            for _ in range(steps_per_pass):
+                arriving = shares.join(scores, "node").selectExpr("target", "score * share")
+                received = state.selectExpr("node", "1D AS score").union(arriving)
+                scores = aggregate(received, ["node"], score="sum(score)")
+            state = scratch.hold(state.withColumnRenamed("score", "before").join(scores, "node"))
+            total, change, scale = state.selectExpr(
+                "coalesce(sum(score), 1D)",
+                "coalesce(sum(abs(score - before)), 0D)",
+                "count(*) / sum(score * spread)",
+            ).first()
+            if change < tolerance * total:
+                return materialize(state.selectExpr("node", f"score / {total!r}D AS score"))
+            state = state.selectExpr("node", "spread", f"score * {scale!r}D AS score")
 
 
 def follow_to_roots(pointers: DataFrame) -> DataFrame:

@@ -86,12 +86,6 @@ class Scratch:
         folder.getFileSystem(settings).delete(folder, True)
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Cut the lineage of an iteration's state with a reliable checkpoint."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark jobs at once and return their results in order.
 
@@ -105,14 +99,21 @@ def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of `settings` that the session leaves unset."""
+def default_settings(
+    spark: SparkSession, settings: Mapping[str, str], overrides: Mapping[str, str] | None = None
+) -> Iterator[None]:
+    """Within the block, apply all `overrides` and those `settings` that the session leaves unset."""
     with _SETTINGS_LOCK:
-        unset = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in unset:
-            spark.conf.set(key, settings[key])
+        unset = {key: settings[key] for key in settings if spark.conf.get(key, None) is None}
+        applied = {**unset, **(overrides or {})}
+        before = {key: spark.conf.get(key, None) for key in applied}
+        for key, value in applied.items():
+            spark.conf.set(key, value)
         try:
             yield
         finally:
-            for key in unset:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
