@@ -1,15 +1,22 @@
 """Models beat the obvious guess on a month they have not seen, and cope with having no history."""
 
+import shutil
+from functools import partial
+
 import numpy as np
+import pandas as pd
 import pytest
 
-from tests.builders import raw_rows
+from tests.builders import bag, raw_rows
 from tests.compare import open_tables
 from tripmill.frames import small_frame
-from tripmill.models import zone_types
+from tripmill.models import demand_forecast, rate_code, tip, zone_types
+from tripmill.plans.cleaning import clean_all_trips
 from tripmill.queries import models
+from tripmill.queries.dataset import Dataset
 from tripmill.queries.expected import with_views
-from tripmill.services import SERVICES
+from tripmill.runtime import side_by_side
+from tripmill.services import METERED, SERVICES, YELLOW
 from tripmill.sources.csv_files import ZONE_TYPES
 
 
@@ -146,3 +153,70 @@ def test_odd_rows_get_finite_results(spark, awkward_data, query):
     results = np.array([row[-1] for row in query(spark, awkward_data).collect()])
     assert results.size > 0
     assert (np.isfinite(results) & (results >= 0)).all()
+
+
+def test_the_rarest_of_many_rate_codes_is_learnt(spark, tmp_path):
+    rows = [
+        {"ratecodeid": float(code), "fare_amount": 10.0 * code, "tip_amount": float(copy)}
+        for code in range(1, 41)
+        for copy in range(10 if code == 40 else 20)
+    ]
+    trips = rate_code.trips_with_reported_code(raw_rows(spark, YELLOW, *rows), YELLOW)
+    rate_code.train(trips, f"{tmp_path}/model")
+    scored = rate_code.score(trips, f"{tmp_path}/model")
+    assert bag(scored.where("reported_code = 40"), "predicted_code") == {40: 10}
+
+
+def test_a_tip_model_that_has_not_converged_says_so(spark, small_data, tmp_path):
+    trips = tip.card_trips(Dataset(spark, small_data).trips(METERED))
+    assert not tip.train(trips, f"{tmp_path}/model", max_iterations=1)
+
+
+def test_a_zone_that_was_quiet_lately_still_gets_a_forecast(spark):
+    rows = [
+        {"pulocationid": 1},
+        {"pulocationid": 2, "file_month": 4, "pickup_datetime": "2019-04-29 08:00:00"},
+        {"pulocationid": 2, "file_month": 5, "pickup_datetime": "2019-05-06 08:00:00"},
+    ]
+    trips = clean_all_trips({YELLOW: raw_rows(spark, YELLOW, *rows)})
+    zones = small_frame(spark, [(1, "North", "Quay", "Inner")], ZONE_TYPES)
+    expected = demand_forecast.backtest(trips, zones).where("predicted_trips > 0")
+    assert bag(expected, "weekday(pickup_date)") == {0: 4}
+
+
+@pytest.mark.parametrize(
+    ("query", "label", "value"),
+    [
+        (models.fare_model, "fare_amount", lambda fares: fares * 3),
+        (models.trip_duration_model, "dropoff_datetime", lambda times: times.str[:-2] + "59"),
+        (models.tip_model, "tip_amount", lambda tips: tips * 0),
+        (models.rate_code_model, "ratecodeid", lambda codes: codes * 0 + 4),
+        (models.zone_demand_forecast, "pulocationid", lambda zones: zones * 0 + 1),
+    ],
+)
+def test_predictions_do_not_depend_on_held_out_labels(
+    spark, small_data, tmp_path, query, label, value
+):
+    folders = [tmp_path / "original", tmp_path / "altered"]
+    for folder in folders:
+        folder.mkdir()
+        shutil.copy(f"{small_data}/zone_lookup.parquet", folder)
+    for service in SERVICES:
+        name = f"{service.name}_raw.parquet"
+        raw = pd.read_parquet(f"{small_data}/{name}", dtype_backend="pyarrow")
+        pickup, dropoff = (raw[service.feed_name(end)] for end in ("pickup_time", "dropoff_time"))
+        newest = raw.file_year == raw.file_year.max()
+        # Only rows that cleaning takes or leaves whatever their label.
+        plain = (pickup < dropoff) & dropoff.str.fullmatch(r"[\d-]{10} [\d:]{8}")
+        raw = raw[~newest | (plain & ~pickup.duplicated(keep=False)).fillna(False)].copy()
+        raw.to_parquet(folders[0] / name, index=False)
+        for column in raw.filter(like=label):
+            raw[column] = raw[column].where(~newest[raw.index], value(raw[column]))
+        raw.to_parquet(folders[1] / name, index=False)
+
+    def predictions(folder):
+        return sorted(row[-1] for row in query(spark, str(folder)).collect())
+
+    original, altered = side_by_side(spark, [partial(predictions, folder) for folder in folders])
+    assert original
+    assert altered == pytest.approx(original, rel=1e-6)

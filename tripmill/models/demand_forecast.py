@@ -19,35 +19,53 @@ BACKTEST_TYPES = {
     "predicted_trips": "double",
 }
 
-_HISTORY_WEEKS = 4
-
 # A zone's own weekly pattern counts as much as the city's once it rests on this many trips.
 _PATTERN_PRIOR_TRIPS = 500
 
 
-def forecast(history: DataFrame, until: date, zones: DataFrame, month: Month) -> DataFrame:
-    """`predicted_trips` per zone and date of `month`, from `daily_zone_pickups` up to `until`."""
-    since = until - timedelta(weeks=_HISTORY_WEEKS)
-    recent = history.where(f"pickup_date > DATE '{since}' AND pickup_date <= DATE '{until}'")
-    recent = recent.selectExpr("location_id", "weekday(pickup_date) AS day", "trips")
-    city = aggregate(recent, ["day"], city_share="sum(trips) / sum(sum(trips)) OVER ()")
+def forecast(
+    history: DataFrame,
+    until: date,
+    zones: DataFrame,
+    month: Month,
+    level_weeks: int = 4,
+    long_run_weight: float = 0.2,
+) -> DataFrame:
+    """`predicted_trips` per zone and date of `month`, from `daily_zone_pickups` up to `until`.
+
+    The weekday pattern comes from all history, and the city's level from its last `level_weeks`.
+    A zone's part of that level is its recent share, mixed with `long_run_weight` of its share of
+    all history, so that a quiet spell does not wipe it out.
+    """
+    since = until - timedelta(weeks=level_weeks)
+    cell = ["location_id", "day"]
+    cells = aggregate(
+        history.where(f"pickup_date <= DATE '{until}'"),
+        ["location_id", "weekday(pickup_date) AS day"],
+        day_trips="sum(trips)",
+        recent_trips=f"sum(IF(pickup_date > DATE '{since}', trips, 0))",
+    )
+    city = aggregate(cells, ["day"], city_share="sum(day_trips) / sum(sum(day_trips)) OVER ()")
+    recent_share = cells.selectExpr("coalesce(sum(recent_trips) / sum(day_trips), 0)").first()[0]
+    mixed = (
+        f"{1 - long_run_weight}D * sum(recent_trips)"
+        f" + {long_run_weight * recent_share}D * sum(day_trips)"
+    )
+    levels = aggregate(
+        cells, ["location_id"], zone_trips="sum(day_trips)", weekly=f"({mixed}) / {level_weeks}"
+    )
     dates = f"explode(sequence(DATE '{month.first_day}', DATE '{month.last_day}')) AS pickup_date"
     day_share = (
         f"(day_trips + {_PATTERN_PRIOR_TRIPS} * city_share) / (zone_trips + {_PATTERN_PRIOR_TRIPS})"
     )
-    cell = ["location_id", "day"]
     return (
         zones.selectExpr("locationid AS location_id", dates)
         .selectExpr("*", "weekday(pickup_date) AS day")
-        .join(aggregate(recent, cell, day_trips="sum(trips)"), cell, "left")
-        .join(aggregate(recent, ["location_id"], zone_trips="sum(trips)"), "location_id", "left")
+        .join(cells, cell, "left")
+        .join(levels, "location_id", "left")
         .join(city, "day", "left")
         .fillna(0)
-        .selectExpr(
-            "location_id",
-            "pickup_date",
-            f"zone_trips / {_HISTORY_WEEKS} * {day_share} AS predicted_trips",
-        )
+        .selectExpr("location_id", "pickup_date", f"weekly * {day_share} AS predicted_trips")
     )
 
 

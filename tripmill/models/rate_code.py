@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from tripmill.frames import aggregate
 from tripmill.functions.times import TRIP_SECONDS
 from tripmill.models.training import feature_vector, or_prior
-from tripmill.operators.ranking import top
 from tripmill.plans.cleaning import clean_trips
 from tripmill.services import ROUTE, Service
 
@@ -22,9 +21,6 @@ _FEATURES = (*_MEASURES, "try_divide(fare, distance)", f"try_divide(fare, {TRIP_
 
 INPUTS = ("pickup_time", "dropoff_time", *_MEASURES)
 
-# The tree tells this many codes apart. A tariff has a handful, and rarer values are typing errors.
-_CLASSES = 32
-
 _METERED_RATE = 1
 
 
@@ -33,14 +29,19 @@ def trips_with_reported_code(raw: DataFrame, service: Service) -> DataFrame:
     return clean_trips(raw, service, keep={"reported_code": "try_cast(ratecodeid AS BIGINT)"})
 
 
-def train(trips: DataFrame, path: str) -> None:
-    """Learn from those of `trips_with_reported_code` that have one."""
+def train(trips: DataFrame, path: str, max_depth: int = 8) -> None:
+    """Learn every code from all of `trips_with_reported_code` that have one.
+
+    A tree of `max_depth` levels has at most 2 to that power leaves, each of which names one code.
+    """
     coded = or_prior(trips.where("reported_code IS NOT NULL"), {"reported_code": _METERED_RATE})
-    counts = aggregate(coded, ["reported_code"], trips="count(*)")
-    codes = [str(code) for code, _ in top(counts, "trips", "reported_code", _CLASSES).collect()]
-    indexer = StringIndexerModel.from_labels(codes, "reported_code", "label", handleInvalid="skip")
+    counts = aggregate(coded, ["reported_code"], trips="count(*)").collect()
+    codes = [str(code) for code, _ in sorted(counts, key=lambda row: (-row.trips, row))]
+    indexer = StringIndexerModel.from_labels(codes, "reported_code", "label")
     stages = [
-        DecisionTreeClassifier(maxDepth=6, maxBins=128, minInstancesPerNode=3, seed=0),
+        DecisionTreeClassifier(
+            impurity="entropy", maxDepth=max_depth, maxBins=128, minInstancesPerNode=3, seed=0
+        ),
         IndexToString(inputCol="prediction", outputCol="code", labels=codes),
     ]
     Pipeline(stages=stages).fit(indexer.transform(_with_features(coded))).save(path)

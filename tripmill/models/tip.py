@@ -6,6 +6,8 @@ or codes turn up, and an unseen one is no error.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -15,6 +17,8 @@ from pyspark.sql import DataFrame
 from tripmill.functions.numbers import cents
 from tripmill.models.training import bounded_log, or_prior
 
+logger = logging.getLogger(__name__)
+
 INPUTS = (
     "service",
     "vendor_id",
@@ -47,22 +51,28 @@ _PRIOR_TRIPS = 10
 def card_trips(trips: DataFrame) -> DataFrame:
     """The trips whose tip is on record, with whether it was `generous`."""
     recorded = trips.where(f"payment_type = {_CARD_PAYMENT} AND tip IS NOT NULL")
-    return recorded.selectExpr("*", f"5 * {cents('tip')} >= {cents('fare')} AS generous")
+    in_cents = f"5 * {cents('tip')} >= {cents('fare')}"
+    return recorded.selectExpr("*", f"coalesce({in_cents}, 5 * tip >= fare) AS generous")
 
 
-def train(trips: DataFrame, path: str) -> None:
-    """Learn from `card_trips`."""
+def train(trips: DataFrame, path: str, max_iterations: int = 100) -> bool:
+    """Learn from `card_trips`, and return whether the fit converged within `max_iterations`."""
     trips = or_prior(trips, {"generous": True}, {"generous": False})
     regression = LogisticRegression(
         family="binomial",
         regParam=_PRIOR_TRIPS / trips.count(),
         standardization=False,
-        maxIter=25,
+        maxIter=max_iterations,
         tol=1e-4,
     )
     hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=1 << 14)
     examples = _with_features(trips).selectExpr(*_FEATURES, "double(generous) AS label")
-    Pipeline(stages=[hasher, regression]).fit(examples).save(path)
+    model = Pipeline(stages=[hasher, regression]).fit(examples)
+    model.save(path)
+    converged = model.stages[-1].summary.totalIterations < max_iterations
+    if not converged:
+        logger.warning("the tip model has not converged after %d iterations", max_iterations)
+    return converged
 
 
 def score(trips: DataFrame, path: str) -> DataFrame:

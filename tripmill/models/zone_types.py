@@ -12,9 +12,6 @@ from tripmill.runtime import materialize
 
 _HOURS = range(24)
 
-# K-means can leave a cluster empty. It is then started again from other centres.
-_STARTS = 10
-
 
 def daily_profiles(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Per known zone with timed pickups, their number and a `profile` of 24 hourly shares."""
@@ -29,19 +26,25 @@ def daily_profiles(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def cluster_zones(profiles: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
-    """Add a `cluster_id` from 0. Fewer clusters are used only if fewer profiles differ."""
+def cluster_zones(
+    profiles: DataFrame, clusters: int = 4, seed: int = 0, max_starts: int = 10
+) -> DataFrame:
+    """Add a `cluster_id` from 0. Fewer clusters are used only if fewer profiles differ.
+
+    K-means can leave a cluster empty, and is then started again from other centres. It is an
+    error if all of `max_starts` do.
+    """
     profiles = materialize(profiles)
     wanted = min(clusters, profiles.select("profile").distinct().count())
     if wanted < 2:
         return profiles.selectExpr("*", "0 AS cluster_id")
     points = profiles.withColumn("features", array_to_vector("profile"))
     kmeans = KMeans(predictionCol="cluster_id", k=wanted, tol=1e-12, maxIter=300)
-    for attempt in range(_STARTS):
+    for attempt in range(max_starts):
         model = kmeans.setSeed(seed + attempt).setInitSteps(2 + attempt).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
-            break
-    return model.transform(points).drop("features")
+            return model.transform(points).drop("features")
+    raise RuntimeError(f"k-means left a cluster empty in each of {max_starts} starts")
 
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:
