@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.frames import aggregate, union_all
-from tripmill.functions.numbers import cents
+from tripmill.functions.numbers import as_bigint, cents
 from tripmill.functions.times import is_unreadable_time, parse_time
 from tripmill.operators.running import quantile, running_totals
 from tripmill.plans.cleaning import TIME_COLUMNS, feed_rows
@@ -28,10 +28,13 @@ _FARE_BLOCK = 50
 
 
 def fare_reconciliation(trips: DataFrame) -> DataFrame:
-    """Trips per vendor and `gap_cents`, by which their total exceeds the sum of their charges."""
+    """Trips per vendor and `gap_cents`, by which their total exceeds the sum of their charges.
+
+    A gap too large for a bigint is null, like that of a trip without a total.
+    """
     charged = " + ".join(f"coalesce({cents(charge)}, 0)" for charge in CHARGES)
-    gap = f"{cents('total_amount')} - ({charged}) AS gap_cents"
-    return aggregate(trips, ["service", "vendor_id", gap], trips="count(*)")
+    gap = as_bigint(f"{cents('total_amount')} - ({charged})")
+    return aggregate(trips, ["service", "vendor_id", f"{gap} AS gap_cents"], trips="count(*)")
 
 
 def refunds(raw: DataFrame, service: Service) -> DataFrame:
@@ -54,7 +57,8 @@ def refunded_trips(trips: DataFrame, paid_back: DataFrame) -> DataFrame:
     """Match the services' `refunds` to loaded trips with the same times, places and amount.
 
     Trips have no id, so both sides are counted per key. That also matches null with null, and
-    does not multiply rows as a join of many copies with many copies would.
+    does not multiply rows as a join of many copies with many copies would. Cents too large for a
+    bigint still match exactly, but are shown as null.
     """
     both = union_all([trips, paid_back.selectExpr("*", "true AS is_refund")])
     counts = aggregate(
@@ -63,8 +67,15 @@ def refunded_trips(trips: DataFrame, paid_back: DataFrame) -> DataFrame:
         refunds="count(is_refund)",
         loaded_trips="count_if(is_refund IS NULL)",
     )
+    cancelled = "try_multiply(amount_cents, least(refunds, loaded_trips))"
     return counts.where("refunds > 0").selectExpr(
-        "*", "amount_cents * least(refunds, loaded_trips) AS cancelled_cents"
+        "service",
+        *TIME_COLUMNS,
+        *ROUTE,
+        f"{as_bigint('amount_cents')} AS amount_cents",
+        "refunds",
+        "loaded_trips",
+        f"{as_bigint(cancelled)} AS cancelled_cents",
     )
 
 

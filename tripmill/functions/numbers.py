@@ -13,13 +13,21 @@ def is_not_integer(number: str) -> str:
 
 
 def cents(amount: str) -> str:
-    """An amount in whole cents, halves away from zero."""
-    return f"CAST(CAST({amount} AS DECIMAL(18, 2)) * 100 AS BIGINT)"
+    """An amount in whole cents as a decimal, halves away from zero. From 1e30 up it is missing."""
+    return f"CAST(try_cast({amount} AS DECIMAL(32, 2)) * 100 AS DECIMAL(32, 0))"
+
+
+def as_bigint(whole: str) -> str:
+    """A whole decimal as a bigint, or null if it is too large for one."""
+    return f"try_cast({whole} AS BIGINT)"
 
 
 def money_sum(amount: str) -> str:
-    """The sum of amounts as a decimal, which unlike a double is the same in any row order."""
-    return f"sum(CAST({amount} AS DECIMAL(38, 8)))"
+    """The sum of amounts as a decimal, which unlike a double is the same in any row order.
+
+    An amount from 1e30 up counts as missing, and a sum that large is null.
+    """
+    return f"try_sum(try_cast({amount} AS DECIMAL(38, 8)))"
 
 
 def number_text(number: str, whole_suffix: str = "") -> str:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tripmill.frames import aggregate, union_all
-from tripmill.functions.numbers import cents
+from tripmill.functions.numbers import as_bigint, cents
 from tripmill.months import Month
 from tripmill.plans.shares import replacing_shares
 from tripmill.runtime import materialize
@@ -26,13 +26,17 @@ _TYPES = {
 
 
 class DailyRevenue:
-    """The summary, partitioned by year, and beside it each file's share of every key."""
+    """The summary, partitioned by year, and beside it each file's share of every key.
+
+    Shares are exact. A total that is too large for a bigint is null.
+    """
 
     def __init__(self, warehouse: Warehouse, service: Service) -> None:
         name = f"{service.name}_zone_day_revenue"
         self.warehouse = warehouse
         self.summary = Table(name, _TYPES, ["pickup_year"])
-        self.shares = Table(f"{name}_by_file", _TYPES | FILE_KEY_TYPES, FILE_KEY)
+        share_types = _TYPES | {"total_cents": "decimal(38,0)"} | FILE_KEY_TYPES
+        self.shares = Table(f"{name}_by_file", share_types, FILE_KEY)
 
     def read(self) -> DataFrame:
         return self.warehouse.open(self.summary).drop("pickup_year")
@@ -67,21 +71,23 @@ def _file_shares(trips: DataFrame) -> DataFrame:
         "coalesce(year(pickup_time), 0) AS pickup_year",
         *FILE_KEY,
     ]
-    amount = f"coalesce(sum({cents('total_amount')}), 0)"
+    amount = f"try_sum(coalesce({cents('total_amount')}, 0))"
     return aggregate(trips, keys, trips="count(*)", total_cents=amount)
 
 
 def _compare(summary: DataFrame, shares: DataFrame) -> DataFrame:
     """The totals of `shares`, and how each differs from `summary`."""
     old = summary.withColumnsRenamed({"trips": "old_trips", "total_cents": "old_cents"})
-    sums = {name: f"sum({name})" for name in ("trips", "total_cents", "old_trips", "old_cents")}
+    sums = {name: f"sum({name})" for name in ("trips", "old_trips", "old_cents")}
+    known = "count(total_cents) = count(trips)"
+    sums["total_cents"] = as_bigint(f"IF({known}, try_sum(total_cents), NULL)")
     totals = aggregate(union_all([shares, old]), [*KEY, "pickup_year"], **sums)
     return totals.selectExpr(
         *_TYPES,
         """CASE
             WHEN old_trips IS NULL THEN 'inserted'
             WHEN trips IS NULL THEN 'deleted'
-            WHEN trips != old_trips OR total_cents != old_cents THEN 'updated'
+            WHEN trips != old_trips OR NOT total_cents <=> old_cents THEN 'updated'
             ELSE 'unchanged'
         END AS change_kind""",
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.frames import aggregate, union_all
-from tripmill.functions.numbers import cents, money_sum
+from tripmill.functions.numbers import as_bigint, cents, money_sum
 from tripmill.reports.zone_join import with_zone
 from tripmill.services import METERED
 
@@ -47,10 +47,23 @@ def tips_by_payment(trips: DataFrame) -> DataFrame:
 
 
 def net_zone_revenue(trips: DataFrame, refunded: DataFrame, zones: DataFrame) -> DataFrame:
-    """Cents per drop-off zone name, before and after what `audits.fares.refunded_trips` cancels."""
-    paid = trips.selectExpr("dropoff_location_id", f"{cents('total_amount')} AS gross_cents")
-    sums = {name: f"coalesce(sum({name}), 0)" for name in ("gross_cents", "cancelled_cents")}
-    cancelled = refunded.where("loaded_trips > 0").select("dropoff_location_id", "cancelled_cents")
+    """Cents per drop-off zone name, before and after what `audits.fares.refunded_trips` cancels.
+
+    A figure that is too large for a bigint, or that includes such a refund, is null.
+    """
+    paid = trips.selectExpr("dropoff_location_id", f"{cents('total_amount')} AS gross")
+    cancelled = refunded.where("loaded_trips > 0").selectExpr(
+        "dropoff_location_id",
+        "CAST(cancelled_cents AS DECIMAL(32, 0)) AS cancelled",
+        "int(cancelled_cents IS NULL) AS unknown",
+    )
+    sums = {name: f"try_sum(coalesce({name}, 0))" for name in ("gross", "cancelled", "unknown")}
     locations = aggregate(union_all([paid, cancelled]), ["dropoff_location_id"], **sums)
     names = aggregate(with_zone(locations, zones, "dropoff_location_id"), ["zone_name"], **sums)
-    return names.selectExpr("*", "gross_cents - cancelled_cents AS net_cents")
+    known = "IF(unknown = 0, cancelled, NULL)"
+    return names.selectExpr(
+        "zone_name",
+        f"{as_bigint('gross')} AS gross_cents",
+        f"{as_bigint(known)} AS cancelled_cents",
+        f"{as_bigint(f'gross - {known}')} AS net_cents",
+    )
