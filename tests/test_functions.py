@@ -107,7 +107,9 @@ def test_numbers_in_fields_are_plain_decimals(check):
     check(text.is_number("x"), "string", accepted | refused)
     large = 2**63 - 1
     integers = {"41.0": 41, "4.1e1": 41, "+7": 7, f"{large}": large, f"{large}.0": large}
-    others = dict.fromkeys(["41.5", "1e40", f"{large + 1}"])
+    integers |= {"0e50": 0, "-0.0": 0, "4100E-2": 41, "-.5e1": -5, "1e18": 10**18, "70.": 70}
+    others = dict.fromkeys(["41.5", "1e40", f"{large + 1}", "1e-30", "41.0000000000000000001"])
+    others |= dict.fromkeys(["1e19", "1e" + "9" * 400, "1e-" + "9" * 400])
     check(text.parse_integer("x"), "string", integers | others)
 
 

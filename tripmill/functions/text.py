@@ -68,10 +68,14 @@ def csv_fields(line: str) -> str:
     return f"""IF(contains({line}, '"'), {unquoted}, split({line}, ','))"""
 
 
+def csv_value(field: str) -> str:
+    """A field, or null if it is a missing token."""
+    return f"IF({field} IN ({', '.join(map(literal, MISSING_TOKENS))}), NULL, {field})"
+
+
 def csv_values(line: str) -> str:
-    """`csv_fields` with null in the place of every missing token."""
-    tokens = ", ".join(map(literal, MISSING_TOKENS))
-    return f"transform({csv_fields(line)}, field -> IF(field IN ({tokens}), NULL, field))"
+    """The `csv_value` of each of a line's `csv_fields`."""
+    return f"transform({csv_fields(line)}, field -> {csv_value('field')})"
 
 
 def is_number(text: str) -> str:
@@ -85,10 +89,19 @@ def is_digits(text: str) -> str:
 
 
 def parse_integer(number: str) -> str:
-    """The bigint that a number such as '41' or '41.0' equals, or null if there is none."""
-    # Through a decimal, because a double cannot tell large neighbouring integers apart.
-    exact = f"try_cast({number} AS DECIMAL(38, 18))"
+    """The bigint that a number such as '41', '41.0' or '4.1e1' equals, or null if there is none.
+
+    This goes by the digits and the exponent, since any numeric type would round some fraction away.
+    """
+    mantissa = f"substring_index(lower({number}), 'e', 1)"
+    digits = f"replace({mantissa}, '.')"
+    significant = f"trim(TRAILING '0' FROM {digits})"
+    exponent = f"coalesce(try_cast(split_part(lower({number}), 'e', 2) AS DOUBLE), 0)"
+    decimals = f"length(split_part({mantissa}, '.', 2))"
+    zeros = f"({exponent} - {decimals} + length({digits}) - length({significant}))"
     return f"""CASE
         WHEN {is_digits(number)} THEN try_cast({number} AS BIGINT)
-        WHEN {exact} % 1 = 0 THEN try_cast({exact} AS BIGINT)
+        WHEN {significant} IN ('', '+', '-') THEN 0
+        WHEN {zeros} BETWEEN 0 AND 18
+            THEN try_cast({significant} || repeat('0', int({zeros})) AS BIGINT)
     END"""
