@@ -28,6 +28,15 @@ def test_sampled_shares(spark, either_data, trips):
         assert share == pytest.approx((trips[dimension] == label).mean(), abs=0.025)
 
 
+def test_shares_of_a_true_sample_are_within_a_hundredth(spark, large_data):
+    shares = reports.approx_pickup_shares(spark, large_data).toPandas()
+    labels = "SELECT season, pickup_timeofday, day_of_week FROM trips"
+    exact = open_tables(large_data).sql(with_views(labels)).df()
+    assert shares.sample_trips.max() < len(exact) / 3
+    for dimension, label, share, _ in shares.itertuples(index=False):
+        assert share == pytest.approx((exact[dimension] == label).mean(), abs=0.01)
+
+
 def test_a_sample_that_cleaning_leaves_too_small_is_drawn_again(spark):
     raw = raw_rows(spark, FHV, *[{}] * 500, {"pickup_datetime": None})
     shares = pickup_shares({FHV: raw}, error=0.3).where("dimension = 'season' AND share > 0")
