@@ -3,16 +3,21 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import bag, data_files, raw_rows
 from tripmill.frames import SchemaMismatch, small_frame
+from tripmill.functions.calendar import three_month_seasons
 from tripmill.months import Month, months_of
 from tripmill.plans import tables
-from tripmill.plans.cleaning import clean_trips
+from tripmill.plans.cleaning import CleaningOptions, clean_trips
 from tripmill.plans.daily_revenue import DailyRevenue
 from tripmill.plans.loading import FileCounts, TripLoader
+from tripmill.plans.options import OptionsMismatch
+from tripmill.plans.star import BrokenKey, StarSchema
 from tripmill.runtime import unique_name
 from tripmill.services import FHV, YELLOW
+from tripmill.sources.csv_files import ZONE_TYPES
 from tripmill.sources.warehouse import Table, Warehouse
 
 JANUARY, FEBRUARY, MARCH = Month(2019, 1), Month(2019, 2), Month(2019, 3)
@@ -147,3 +152,74 @@ def test_daily_revenue_follows_a_republished_file(spark, warehouse):
     assert bag(revenue.read()) == expected
     assert deliver(*republished) == {}
     assert bag(revenue.read()) == expected
+
+
+IN_JULY_2020 = dict.fromkeys(["pickup_datetime", "dropoff_datetime"], "2020-07-01 08:00:00")
+
+
+def test_later_loads_keep_the_options_of_the_table(spark, lake, warehouse):
+    raw = raw_rows(spark, FHV, IN_JULY_2020)
+    options = CleaningOptions(list(three_month_seasons(2020, 2020)), legacy_values=True)
+    TripLoader(warehouse, FHV, options).load(raw)
+    expected = {("summer", "8", "nan"): 1}
+
+    reopened = Warehouse(spark, unique_name(), warehouse.location)
+    tables.apply_delivery(raw, FHV, lake, reopened)
+    tables.load_services(["fhv"], lake, reopened, options)
+    with pytest.raises(OptionsMismatch, match="seasons and legacy_values"):
+        tables.load_services(["fhv"], lake, reopened, CleaningOptions(), reload=[JANUARY])
+    assert bag(reopened.read(FHV.table), "season", "dropoff_timeofday", "sr_flag") == expected
+
+
+def test_new_seasons_rewrite_only_the_months_that_change(spark, warehouse, tmp_path):
+    loader = TripLoader(warehouse, FHV)
+    loader.load(raw_rows(spark, FHV, {}, IN_JULY_2020 | {"file_month": 2}))
+    january = tmp_path / "warehouse/fhv_tripdata/file_year=2019/file_month=1"
+    before = data_files(january)
+    assert loader.switch_seasons(three_month_seasons(2019, 2020)) == [FEBRUARY]
+    assert loader.switch_seasons(three_month_seasons(2019, 2020)) == []
+    TripLoader(warehouse, FHV).load(raw_rows(spark, FHV, IN_JULY_2020 | {"file_month": 3}))
+    assert bag(warehouse.read(FHV.table), "season") == {"winter": 1, "summer": 2}
+    assert data_files(january) == before
+
+
+def test_a_refused_reload_is_returned_and_stands_until_a_load_succeeds(spark, lake, warehouse):
+    def reload(row):
+        lake.replace_months(FHV, raw_rows(spark, FHV, row))
+        return tables.load_services(["fhv"], lake, warehouse, reload=[JANUARY], strict=True)
+
+    assert reload({}) == {}
+    assert reload({"pickup_datetime": "soon"}) == {("fhv", JANUARY): "unreadable_time"}
+    assert TripLoader(warehouse, FHV).refused() == {JANUARY: "unreadable_time"}
+    assert warehouse.read(FHV.table).count() == 1
+    assert reload({}) == TripLoader(warehouse, FHV).refused() == {}
+
+
+def test_a_whole_load_scans_the_lake_three_times(spark, lake, warehouse):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_zone):
+        rows_read.add(1)
+        return True
+
+    rows = [{}, {"ratecodeid": None}, {"vendorid": 0.5}, {"file_month": 2}]
+    lake.replace_months(YELLOW, raw_rows(spark, YELLOW, *rows))
+    TripLoader(warehouse, YELLOW).load(lake.read(YELLOW).where(counted("pulocationid")))
+    assert len(rows) < rows_read.value <= 3 * len(rows)
+
+
+def test_a_star_is_replaced_whole_and_its_keys_are_checked(spark, lake, warehouse):
+    zones = small_frame(spark, [(1, "North", "Quay", "Inner")], ZONE_TYPES)
+    tables.declare_tables(warehouse)
+    star = StarSchema(warehouse)
+    for february in ({}, {"pickup_datetime": "soon"}):
+        TripLoader(warehouse, FHV).load(raw_rows(spark, FHV, {}, february | {"file_month": 2}))
+        star.publish(zones)
+    assert bag(star.read(), "file_month", "pickup_zone", "dropoff_location_id", "base") == {
+        (1, "Quay", 2, "K1"): 1
+    }
+    twin = warehouse.read("dim_base").withColumn("base", F.lit("K2"))
+    warehouse.append(Table.like("dim_base", twin), twin)
+    with pytest.raises(BrokenKey, match="2 members in dim_base"):
+        star.check()

@@ -45,6 +45,11 @@ def months_of(rows: DataFrame) -> list[Month]:
 
 def filed_in(months: Iterable[Month]) -> Column:
     """True for rows of the given files, in a form that prunes partitions and row groups."""
+    return F.expr(filed_in_sql(months))
+
+
+def filed_in_sql(months: Iterable[Month]) -> str:
+    """`filed_in` as SQL text."""
     by_year = defaultdict(list)
     for year, month in months:
         by_year[year].append(f"{month:d}")
@@ -52,4 +57,4 @@ def filed_in(months: Iterable[Month]) -> Column:
         f"(file_year = {year:d} AND file_month IN ({', '.join(numbers)}))"
         for year, numbers in by_year.items()
     ]
-    return F.expr(" OR ".join(tests) or "false")
+    return " OR ".join(tests) or "false"

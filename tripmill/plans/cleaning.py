@@ -16,14 +16,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tripmill.frames import check_columns, union_all
+from tripmill.frames import aggregate, check_columns, union_all
 from tripmill.functions import calendar
 from tripmill.functions.numbers import is_not_integer, number_text
 from tripmill.functions.times import is_unreadable_time
-from tripmill.services import FHV, GREEN, Field, Service
+from tripmill.months import Month, filed_in_sql
+from tripmill.services import FHV, FILE_KEY, GREEN, Field, Service
 
 # Columns whose raw values may not fit the table. A rejected row names its first offender.
 TIME_COLUMNS = ("pickup_time", "dropoff_time")
@@ -32,6 +34,8 @@ INTEGER_COLUMNS = ("vendor_id", "passengers", "rate_code_id", "payment_type")
 UNREADABLE_TIME = "unreadable_time"
 NOT_AN_INTEGER = "not_an_integer"
 
+_UNFIT_CODE = is_not_integer("nanvl(ratecodeid, NULL)")
+
 # The columns of all services together. Yellow has those of green, one under another name.
 TRIP_TYPES = {"service": "string"} | GREEN.table_types | FHV.table_types
 _COMMON_NAMES = {"sf_flag": "store_and_fwd_flag"}
@@ -60,6 +64,24 @@ class CleaningOptions:
 DEFAULT_OPTIONS = CleaningOptions()
 
 
+class Census(NamedTuple):
+    """The raw rows of each file, and the `doubtful` files, which hold an unfit rate code."""
+
+    rows: dict[Month, int]
+    doubtful: list[Month]
+
+
+def take_census(raw: DataFrame, service: Service) -> Census:
+    """Read at most one column of `raw`, to spare the plans that follow from each doing so."""
+    check_columns(raw, service.lake_types, f"raw {service.name} rows")
+    unfit = _UNFIT_CODE if service.metered else "false"
+    found = sorted(aggregate(raw, FILE_KEY, rows="count(*)", unfit=f"bool_or({unfit})").collect())
+    return Census(
+        {Month(*key): rows for *key, rows, _ in found},
+        [Month(*key) for *key, _, is_unfit in found if is_unfit],
+    )
+
+
 def feed_rows(raw: DataFrame, service: Service) -> DataFrame:
     """Raw rows in declared column order and with NaN as null. Other schemas are refused."""
     return _run(f"SELECT {_feed_columns(service)} FROM {_raw(service)}", {service: raw})
@@ -70,6 +92,7 @@ def clean_trips(
     service: Service,
     options: CleaningOptions = DEFAULT_OPTIONS,
     keep: Mapping[str, str] | None = None,
+    census: Census | None = None,
 ) -> DataFrame:
     """The rows that `raw` contributes to the service's table.
 
@@ -79,8 +102,8 @@ def clean_trips(
     """
     keep = keep or {}
     columns = {name: name for name in [*service.table_types, *keep]} | _calendar_labels(options)
-    statement = f"SELECT {_named(columns)} FROM ({_typed_rows(service, options, keep)})"
-    return _run(statement, {service: raw})
+    typed = _typed_rows(service, options, keep, census=census)
+    return _run(f"SELECT {_named(columns)} FROM ({typed})", {service: raw})
 
 
 def clean_all_trips(
@@ -112,7 +135,7 @@ def screened_rows(raw: DataFrame, service: Service) -> DataFrame:
     return _run(statement, {service: raw})
 
 
-def rejected_rows(raw: DataFrame, service: Service) -> DataFrame:
+def rejected_rows(raw: DataFrame, service: Service, census: Census | None = None) -> DataFrame:
     """The whole feed rows that `clean_trips` rejects, with `bad_column` and `reason`.
 
     Rows are screened before their copies are removed, so only the rejected ones are shuffled.
@@ -123,7 +146,7 @@ def rejected_rows(raw: DataFrame, service: Service) -> DataFrame:
         FROM (
             SELECT feed.*, {_bad_column(service)} AS bad_column
             FROM (SELECT {_feed_columns(service)} FROM {_raw(service)}) AS feed
-            {_join_doubtful_code(service)}
+            {_join_doubtful_code(service, census)}
         )
         WHERE {is_billable(service)} AND bad_column IS NOT NULL
     """
@@ -180,7 +203,11 @@ def _distinct_rows(service: Service, only: str = "true") -> str:
 
 
 def _typed_rows(
-    service: Service, options: CleaningOptions, keep: Mapping[str, str], only: str = "true"
+    service: Service,
+    options: CleaningOptions,
+    keep: Mapping[str, str],
+    only: str = "true",
+    census: Census | None = None,
 ) -> str:
     """The accepted rows under their table's names and types, still without calendar labels."""
     values = {field.name: _table_value(field, options) for field in service.loaded_fields}
@@ -188,7 +215,7 @@ def _typed_rows(
     # As one condition the screening stays above the shuffle, which the fill can then share.
     rows = f"""
         SELECT {_named({**values, **keep})}, file_year, file_month
-        FROM ({_distinct_rows(service, only)}) {_join_doubtful_code(service)} {fill}
+        FROM ({_distinct_rows(service, only)}) {_join_doubtful_code(service, census)} {fill}
         WHERE IF({is_billable(service)}, {_bad_column(service)}, 'unbillable') IS NULL
     """
     if options.complete_rows_only:
@@ -207,18 +234,20 @@ def _bad_column(service: Service) -> str:
     return f"CASE {cases} END"
 
 
-def _join_doubtful_code(service: Service) -> str:
+def _join_doubtful_code(service: Service, census: Census | None = None) -> str:
     """Join the commonest rate code of just those files in which it could be unfit.
 
-    They are the files that hold an unfit code. There is normally none, which a scan of one column
-    shows, and adaptive execution then drops the join.
+    They are the files that hold an unfit code. There is normally none, which the `census` or else
+    a scan of one column shows, and Spark then drops the join.
     """
     if not service.metered:
         return ""
     in_doubtful_file = f"""(file_year, file_month) IN (
         SELECT /*+ BROADCAST */ DISTINCT file_year, file_month FROM {_raw(service)}
-        WHERE {is_not_integer("nanvl(ratecodeid, NULL)")}
+        WHERE {_UNFIT_CODE}
     )"""
+    if census is not None:
+        in_doubtful_file = filed_in_sql(census.doubtful)
     return _join_commonest_code(_distinct_rows(service, in_doubtful_file), "doubtful")
 
 

@@ -4,22 +4,28 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripmill.frames import aggregate, check_columns, small_frame, union_all
+from tripmill.functions.calendar import NO_SEASON, TimeRange, range_label
 from tripmill.months import Month, filed_in, months_of
 from tripmill.plans.cleaning import (
-    DEFAULT_OPTIONS,
     NOT_AN_INTEGER,
+    TIME_COLUMNS,
     UNREADABLE_TIME,
+    Census,
     CleaningOptions,
     clean_trips,
     feed_rows,
     rejected_rows,
+    take_census,
 )
+from tripmill.plans.options import TableOptions
 from tripmill.runtime import side_by_side
 from tripmill.services import FILE_KEY, FILE_KEY_TYPES, Service
 from tripmill.sources.warehouse import Table, Warehouse
@@ -42,18 +48,22 @@ class FileCounts(NamedTuple):
 
 
 class TripLoader:
-    """Keeps three tables for a service: its trips, its quarantined rows and a log of loaded files.
+    """Keeps a service's trips, its quarantined rows, and logs of the files loaded and refused.
 
     A load first writes the files' partitions and then records them in the log. Writing replaces,
     so a file that was written but never recorded can be loaded again without doubling its rows.
+
+    The first load stores its `options` with the table. Later loads need none, and one that names
+    others raises `OptionsMismatch` before it writes anything.
     """
 
     def __init__(
-        self, warehouse: Warehouse, service: Service, options: CleaningOptions = DEFAULT_OPTIONS
+        self, warehouse: Warehouse, service: Service, options: CleaningOptions | None = None
     ) -> None:
         self.warehouse = warehouse
         self.service = service
-        self.options = options
+        self._wanted_options = options
+        self._table_options = TableOptions(warehouse, service)
         verdict_types = {"bad_column": "string", "reason": "string"}
         count_types = dict.fromkeys([*FileCounts._fields, "commit_no"], "bigint")
         self.trips = Table(service.table, service.table_types, FILE_KEY)
@@ -61,14 +71,24 @@ class TripLoader:
             f"{service.name}_quarantine", service.lake_types | verdict_types, FILE_KEY
         )
         self.log = Table(f"{service.name}_load_log", FILE_KEY_TYPES | count_types)
+        refusal_types = FILE_KEY_TYPES | {"reason": "string", "after_commit_no": "bigint"}
+        self.refusals = Table(f"{service.name}_refusals", refusal_types)
+
+    def options(self) -> CleaningOptions:
+        """The options that this loader uses, which from now on are those of its table."""
+        return self._table_options.settle(self._wanted_options)
 
     def load(
         self, raw: DataFrame, months: Sequence[Month] | None = None
     ) -> dict[Month, FileCounts]:
-        """Load the given files of `raw`, or all of them, in place of earlier versions."""
-        months = months_of(raw) if months is None else months
-        self.write(raw, months)
-        return self.record(raw, months)
+        """Load the given files of `raw`, or all of them, in place of earlier versions.
+
+        `raw` is read three times: one column for a census, then for the trips and the quarantine.
+        """
+        census = take_census(raw if months is None else raw.where(filed_in(months)), self.service)
+        months = list(census.rows) if months is None else months
+        self.write(raw, months, census)
+        return self.record(census, months)
 
     def load_new(
         self, raw: DataFrame, months: Sequence[Month] | None = None, files_per_commit: int = 24
@@ -86,41 +106,72 @@ class TripLoader:
         return loaded
 
     def load_strictly(self, raw: DataFrame) -> dict[Month, str]:
-        """Load only faultless files, and return for each file `LOADED` or why it was refused."""
+        """Load only faultless files, and return for each file `LOADED` or why it was refused.
+
+        A refused file leaves any earlier version of its month in place, and is noted in `refusals`.
+        """
         statuses = self._validate(raw)
-        for month, status in statuses.items():
-            if status != LOADED:
-                logger.warning("%s %s is refused: %s", self.service.name, month, status)
         self.load(raw, [month for month, status in statuses.items() if status == LOADED])
+        if refused := {month: status for month, status in statuses.items() if status != LOADED}:
+            commit_no = _last_commit_no(self._log_entries())
+            rows = [(*month, reason, commit_no) for month, reason in refused.items()]
+            self._commit(self.refusals, rows)
+        for month, reason in refused.items():
+            logger.warning("%s %s is refused: %s", self.service.name, month, reason)
         return statuses
 
-    def write(self, raw: DataFrame, months: Sequence[Month]) -> None:
+    def refused(self) -> dict[Month, str]:
+        """The files that a strict load refused and no load has taken since, with the reasons."""
+        entries = sorted(self._log_entries(), key=lambda entry: entry.commit_no)
+        loaded_at = {Month(*entry[:2]): entry.commit_no for entry in entries}
+        refusals = self.warehouse.open(self.refusals).orderBy("after_commit_no").collect()
+        return {
+            Month(*key): reason
+            for *key, reason, after_commit_no in refusals
+            if loaded_at.get(Month(*key), 0) <= after_commit_no
+        }
+
+    def switch_seasons(self, seasons: Sequence[TimeRange], fallback: str = NO_SEASON) -> list[Month]:
+        """Relabel the stored trips, and have all later loads use these seasons.
+
+        Only months in which a label changes are rewritten, and these are returned. A switch that
+        was cut short is finished by repeating it.
+        """
+        options = replace(self.options(), seasons=tuple(seasons), season_fallback=fallback)
+        season = F.expr(range_label(TIME_COLUMNS, seasons, fallback))
+        trips = self.warehouse.open(self.trips)
+        if months := months_of(trips.where(~season.eqNullSafe(F.col("season")))):
+            relabelled = trips.where(filed_in(months)).withColumn("season", season)
+            self.warehouse.overwrite(self.trips, relabelled)
+        self._table_options.record(options)
+        self._wanted_options = None
+        return months
+
+    def write(self, raw: DataFrame, months: Sequence[Month], census: Census) -> None:
         """Replace these files' trips and quarantined rows, without recording it."""
-        writes = [partial(each, raw, months) for each in (self.write_trips, self.write_quarantine)]
-        side_by_side(raw.sparkSession, writes)
-
-    def write_trips(self, raw: DataFrame, months: Sequence[Month]) -> None:
-        trips = clean_trips(raw.where(filed_in(months)), self.service, self.options)
-        if len(months) > 1:
-            # Otherwise every task writes a small part of every month. Unlike repartitioning,
-            # rebalancing still splits a large month over as many tasks as it needs.
-            trips = trips.hint("rebalance", *FILE_KEY)
-        self.warehouse.replace_partitions(self.trips, trips, months)
-
-    def write_quarantine(self, raw: DataFrame, months: Sequence[Month]) -> None:
-        rejected = rejected_rows(raw.where(filed_in(months)), self.service)
-        self.warehouse.replace_partitions(self.quarantine, rejected, months)
-
-    def record(self, raw: DataFrame, months: Sequence[Month]) -> dict[Month, FileCounts]:
+        options = self.options()
+
+        def write_trips() -> None:
+            trips = clean_trips(raw.where(filed_in(months)), self.service, options, census=census)
+            if len(months) > 1:
+                # Otherwise every task writes a small part of every month. Unlike repartitioning,
+                # rebalancing still splits a large month over as many tasks as it needs.
+                trips = trips.hint("rebalance", *FILE_KEY)
+            self.warehouse.replace_partitions(self.trips, trips, months)
+
+        def write_quarantine() -> None:
+            rejected = rejected_rows(raw.where(filed_in(months)), self.service, census)
+            self.warehouse.replace_partitions(self.quarantine, rejected, months)
+
+        side_by_side(raw.sparkSession, [write_trips, write_quarantine])
+
+    def record(self, census: Census, months: Sequence[Month]) -> dict[Month, FileCounts]:
         """Count what is stored for these files and add it to the log."""
         counts, entries = side_by_side(
-            raw.sparkSession, [partial(self._count, raw, months), self._log_entries]
+            self.warehouse.spark, [partial(self._count, census, months), self._log_entries]
         )
-        commit_no = 1 + max((entry.commit_no for entry in entries), default=0)
-        rows = [(*month, *numbers, commit_no) for month, numbers in counts.items()]
-        entry = small_frame(raw.sparkSession, rows, self.log.types)
-        # One small file, so that a commit is recorded entirely or not at all.
-        self.warehouse.append(self.log, entry.coalesce(1))
+        commit_no = _last_commit_no(entries) + 1
+        self._commit(self.log, [(*month, *numbers, commit_no) for month, numbers in counts.items()])
 
         for month, numbers in counts.items():
             logger.info("%s %s: %s", self.service.name, month, numbers)
@@ -141,17 +192,23 @@ class TripLoader:
         """The whole log, which has one row per load of a monthly file."""
         return self.warehouse.open(self.log).collect()
 
-    def _count(self, raw: DataFrame, months: Sequence[Month]) -> dict[Month, FileCounts]:
-        """Rows per file at each stage. Only the file key is read."""
-        stored = [self.warehouse.read(table.name) for table in (self.quarantine, self.trips)]
+    def _commit(self, table: Table, rows: list[tuple]) -> None:
+        """Add rows as one small file, so that they are recorded entirely or not at all."""
+        self.warehouse.append(table, small_frame(self.warehouse.spark, rows, table.types).coalesce(1))
+
+    def _count(self, census: Census, months: Sequence[Month]) -> dict[Month, FileCounts]:
+        """Rows per file at each stage. Parquet's footers tell how many are stored."""
         marked = union_all(
-            rows.where(filed_in(months)).selectExpr(*FILE_KEY, f"{stage} AS stage")
-            for stage, rows in enumerate([raw, *stored])
+            self.warehouse.read(table.name)
+            .where(filed_in(months))
+            .selectExpr(*FILE_KEY, f"{table is self.trips} AS is_trip")
+            for table in (self.quarantine, self.trips)
         )
-        totals = {name: f"count_if(stage = {n})" for n, name in enumerate(FileCounts._fields)}
-        found = aggregate(marked, FILE_KEY, **totals).collect()
-        counts = {Month(year, month): FileCounts(*numbers) for year, month, *numbers in found}
-        return dict.fromkeys(months, FileCounts()) | counts
+        totals = aggregate(marked, FILE_KEY, bad="count_if(NOT is_trip)", good="count_if(is_trip)")
+        stored = {Month(year, month): numbers for year, month, *numbers in totals.collect()}
+        return {
+            month: FileCounts(census.rows.get(month, 0), *stored.get(month, ())) for month in months
+        }
 
     def _validate(self, raw: DataFrame) -> dict[Month, str]:
         lacks_codes = "count(ratecodeid) = 0" if self.service.metered else "false"
@@ -168,6 +225,10 @@ class TripLoader:
         }
 
 
+def _last_commit_no(entries: list) -> int:
+    return max((entry.commit_no for entry in entries), default=0)
+
+
 def _latest(entries: list) -> dict[Month, FileCounts]:
     in_order = sorted(entries, key=lambda entry: entry.commit_no)
     return {Month(year, month): FileCounts(*numbers) for year, month, *numbers, _ in in_order}

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 
 from tripmill.frames import aggregate, union_all
 from tripmill.months import Month, filed_in, months_of
-from tripmill.plans.cleaning import DEFAULT_OPTIONS, CleaningOptions, all_trips, by_service
-from tripmill.plans.loading import TripLoader
+from tripmill.plans.cleaning import CleaningOptions, all_trips, by_service
+from tripmill.plans.loading import LOADED, TripLoader
+from tripmill.plans.options import TableOptions
 from tripmill.runtime import side_by_side
 from tripmill.services import FILE_KEY, SERVICES, Service, services_named
 from tripmill.sources.csv_files import read_zones
@@ -28,18 +29,22 @@ def load_services(
     names: Iterable[str],
     lake: Lake,
     warehouse: Warehouse,
-    options: CleaningOptions = DEFAULT_OPTIONS,
+    options: CleaningOptions | None = None,
     *,
     reload: Collection[Month] = (),
     strict: bool = False,
-) -> None:
-    """Load the named services side by side.
+) -> dict[tuple[str, Month], str]:
+    """Load the named services side by side, each with its table's options unless it is new.
 
     Files that are already loaded are skipped, except those of the months in `reload`. `strict`
-    refuses faulty files as a whole. An unknown name is refused before anything is written.
+    refuses faulty files as a whole; the reasons are returned by service name and month. An unknown
+    name, or `options` that differ from a table's, are refused before any rows are written.
     """
     names = sorted(set(names))
     services = services_named(name for name in names if name != ZONE_SERVICE)
+    for service in services:
+        TableOptions(warehouse, service).check(options)
+    refused = {}
 
     def load_trips(service: Service) -> None:
         loader = TripLoader(warehouse, service, options)
@@ -47,7 +52,9 @@ def load_services(
         raw, months = lake.read(service), lake.months(service)
         again = [month for month in months if month in reload]
         if strict:
-            loader.load_strictly(raw.where(filed_in({*again, *loader.pending(months)})))
+            statuses = loader.load_strictly(raw.where(filed_in({*again, *loader.pending(months)})))
+            faults = ((month, status) for month, status in statuses.items() if status != LOADED)
+            refused.update({(service.name, month): reason for month, reason in faults})
             return
         if again:
             loader.load(raw, again)
@@ -57,6 +64,7 @@ def load_services(
     if ZONE_SERVICE in names:
         loads.append(lambda: load_zones(read_zones(lake.spark, lake.zone_file), warehouse))
     side_by_side(lake.spark, loads)
+    return refused
 
 
 def load_zones(zones: DataFrame, warehouse: Warehouse) -> None:
@@ -67,7 +75,10 @@ def load_zones(zones: DataFrame, warehouse: Warehouse) -> None:
 def apply_delivery(
     delivery: DataFrame, service: Service, lake: Lake, warehouse: Warehouse
 ) -> list[Month]:
-    """Put republished or new monthly files in the lake, and reload only those into the table."""
+    """Put republished or new monthly files in the lake, and reload only those into the table.
+
+    They are cleaned with the options that the table has.
+    """
     months = months_of(delivery)
     lake.replace_months(service, delivery)
     TripLoader(warehouse, service).load(lake.read(service), months)

@@ -60,7 +60,7 @@ def stale_table_months(spark: SparkSession, data_dir: str) -> DataFrame:
     data, workspace = Dataset(spark, data_dir), Workspace(spark)
     lake, warehouse = workspace.lake, workspace.warehouse
     lake.replace_months(YELLOW, data.raw(YELLOW))
-    TripLoader(warehouse, YELLOW).write_trips(lake.read(YELLOW), lake.months(YELLOW))
+    TripLoader(warehouse, YELLOW).load(lake.read(YELLOW))
     lake.replace_months(YELLOW, data.reissues(YELLOW))
     return raw_files.stale_table_months(lake.read(YELLOW), warehouse.read(YELLOW.table), YELLOW)
 

@@ -7,12 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.frames import aggregate, small_frame
+from tripmill.functions.calendar import three_month_seasons
 from tripmill.months import months_of
 from tripmill.plans import tables
-from tripmill.plans.cleaning import DEFAULT_OPTIONS, CleaningOptions, clean_trips
+from tripmill.plans.cleaning import DEFAULT_OPTIONS, CleaningOptions, clean_trips, take_census
 from tripmill.plans.daily_revenue import DailyRevenue, with_changes
 from tripmill.plans.export import export_trips
 from tripmill.plans.loading import TripLoader
+from tripmill.plans.star import StarSchema
 from tripmill.queries.dataset import Dataset
 from tripmill.queries.workspace import Workspace
 from tripmill.runtime import side_by_side
@@ -90,11 +92,12 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def stop_and_restart(service: Service) -> None:
         raw = data.raw(service)
-        months = months_of(raw)
+        census = take_census(raw, service)
+        months = list(census.rows)
         half = len(months) // 2
         interrupted = TripLoader(warehouse, service)
-        interrupted.write(raw, months[: half + 1])
-        interrupted.record(raw, months[:half])
+        interrupted.write(raw, months[: half + 1], census)
+        interrupted.record(census, months[:half])
         TripLoader(warehouse, service).load_new(raw, months)
 
     side_by_side(spark, [partial(stop_and_restart, service) for service in SERVICES])
@@ -109,6 +112,48 @@ def replace_reissued_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.warehouse.read(YELLOW.table)
 
 
+def backfill_table_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the three tables to seasons for a whole century, then load a later delivery into each.
+
+    The for-hire table has legacy values. The delivery names no options, and gets each table's own.
+    """
+    data, workspace = Dataset(spark, data_dir), Workspace(spark)
+    lake, warehouse = workspace.lake, workspace.warehouse
+
+    def switch_and_deliver(service: Service) -> None:
+        lake.replace_months(service, data.raw(service))
+        loader = TripLoader(warehouse, service, CleaningOptions(legacy_values=service == FHV))
+        loader.load(lake.read(service))
+        loader.switch_seasons(three_month_seasons(2000, 2099))
+        tables.apply_delivery(data.reissues(service), service, lake, warehouse)
+
+    side_by_side(spark, [partial(switch_and_deliver, service) for service in SERVICES])
+    return tables.stored_trips(warehouse).select(
+        "service",
+        *FILE_KEY,
+        "pickup_time",
+        "dropoff_time",
+        "pickup_location_id",
+        "dropoff_location_id",
+        "rate_code_id",
+        "total_amount",
+        "dispatching_base_num",
+        "sr_flag",
+        "season",
+        "dropoff_timeofday",
+    )
+
+
+def trip_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the loaded trips as facts with zone, date and base dimensions, and join them again."""
+    data, warehouse = Dataset(spark, data_dir), Workspace(spark).warehouse
+    loads = [partial(TripLoader(warehouse, each).load, data.raw(each)) for each in SERVICES]
+    side_by_side(spark, loads)
+    star = StarSchema(warehouse)
+    star.publish(data.zones())
+    return star.read()
+
+
 def upsert_zone_day_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily revenue per zone, apply a later delivery, and show what it changed."""
     data = Dataset(spark, data_dir)

@@ -2,17 +2,33 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
 from functools import cache, partial
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from tripmill.runtime import unique_name
+
 # By default a file stream skips files a week older than the newest that it has seen, which would
 # lose an old month that is copied in with its time stamp. A file that is replaced before it is
 # read needs no error, because its successor follows.
 FILE_STREAM_OPTIONS = {"maxFileAge": "36500d", "ignoreMissingFiles": True}
 
+# What Java and Hadoop say of data that is not gzip, is damaged or is cut short.
+_GZIP_FAULTS = re.compile("ZipException|EOFException|DataFormatException|gzip (file|stream|header)")
+
+
+class NotGzip(OSError):
+    """A file is not valid gzip."""
+
+
+def blames_gzip(error: Exception) -> bool:
+    """Whether a failed read was the fault of a gzip file's content, which no retry would mend."""
+    return _GZIP_FAULTS.search(str(error)) is not None
+
 
 class Entry(NamedTuple):
     path: str
@@ -62,9 +78,27 @@ class Files:
         """The first line of a gzip file, which takes reading only its start."""
         system, path = self._locate(file)
         with closing(system.open(path)) as stream:
-            unzipped = self._java_class("java.util.zip.GZIPInputStream")(stream)
-            text = self._java_class("java.io.InputStreamReader")(unzipped, encoding)
-            return self._java_class("java.io.BufferedReader")(text).readLine() or ""
+            try:
+                unzipped = self._java_class("java.util.zip.GZIPInputStream")(stream)
+                return self._next_line(unzipped, encoding)
+            except Py4JJavaError as error:
+                if blames_gzip(error):
+                    raise NotGzip(file) from error
+                raise
+
+    def read_line(self, file: str) -> str:
+        """What `write_line` wrote."""
+        system, path = self._locate(file)
+        with closing(system.open(path)) as stream:
+            return self._next_line(stream, "UTF-8")
+
+    def write_line(self, file: str, line: str) -> None:
+        """Write a new file of one line, which appears under its name only once it is complete."""
+        draft = f"{file.rpartition('/')[0]}/_{unique_name()}"
+        system, path = self._locate(draft)
+        with closing(system.create(path)) as stream:
+            stream.write(line.encode())
+        self.move(draft, file)
 
     def make_folder(self, folder: str) -> None:
         system, path = self._locate(folder)
@@ -78,6 +112,29 @@ class Files:
         if not system.rename(self._path(source), path):
             raise OSError(f"could not move {source} to {target}")
 
+    def _next_line(self, stream, encoding: str) -> str:
+        text = self._java_class("java.io.InputStreamReader")(stream, encoding)
+        return self._java_class("java.io.BufferedReader")(text).readLine() or ""
+
     def _locate(self, location: str):
         path = self._path(location)
         return path.getFileSystem(self._settings), path
+
+
+class VersionedLine:
+    """A line of text that is changed by adding a numbered file to a folder. The newest holds."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._files = Files(spark)
+        self._folder = folder
+
+    def read(self) -> str | None:
+        versions = self._versions()
+        return self._files.read_line(versions[-1].path) if versions else None
+
+    def write(self, line: str) -> None:
+        number = 1 + max((int(version.name) for version in self._versions()), default=0)
+        self._files.write_line(f"{self._folder}/{number:08d}", line)
+
+    def _versions(self) -> list[Entry]:
+        return self._files.children(self._folder) if self._files.exists(self._folder) else []

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmill.functions.file_names import FEED_SUFFIX, feed_name_in, parse_file_name
-from tripmill.plans.cleaning import DEFAULT_OPTIONS, CleaningOptions
+from tripmill.plans.cleaning import CleaningOptions
 from tripmill.plans.landing import land_files
 from tripmill.plans.loading import TripLoader
 from tripmill.runtime import side_by_side
@@ -50,7 +50,7 @@ def load_arrivals(
     checkpoint: str,
     every: str | None = None,
     max_files: int | None = None,
-    options: CleaningOptions = DEFAULT_OPTIONS,
+    options: CleaningOptions | None = None,
 ) -> StreamingQuery:
     """Clean each monthly file that arrives in the lake and commit it to its service's table."""
     loaders = {service: TripLoader(warehouse, service, options) for service in services}

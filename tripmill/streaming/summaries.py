@@ -8,10 +8,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmill.frames import aggregate, small_frame
+from tripmill.frames import aggregate, small_frame, union_all
 from tripmill.functions.numbers import money_sum
-from tripmill.months import filed_in
-from tripmill.plans.cleaning import TRIP_TYPES, clean_all_trips
+from tripmill.months import Month, filed_in
+from tripmill.plans.cleaning import DEFAULT_OPTIONS, TRIP_TYPES, clean_all_trips
+from tripmill.plans.options import TableOptions
 from tripmill.reports.zone_join import with_zone
 from tripmill.services import FILE_KEY, METERED, SERVICES, Service
 from tripmill.sources.lake import Lake
@@ -29,6 +30,7 @@ class LiveSummary:
     summary from all such rows. The shares are the stream's state. They are stored by file, so only
     new files are ever cleaned, and a file that is seen again replaces its share. This suits
     summaries whose size does not grow with the trips, since all of it is rewritten each time.
+    Files are cleaned with the options of their service's table, if the warehouse has one.
     """
 
     name: str
@@ -49,10 +51,14 @@ class LiveSummary:
         summary = Table.like(self.name, self.combine(no_shares))
         warehouse.declare(summary)
 
+        def cleaned(service: Service, months: Sequence[Month]) -> DataFrame:
+            options = TableOptions(warehouse, service).read() or DEFAULT_OPTIONS
+            return clean_all_trips({service: lake.read(service).where(filed_in(months))}, options)
+
         def update(arrivals: Arrivals) -> None:
-            raw = {each: lake.read(each).where(filed_in(arrivals[each])) for each in arrivals}
+            trips = union_all(cleaned(*arrival) for arrival in arrivals.items())
             files = [(each.name, *month) for each in arrivals for month in arrivals[each]]
-            new_shares = self.share(clean_all_trips(raw)).hint("rebalance", *_FILE)
+            new_shares = self.share(trips).hint("rebalance", *_FILE)
             warehouse.replace_partitions(shares, new_shares, files)
             warehouse.overwrite(summary, self.combine(warehouse.read(shares.name)))
 
