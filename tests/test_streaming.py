@@ -6,8 +6,10 @@ from datetime import datetime, timedelta
 import pytest
 
 from tests.builders import FHV_HEADER, NAN, bag, data_files, publish, raw_rows
+from tripmill.functions.calendar import three_month_seasons
 from tripmill.months import Month
-from tripmill.plans.cleaning import clean_trips
+from tripmill.plans.cleaning import CleaningOptions, clean_trips
+from tripmill.plans.loading import TripLoader
 from tripmill.services import FHV, YELLOW
 from tripmill.streaming import ingest, summaries
 from tripmill.streaming.hourly import HourlyPickups
@@ -58,6 +60,12 @@ def test_a_file_split_over_batches_is_still_cleaned_whole(spark, lake, warehouse
     assert len(stream.recentProgress) == 2
     assert bag(warehouse.read(YELLOW.table)) == bag(clean_trips(raw, YELLOW))
 
+    forget_last_commit(checkpoint)
+    replay = ingest.load_arrivals(lake, warehouse, [YELLOW], str(checkpoint), max_files=1)
+    replay.awaitTermination()
+    assert replay.recentProgress[0].numInputRows > 0
+    assert bag(warehouse.read(YELLOW.table)) == bag(clean_trips(raw, YELLOW))
+
 
 def test_counts_survive_a_replay_and_follow_a_republished_file(spark, lake, warehouse, checkpoint):
     summary = summaries.pickup_counts()
@@ -132,3 +140,39 @@ def test_hourly_counts_ignore_resent_rows_and_take_late_ones(spark, lake, wareho
         (datetime(2084, 1, 1, 0), 1, 1): 1,
     }
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_a_batch_revises_only_its_months_and_outlives_a_broken_swap(
+    spark, lake, warehouse, checkpoint, tmp_path
+):
+    pickups = HourlyPickups(warehouse, YELLOW)
+    table = tmp_path / "warehouse" / pickups.counts.name
+
+    def deliver(month, *days):
+        rows = [{"file_month": month, "pickup_datetime": f"2019-{day} 08:00:00"} for day in days]
+        lake.replace_months(YELLOW, raw_rows(spark, YELLOW, *rows))
+        rows = lake.read_stream(YELLOW)
+        pickups.follow(rows, str(checkpoint), state_partitions=2).awaitTermination()
+
+    deliver(1, "01-01", "01-02", "02-01")
+    january = data_files(table / "pickup_month=201901")
+    deliver(2, "02-02")
+    assert data_files(table / "pickup_month=201901") == january
+    assert spark.read.parquet(f"{table}_revision").count() == 2
+    assert len(list((checkpoint / "state/0").glob("[0-9]*"))) == 2
+
+    for file in data_files(table / "pickup_month=201902"):
+        file.unlink()
+    forget_last_commit(checkpoint)
+    deliver(3)
+    assert bag(pickups.read(), "month(hour_start)", "trips") == {(1, 1): 2, (2, 1): 2}
+
+
+def test_live_counts_use_the_seasons_of_the_table(spark, lake, warehouse, checkpoint):
+    times = dict.fromkeys(["pickup_datetime", "dropoff_datetime"], "2020-07-01 08:00:00")
+    lake.replace_months(FHV, raw_rows(spark, FHV, times))
+    options = CleaningOptions(seasons=three_month_seasons(2020, 2020))
+    TripLoader(warehouse, FHV, options).load(lake.read(FHV))
+    summaries.pickup_counts().follow(lake, warehouse, str(checkpoint)).awaitTermination()
+    seasons = warehouse.read("pickup_counts").where("dimension = 'season'")
+    assert bag(seasons, "label", "trips") == {("summer", 1): 1}

@@ -80,7 +80,8 @@ def stream_hourly_zone_pickups(spark: SparkSession, data_dir: str) -> DataFrame:
     pickups = HourlyPickups(workspace.warehouse, YELLOW)
 
     def follow(checkpoint: str) -> StreamingQuery:
-        return pickups.follow(workspace.lake.read_stream(YELLOW), checkpoint)
+        rows, cores = workspace.lake.read_stream(YELLOW), spark.sparkContext.defaultParallelism
+        return pickups.follow(rows, checkpoint, state_partitions=cores)
 
     _replay(Dataset(spark, data_dir), [YELLOW], workspace, follow)
     return pickups.read()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.frames import check_columns, ddl
 from tripmill.functions.text import literal
-from tripmill.runtime import materialize
+from tripmill.runtime import Scratch
 from tripmill.sources.files import Files
 from tripmill.sources.partitions import partition_path, write_and_find_stale
 
@@ -82,10 +82,12 @@ class Warehouse:
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace the partitions that `rows` fall in, or all of a table without partitions."""
         rows = self._checked(table, rows)
-        if not table.partition_by and self.read(table.name).inputFiles():
-            # Spark empties such a table before it computes the new rows, which may yet fail.
-            rows = materialize(rows)
-        rows.write.insertInto(self.qualified(table.name), overwrite=True)
+        if table.partition_by or not self.read(table.name).inputFiles():
+            rows.write.insertInto(self.qualified(table.name), overwrite=True)
+            return
+        # Spark empties such a table before it computes the new rows, which may yet fail.
+        with Scratch(self.spark) as scratch:
+            scratch.hold(rows).write.insertInto(self.qualified(table.name), overwrite=True)
 
     def replace_partitions(
         self, table: Table, rows: DataFrame, partitions: Iterable[tuple]

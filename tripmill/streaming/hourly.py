@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmill.frames import aggregate
+from tripmill.frames import aggregate, ddl
 from tripmill.functions.times import hour_start, parse_time
 from tripmill.plans.cleaning import feed_rows, is_billable
-from tripmill.runtime import default_settings, is_local
+from tripmill.runtime import Scratch, default_settings
 from tripmill.services import Service
+from tripmill.sources.files import Files
 from tripmill.sources.warehouse import Table, Warehouse
 from tripmill.streaming.arrivals import start
 
-# A row may come again at any time, so all of them stay in the state. That has to live on disk.
+# A row may come again at any time, so the digests of all stay in the state, which lives on disk.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -22,62 +23,101 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_TYPES = {"hour_start": "timestamp_ntz", "pulocationid": "bigint", "trips": "bigint"}
+_KEY = ("hour_start", "pulocationid", "pickup_month")
+_TYPES = {
+    "hour_start": "timestamp_ntz",
+    "pulocationid": "bigint",
+    "trips": "bigint",
+    "last_batch": "bigint",
+    "pickup_month": "int",
+}
 
 
 class HourlyPickups:
-    """Counts a service's distinct billable rows in table `counts`.
+    """Counts a service's distinct billable rows in table `counts`, partitioned by pickup month.
 
-    Each micro-batch stores what its first-seen rows add to every hour as a partition of its own,
-    which a replay overwrites. The counts are the sum of those additions.
+    A micro-batch reads and rewrites only the months that its new rows fall in. Each count notes
+    the last batch that revised it, so a replay adds nothing. The revised months are written in
+    full to a side folder first, from which a replay takes them if their swap was cut short.
     """
 
     def __init__(self, warehouse: Warehouse, service: Service) -> None:
-        name = f"{service.name}_hourly_pickups"
         self.warehouse = warehouse
         self.service = service
-        self.counts = Table(name, _TYPES)
-        self.additions = Table(f"{name}_by_batch", _TYPES | {"batch_id": "bigint"}, ["batch_id"])
-
-    def follow(self, raw: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
-        """Count the stream of `raw` rows. The tables and the checkpoint belong together."""
+        self.counts = Table(f"{service.name}_hourly_pickups", _TYPES, ["pickup_month"])
+        self._revision_folder = f"{warehouse.location}/{self.counts.name}_revision"
+
+    def follow(
+        self,
+        raw: DataFrame,
+        checkpoint: str,
+        every: str | None = None,
+        state_partitions: int | None = None,
+    ) -> StreamingQuery:
+        """Count the stream of `raw` rows. The table and the checkpoint belong together.
+
+        The first run fixes `state_partitions` for good. By default they are as many as the
+        session's shuffle partitions.
+        """
         self.warehouse.declare(self.counts)
         writer = self._first_seen(raw).writeStream.outputMode("update").foreachBatch(self._add)
-        with default_settings(raw.sparkSession, _state_settings(raw.sparkSession)):
+        stores = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+        with default_settings(raw.sparkSession, _STATE_ON_DISK, stores):
             return start(writer, checkpoint, every)
 
     def read(self) -> DataFrame:
-        return self.warehouse.read(self.counts.name)
+        return self.warehouse.read(self.counts.name).select("hour_start", "pulocationid", "trips")
 
     def _first_seen(self, raw: DataFrame) -> DataFrame:
-        """The pickup of each distinct row, in the micro-batch that first brings it.
+        """The hour and zone of each distinct row, in the micro-batch that first brings it.
 
         `dropDuplicates` would send all copies of a row to one task. An aggregation merges them
         before the shuffle, and the time of the batch, which a replay keeps, tells new from known.
         """
-        rows = feed_rows(raw, self.service).where(is_billable(self.service))
+        # Adding zero makes -0.0 the same text as 0.0.
+        values = ", ".join(
+            f"{field.feed_name} + 0D" if field.feed_type == "double" else field.feed_name
+            for field in self.service.fields
+        )
+        billable = feed_rows(raw, self.service).where(is_billable(self.service))
+        rows = billable.selectExpr(
+            f"unhex(sha2(to_json(struct({values})), 256)) AS digest",
+            f"{hour_start(parse_time(self.service.feed_name('pickup_time')))} AS hour_start",
+            "pulocationid",
+            "current_timestamp() AS batch_time",
+        )
         seen = aggregate(
-            rows.selectExpr("*", "current_timestamp() AS batch_time"),
-            self.service.feed_columns,
+            rows.where("hour_start IS NOT NULL"),
+            ["digest", "hour_start", "pulocationid"],
             is_new="min(batch_time) = max(batch_time)",
         )
-        pickup_time = parse_time(self.service.feed_name("pickup_time"))
-        return seen.where("is_new").selectExpr(f"{pickup_time} AS pickup_time", "pulocationid")
-
-    def _add(self, pickups: DataFrame, batch_id: int) -> None:
-        added = aggregate(
-            pickups.where("pickup_time IS NOT NULL"),
-            [f"{hour_start('pickup_time')} AS hour_start", "pulocationid"],
-            trips="count(*)",
-            batch_id=f"{batch_id}L",
+        return seen.where("is_new").selectExpr(
+            "hour_start",
+            "pulocationid",
+            "year(hour_start) * 100 + month(hour_start) AS pickup_month",
         )
-        self.warehouse.replace_partitions(self.additions, added, [(batch_id,)])
-        additions = self.warehouse.read(self.additions.name)
-        counts = aggregate(additions, ["hour_start", "pulocationid"], trips="sum(trips)")
-        self.warehouse.overwrite(self.counts, counts)
 
-
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """Each shuffle partition gets a store, and Spark's default of 200 would swamp one machine."""
-    cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    return _STATE_ON_DISK | cores if is_local(spark) else _STATE_ON_DISK
+    def _add(self, pickups: DataFrame, batch_id: int) -> None:
+        spark = self.warehouse.spark
+        with Scratch(spark) as scratch:
+            added = scratch.hold(aggregate(pickups, _KEY, trips="count(*)"))
+            months = [month for (month,) in added.select("pickup_month").distinct().collect()]
+            if months and not self._has_revision(batch_id):
+                revised = self._revised(added, months, batch_id).hint("rebalance", "pickup_month")
+                revised.write.parquet(self._revision_folder, mode="overwrite")
+        if months:
+            self.warehouse.overwrite(self.counts, self._revision())
+
+    def _revised(self, added: DataFrame, months: list[int], batch_id: int) -> DataFrame:
+        stored = self.warehouse.read(self.counts.name)
+        both = stored.where(stored.pickup_month.isin(months)).unionByName(added, True)
+        known = "sum(IF(last_batch IS NULL, 0, trips))"
+        trips = f"IF(max(last_batch) >= {batch_id}, {known}, sum(trips))"
+        return aggregate(both, _KEY, trips=trips, last_batch=f"{batch_id}L")
+
+    def _revision(self) -> DataFrame:
+        return self.warehouse.spark.read.schema(ddl(_TYPES)).parquet(self._revision_folder)
+
+    def _has_revision(self, batch_id: int) -> bool:
+        finished = Files(self.warehouse.spark).exists(f"{self._revision_folder}/_SUCCESS")
+        return finished and not self._revision().where(f"last_batch = {batch_id}").isEmpty()
