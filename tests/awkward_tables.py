@@ -73,13 +73,18 @@ _FILES = {
     ("yellow_raw", YELLOW): {(2019, 2): {}, (2019, 3): {"fare_amount": 0.0}, (2019, 12): {}},
     ("yellow_reissues", YELLOW): {(2019, 2): {"trip_distance": None}, (2019, 3): {}, (2018, 5): {}},
 }
+_MORE_REISSUES = {
+    ("fhv_reissues", FHV): {(2019, 7): {"pickup_datetime": "soon"}, (2019, 8): {}},
+    ("green_reissues", GREEN): {(2019, 3): {}, (2022, 1): {}},
+}
+_ADDED_COLUMNS = ["app.version", "Vehicle Class", "file_year"]
 
 
 def write_tables(folder: Path, rows_per_file: int, seed: int = 0) -> str:
     """Write all delivered tables into `folder`. Without rows, the zone lookup is empty too."""
     dice = random.Random(seed)
     for (table, service), files in _FILES.items():
-        _write(folder, table, service.lake_types, _raw_rows(dice, service, files, rows_per_file))
+        _write(folder, table, _published(service), _raw_rows(dice, service, files, rows_per_file))
     _write(folder, "zone_lookup", ZONE_TYPES, _ZONES if rows_per_file else [])
 
     headers, lines = [], []
@@ -91,12 +96,48 @@ def write_tables(folder: Path, rows_per_file: int, seed: int = 0) -> str:
             lines += [(name, _line(dice, service, columns)) for _ in range(rows_per_file // 3)]
     ids = dice.sample(range(-10_000, 10_000), len(lines))
     line_types = {"line_id": "bigint", "file_name": "string", "line_text": "string"}
-    _write(folder, "feed_files", {"file_name": "string", "header_line": "string"}, headers)
+    header_types = {"file_name": "string", "header_line": "string"}
+    _write(folder, "feed_files", header_types, headers)
     numbered = [(number, *line) for number, line in zip(ids, lines, strict=True)]
     _write(folder, "feed_lines", line_types, numbered)
+
+    for (table, service), files in _MORE_REISSUES.items():
+        _write(folder, table, _published(service), _raw_rows(dice, service, files, rows_per_file))
+    later = _later_delivery(dice, dict(headers), sorted(numbered)) if rows_per_file else {}
+    later_headers = [(name, text[0]) for name, text in later.items()]
+    later_lines = [(name, line) for name, text in later.items() for line in text[1:]]
+    _write(folder, "feed_reissue_files", header_types, later_headers)
+    numbered = [(number, *line) for number, line in enumerate(later_lines)]
+    _write(folder, "feed_reissue_lines", line_types, numbered)
     return str(folder)
 
 
+def _later_delivery(dice: random.Random, headers: dict, lines: list) -> dict[str, list[str]]:
+    """One file each that is unchanged, reordered, emptied, widened, new and misnamed."""
+
+    def text_of(stem: str) -> list[str]:
+        name = f"{stem}.csv.gz"
+        return [headers[name], *(text for _, own, text in lines if own == name)]
+
+    header, *body = text_of("green_tripdata_2019-01")
+    cells = ["007", "NA", '"a,""b"""', "", " é "]
+    wider = [f"{','.join(dice.choices(cells, k=3))},{line}" for line in body]
+    files = {
+        "fhv_tripdata_2019-01": text_of("fhv_tripdata_2019-01"),
+        "green_tripdata_2019-01": [header, *reversed(body)],
+        "yellow_tripdata_2019-12": text_of("yellow_tripdata_2019-12")[:1],
+        "green_tripdata_2033-07": [",".join([*_ADDED_COLUMNS, header]), *wider, "short"],
+        "fhv_tripdata_2020-02": text_of("fhv_tripdata_2019-12"),
+        "fhv_tripdata_2020-02 (100% copy)": text_of("fhv_tripdata_2019-12"),
+    }
+    return {f"{stem}.csv.gz": text for stem, text in files.items()}
+
+
+def _published(service: Service) -> dict[str, str]:
+    """The types of a raw table, in the order of the publisher's header."""
+    return dict.fromkeys(service.header_columns) | service.lake_types
+
+
 def _trip(dice: random.Random, service: Service) -> dict:
     names = map(plain_name, service.feed_columns)
     trip = {name: dice.choice(_POOLS.get(name, _CHARGES)) for name in names}
@@ -117,7 +158,7 @@ def _raw_rows(dice: random.Random, service: Service, files: dict, rows_per_file:
                 trip = trip | refund
             trips.append(trip | shared | {"file_year": year, "file_month": month})
     dice.shuffle(trips)
-    return [[trip[plain_name(name)] for name in service.lake_types] for trip in trips]
+    return [[trip[plain_name(name)] for name in _published(service)] for trip in trips]
 
 
 def _line(dice: random.Random, service: Service, columns: list[str]) -> str:

@@ -31,8 +31,15 @@ def test_from_published_files_to_answers_reports_and_exports(spark, tmp_path, ca
     }
 
     main(["load", *lake, *warehouse, "--services", "fhv", "--reload", "2020-05"])
+    with pytest.raises(SystemExit, match="other seasons and legacy_values"):
+        main(["load", *lake, *warehouse, "--reload", "2020-05", "--legacy-values"])
     stored = spark.read.parquet(f"{tmp_path}/warehouse/fhv_tripdata")
-    assert bag(stored, "file_month", "season") == {(4, "spring"): 1, (5, "0"): 1}
+    assert bag(stored, "file_month", "season") == {(4, "spring"): 1, (5, "spring"): 1}
+
+    main(["relabel", *warehouse, "2021", "2022"])
+    main(["star", *lake, *warehouse])
+    assert bag(spark.read.parquet(f"{tmp_path}/warehouse/fhv_tripdata"), "season") == {"0": 2}
+    assert spark.read.parquet(f"{tmp_path}/warehouse/fact_trips").count() == 2
 
     main(["report", "monthly_service_share", *lake, *warehouse])
     assert "North" in capsys.readouterr().out
@@ -40,6 +47,23 @@ def test_from_published_files_to_answers_reports_and_exports(spark, tmp_path, ca
     assert len(list(tmp_path.glob("export/*/*/*.csv.gz"))) == 2
 
 
+@pytest.mark.parametrize(
+    ("view", "shown"),
+    [
+        ("files", "unreadable"),
+        ("manifest", "fhv/2020/fhv_tripdata_2020-04.parquet"),
+        ("preview", "2020-04-03 17:20:00"),
+        ("types", "bigint"),
+        ("drift", "added"),
+    ],
+)
+def test_a_feed_folder_is_inspected(spark, tmp_path, capsys, view, shown):
+    publish(tmp_path, "fhv_tripdata_2020-04.csv.gz", [f"{FHV_HEADER},colour", f"{TRIP},red"])
+    (tmp_path / "fhv_tripdata_2020-05.csv.gz").write_text("a made-up error page")
+    main(["inspect", "--feed", str(tmp_path), "--years", "2020", "--show", view])
+    assert shown in capsys.readouterr().out
+
+
 def test_an_unknown_service_is_a_usage_error():
     with pytest.raises(SystemExit):
         main(["load", "--lake", "unused", "--database", "unused", "--services", "blue"])

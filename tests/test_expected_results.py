@@ -7,7 +7,7 @@ import pytest
 from tests.awkward_tables import write_tables
 from tests.compare import assert_same_rows, open_tables
 from tripmill.queries.catalog import QUERIES
-from tripmill.queries.expected import expected_sql, stated_queries
+from tripmill.queries.expected import expected_sql, stated_queries, with_views
 from tripmill.runtime import side_by_side
 
 
@@ -20,10 +20,21 @@ def test_query_matches_its_sql(spark, small_data, awkward_data, name):
     side_by_side(spark, [partial(compare, small_data), partial(compare, awkward_data)])
 
 
+def test_the_star_holds_every_trip_once(spark, awkward_data):
+    star = QUERIES["trip_star_schema"](spark, awkward_data).toArrow()
+    keyless = star.drop_columns(["trip_key", "base_key"])
+    assert_same_rows(open_tables(awkward_data), keyless, with_views("SELECT * FROM described_trips"))
+    assert len(star["trip_key"].drop_null().unique()) == star.num_rows
+    bases = star.group_by(["base_key", "base"]).aggregate([])
+    assert len(bases) == len(star["base"].unique()) == len(star["base_key"].drop_null().unique())
+
+
 @pytest.mark.parametrize(
     ("name", "rows"),
     [
         ("csv_to_answers", 0),
+        ("refresh_from_csv_delivery", 0),
+        ("trip_star_schema", 0),
         ("etl_all_services", 4),
         ("borough_revenue_rollup", 1),
         ("weekday_hour_demand", 168),

@@ -8,17 +8,21 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import FHV_HEADER, NAN, bag, data_files, publish, raw_rows
+from tripmill.audits.feed_text import inspect_files
 from tripmill.frames import SchemaMismatch, small_frame
 from tripmill.plans.cleaning import clean_trips
 from tripmill.plans.export import export_trips
 from tripmill.plans.landing import import_monthly_files, land_feed
+from tripmill.plans.refresh import refresh
+from tripmill.runtime import Scratch, default_settings
 from tripmill.services import FHV, GREEN
 from tripmill.sources import feed
 from tripmill.sources.csv_files import read_zones
 from tripmill.sources.feed_archive import restore_feed_files
+from tripmill.sources.feed_folder import fingerprint_folder, unpack_folder
 from tripmill.sources.monthly_parquet import read_with_drift
 
-JANUARY, FEBRUARY = "fhv_tripdata_2019-01.csv.gz", "fhv_tripdata_2019-02.csv.gz"
+JANUARY, FEBRUARY, MARCH = (f"fhv_tripdata_2019-0{month}.csv.gz" for month in (1, 2, 3))
 
 
 @pytest.fixture
@@ -96,6 +100,94 @@ def test_a_large_gzip_file_is_parsed_by_several_tasks(spark, feed_folder, monkey
     assert tasks.total() == 100
 
 
+def test_a_month_gets_lake_files_by_its_own_size(lake, feed_folder, tmp_path, monkeypatch):
+    publish(feed_folder, JANUARY, [FHV_HEADER, *[f"K{number**3}" for number in range(500)]])
+    publish(feed_folder, FEBRUARY, [FHV_HEADER, *["K1"] * 50])
+    monkeypatch.setattr(feed, "_GZIP_BYTES_PER_TASK", (feed_folder / JANUARY).stat().st_size // 3 + 1)
+    with default_settings(lake.spark, {"spark.sql.files.openCostInBytes": "1g"}):
+        land_feed(str(feed_folder), lake, [FHV])
+    written = Counter(file.parent.name for file in data_files(tmp_path / "lake/fhv"))
+    assert written == {"file_month=1": 3, "file_month=2": 1}
+
+
+def test_a_file_with_a_bad_line_is_read_once(lake, feed_folder, monkeypatch):
+    hold = Scratch.hold
+
+    def hold_and_withdraw(scratch, rows):
+        held = hold(scratch, rows)
+        (feed_folder / JANUARY).unlink()
+        return held
+
+    monkeypatch.setattr(Scratch, "hold", hold_and_withdraw)
+    publish(feed_folder, JANUARY, [FHV_HEADER, "good,,,0e50", "bad,,,1e-30"])
+    land_feed(str(feed_folder), lake, [FHV])
+    assert bag(lake.read(FHV), "pulocationid") == {0: 1}
+    assert bag(quarantine(lake), "line_text") == {"bad,,,1e-30": 1}
+
+
+@pytest.mark.parametrize(
+    "damage",
+    [
+        lambda packed: b"Not Found",
+        lambda packed: packed[:-5000],
+        lambda packed: packed[:-8] + bytes(4) + packed[-4:],
+    ],
+    ids=["error page", "cut short", "wrong checksum"],
+)
+def test_a_damaged_file_is_refused_by_name_and_the_others_land(lake, feed_folder, damage):
+    lake.replace_months(FHV, raw_rows(lake.spark, FHV, {}))
+    publish(feed_folder, JANUARY, [FHV_HEADER, *[f"K{number**3}" for number in range(200_000)]])
+    (feed_folder / JANUARY).write_bytes(damage((feed_folder / JANUARY).read_bytes()))
+    publish(feed_folder, FEBRUARY, [FHV_HEADER, "K2"])
+    files = land_feed(str(feed_folder), lake, [FHV])
+    assert [file.readable for file in files] == [False, True]
+    assert bag(lake.spark.read.parquet(lake.refusal_folder), "file_name") == {JANUARY: 1}
+    assert bag(lake.read(FHV), "file_month", "dispatching_base_num") == {(1, "K1"): 1, (2, "K2"): 1}
+
+    report = inspect_files(*unpack_folder(lake.spark, str(feed_folder)), [FHV], [2019])
+    expected = {("unreadable", None): 1, ("present", 1): 1, ("missing", None): 10}
+    assert bag(report, "status", "data_lines") == expected
+
+
+def test_added_columns_are_kept_and_older_months_stay_readable(lake, feed_folder, tmp_path):
+    lake.replace_months(FHV, raw_rows(lake.spark, FHV, {}))
+    january = data_files(tmp_path / "lake/fhv")
+    publish(feed_folder, FEBRUARY, ["App.Version,PUlocationID,fare_amount", '007,8,"a,""b"""', "NA"])
+    land_feed(str(feed_folder), lake, [FHV])
+    assert bag(lake.read_widened(FHV), "pulocationid", "`app.version`", "fare_amount") == Counter(
+        [(1, None, None), (8, "007", 'a,"b"'), (None, None, None)]
+    )
+    assert january.items() <= data_files(tmp_path / "lake/fhv").items()
+
+
+def test_fingerprints_follow_the_lines_and_not_their_packing(spark, feed_folder):
+    publish(feed_folder, "whole", ["h", "a", "", "b", "b", "a"])
+    publish(feed_folder, "parts/1.gz", ["h", "a", ""], "\r\n")
+    publish(feed_folder, "parts/2.gz", ["h\nb\nb\na"], "")
+    publish(feed_folder, "reordered", ["h", "b", "", "a", "a", "b"])
+    publish(feed_folder, "no blank", ["h", "a", "b", "b", "a"])
+    (feed_folder / "damaged").write_text("Not Found")
+    found = fingerprint_folder(spark, str(feed_folder))
+    assert found.pop("parts") == found["whole"]
+    assert len(set(found.values())) == len(found) == 3
+
+
+def test_a_refresh_redoes_only_files_whose_content_is_new(lake, warehouse, feed_folder, tmp_path):
+    def actions():
+        return list(refresh(str(feed_folder), lake, warehouse).values())
+
+    for name in (JANUARY, FEBRUARY, MARCH):
+        publish(feed_folder, name, [FHV_HEADER, "first"])
+    assert actions() == ["new"] * 3
+    january = {file for file in data_files(tmp_path) if file.parent.name == "file_month=1"}
+    publish(feed_folder, JANUARY, [FHV_HEADER, "first"], "\r\n")
+    publish(feed_folder, FEBRUARY, [FHV_HEADER, "second", "third"])
+    lake.replace_months(FHV, raw_rows(lake.spark, FHV, {"file_month": 3}))
+    assert actions() == ["unchanged", "replaced", "replaced"]
+    assert january <= data_files(tmp_path).keys()
+    assert bag(warehouse.read("answers").where("question = 'busiest_period'"), "total") == {4: 1}
+
+
 def test_an_archive_is_restored_and_a_long_file_lands_from_its_parts(spark, lake, feed_folder):
     names = [JANUARY, FEBRUARY, "../outside"]
     headers = small_frame(

@@ -1,4 +1,4 @@
-"""Look into archived CSV text: `headers` has a row per file, and `lines` one per line."""
+"""Look into CSV text, archived or unpacked: `headers` has a row per file, and `lines` one per line."""
 
 from __future__ import annotations
 
@@ -7,8 +7,11 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.frames import aggregate
+from tripmill.frames import aggregate, small_frame
+from tripmill.functions.file_names import FEED_SUFFIX, feed_name_parts
 from tripmill.functions.text import csv_fields, csv_values, is_blank, is_digits, is_number
+from tripmill.months import Month
+from tripmill.services import SERVICES, Service
 from tripmill.sources.feed import parse_lines
 
 
@@ -80,6 +83,78 @@ def rejected_lines(headers: DataFrame, lines: DataFrame, years: Collection[int])
     return bad.select("line_id", "file_name", "line_text", "reason", "bad_column")
 
 
+def inspect_files(
+    headers: DataFrame, lines: DataFrame, services: Collection[Service], years: Collection[int]
+) -> DataFrame:
+    """Each file that is there or is `expected` for these services and years, and what it holds.
+
+    Its `status` is 'missing', 'unreadable' (no header), 'empty' or 'present'. The last two have
+    their non-blank `data_lines`, the `first_line` of those, and their inferred `column_types`.
+    """
+    months = [Month(year, month) for year in years for month in range(1, 13)]
+    names = {f"{service.table}_{month}{FEED_SUFFIX}" for service in services for month in months}
+    expected = small_frame(headers.sparkSession, zip(names), {"file_name": "string"})
+    contents = aggregate(
+        _non_blank(lines),
+        ["file_name"],
+        data_lines="count(*)",
+        first_line="min_by(line_text, line_id)",
+    )
+    listed = "listagg(column_name || ':' || inferred_type, ',') WITHIN GROUP (ORDER BY column_no)"
+    types = aggregate(infer_column_types(headers, lines), ["file_name"], column_types=listed)
+    return (
+        headers.withColumn("delivered", F.lit(True))
+        .join(expected.withColumn("expected", F.lit(True)), "file_name", "full")
+        .join(types.join(contents, "file_name", "left").fillna(0), "file_name", "left")
+        .selectExpr(
+            "file_name",
+            "expected IS NOT NULL AS expected",
+            """CASE
+                WHEN delivered IS NULL THEN 'missing'
+                WHEN header_line IS NULL THEN 'unreadable'
+                WHEN data_lines = 0 THEN 'empty'
+                ELSE 'present'
+            END AS status""",
+            "data_lines",
+            "first_line",
+            "column_types",
+        )
+    )
+
+
+def header_drift(headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """The columns that each properly named file's header is 'lacking', has 'added' or has 'moved'.
+
+    A column has moved if its rank differs among those that both the header and the service have,
+    so that one lacking or added column does not make all later ones count as moved.
+    """
+    orders = [F.lit(part) for each in SERVICES for part in (each.name, each.header_columns)]
+    names = f"transform({csv_fields('header_line')}, name -> lower(name)) AS names"
+    files = headers.selectExpr("file_name", feed_name_parts("file_name")[0], names)
+    columns = files.withColumn("declared", F.create_map(*orders)[F.col("service")]).selectExpr(
+        "*", "explode(array_union(declared, names)) AS column_name"
+    )
+
+    def number(listed: str) -> str:
+        return f"nullif(int(array_position({listed}, column_name)), 0)"
+
+    drifted = columns.selectExpr(
+        "file_name",
+        "column_name",
+        f"""CASE
+            WHEN {number("names")} IS NULL THEN 'lacking'
+            WHEN {number("declared")} IS NULL THEN 'added'
+            WHEN {number("array_intersect(names, declared)")}
+                != {number("array_intersect(declared, names)")} THEN 'moved'
+        END AS drift""",
+        f"{number('declared')} AS declared_no",
+        f"{number('names')} AS header_no",
+    )
+    counts = aggregate(_non_blank(lines), ["file_name"], lines_affected="count(*)")
+    affected = drifted.where("drift IS NOT NULL").join(counts, "file_name", "left")
+    return affected.fillna({"lines_affected": 0})
+
+
 def _non_blank(lines: DataFrame) -> DataFrame:
     return lines.where(f"NOT {is_blank('line_text')}")
 

@@ -9,30 +9,46 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmill.audits import feed_text
+from tripmill.frames import small_frame
 from tripmill.functions.calendar import DEFAULT_SEASONS, three_month_seasons
 from tripmill.months import Month
 from tripmill.plans import tables
 from tripmill.plans.cleaning import CleaningOptions
 from tripmill.plans.export import export_trips
-from tripmill.plans.landing import import_monthly_files, land_feed
+from tripmill.plans.landing import file_manifest, import_monthly_files, land_feed
+from tripmill.plans.loading import TripLoader
+from tripmill.plans.options import OptionsMismatch
+from tripmill.plans.refresh import refresh
+from tripmill.plans.star import StarSchema
 from tripmill.queries.catalog import QUERIES
 from tripmill.reports import questions
 from tripmill.reports.catalog import REPORTS
 from tripmill.services import SERVICES, services_named
 from tripmill.sources.csv_files import read_zones
+from tripmill.sources.feed_folder import unpack_folder
 from tripmill.sources.lake import Lake
 from tripmill.sources.warehouse import Warehouse
 from tripmill.streaming import ingest
 
 _TRIP_SERVICES = [service.name for service in SERVICES]
 
+_FEED_VIEWS = {
+    "preview": feed_text.preview_rows,
+    "types": feed_text.infer_column_types,
+    "drift": feed_text.header_drift,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. The session takes its master and settings from `spark-submit`."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tripmill").setLevel(logging.INFO)
-    result = args.run(SparkSession.builder.appName("tripmill").getOrCreate(), args)
+    try:
+        result = args.run(SparkSession.builder.appName("tripmill").getOrCreate(), args)
+    except OptionsMismatch as mismatch:
+        raise SystemExit(f"{mismatch}; name no options to use the table's own") from None
     if result is None:
         return
     if args.output:
@@ -41,9 +57,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(args.rows, truncate=False)
 
 
+def _inspect(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Look into a folder of gzip CSV files before landing it."""
+    text, expected = unpack_folder(spark, args.feed), (services_named(args.services), args.years)
+    if args.show == "files":
+        return feed_text.inspect_files(*text, *expected)
+    if args.show == "manifest":
+        return file_manifest(*text, *expected)
+    return _FEED_VIEWS[args.show](*text)
+
+
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Land published CSV files in the lake."""
-    land_feed(args.feed, Lake(spark, args.lake), services_named(args.services), args.years)
+    files = land_feed(args.feed, Lake(spark, args.lake), services_named(args.services), args.years)
+    _fail_for([f"{file.name} (no valid gzip)" for file in files if not file.readable])
 
 
 def _import(spark: SparkSession, args: Namespace) -> None:
@@ -54,12 +81,35 @@ def _import(spark: SparkSession, args: Namespace) -> None:
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the lake's new files into the warehouse, and show the size of each table."""
     lake, warehouse = Lake(spark, args.lake), Warehouse(spark, args.database, args.location)
-    tables.load_services(
+    refused = tables.load_services(
         args.services, lake, warehouse, _cleaning(args), reload=args.reload, strict=args.strict
     )
+    _fail_for([f"{name} {month} ({reason})" for (name, month), reason in refused.items()])
     return tables.table_sizes(warehouse, args.services)
 
 
+def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Land and load the CSV files whose content is new, and store fresh answers."""
+    lake, warehouse = Lake(spark, args.lake), Warehouse(spark, args.database, args.location)
+    actions = refresh(args.feed, lake, warehouse, _cleaning(args))
+    rows = [(name, str(month), action) for (name, month), action in actions.items()]
+    _fail_for([" ".join(row) for row in rows if row[-1] == "unreadable"])
+    return small_frame(spark, rows, dict.fromkeys(["service", "month", "action"], "string"))
+
+
+def _relabel(spark: SparkSession, args: Namespace) -> None:
+    """Move the loaded tables, and all later loads, to the seasons of other years."""
+    warehouse = _loaded_warehouse(spark, args)
+    for service in services_named(args.services):
+        TripLoader(warehouse, service).switch_seasons(three_month_seasons(args.first, args.last))
+
+
+def _star(spark: SparkSession, args: Namespace) -> None:
+    """Publish the loaded trips as a fact table with zone, date and base dimensions."""
+    zones = read_zones(spark, Lake(spark, args.lake).zone_file)
+    StarSchema(_loaded_warehouse(spark, args)).publish(zones)
+
+
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Land and load the CSV files that were published since the last run."""
     lake, warehouse = Lake(spark, args.lake), Warehouse(spark, args.database, args.location)
@@ -109,7 +159,15 @@ def _loaded_warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return warehouse
 
 
-def _cleaning(args: Namespace) -> CleaningOptions:
+def _fail_for(refused: Sequence[str]) -> None:
+    if refused:
+        raise SystemExit(f"done, but refused: {', '.join(sorted(refused))}")
+
+
+def _cleaning(args: Namespace) -> CleaningOptions | None:
+    """The options that the command names, or None to use each table's own."""
+    if not (args.season_years or args.complete_rows_only or args.legacy_values):
+        return None
     return CleaningOptions(
         seasons=three_month_seasons(*args.season_years) if args.season_years else DEFAULT_SEASONS,
         complete_rows_only=args.complete_rows_only,
@@ -141,6 +199,11 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(run=run)
         return own.add_argument
 
+    option = command("inspect", _inspect, feed, result)
+    option("--show", choices=["files", "manifest", *_FEED_VIEWS], default="files")
+    option("--services", nargs="+", choices=_TRIP_SERVICES, default=_TRIP_SERVICES)
+    option("--years", nargs="+", type=int, default=(), help="expect all months of these years")
+
     option = command("land", _land, feed, lake)
     option("--services", nargs="+", choices=_TRIP_SERVICES, default=_TRIP_SERVICES)
     option("--years", nargs="+", type=int, required=True)
@@ -154,6 +217,14 @@ def _parser() -> argparse.ArgumentParser:
     option("--reload", nargs="+", type=Month.parse, default=(), metavar="YYYY-MM", help="load anew")
     option("--strict", action="store_true", help="refuse faulty files instead of quarantining rows")
 
+    command("refresh", _refresh, feed, lake, warehouse, cleaning, result)
+    command("star", _star, lake, warehouse)
+
+    option = command("relabel", _relabel, warehouse)
+    option("first", type=int, help="first year to have seasons")
+    option("last", type=int, help="last year to have seasons")
+    option("--services", nargs="+", choices=_TRIP_SERVICES, default=_TRIP_SERVICES)
+
     option = command("follow", _follow, feed, lake, warehouse, cleaning)
     option("--checkpoint", required=True, help="folder that keeps the progress between runs")
     option("--every", help="keep running and look again at this interval, such as '5 minutes'")

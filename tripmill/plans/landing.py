@@ -4,69 +4,91 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Sequence
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.frames import aggregate, small_frame
 from tripmill.functions.file_names import feed_file_name, month_text, monthly_parquet_path
 from tripmill.functions.text import is_blank
 from tripmill.plans.cleaning import by_service
-from tripmill.runtime import side_by_side
-from tripmill.services import FILE_KEY, FILE_KEY_TYPES, SERVICES, Service
+from tripmill.runtime import Scratch, side_by_side
+from tripmill.services import ADDED_COLUMNS, FILE_KEY, SERVICES, Service
 from tripmill.sources.feed import FeedFile, find_feed_files, landed_rows, plain_name, read_feed
-from tripmill.sources.lake import Lake, replace_months
+from tripmill.sources.files import blames_gzip
+from tripmill.sources.lake import QUARANTINE_TYPES, Lake, replace_months
 from tripmill.sources.monthly_parquet import find_monthly_files, read_monthly_files
 
 logger = logging.getLogger(__name__)
 
-_QUARANTINE_TYPES = {
-    **dict.fromkeys(["file_name", "line_text", "reason", "bad_column"], "string"),
-    **FILE_KEY_TYPES,
-}
-
 
 def land_feed(
-    feed_folder: str, lake: Lake, services: Collection[Service], years: Collection[int]
+    feed_folder: str,
+    lake: Lake,
+    services: Collection[Service],
+    years: Collection[int] | None = None,
 ) -> list[FeedFile]:
-    """Land the files of these services and years that `feed_folder` holds, and return them."""
+    """`land_files` for what `feed_folder` holds of these services and years, or of all years."""
     files = find_feed_files(
-        lake.spark, feed_folder, lambda service, month: service in services and month.year in years
+        lake.spark,
+        feed_folder,
+        lambda service, month: service in services and (years is None or month.year in years),
     )
     lake.create(services)
-    land_files(files, lake)
-    return files
+    return land_files(files, lake)
 
 
-def land_files(files: Sequence[FeedFile], lake: Lake) -> None:
-    """Replace the months of `files` in the lake and in its quarantine, and no others."""
+def land_files(files: Sequence[FeedFile], lake: Lake) -> list[FeedFile]:
+    """Replace the months of `files` in the lake and in its quarantine, and no others.
+
+    A file that is no valid gzip leaves its month as it was, and the others still land. It is
+    recorded in the lake, and is no longer `readable` among the files that are returned.
+    """
     landings = [
         partial(_land_service, own, service, lake)
         for service in SERVICES
-        if (own := [file for file in files if file.service == service])
+        if (own := [file for file in files if file.service == service and file.readable])
     ]
-    side_by_side(lake.spark, landings)
-
-
-def _land_service(files: Sequence[FeedFile], service: Service, lake: Lake) -> None:
-    """Write the good lines, and read again only those files that turned out to have bad ones."""
+    landed = {file.name for own in side_by_side(lake.spark, landings) for file in own}
+    if refused := [file.name for file in files if file.name not in landed]:
+        logger.warning("not landed, being no valid gzip: %s", ", ".join(refused))
+        names = small_frame(lake.spark, zip(refused), {"file_name": "string"})
+        stamped = names.withColumn("refused_at", F.current_timestamp()).coalesce(1)
+        stamped.write.parquet(lake.refusal_folder, mode="append")
+    return [replace(file, readable=file.name in landed) for file in files]
+
+
+def _land_service(files: Sequence[FeedFile], service: Service, lake: Lake) -> Sequence[FeedFile]:
+    """Unpack and parse each file once, split its lines by verdict, and return those that landed.
+
+    The lake is touched only after every file has been read to its end.
+    """
+    with Scratch(lake.spark) as scratch:
+        bad_text = F.expr("IF(reason IS NULL, NULL, line_text)")
+        try:
+            parsed = scratch.hold(read_feed(lake.spark, files).withColumn("line_text", bad_text))
+        except (PySparkException, Py4JJavaError) as error:
+            sound = [file for file in files if file.name not in str(error)]
+            if len(sound) == len(files) or not blames_gzip(error):
+                raise
+            return sound and _land_service(sound, service, lake)
+
+        months = [file.month for file in files]
+        bad_lines = parsed.where("reason IS NOT NULL").select(*QUARANTINE_TYPES)
+        writes = [
+            partial(lake.replace_months, service, landed_rows(parsed, service), months),
+            partial(replace_months, bad_lines, lake.quarantine_folder(service), months),
+        ]
+        side_by_side(lake.spark, writes)
     for file in files:
         if file.unbound_columns:
             logger.warning("%s lacks or adds %s", file.name, ", ".join(file.unbound_columns))
-    months = [file.month for file in files]
-    seen = Observation()
-    faulty_names = F.expr("collect_set(IF(reason IS NULL, NULL, file_name)) AS names")
-    lines = read_feed(lake.spark, files).observe(seen, faulty_names)
-    lake.replace_months(service, landed_rows(lines, service), months)
     logger.info("landed %s %s", service.name, ", ".join(map(str, months)))
-
-    bad_lines = small_frame(lake.spark, [], _QUARANTINE_TYPES)
-    if names := seen.get["names"]:
-        logger.info("quarantining lines of %s", ", ".join(sorted(names)))
-        faulty = read_feed(lake.spark, [file for file in files if file.name in names])
-        bad_lines = faulty.where("reason IS NOT NULL").selectExpr(*_QUARANTINE_TYPES)
-    replace_months(bad_lines, lake.quarantine_folder(service), months)
+    return files
 
 
 def import_monthly_files(source: str, lake: Lake, services: Collection[Service]) -> None:
@@ -77,16 +99,14 @@ def import_monthly_files(source: str, lake: Lake, services: Collection[Service])
         lake.replace_months(service, rows, [file.month for file in files])
 
 
-def read_landed(lake: Lake) -> DataFrame:
+def read_landed(lake: Lake, with_added: bool = False) -> DataFrame:
     """The raw rows of all services in one frame, with one name for each of the two times."""
-    landed = {
-        service: lake.read(service).toDF(*map(plain_name, service.lake_types))
-        for service in SERVICES
-    }
+    stored = {service: lake.read_with_added(service) for service in SERVICES}
+    landed = {each: rows.toDF(*map(plain_name, rows.columns)) for each, rows in stored.items()}
     shared = ["service", *FILE_KEY, "pickup_datetime", "dropoff_datetime"]
     shared += ["pulocationid", "dolocationid"]
-    own = [name for service in reversed(SERVICES) for name in landed[service].columns]
-    return by_service(landed).selectExpr(*dict.fromkeys(shared + own))
+    own = [plain_name(name) for service in reversed(SERVICES) for name in service.feed_columns]
+    return by_service(landed).select(*dict.fromkeys(shared + own), *[ADDED_COLUMNS] * with_added)
 
 
 def file_manifest(

@@ -11,6 +11,9 @@ from tripmill.plans.cleaning import by_service, clean_all_trips
 from tripmill.services import SERVICES, Service
 from tripmill.sources.csv_files import ZONE_TYPES
 
+_HEADER_TYPES = {"file_name": "string", "header_line": "string"}
+_LINE_TYPES = {"line_id": "bigint", "file_name": "string", "line_text": "string"}
+
 
 class Dataset:
     """Reads the tables under their declared schemas."""
@@ -33,9 +36,12 @@ class Dataset:
 
     def feed_archive(self) -> tuple[DataFrame, DataFrame]:
         """`feed_files` and `feed_lines`: the headers and lines of published CSV files."""
-        header_types = {"file_name": "string", "header_line": "string"}
-        line_types = {"line_id": "bigint", "file_name": "string", "line_text": "string"}
-        return self._read("feed_files", header_types), self._read("feed_lines", line_types)
+        return self._read("feed_files", _HEADER_TYPES), self._read("feed_lines", _LINE_TYPES)
+
+    def feed_reissues(self) -> tuple[DataFrame, DataFrame]:
+        """`feed_reissue_files` and `feed_reissue_lines`: a later delivery of whole CSV files."""
+        headers = self._read("feed_reissue_files", _HEADER_TYPES)
+        return headers, self._read("feed_reissue_lines", _LINE_TYPES)
 
     def trips(self, services: Sequence[Service] = SERVICES) -> DataFrame:
         """The trips that loading these services would store."""

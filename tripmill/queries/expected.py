@@ -13,9 +13,12 @@ _SQL = files(__package__) / "sql"
 
 # In an order in which each needs only those before it.
 _VIEWS = (
+    "declared_columns",
+    "delivered_lines",
     "feed_cells",
     "checked_lines",
     "landed_rows",
+    "raw_tables",
     "raw_rows",
     "screened_rows",
     "loaded_rows",
@@ -26,13 +29,22 @@ _VIEWS = (
     "yellow_rows",
     "yellow_feed_rows",
     "tidied_trips",
+    "described_trips",
     "replaced_trips",
     "refund_matches",
     "question_rankings",
 )
 
 # Queries for which a view is defined by another file than its own.
-_STAND_INS = {"csv_to_answers": {"raw_rows": "landed_raw_rows"}}
+_STAND_INS = {
+    "csv_to_answers": {"raw_rows": "landed_raw_rows"},
+    "backfill_table_seasons": {"raw_tables": "redelivered_tables"},
+    "land_added_columns": {"delivered_lines": "redelivered_lines"},
+    "refresh_from_csv_delivery": {
+        "delivered_lines": "redelivered_lines",
+        "raw_rows": "landed_raw_rows_of_all_years",
+    },
+}
 
 
 def stated_queries() -> list[str]:
@@ -41,8 +53,13 @@ def stated_queries() -> list[str]:
 
 
 def expected_sql(query: str) -> str:
-    """One self-contained statement for the result of a query."""
-    return with_views((_SQL / f"{query}.sql").read_text(), **_STAND_INS.get(query, {}))
+    """One self-contained statement for the result of a query.
+
+    It may read `first_trips`, the trips of the first CSV delivery, whatever its own stand-ins.
+    """
+    statement = with_views((_SQL / f"{query}.sql").read_text(), **_STAND_INS.get(query, {}))
+    first_trips = with_views("SELECT * FROM trips", raw_rows="landed_raw_rows_of_all_years")
+    return statement.replace("FROM first_trips", f"FROM ({first_trips})")
 
 
 def with_views(statement: str, **stand_ins: str) -> str:

@@ -7,13 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.audits import feed_text
+from tripmill.frames import aggregate, small_frame, union_all
 from tripmill.plans.landing import file_manifest, land_feed, read_landed
-from tripmill.plans.tables import TABLE_NAMES, load_services
+from tripmill.plans.refresh import refresh, stored_totals
+from tripmill.plans.tables import TABLE_NAMES, ZONE_SERVICE, load_services, stored_trips
 from tripmill.queries.dataset import Dataset
 from tripmill.queries.workspace import Workspace
 from tripmill.reports.questions import answers
-from tripmill.runtime import side_by_side
-from tripmill.services import SERVICES
+from tripmill.runtime import materialize, side_by_side
+from tripmill.services import ADDED_COLUMNS, FILE_KEY, FILE_KEY_TYPES, SERVICES
 from tripmill.sources.csv_files import write_csv
 from tripmill.sources.feed_archive import restore_feed_files
 
@@ -36,6 +38,54 @@ def csv_to_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers(workspace.warehouse)
 
 
+def land_added_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land two deliveries, and return each line of the lake with the columns that its file adds."""
+    data, workspace = Dataset(spark, data_dir), Workspace(spark)
+    for folder in _publish_deliveries(data, workspace):
+        land_feed(folder, workspace.lake, SERVICES)
+    return read_landed(workspace.lake, with_added=True).selectExpr(
+        "service",
+        *FILE_KEY,
+        "pickup_datetime",
+        "dropoff_datetime",
+        "pulocationid",
+        "dolocationid",
+        "total_amount",
+        "sr_flag",
+        f"explode_outer({ADDED_COLUMNS}) AS (column_name, cell)",
+    )
+
+
+def refresh_from_csv_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the tables from one delivery, refresh them from the next, and account for each month."""
+    data, workspace = Dataset(spark, data_dir), Workspace(spark)
+    lake, warehouse = workspace.lake, workspace.warehouse
+    first, second = _publish_deliveries(data, workspace)
+    write_csv(data.zones(), lake.zone_file)
+    load_services([ZONE_SERVICE], lake, warehouse)
+
+    key = ["service", *FILE_KEY]
+    actions = dict.fromkeys(refresh(first, lake, warehouse), "kept")
+    before = materialize(aggregate(stored_trips(warehouse), key, rows_before="count(*)"))
+    actions |= refresh(second, lake, warehouse)
+    rows = [(service, *month, action) for (service, month), action in actions.items()]
+    return (
+        small_frame(spark, rows, {"service": "string", **FILE_KEY_TYPES, "action": "string"})
+        .join(before, key, "left")
+        .join(stored_totals(lake, warehouse), key, "left")
+        .fillna(0, ["rows_before", "rejected_lines", "rows_landed", "rows_loaded"])
+    )
+
+
+def feed_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declared columns that each CSV file of two deliveries lacks, adds or moves."""
+    data = Dataset(spark, data_dir)
+    return union_all(
+        feed_text.header_drift(*delivery).selectExpr(f"{number} AS delivery", "*")
+        for number, delivery in enumerate([data.feed_archive(), data.feed_reissues()], 1)
+    )
+
+
 def monthly_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly files that a landing run expects, and whether they were delivered."""
     return file_manifest(*Dataset(spark, data_dir).feed_archive(), SERVICES, YEARS)
@@ -62,3 +112,14 @@ def rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def _land(data: Dataset, workspace: Workspace) -> None:
     restore_feed_files(*data.feed_archive(), workspace.path("feed"))
     land_feed(workspace.path("feed"), workspace.lake, SERVICES, YEARS)
+
+
+def _publish_deliveries(data: Dataset, workspace: Workspace) -> list[str]:
+    """Write the first and the later delivery as folders of gzip files, and return those."""
+    deliveries = {
+        workspace.path("feed"): data.feed_archive(),
+        workspace.path("later_feed"): data.feed_reissues(),
+    }
+    writes = [partial(restore_feed_files, *text, folder) for folder, text in deliveries.items()]
+    side_by_side(data.spark, writes)
+    return list(deliveries)

@@ -6,6 +6,8 @@ WITH named AS (
     SELECT
         line_id, place, name,
         CASE
+            WHEN split_part(file_name, '_', 1) || ' ' || lower(name)
+                NOT IN (SELECT service || ' ' || column_name FROM declared_columns) THEN NULL
             WHEN lower(name) SIMILAR TO '.*(datetime|fwd_flag|base_num|base_number)' THEN NULL
             WHEN cell NOT SIMILAR TO '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?' THEN 'not_a_number'
             WHEN lower(name) LIKE '%locationid'
@@ -13,7 +15,7 @@ WITH named AS (
                 THEN 'not_an_integer'
         END AS fault
     FROM (
-        SELECT line_id, unnest(header) AS name, unnest(cells) AS cell,
+        SELECT line_id, file_name, unnest(header) AS name, unnest(cells) AS cell,
                generate_subscripts(header, 1) AS place
         FROM named
     )

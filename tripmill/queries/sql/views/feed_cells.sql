@@ -16,6 +16,6 @@ FROM (
             if(field LIKE ',"%', replace(field[3:-2], '""', '"'), field[2:])
             FOR field IN regexp_extract_all(',' || line_text, ',("([^"]|"")*"|[^,]*)')
         ] AS fields
-    FROM feed_lines JOIN feed_files USING (file_name)
+    FROM delivered_lines
     WHERE trim(line_text, ' ') <> ''
 )

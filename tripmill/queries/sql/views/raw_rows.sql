@@ -7,12 +7,4 @@ SELECT
         NULL,
         COLUMNS('vendorid|count|distance|codeid|type|amount|extra|tax|charge|fee|sr_flag')
     )
-FROM (
-    SELECT 'fhv' AS source, * FROM fhv_raw
-    UNION ALL BY NAME
-    SELECT 'green' AS source, COLUMNS('(?:lpep_)?(.*)') AS '\1' FROM green_raw
-    UNION ALL BY NAME
-    SELECT 'yellow' AS source, COLUMNS('(?:tpep_)?(.*)') AS '\1' FROM yellow_raw
-    UNION ALL BY NAME
-    SELECT 'reissues' AS source, COLUMNS('(?:tpep_)?(.*)') AS '\1' FROM yellow_reissues
-)
+FROM raw_tables

@@ -20,17 +20,24 @@ CALENDAR_COLUMNS = (
     "day_of_week",
 )
 
+# The lake keeps columns that no service declares in this map, as text by lower-cased name.
+ADDED_COLUMNS = "added_columns"
+
 ROUTE = ("pickup_location_id", "dropoff_location_id")
 
 
 @dataclass(frozen=True)
 class Field:
-    """A feed column and the table column it becomes. One without a `name` is not loaded."""
+    """A feed column and the table column it becomes.
+
+    One without a `name` is not loaded, and so is listed last. In headers it `follows` another.
+    """
 
     feed_name: str
     feed_type: str
     name: str | None = None
     type: str | None = None
+    follows: str | None = None
 
 
 @dataclass(frozen=True)
@@ -49,6 +56,15 @@ class Service:
     def feed_columns(self) -> list[str]:
         return [field.feed_name for field in self.fields]
 
+    @property
+    def header_columns(self) -> list[str]:
+        """The feed columns in the order in which they are published."""
+        columns = [field.feed_name for field in self.fields if not field.follows]
+        for field in self.fields:
+            if field.follows:
+                columns.insert(columns.index(field.follows) + 1, field.feed_name)
+        return columns
+
     @property
     def loaded_fields(self) -> list[Field]:
         return [field for field in self.fields if field.name]
@@ -106,8 +122,8 @@ GREEN = Service(
         Field("total_amount", "double", "total_amount", "double"),
         Field("payment_type", "double", "payment_type", "bigint"),
         Field("congestion_surcharge", "double", "congestion_surcharge", "double"),
-        Field("trip_type", "double"),
-        Field("ehail_fee", "double"),
+        Field("trip_type", "double", follows="payment_type"),
+        Field("ehail_fee", "double", follows="tolls_amount"),
     ),
 )
 

@@ -6,10 +6,12 @@ A feed file is one gzip file, or a folder of that name whose gzip parts all repe
 from __future__ import annotations
 
 import csv
+import math
 import re
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,15 +26,15 @@ from tripmill.functions.file_names import (
 )
 from tripmill.functions.text import (
     csv_fields,
-    csv_values,
+    csv_value,
     is_blank,
     is_number,
     literal,
     parse_integer,
 )
 from tripmill.months import Month
-from tripmill.services import FILE_KEY, SERVICES, Field, Service
-from tripmill.sources.files import Entry, Files
+from tripmill.services import ADDED_COLUMNS, FILE_KEY, SERVICES, Service
+from tripmill.sources.files import Entry, Files, NotGzip
 
 ENCODING = "ISO-8859-1"
 
@@ -42,22 +44,25 @@ _WHOLE_LINES = {"sep": "␟", "quote": "␞", "escape": "␞", "multiLine": True
 # Header names match whatever their case and whichever of these prefixes the times carry.
 _METER_PREFIX = "^[lt]pep_"
 
-# Gzip cannot be split. The lines of a part above this size are spread out before they are parsed.
+# Gzip cannot be split, so a file's lines are dealt out to one parsing task for each so many bytes.
 _GZIP_BYTES_PER_TASK = 64 << 20
 
 
 @dataclass(frozen=True)
 class FeedFile:
+    """A published file. One that is not `readable` is no valid gzip."""
+
     name: str
     path: str
     service: Service
     month: Month
     header_line: str
     parts: Sequence[Entry]
+    readable: bool = True
 
     @property
     def unbound_columns(self) -> list[str]:
-        """The columns that only the header or only the service has. They do not land."""
+        """The columns that only the header or only the service has."""
         header = {plain_name(name.lower()) for name in next(csv.reader([self.header_line]))}
         return sorted(header.symmetric_difference(map(plain_name, self.service.feed_columns)))
 
@@ -71,57 +76,77 @@ def find_feed_files(
     for entry in files.children(folder):
         key = parse_file_name(entry.name, FEED_SUFFIX)
         if key and wanted(*key) and (parts := files.parts(entry)):
-            header_line = files.first_line(parts[0].path, ENCODING)
-            found.append(FeedFile(entry.name, entry.path, *key, header_line, parts))
+            try:
+                header_line, readable = files.first_line(parts[0].path, ENCODING), True
+            except NotGzip:
+                header_line, readable = "", False
+            found.append(FeedFile(entry.name, entry.path, *key, header_line, parts, readable))
     return found
 
 
 def read_feed(spark: SparkSession, files: Sequence[FeedFile]) -> DataFrame:
-    """`parse_lines` over files that `find_feed_files` found."""
+    """`parse_lines` over readable files that `find_feed_files` found.
+
+    Each file gets tasks of its own, as many as its size calls for. A task thus holds one month.
+    """
     paths_by_header = defaultdict(list)
     for file in files:
         paths_by_header[file.header_line].append(file.path)
     lines = union_all(_read_lines(spark, *layout) for layout in paths_by_header.items())
-    sizes = [part.size for file in files for part in file.parts]
-    if max(sizes) > _GZIP_BYTES_PER_TASK:
-        tasks = max(sum(sizes) // _GZIP_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
-        lines = lines.repartition(tasks)
-    headers = [(file.name, file.header_line) for file in files]
-    types = {"file_name": "string", "header_line": "string"}
-    return parse_lines(lines, small_frame(spark, headers, types))
 
+    sizes = (sum(part.size for part in file.parts) for file in files)
+    tasks = [math.ceil(size / _GZIP_BYTES_PER_TASK) for size in sizes]
+    rows = [
+        (file.name, file.header_line, own, first)
+        for file, own, first in zip(files, tasks, accumulate(tasks, initial=0))
+    ]
+    types = {"file_name": "string", "header_line": "string", "tasks": "int", "first_task": "int"}
+    headers = small_frame(spark, rows, types)
+    dealt = lines.join(F.broadcast(headers), "file_name").selectExpr(
+        *lines.columns, "first_task + int(monotonically_increasing_id() % tasks) AS task"
+    )
+    spread = dealt.repartitionById(sum(tasks), "task").drop("task")
+    return parse_lines(spread, headers, list(dict.fromkeys(file.service for file in files)))
 
-def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Split and check the non-blank `lines` of the properly named files among `headers`.
+
+def parse_lines(
+    lines: DataFrame, headers: DataFrame, services: Sequence[Service] = SERVICES
+) -> DataFrame:
+    """Split and check the non-blank `lines` of these services' properly named files.
 
     `lines` has `file_name` and `line_text`, and `headers` has one `header_line` per `file_name`.
-    Adds the file's service and month, the line's `cells`, and for a bad line its `reason` and
-    leftmost `bad_column`.
+    Adds the file's service and month, a typed column for each feed column under its plain name, the
+    added columns, and for a bad line its `reason` and leftmost `bad_column`.
     """
-    cell_faults = f"""zip_with(cells, kinds, (cell, kind) -> CASE
-        WHEN kind IS NULL OR cell IS NULL THEN NULL
-        WHEN NOT {is_number("cell")} THEN 'not_a_number'
-        WHEN kind = 'bigint' AND {parse_integer("cell")} IS NULL THEN 'not_an_integer'
-    END)"""
-    first_fault = "get(array_compact(faults), 0)"
-    too_many = "size(cells) > size(header)"
+    types = {plain_name(own.feed_name): own.feed_type for each in services for own in each.fields}
     # Proper names allow one file per service and month, which bounds the broadcast.
     bound = lines.where(f"NOT {is_blank('line_text')}").join(
-        F.broadcast(_layouts(headers)), "file_name"
+        F.broadcast(_layouts(headers, services, list(types))), "file_name"
+    )
+    added = f"transform_values(added, (name, place) -> {csv_value('get(fields, place)')})"
+    cells = _computed_once(bound, csv_fields("line_text"), "fields").selectExpr(
+        "*",
+        *(f"{csv_value(f'get(fields, places.{name})')} AS {name}" for name in types),
+        f"{added} AS {ADDED_COLUMNS}",
     )
-    split = _computed_once(bound, csv_values("line_text"), "cells")
-    return _computed_once(split, cell_faults, "faults").selectExpr(
-        "* EXCEPT (header, kinds, faults)",
-        f"IF({too_many}, 'too_many_fields', {first_fault}) AS reason",
-        f"IF({too_many}, NULL, header[array_position(faults, {first_fault}) - 1]) AS bad_column",
+    faults = [_fault(name, kind) for name, kind in types.items() if kind != "string"]
+    too_many = "IF(size(fields) > size(header), (-1 AS place, 'too_many_fields' AS reason), NULL)"
+    checked = cells.selectExpr("*", f"least({too_many}, {', '.join(faults)}) AS fault")
+    return checked.selectExpr(
+        *lines.columns,
+        "service",
+        *FILE_KEY,
+        *(f"{_typed(name, kind)} AS {name}" for name, kind in types.items()),
+        ADDED_COLUMNS,
+        "inline(array((fault.reason AS reason, get(header, fault.place) AS bad_column)))",
     )
 
 
 def landed_rows(parsed: DataFrame, service: Service) -> DataFrame:
-    """The good lines of `service` among `parsed`, under its lake schema."""
-    columns = [_typed_cell(number, field) for number, field in enumerate(service.fields)]
+    """The good lines of `service` among `parsed`, under its lake schema and with added columns."""
+    columns = [f"{plain_name(name)} AS {name}" for name in service.feed_columns]
     good = parsed.where(f"service = '{service.name}' AND reason IS NULL")
-    return good.selectExpr(*columns, *FILE_KEY)
+    return good.selectExpr(*columns, ADDED_COLUMNS, *FILE_KEY)
 
 
 def plain_name(column: str) -> str:
@@ -143,42 +168,57 @@ def _read_lines(spark: SparkSession, header: str, paths: list[str]) -> DataFrame
     return scan.selectExpr(feed_name_in("_metadata.file_path"), "*").toDF("file_name", "line_text")
 
 
-def _layouts(headers: DataFrame) -> DataFrame:
-    """Per file, the numeric `kinds` of its columns and the `positions` of its service's fields."""
-
-    def per_service(expression: Callable[[Sequence[Field]], str]) -> str:
-        cases = " ".join(f"WHEN '{each.name}' THEN {expression(each.fields)}" for each in SERVICES)
-        return f"CASE service {cases} END"
-
-    def numeric_kinds(fields: Sequence[Field]) -> str:
-        numeric = (field for field in fields if field.feed_type != "string")
-        pairs = (f"'{plain_name(field.feed_name)}', '{field.feed_type}'" for field in numeric)
-        return f"map({', '.join(pairs)})"
+def _layouts(headers: DataFrame, services: Sequence[Service], columns: list[str]) -> DataFrame:
+    """Per file: its `header`, the `places` of `columns` in it, and those of the `added` ones."""
+    cases = (
+        f"WHEN '{each.name}' THEN array({', '.join(map(literal, each.feed_columns))})"
+        for each in services
+    )
 
-    def declared_names(fields: Sequence[Field]) -> str:
-        return f"array({', '.join(literal(plain_name(field.feed_name)) for field in fields)})"
+    def plain(names: str) -> str:
+        return f"transform({names}, name -> regexp_replace(lower(name), '{_METER_PREFIX}', ''))"
 
-    names = f"transform(header, name -> regexp_replace(lower(name), '{_METER_PREFIX}', ''))"
+    bound = f"transform({plain('header')}, name -> IF(array_contains(wanted, name), name, NULL))"
+    places = (f"int(array_position(bound, '{name}')) - 1 AS {name}" for name in columns)
+    others = "array_except(lowered, declared)"
+    added = f"transform({others}, name -> (name, int(array_position(lowered, name)) - 1))"
     return (
         headers.selectExpr(
             "file_name", *feed_name_parts("file_name"), f"{csv_fields('header_line')} AS header"
         )
-        .where("service IS NOT NULL")
         .selectExpr(
             "*",
-            f"transform({names}, name -> try_element_at({per_service(numeric_kinds)}, name)) kinds",
-            f"""transform(
-                {per_service(declared_names)}, wanted -> int(array_position({names}, wanted)) - 1
-            ) AS positions""",
+            f"CASE service {' '.join(cases)} END AS declared",
+            "transform(header, name -> lower(name)) AS lowered",
+        )
+        .where("declared IS NOT NULL")
+        .selectExpr("*", f"{plain('declared')} AS wanted")
+        .selectExpr("*", f"{bound} AS bound")
+        .selectExpr(
+            "file_name",
+            "service",
+            *FILE_KEY,
+            "header",
+            f"struct({', '.join(places)}) AS places",
+            f"map_from_entries({added}) AS added",
         )
     )
 
 
-def _typed_cell(number: int, field: Field) -> str:
-    cell = f"get(cells, positions[{number}])"
-    if field.feed_type == "bigint":
-        return f"{parse_integer(cell)} AS {field.feed_name}"
-    return f"try_cast({cell} AS {field.feed_type}) AS {field.feed_name}"
+def _fault(cell: str, kind: str) -> str:
+    """The place of a numeric column and why its text does not fit, or null if it does."""
+    misfits = {"not_a_number": f"NOT {is_number(cell)}"}
+    if kind == "bigint":
+        misfits["not_an_integer"] = f"{cell} IS NOT NULL AND {parse_integer(cell)} IS NULL"
+    cases = (
+        f"WHEN {test} THEN (places.{cell} AS place, '{reason}' AS reason)"
+        for reason, test in misfits.items()
+    )
+    return f"CASE {' '.join(cases)} END"
+
+
+def _typed(cell: str, kind: str) -> str:
+    return parse_integer(cell) if kind == "bigint" else f"try_cast({cell} AS {kind})"
 
 
 def _computed_once(rows: DataFrame, expression: str, name: str) -> DataFrame:

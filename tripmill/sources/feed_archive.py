@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 
 from tripmill.frames import aggregate, union_all
@@ -9,8 +11,8 @@ from tripmill.runtime import materialize, unique_name
 from tripmill.sources.feed import ENCODING
 from tripmill.sources.files import Files
 
-# Any other name could point outside the folder, and is not that of a feed file.
-_PLAIN_FILE_NAME = r"^[A-Za-z0-9][\w.-]{0,199}\z"
+# Any other name could point outside the folder, or is one that Spark hides.
+_PLAIN_FILE_NAME = r"^(?![._])[^/:\\\x00-\x1F]{1,200}\z"
 
 
 def restore_feed_files(
@@ -18,21 +20,31 @@ def restore_feed_files(
 ) -> None:
     """Write each plainly named file of `headers` into `folder`: its header, then its `lines`.
 
-    A long file is dealt out over a folder of parts, so that no task writes or later reads all of
-    it. Each file or part is in `line_id` order, and appears under its name only once complete.
+    A long file is cut by ranges of `line_id` into a folder of parts, so that no task writes or
+    later reads all of it. Lines stay in order, and a file appears only once it is complete.
     """
     headers = headers.where(f"file_name RLIKE r'{_PLAIN_FILE_NAME}'")
-    sizes = aggregate(lines, ["file_name"], parts=f"ceil(count(*) / {lines_per_part:d})")
+    sizes = aggregate(
+        lines,
+        ["file_name"],
+        parts=f"ceil(count(*) / {lines_per_part:d})",
+        lowest="double(min(line_id))",
+        width="double(max(line_id)) - min(line_id) + 1",
+    )
     files = materialize(headers.join(sizes, "file_name", "left").fillna({"parts": 1}))
     tops = files.selectExpr(
         "file_name", "explode(sequence(0, parts - 1)) AS part", "header_line AS line_text"
     )
     body = lines.join(files, "file_name").selectExpr(
-        "file_name", "pmod(xxhash64(line_id), parts) AS part", "line_id", "line_text"
+        "file_name",
+        "least(floor((line_id - lowest) / width * parts), parts - 1) AS part",
+        "line_id",
+        "line_text",
     )
     staging = f"{folder}/_{unique_name()}"
     (
         union_all([tops, body])
+        .selectExpr("* EXCEPT (part)", "lpad(string(part), 8, '0') AS part")
         .repartition("file_name", "part")
         .sortWithinPartitions("file_name", "part", "line_id")
         .selectExpr("file_name", "part", f"string(encode(line_text, '{ENCODING}')) AS line")
@@ -44,4 +56,4 @@ def restore_feed_files(
     for staged in storage.children(staging):
         parts = storage.parts(staged)
         whole = parts[0] if len(parts) == 1 else staged
-        storage.move(whole.path, f"{folder}/{staged.name.removeprefix('file_name=')}")
+        storage.move(whole.path, f"{folder}/{unquote(staged.name.removeprefix('file_name='))}")

@@ -5,13 +5,19 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmill.frames import check_columns, ddl
 from tripmill.months import Month
-from tripmill.services import FILE_KEY, Service
+from tripmill.services import ADDED_COLUMNS, FILE_KEY, FILE_KEY_TYPES, Service
 from tripmill.sources.files import FILE_STREAM_OPTIONS, Files
 from tripmill.sources.partitions import partition_path, write_and_find_stale
 
+QUARANTINE_TYPES = {
+    **dict.fromkeys(["file_name", "line_text", "reason", "bad_column"], "string"),
+    **FILE_KEY_TYPES,
+}
+
 
 class Lake:
     """Raw rows by service and monthly file, the zone lookup, and the lines that did not land."""
@@ -26,6 +32,11 @@ class Lake:
     def quarantine_folder(self, service: Service) -> str:
         return f"{self.root}/quarantine/{service.name}"
 
+    @property
+    def refusal_folder(self) -> str:
+        """Parquet with the `file_name` and `refused_at` of each feed file that was unreadable."""
+        return f"{self.root}/quarantine/refused_files"
+
     @property
     def zone_file(self) -> str:
         return f"{self.root}/taxi/zone_lookup.csv"
@@ -35,6 +46,7 @@ class Lake:
         files = Files(self.spark)
         for service in services:
             files.make_folder(self.folder(service))
+            files.make_folder(self.quarantine_folder(service))
 
     def months(self, service: Service) -> list[Month]:
         """The service's files, oldest first, including any that a later delivery emptied."""
@@ -44,6 +56,23 @@ class Lake:
         """All years of exactly this service, under its declared schema."""
         return self.spark.read.schema(ddl(service.lake_types)).parquet(self.folder(service))
 
+    def read_with_added(self, service: Service) -> DataFrame:
+        """`read`, with a map of the columns that each row's file has beyond the declared ones."""
+        types = service.lake_types | {ADDED_COLUMNS: "map<string, string>"}
+        return self.spark.read.schema(ddl(types)).parquet(self.folder(service))
+
+    def read_widened(self, service: Service) -> DataFrame:
+        """`read`, with a text column for each name that any file adds, null in the other files."""
+        rows = self.read_with_added(service)
+        names = sorted(rows.select(F.explode(F.map_keys(ADDED_COLUMNS))).distinct().collect())
+        added = (rows[ADDED_COLUMNS][name].alias(name) for (name,) in names)
+        return rows.select(*service.lake_types, *added)
+
+    def read_quarantine(self, service: Service) -> DataFrame:
+        """The lines of the service's files that did not land, with the reasons."""
+        reader = self.spark.read.schema(ddl(QUARANTINE_TYPES))
+        return reader.parquet(self.quarantine_folder(service))
+
     def read_stream(self, service: Service, max_files: int | None = None) -> DataFrame:
         """The service's rows as they arrive, at most `max_files` Parquet parts to a batch."""
         self.create([service])
@@ -56,7 +85,7 @@ class Lake:
         self, service: Service, raw: DataFrame, months: Iterable[Month] = ()
     ) -> None:
         """Store whole monthly files in place of earlier versions, leaving the others untouched."""
-        check_columns(raw, service.lake_types, f"the {service.name} lake")
+        check_columns(raw.drop(ADDED_COLUMNS), service.lake_types, f"the {service.name} lake")
         replace_months(raw, self.folder(service), months)
 
 
