@@ -23,7 +23,8 @@ def test_query_matches_its_sql(spark, small_data, awkward_data, name):
 def test_the_star_holds_every_trip_once(spark, awkward_data):
     star = QUERIES["trip_star_schema"](spark, awkward_data).toArrow()
     keyless = star.drop_columns(["trip_key", "base_key"])
-    assert_same_rows(open_tables(awkward_data), keyless, with_views("SELECT * FROM described_trips"))
+    described = with_views("SELECT * FROM described_trips")
+    assert_same_rows(open_tables(awkward_data), keyless, described)
     assert len(star["trip_key"].drop_null().unique()) == star.num_rows
     bases = star.group_by(["base_key", "base"]).aggregate([])
     assert len(bases) == len(star["base"].unique()) == len(star["base_key"].drop_null().unique())

@@ -103,7 +103,8 @@ def test_a_large_gzip_file_is_parsed_by_several_tasks(spark, feed_folder, monkey
 def test_a_month_gets_lake_files_by_its_own_size(lake, feed_folder, tmp_path, monkeypatch):
     publish(feed_folder, JANUARY, [FHV_HEADER, *[f"K{number**3}" for number in range(500)]])
     publish(feed_folder, FEBRUARY, [FHV_HEADER, *["K1"] * 50])
-    monkeypatch.setattr(feed, "_GZIP_BYTES_PER_TASK", (feed_folder / JANUARY).stat().st_size // 3 + 1)
+    a_third = (feed_folder / JANUARY).stat().st_size // 3 + 1
+    monkeypatch.setattr(feed, "_GZIP_BYTES_PER_TASK", a_third)
     with default_settings(lake.spark, {"spark.sql.files.openCostInBytes": "1g"}):
         land_feed(str(feed_folder), lake, [FHV])
     written = Counter(file.parent.name for file in data_files(tmp_path / "lake/fhv"))
@@ -152,7 +153,8 @@ def test_a_damaged_file_is_refused_by_name_and_the_others_land(lake, feed_folder
 def test_added_columns_are_kept_and_older_months_stay_readable(lake, feed_folder, tmp_path):
     lake.replace_months(FHV, raw_rows(lake.spark, FHV, {}))
     january = data_files(tmp_path / "lake/fhv")
-    publish(feed_folder, FEBRUARY, ["App.Version,PUlocationID,fare_amount", '007,8,"a,""b"""', "NA"])
+    header = "App.Version,PUlocationID,fare_amount"
+    publish(feed_folder, FEBRUARY, [header, '007,8,"a,""b"""', "NA"])
     land_feed(str(feed_folder), lake, [FHV])
     assert bag(lake.read_widened(FHV), "pulocationid", "`app.version`", "fare_amount") == Counter(
         [(1, None, None), (8, "007", 'a,"b"'), (None, None, None)]

@@ -1,4 +1,4 @@
-"""Look into CSV text, archived or unpacked: `headers` has a row per file, and `lines` one per line."""
+"""Look into archived or unpacked CSV text: `headers` has a row per file, `lines` one per line."""
 
 from __future__ import annotations
 

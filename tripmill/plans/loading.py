@@ -131,7 +131,9 @@ class TripLoader:
             if loaded_at.get(Month(*key), 0) <= after_commit_no
         }
 
-    def switch_seasons(self, seasons: Sequence[TimeRange], fallback: str = NO_SEASON) -> list[Month]:
+    def switch_seasons(
+        self, seasons: Sequence[TimeRange], fallback: str = NO_SEASON
+    ) -> list[Month]:
         """Relabel the stored trips, and have all later loads use these seasons.
 
         Only months in which a label changes are rewritten, and these are returned. A switch that
@@ -194,7 +196,8 @@ class TripLoader:
 
     def _commit(self, table: Table, rows: list[tuple]) -> None:
         """Add rows as one small file, so that they are recorded entirely or not at all."""
-        self.warehouse.append(table, small_frame(self.warehouse.spark, rows, table.types).coalesce(1))
+        entry = small_frame(self.warehouse.spark, rows, table.types)
+        self.warehouse.append(table, entry.coalesce(1))
 
     def _count(self, census: Census, months: Sequence[Month]) -> dict[Month, FileCounts]:
         """Rows per file at each stage. Parquet's footers tell how many are stored."""

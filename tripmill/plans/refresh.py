@@ -80,7 +80,7 @@ def refresh(
 
 
 def stored_totals(lake: Lake, warehouse: Warehouse) -> DataFrame:
-    """Per service and month: its quarantined lines, its rows in the lake, its trips and their sum."""
+    """Per service and month: its quarantined lines, lake rows and trips, and their amount."""
     rejected = {each: lake.read_quarantine(each).select(*FILE_KEY) for each in SERVICES}
     landed = {each: lake.read(each).select(*FILE_KEY) for each in SERVICES}
     stages = {

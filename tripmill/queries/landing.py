@@ -57,7 +57,7 @@ def land_added_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_from_csv_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the tables from one delivery, refresh them from the next, and account for each month."""
+    """Build the tables from one delivery, refresh them from the next, and count each month."""
     data, workspace = Dataset(spark, data_dir), Workspace(spark)
     lake, warehouse = workspace.lake, workspace.warehouse
     first, second = _publish_deliveries(data, workspace)

@@ -145,7 +145,7 @@ def backfill_table_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the loaded trips as facts with zone, date and base dimensions, and join them again."""
+    """Publish the loaded trips as facts with zone, date and base dimensions, and rejoin them."""
     data, warehouse = Dataset(spark, data_dir), Workspace(spark).warehouse
     loads = [partial(TripLoader(warehouse, each).load, data.raw(each)) for each in SERVICES]
     side_by_side(spark, loads)

@@ -1,8 +1,8 @@
 """The exact text of a folder of gzip files, whatever their names and whether or not they are sound.
 
-Spark's own readers choose a codec by suffix, lose the order of lines, and either fail or fall silent
-on a damaged file. So here a task takes one packed file or part, of at most 2 GB, and unpacks it a
-few megabytes at a time.
+Spark's own readers choose a codec by suffix, lose the order of lines, and fail or fall silent on a
+damaged file. So here a task takes one packed file or part, of at most 2 GB, and unpacks it a few
+megabytes at a time.
 """
 
 from __future__ import annotations
@@ -87,7 +87,8 @@ def fingerprint_folder(spark: SparkSession, folder: str) -> dict[str, str]:
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (part for batch in batches for part in batch.to_pylist()):
-            text, summary = gzip.open(io.BytesIO(part.pop("content")), "rt", encoding=ENCODING), (0, 0)
+            text = gzip.open(io.BytesIO(part.pop("content")), "rt", encoding=ENCODING)
+            summary = (0, 0)
             try:
                 if part["part_no"]:
                     text.readline()
@@ -96,7 +97,8 @@ def fingerprint_folder(spark: SparkSession, folder: str) -> dict[str, str]:
                     summary = appended(summary, (int.from_bytes(data), len(data)))
             except _GZIP_ERRORS:
                 summary = (0, _DAMAGED)
-            yield pa.RecordBatch.from_pylist([{**part, "rest": str(summary[0]), "size": summary[1]}])
+            rest, size = summary
+            yield pa.RecordBatch.from_pylist([{**part, "rest": str(rest), "size": size}])
 
     _, parts = _packed_parts(spark, folder)
     schema = "file_name string, part_no bigint, rest string, size bigint"
@@ -117,6 +119,8 @@ def _packed_parts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFram
         for entry in files.children(folder)
         for number, part in enumerate(files.parts(entry))
     ]
-    listing = small_frame(spark, rows, {"path": "string", "file_name": "string", "part_no": "bigint"})
+    types = {"path": "string", "file_name": "string", "part_no": "bigint"}
+    listing = small_frame(spark, rows, types)
     packed = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return listing, packed.join(F.broadcast(listing), "path").select("file_name", "part_no", "content")
+    named = packed.join(F.broadcast(listing), "path")
+    return listing, named.select("file_name", "part_no", "content")
