@@ -67,12 +67,12 @@ def remove_repeated_bytes(
     leads = map_batches(texts, picker.leads, "doc_rank long, text_hash long, lead long, uses long")
     counted = aggregate(leads, ["lead"], uses="sum(uses)", **{key: f"min({key})" for key in KEY})
     lone = aggregate(counted.where("uses = 1"), KEY, lone_leads="collect_list(lead)")
-    suffixes = map_batches(
-        texts.join(lone, list(KEY), "left"), picker.suffixes, f"{_SPAN}, before binary, suffix binary"
-    )
+    informed = texts.join(lone, list(KEY), "left")
+    suffixes = map_batches(informed, picker.suffixes, f"{_SPAN}, before binary, suffix binary")
 
     ranged = suffixes.repartitionByRange("suffix", "text_hash", "start")
-    by_lead = ranged.sortWithinPartitions(F.substring("suffix", 1, lead))
+    # The order is total, so that a task which is run again cuts the same buckets.
+    by_lead = ranged.sortWithinPartitions(F.substring("suffix", 1, lead), *KEY, "start", "end")
     compared = map_batches(by_lead, picker.compare, f"{_SPAN}, digest binary")
     # A digest occurs once per bucket at most. Settled spans have none, and gather by document.
     peers = Window.partitionBy("digest", F.when(F.isnull("digest"), F.xxhash64(*KEY)))
