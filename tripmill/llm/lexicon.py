@@ -81,7 +81,9 @@ class FuzzyLexicon:
 
         final = np.full(len(starts), _DEAD, np.int32)
         words, states, at = np.arange(len(starts)), np.full(len(starts), _START), starts + 1
-        while len(words):
+        # Beyond so many letters only the endings of stems are left, which no letter changes.
+        deciding = max((len(term.text) + term.max_edits + 1 for term in self.terms), default=0)
+        for _ in range(deciding):
             states = self._advance(states, symbols[at])
             final[words] = states
             at += 1

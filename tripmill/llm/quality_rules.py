@@ -43,10 +43,12 @@ class Rule:
 
     def vote(self) -> Column:
         """1 for, -1 against, 0 to abstain, as on a text too short for ratios to mean much."""
-        return F.expr(
-            f"CASE WHEN n_words < {self.min_words} THEN 0 WHEN {self.measure} {self.bad} THEN -1"
-            f" WHEN {self.measure} {self.good} THEN 1 ELSE 0 END"
-        )
+        return F.expr(f"""CASE
+            WHEN n_words < {max(self.min_words, 1)} THEN 0
+            WHEN {self.measure} {self.bad} THEN -1
+            WHEN {self.measure} {self.good} THEN 1
+            ELSE 0
+        END""")
 
 
 RULES = (
