@@ -2,9 +2,15 @@ import os
 
 import pytest
 
-from tripmill.llm.queries import TOKENIZER_NAME
+from tripmill.llm.queries import TOKENIZER_NAME, read_table
 
 
 @pytest.fixture(scope="session")
 def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+
+
+@pytest.fixture(scope="session")
+def labelled(spark, medium_data):
+    """The documents and labels of the medium tables."""
+    return read_table(spark, medium_data, "documents"), read_table(spark, medium_data, "labels")

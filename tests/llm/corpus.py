@@ -74,4 +74,5 @@ def odd_rows(first_id: int = 9000) -> list[tuple]:
 
 
 def runs_python(rows: DataFrame) -> bool:
-    return bool(re.search("Python|Arrow|Pandas", rows._jdf.queryExecution().executedPlan().toString()))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return bool(re.search("Python|Arrow|Pandas", plan))

@@ -22,7 +22,9 @@ def folder(spark, tmp_path_factory):
         "labels": small_frame(
             spark, [(n, int(n < 40)) for n in range(10, 46)], {"doc_id": "bigint", "quality": "int"}
         ),
-        "benchmark": small_frame(spark, [(1, prose(53, 20))], {"item_id": "bigint", "text": "string"}),
+        "benchmark": small_frame(
+            spark, [(1, prose(53, 20))], {"item_id": "bigint", "text": "string"}
+        ),
     }
     for name, rows in tables.items():
         rows.write.parquet(f"{folder}/{name}.parquet")

@@ -33,7 +33,8 @@ def assert_as_plain_search(spark, rows, items, window=13, gram=8):
     docs = with_clashing_columns(documents(spark, rows))
     found = find_contamination(docs, small_frame(spark, items, ITEM_TYPES), window, gram).collect()
     assert Counter(
-        (row.doc_id, row.n_words, sum(row.spans, ()), tuple(row.item_ids), *row[-2:]) for row in found
+        (row.doc_id, row.n_words, sum(row.spans, ()), tuple(row.item_ids), *row[-2:])
+        for row in found
     ) == Counter((row[0], *searched_plainly(row[1], items, window)) for row in rows)
 
 
@@ -51,7 +52,7 @@ def test_no_window_is_missed_among_many_near_misses(spark, window, gram):
 def test_odd_rows_and_odd_items(spark):
     passage = prose(1, 13)
     rows = [
-        (1, f"{prose(2, 247)} {passage.upper().replace('Ñ', 'ñ').replace('Ü', 'ü').replace('É', 'é')}"),
+        (1, f"{prose(2, 247)} {passage.encode().upper().decode()}"),
         (2, f"{prose(3, 248)} {passage}"),
         (3, passage.rpartition(" ")[0]),
         (4, "so " * 5000),
@@ -59,7 +60,8 @@ def test_odd_rows_and_odd_items(spark):
     ]
     long_ending = " ".join(prose(9004, 100_000).split()[-20:])
     items = [(10, passage), (9, passage), (9, passage), (None, "so " * 13), (3, None), (4, "?!")]
-    assert_as_plain_search(spark, rows, [*items, (5, "çode"), (6, prose(9006, 30)), (7, long_ending)])
+    items += [(5, "çode"), (6, prose(9006, 30)), (7, long_ending)]
+    assert_as_plain_search(spark, rows, items)
 
 
 def test_empty_tables(spark):

@@ -51,7 +51,8 @@ def test_salting_spreads_a_hot_key_and_changes_no_row(spark, how):
     with default_settings(spark, plain_shuffle):
         joined = salted_join(rows, table, ["key"], ["salt"], how, rows_per_salt=20)
         placed = joined.withColumn("task", F.spark_partition_id()).collect()
-    assert Counter(row[:-1] for row in placed) == Counter(map(tuple, rows.join(table, "key", how).collect()))
+    plain = rows.join(table, "key", how).collect()
+    assert Counter(row[:-1] for row in placed) == Counter(map(tuple, plain))
     assert len({row.task for row in placed if row.key == 1}) > 3
 
 

@@ -30,7 +30,8 @@ def test_every_later_run_goes(spark, min_lines, min_bytes):
     lines = ["a", " a ", "b", "c", "", "dd", "eeeee", "fffffffff", *"ghij"[: 10 - 2 * min_lines]]
     texts = ["\n".join(pick.choices(lines, k=pick.randint(1, 25))) for _ in range(50)]
     found = remove_repeated_lines(documents(spark, enumerate(texts)), min_lines, min_bytes)
-    assert [row.text for row in sorted(found.collect())] == list(cut_plainly(texts, min_lines, min_bytes))
+    plain = list(cut_plainly(texts, min_lines, min_bytes))
+    assert [row.text for row in sorted(found.collect())] == plain
 
 
 def test_odd_rows(spark):

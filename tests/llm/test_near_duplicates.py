@@ -24,10 +24,14 @@ def similarity(one, other):
 
 def classes_by_all_pairs(texts, size=5):
     words = [words_of(text) for text in texts]
-    bags = [Counter(tuple(own[at : at + size]) for at in range(max(len(own) - size, 0) + 1)) for own in words]
+    bags = [
+        Counter(tuple(own[at : at + size]) for at in range(max(len(own) - size, 0) + 1))
+        for own in words
+    ]
     classes = list(range(len(texts)))
     for one, other in itertools.combinations(range(len(texts)), 2):
-        if not bags[one].keys().isdisjoint(bags[other]) and similarity(bags[one], bags[other]) >= 0.8:
+        overlap = not bags[one].keys().isdisjoint(bags[other])
+        if overlap and similarity(bags[one], bags[other]) >= 0.8:
             low, high = sorted((classes[one], classes[other]))
             classes = [low if own == high else own for own in classes]
     return classes
@@ -43,12 +47,16 @@ def classes_by_all_pairs(texts, size=5):
 )
 def test_signatures_agree_as_often_as_bags_overlap(one, other):
     first, second = signatures(bags_of(one, other), 8000)
-    assert np.mean(first == second) == pytest.approx(similarity(Counter(one), Counter(other)), abs=0.02)
+    exact = similarity(Counter(one), Counter(other))
+    assert np.mean(first == second) == pytest.approx(exact, abs=0.02)
 
 
 def test_the_signature_of_a_union_is_the_minimum_whatever_the_batch():
     pick = random.Random(0)
-    bags = [Counter({pick.randrange(500): pick.randint(1, 9) for _ in range(n)}) for n in range(200)]
+    bags = [
+        Counter({pick.randrange(500): pick.randint(1, 9) for _ in range(size)})
+        for size in range(200)
+    ]
     union = Counter({element: max(bag[element] for bag in bags) for element in set().union(*bags)})
     together = signatures(bags_of(*bags), 125)
     assert (together.min(axis=0) == signatures(bags_of(union), 125)[0]).all()

@@ -31,7 +31,10 @@ def served_in_turn(weights, sizes, window):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.tuples(st.integers(0, 9), st.integers(0, 60)), min_size=1, max_size=5), st.integers(1, 12))
+@given(
+    st.lists(st.tuples(st.integers(0, 9), st.integers(0, 60)), min_size=1, max_size=5),
+    st.integers(1, 12),
+)
 def test_closed_form_is_the_sequential_rotation(queues, window):
     weights, sizes = zip(*queues)
     slots, rotation = served_in_turn(weights, sizes, window), RoundRobin(weights, sizes, window)
@@ -48,7 +51,7 @@ def test_closed_form_is_the_sequential_rotation(queues, window):
 def test_encoder_gives_the_ids_of_the_tokenizer(spark, name):
     file = os.path.join(os.environ["TOKENIZER_DIR"], name)
     encoder, tokenizer = Encoder(spark, file), Tokenizer.from_file(file)
-    awkward = st.sampled_from([" ", "  ", "\n", "\x1c", "\x85", "\u00a0", "'s", "'LL", "<|endoftext|>", "1"])
+    awkward = st.sampled_from([*" \n\x1c\x85 1", "  ", "'s", "'LL", "<|endoftext|>"])
 
     @settings(deadline=None, max_examples=300)
     @given(st.lists(awkward | st.text(max_size=6)).map("".join))
@@ -107,7 +110,7 @@ def test_every_window_holds_the_mixture_whatever_the_partitions(spark, tokenizer
 
 
 @pytest.mark.parametrize(("n_docs", "last_size"), [(20, 4), (21, 16)])
-def test_the_last_sequence_is_padded_unless_a_power_of_two(spark, tokenizer_file, n_docs, last_size):
+def test_the_last_is_padded_unless_a_power_of_two(spark, tokenizer_file, n_docs, last_size):
     docs = documents(spark, [(n, "") for n in range(n_docs)])
     pieces = pack_by_mixture(docs, tokenizer_file, window=16, end_id=7)
     first, last = sorted(assemble_sequences(pieces, window=16, pad_id=300).collect())

@@ -2,7 +2,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tripmill.frames import small_frame
@@ -15,8 +14,8 @@ LABEL_TYPES = {"doc_id": "bigint", "quality": "int"}
 BY_CAPITALS = QualityClassifier((4.0, 0, 0, 0, 0, 0, -9.0, 0, 0, 0, 0, 0, 0, 0, 0), 0.5)
 
 
-def test_held_out_documents_are_judged_rightly(spark, medium_data):
-    docs, labels = (queries.read_table(spark, medium_data, name) for name in ("documents", "labels"))
+def test_held_out_documents_are_judged_rightly(labelled):
+    docs, labels = labelled
     judged = queries.quality_of(docs, labels.where("doc_id % 3 != 0")).select("doc_id", "kept")
     held_out = judged.join(labels.where("doc_id % 3 = 0"), "doc_id").collect()
     assert np.mean([row.kept for row in held_out if row.quality == 1]) >= 0.98
@@ -53,7 +52,9 @@ def test_sites_decide_doubtful_texts_and_sparse_ones_shrink(spark):
     assert probe["spam.example/a"].host_prior < 0.1 < probe["tiny.example/a"].host_prior < overall
 
 
-@pytest.mark.parametrize("marks", [[], [(9004, 1), (None, 0), (9001, None)], [(9004, 1), (9005, 0)]])
+@pytest.mark.parametrize(
+    "marks", [[], [(9004, 1), (None, 0), (9001, None)], [(9004, 1), (9005, 0)]]
+)
 def test_odd_rows_and_labels(spark, marks):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     judged = queries.quality_of(docs, small_frame(spark, marks, LABEL_TYPES)).collect()
@@ -65,4 +66,5 @@ def test_odd_rows_and_labels(spark, marks):
 
 
 def test_no_documents(spark):
-    assert queries.quality_of(documents(spark, []), small_frame(spark, [], LABEL_TYPES)).count() == 0
+    no_labels = small_frame(spark, [], LABEL_TYPES)
+    assert queries.quality_of(documents(spark, []), no_labels).count() == 0

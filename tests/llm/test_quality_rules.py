@@ -30,7 +30,8 @@ def counted_plainly(text):
 
 
 def test_counts_on_odd_rows(spark):
-    texts = ["a a a", "a a a a", "a b", "c a b c", "x\n\n x\nx\nx\r\n\x0b\n\x0b", "<a> | $b\x1c\x85c"]
+    texts = ["a a a", "a a a a", "a b", "c a b c", "<a> | $b\x1c\x85c"]
+    texts += ["x\n\n x\nx\nx\r\n\x0b\n\x0b"]
     rows = [*enumerate(texts), *odd_rows()]
     judged = judge_by_rules(with_clashing_columns(documents(spark, rows, 1))).collect()
     found = Counter((row.doc_id, *(row[name] for name in COUNTS)) for row in judged)
@@ -59,13 +60,14 @@ def test_one_failed_rule_is_outvoted_but_several_are_not(spark):
     texts = [prose(seed, 150) for seed in range(80)]
     texts[:10] = [text.replace(" ", "$$$ ") for text in texts[:10]]
     texts[10] = texts[10].replace(".", "")
-    judged = {row.doc_id: row for row in judge_by_rules(documents(spark, enumerate(texts))).collect()}
+    docs = documents(spark, enumerate(texts))
+    judged = {row.doc_id: row for row in judge_by_rules(docs).collect()}
     assert -1 in judged[10].votes
     assert {doc_id for doc_id, row in judged.items() if not row.kept} == set(range(10))
 
 
-def test_verdicts_agree_with_labels_that_they_never_saw(spark, medium_data):
-    docs, labels = (queries.read_table(spark, medium_data, name) for name in ("documents", "labels"))
+def test_verdicts_agree_with_labels_that_they_never_saw(spark, medium_data, labelled):
+    docs, labels = labelled
     verdicts = queries.rule_verdicts(spark, medium_data).drop("quality")
     rows = verdicts.join(docs, "doc_id").join(labels, "doc_id", "left").collect()
     assert all(tuple(row[name] for name in COUNTS) == counted_plainly(row.text) for row in rows)

@@ -14,11 +14,17 @@ from tripmill.llm import guessing, queries
 from tripmill.llm.secret_scan import common_words, find_secrets, scan_secrets
 
 RANKS = {"password": 1, "summer": 40, "sum": 300, "horse": 900}
+FRAGMENTS = ["ToKen", "to\u212aen", "api_key", *'=:" é', "AKIA", "B2" * 3, "c0de" * 4]
+LATE_AND_LONG = (1, "y" * 200_000 + " token=" + "aB3" * 9000)
 
 
 def matched_plainly(text):
-    keyed = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    kinds = [("assign", f"(?ai){keyed}", 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+    keys = "(?ai)(password|passwd|secret|token|api_?key)"
+    kinds = [
+        ("assign", keys + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+        ("access", "AKIA[A-Z0-9]+", 0, 16),
+        ("hex", "[0-9a-f]+", 0, 32),
+    ]
     found = [
         (*match.span(group), kind)
         for kind, pattern, group, shortest in kinds
@@ -29,16 +35,18 @@ def matched_plainly(text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from(["sum", "mer", "19", "87", "0412", "qwe", "r", "ab", "X", "-"]), max_size=7))
+@given(st.lists(st.sampled_from("sum mer 19 87 0412 qwe r ab X -".split()), max_size=7))
 def test_no_segmentation_is_cheaper(parts):
     value = "".join(parts)
     patterns = [segment for own in guessing.patterns_by_end(value, RANKS) for segment in own]
 
     @cache
     def least_from(start):
-        steps = [(end, (end - start) * guessing.brute_force_bits(value)) for end in range(start + 1, len(value) + 1)]
+        ends = range(start + 1, len(value) + 1)
+        steps = [(end, (end - start) * guessing.brute_force_bits(value)) for end in ends]
         steps += [(segment.end, segment.bits) for segment in patterns if segment.start == start]
-        return min((bits + guessing.SEGMENT_BITS + least_from(end) for end, bits in steps), default=0)
+        costs = (bits + guessing.SEGMENT_BITS + least_from(end) for end, bits in steps)
+        return min(costs, default=0)
 
     segments = guessing.cheapest_segments(value, RANKS)
     assert "".join(value[segment.start : segment.end] for segment in segments) == value
@@ -63,7 +71,7 @@ def test_patterns_are_recognised(value, kinds):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from(["ToKen", "to\u212aen", "api_key", "=", ": ", '"', " ", "é", "AKIA", "B2" * 3, "c0de" * 4])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_fixed_patterns_match_plain_search(parts):
     text = "".join(parts)
     found = [finding[:3] for finding in find_secrets(text, RANKS, 28) if finding.kind != "password"]
@@ -88,13 +96,14 @@ def test_dear_values_are_added_and_placeholders_are_not(spark):
     assert [(own.kind, own.pattern) for own in found[5].findings] == [("assign", "word")]
 
 
-@pytest.mark.parametrize("rows", [[*odd_rows(), (1, "y" * 200_000 + " token=" + "aB3" * 9000)], []], ids=["odd", "none"])
+@pytest.mark.parametrize("rows", [[*odd_rows(), LATE_AND_LONG], []], ids=["odd", "none"])
 def test_odd_rows_and_no_rows(spark, rows):
     docs = with_clashing_columns(documents(spark, rows))
     uses = Counter(word for row in rows for word in words_of(row[1]) if 3 <= len(word) <= 24)
     dictionary = common_words(docs, 50)
     assert dictionary == [word.decode() for word in sorted(uses, key=lambda w: (-uses[w], w))[:50]]
-    found = Counter((row.doc_id, len(row.findings)) for row in scan_secrets(docs, dictionary).collect())
+    scanned = scan_secrets(docs, dictionary).collect()
+    found = Counter((row.doc_id, len(row.findings)) for row in scanned)
     assert found == Counter((row[0], int(row[0] == 1)) for row in rows)
 
 

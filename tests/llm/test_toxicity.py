@@ -28,7 +28,9 @@ def edits_to_prefixes(term, word):
 
 @settings(deadline=None, max_examples=200)
 @given(
-    st.lists(st.builds(Term, st.text("abé", min_size=1, max_size=6), st.integers(0, 2), st.booleans())),
+    st.lists(
+        st.builds(Term, st.text("abé", min_size=1, max_size=6), st.integers(0, 2), st.booleans())
+    ),
     st.lists(st.text("abéÉz", min_size=1, max_size=8), max_size=20),
 )
 def test_automaton_agrees_with_edit_distance(terms, words):
@@ -73,8 +75,8 @@ def test_stems_are_learnt_but_not_copies_or_innocent_neighbours(spark):
     assert [row.score >= 0.5 for row in scored] == [True, False, True]
 
 
-def test_held_out_labels_are_predicted_and_never_read(spark, medium_data, tmp_path):
-    docs, labels = (queries.read_table(spark, medium_data, name) for name in ("documents", "labels"))
+def test_held_out_labels_are_predicted_and_never_read(spark, medium_data, labelled, tmp_path):
+    docs, labels = labelled
     scores = queries.toxicity_scores(spark, medium_data)
     held_out = scores.where("held_out").join(labels, "doc_id").collect()
     assert np.mean([row.predicted == row.toxic for row in held_out]) >= 0.95
@@ -83,13 +85,15 @@ def test_held_out_labels_are_predicted_and_never_read(spark, medium_data, tmp_pa
     flipped = F.expr("if(crc32(string(doc_id)) % 5 = 0, 1 - toxic, toxic)")
     labels.withColumn("toxic", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     docs.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
-    assert sorted(queries.toxicity_scores(spark, str(tmp_path)).collect()) == sorted(scores.collect())
+    again = queries.toxicity_scores(spark, str(tmp_path))
+    assert sorted(again.collect()) == sorted(scores.collect())
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "none"])
 def test_odd_rows_and_no_rows(spark, rows):
     docs = with_clashing_columns(documents(spark, rows))
-    model = train_toxicity(docs, small_frame(spark, [(9000, 1), (9003, 0), (9001, None)], LABEL_TYPES))
+    labels = small_frame(spark, [(9000, 1), (9003, 0), (9001, None)], LABEL_TYPES)
+    model = train_toxicity(docs, labels)
     scored = score_toxicity(docs, model).collect()
     assert Counter(row.doc_id for row in scored) == Counter(row[0] for row in rows)
     assert all(0 <= row.score < 0.5 for row in scored if row.doc_id != 9004)

@@ -45,7 +45,8 @@ def test_odd_urls(spark):
 @pytest.mark.parametrize("max_broadcast_rules", [0, 1000])
 def test_colliding_prefixes_and_ties_match_plain_search(spark, max_broadcast_rules):
     def spelled(parts, joint, most):
-        return [joint.join(own) for n in range(1, most + 1) for own in itertools.product(parts, repeat=n)]
+        sizes = range(1, most + 1)
+        return [joint.join(own) for n in sizes for own in itertools.product(parts, repeat=n)]
 
     hosts, paths = spelled("ab", ".", 4), ["/", *(f"/{rest}" for rest in spelled("x/", "", 4))]
     places = list(itertools.product(hosts, paths))

@@ -1,4 +1,4 @@
-"""BagMinHash (Ertl, 2018): signatures of multisets that agree with their weighted Jaccard similarity.
+"""BagMinHash (Ertl, 2018): signatures that estimate the weighted Jaccard similarity of multisets.
 
 Every element has one Poisson process of rate 1 per weight level, and each point falls into a random
 slot. A bag owns the levels up to its element's weight, and its signature is its earliest point in
@@ -7,8 +7,8 @@ both own, so the estimate is unbiased.
 
 Levels are not simulated one by one. They are grouped into nodes, (0, 1], (1, 2], (2, 4] and so on,
 each a single process with the summed rate, whose points then descend to a random level of the node.
-A weight of a million takes twenty-one processes. Each of them stops at the bag's horizon, past which
-no point can be the earliest of a slot, so most elements of a long text draw just one.
+A weight of a million takes twenty-one processes. Each stops at the bag's horizon, past which no
+point can be the earliest of a slot, so most elements of a long text draw just one.
 """
 
 from __future__ import annotations
@@ -61,7 +61,7 @@ class Bags:
 
 
 def signatures(bags: Bags, slots: int) -> np.ndarray:
-    """Per bag, the time of its earliest point in each slot. An empty bag has `EMPTY_SLOT` in all."""
+    """Per bag, the time of its earliest point in each slot. An empty bag has only `EMPTY_SLOT`."""
     bounds, parts = offsets_of(bags.sizes), []
     for first in range(0, len(bags.sizes), _BAGS_AT_ONCE):
         sizes = bags.sizes[first : first + _BAGS_AT_ONCE]

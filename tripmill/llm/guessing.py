@@ -136,7 +136,7 @@ def _walks(value: str, end: int) -> Iterator[Segment]:
 
 
 def _repeats_by_end(value: str, ranks: Mapping[str, int]) -> Iterator[list[Segment]]:
-    """The longest run of whole copies of each unit, at the unit's own cost and that of the count."""
+    """The longest run of whole copies of each unit, at the cost of the unit and of the count."""
     periodic = dict.fromkeys(range(1, min(_LONGEST_UNIT, len(value) // 2) + 1), 0)
     unit_bits: dict[str, float] = {}
     for at, character in enumerate(value):

@@ -2,8 +2,8 @@
 
 Every source is a queue of tokens, and each window is one pass of deficit round-robin (Shreedhar and
 Varghese, 1996). A queue is credited with its share of the room still free, sends the whole tokens
-it can pay for, and carries the rest as its deficit. The last queue's share is all the room, so every
-window but the final one is full, and what an empty queue leaves goes to the others in proportion.
+it can pay for, and carries the rest as its deficit. The last queue's share is all the room, so
+only the final window is short, and what an empty queue leaves goes to the others in proportion.
 
 What a queue has sent by any window, and with it the deficit, has a closed form. A task therefore
 takes up the rotation exactly where all earlier windows left it, without waiting for them, and the
@@ -96,7 +96,7 @@ def pack_by_mixture(
 
     Each piece has `doc_id`, `source`, its `start` and `length` among the `doc_tokens`, its
     `sequence_id` and `offset`, and its `ids` as little-endian 32-bit numbers. A document is its
-    tokens and then `end_id`, and each of these lies in exactly one piece. `seed` shuffles the queues.
+    tokens and then `end_id`, each of which lies in exactly one piece. `seed` shuffles the queues.
 
     `shares` are the target proportions of the sources. One below a token per window is raised to
     that, and sources without a share follow when all others have run dry. By default every source
@@ -128,7 +128,8 @@ def pack_by_mixture(
             for queue in np.unique(queues):
                 yield _pieces(portion.filter(queues == queue), rotation, queue, id_type)
 
-    return map_batches(_line_up(tokenized.withColumn("queue", queue_of_row), rotation), cut, _PIECES)
+    lined_up = _line_up(tokenized.withColumn("queue", queue_of_row), rotation)
+    return map_batches(lined_up, cut, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -> DataFrame:

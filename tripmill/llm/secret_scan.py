@@ -36,7 +36,8 @@ FIRST_GUESSES = (
 
 _ANY_CASE = re.IGNORECASE | re.ASCII
 _ASSIGNED = re.compile(
-    r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", _ANY_CASE
+    r"""(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+    _ANY_CASE,
 )
 _SHORTEST_ASSIGNED = 8
 _SHAPED = {"access": re.compile("AKIA[A-Z0-9]{12,}"), "hex": re.compile("[0-9a-f]{32,}")}
@@ -87,7 +88,9 @@ def common_words(docs: DataFrame, size: int = 30_000) -> list[str]:
     return [word.decode(errors="replace") for word, _ in ranked.take(size)]
 
 
-def scan_secrets(docs: DataFrame, dictionary: Sequence[str] = (), min_bits: float = 28) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, dictionary: Sequence[str] = (), min_bits: float = 28
+) -> DataFrame:
     """Per row: `doc_id`, its `findings`, and the `redacted` text if there are any, else null.
 
     A finding has the `start` and `end` of the secret value in code points and one of the `KINDS`,
@@ -128,7 +131,7 @@ def find_secrets(text: str, ranks: Mapping[str, int], min_bits: float) -> list[F
     further = (priced(span, "password") for span in values - assigned)
     findings = [
         *(priced(span, "assign") for span in assigned),
-        *(Finding(*m.span(), kind) for kind, shape in _SHAPED.items() for m in shape.finditer(text)),
+        *(Finding(*m.span(), kind) for kind, form in _SHAPED.items() for m in form.finditer(text)),
         *(finding for finding in further if finding.bits >= min_bits),
     ]
     return sorted(findings, key=lambda found: (found.start, KINDS.index(found.kind), found.end))
