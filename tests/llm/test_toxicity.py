@@ -64,7 +64,7 @@ def test_misspelt_abuse_is_caught_and_quotation_is_not(spark):
 def test_stems_are_learnt_but_not_copies_or_innocent_neighbours(spark):
     endings = "a en ung ito ers".split()
     toxic = [f"{prose(n, 20)} grolw{endings[n % 5]} {prose(-n, 20)} grolw" for n in range(1, 31)]
-    copied = [f"{prose(77, 30)} quixotry {prose(78, 5)} grolwa idiot copy {n}" for n in range(20)]
+    copied = [f"{prose(77, 30)} quixotry {prose(78, 5)} grolwa idiot {n % 2}" for n in range(20)]
     clean = [f"{prose(n, 40)} crash" for n in range(100, 300)]
     texts = toxic + copied + clean
     labels = small_frame(spark, [(n, int(n < 50)) for n in range(len(texts))], LABEL_TYPES)
