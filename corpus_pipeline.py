@@ -7,6 +7,8 @@ languages and sources pass through every stage, and no documents give no rows.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,3 +81,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             docs = scratch.hold(stage(spark, docs, sf_dir))
         # Packing stores its tokens at once, so its result outlives the stages' tables.
         return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the pieces of the packed sequences")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(spark, args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
