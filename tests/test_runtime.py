@@ -22,6 +22,13 @@ def test_a_scratch_block_removes_its_own_tables_and_no_others(spark):
     assert lasting.count() == 3
 
 
+def test_scratch_tables_can_be_held_to_few_files(spark):
+    with Scratch(spark) as scratch:
+        scratch.max_files = 2
+        held = scratch.hold(spark.range(0, 100, numPartitions=10))
+        assert (len(held.inputFiles()), held.count()) == (2, 100)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -61,9 +61,13 @@ def materialize(rows: DataFrame, **options: str) -> DataFrame:
 
 
 class Scratch:
-    """Intermediate tables in a new folder of their own. A `with` block removes it at its end."""
+    """Intermediate tables in a new folder of their own. A `with` block removes it at its end.
+
+    `max_files` keeps a session with many shuffle partitions from writing tables in crumbs.
+    """
 
     def __init__(self, spark: SparkSession) -> None:
+        self.max_files: int | None = None
         self._spark = spark
         self._folder = scratch_path(spark)
 
@@ -74,7 +78,8 @@ class Scratch:
     def hold(self, rows: DataFrame, **options: str) -> DataFrame:
         """Write `rows` as Parquet and return them as read from there."""
         path = self.path()
-        rows.write.options(**options).parquet(path)
+        gathered = rows.coalesce(self.max_files) if self.max_files else rows
+        gathered.write.options(**options).parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Scratch:
