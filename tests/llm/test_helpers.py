@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, words_of
 from tripmill.frames import small_frame
+from tripmill.llm import documents as keyed
 from tripmill.llm.arrays import merge_spans, plain_words, window_minima
 from tripmill.llm.components import component_roots
 from tripmill.llm.joins import salted_join
@@ -56,6 +57,17 @@ def test_salting_spreads_a_hot_key_and_changes_no_row(spark, how):
     assert len({row.task for row in placed if row.key == 1}) > 3
 
 
+@pytest.mark.parametrize(("bound", "join"), [(1000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_facts_are_broadcast_only_within_their_bound(spark, monkeypatch, bound, join):
+    monkeypatch.setattr(keyed, "MAX_BROADCAST_BYTES", bound)
+    docs = documents(spark, [(1, "a"), (1, "b"), (None, "a"), (None, None), (2, "a")])
+    rejected = docs.where("text <=> 'b' OR text IS NULL").select("doc_id", keyed.text_hash())
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = keyed.without(docs, rejected)
+        assert {row[:2] for row in kept.collect()} == {(1, "a"), (None, "a"), (2, "a")}
+    assert join in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_a_chain_a_star_and_a_cycle(spark):
     chain = random.Random(1).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((199, leaf) for leaf in range(100, 130))]

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripmill.llm.arrays import offsets_of
+from tripmill.runtime import materialize
 
 Columns = Mapping[str, Any]
 
@@ -21,6 +22,7 @@ Columns = Mapping[str, Any]
 KEY = ("doc_rank", "text_hash")
 
 PORTION_BYTES = 1 << 19
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def doc_rank() -> Column:
@@ -46,21 +48,30 @@ def spare_name(name: str, *frames: DataFrame) -> str:
 
 
 def join_by_key(docs: DataFrame, facts: DataFrame, how: str, once: bool = False) -> DataFrame:
-    """Join `docs` to `facts` about them, which have the `KEY` columns.
+    """Join `docs` to stored `facts` about some of them: the `KEY`, numbers and arrays of numbers.
 
-    The other columns of `facts` replace those of the same name. With `once`, one row is left of
-    those that are equal in id and text.
+    Facts are a thousand times smaller than texts, so they are measured, and broadcast up to
+    `MAX_BROADCAST_BYTES`. Beyond that the texts are shuffled. Columns of `facts` replace those of
+    the same name. With `once`, one row is left of those that are equal in id and text.
     """
     key = [spare_name(name, docs) for name in KEY]
     replaced = [name for name in facts.columns if name not in KEY]
     keyed = docs.drop(*replaced).withColumns(dict(zip(key, (doc_rank(), text_hash()))))
-    joined = keyed.join(facts.withColumnsRenamed(dict(zip(KEY, key))), key, how)
+    facts = facts.withColumnsRenamed(dict(zip(KEY, key)))
+    small = _bytes_in_memory(facts) <= MAX_BROADCAST_BYTES
+    joined = keyed.join(F.broadcast(facts) if small else facts, key, how)
     return (joined.dropDuplicates(key) if once else joined).drop(*key)
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """`docs` but for those with the `doc_id` and `text_hash` of a row of `rejected`."""
-    return join_by_key(docs, rejected.select(doc_rank(), "text_hash"), "left_anti")
+    return join_by_key(docs, materialize(rejected.select(doc_rank(), "text_hash")), "left_anti")
+
+
+def _bytes_in_memory(facts: DataFrame) -> int:
+    """Eight bytes for every number, and four times that per row for a hash table."""
+    arrays = (F.size(name) for name, kind in facts.dtypes if kind.startswith("array"))
+    return facts.agg(F.sum(8 * sum(arrays, F.lit(len(facts.columns) + 4)))).first()[0] or 0
 
 
 def portions(
