@@ -16,18 +16,24 @@ def component_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     pass moves the link to a parent up to the grandparent, and any other link to the parents of both
     its ends (Liu and Tarjan, 2019). Trees halve in height as they merge, until all are stars.
     """
-    first, second = links.columns
-    ordered = (f"greatest({first}, {second}) AS high", f"least({first}, {second}) AS low")
-    edges = links.selectExpr(*ordered).where("high != low")
-    while True:
+    edges = _ordered(links)
+    while not _all_stars(edges):
         parents = aggregate(edges, ["high"], parent="min(low)")
         lifted = salted_join(edges, parents.toDF("low", "low_parent"), ["low"], ["high"], "left")
         moved = lifted.join(parents, "high").selectExpr(
-            f"if(low = parent, high, parent) AS {first}",
-            f"coalesce(low_parent, low) AS {second}",
-            "low != parent OR low_parent IS NOT NULL AS moved",
+            "if(low = parent, high, parent)", "coalesce(low_parent, low)"
         )
-        edges = scratch.hold(aggregate(moved, ordered, moved="bool_or(moved)").where("high != low"))
-        if edges.where("moved").isEmpty():
-            return edges.selectExpr("high AS node", "low AS root")
-        edges = edges.drop("moved")
+        edges = scratch.hold(_ordered(moved).distinct())
+    return edges.toDF("node", "root")
+
+
+def _ordered(links: DataFrame) -> DataFrame:
+    ends = links.toDF("one", "other").where("one != other")
+    return ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a lower neighbour has no other link."""
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+    unruly = aggregate(ends, ["node"], unruly="bool_or(is_high) AND count(*) > 1")
+    return unruly.where("unruly").count() == 0

@@ -1,8 +1,9 @@
 """Group documents whose bags of word shingles are nearly equal.
 
 1. Exact copies are merged, and each distinct text gets a BagMinHash signature, cut into bands.
-2. Texts that share a band are compared with the lightest of them alone, by exact multiset overlap.
-   That settles a group of near copies of any size in linear work.
+2. Texts that share a band are compared with one pivot alone, by exact multiset overlap. It is the
+   one that meets most texts over all bands, so it lies at the centre of its group of near copies,
+   and settles a group of any size in linear work.
 3. A bucket whose other members still lie in several classes may hide further links. Its texts go
    through an exact prefix filter (Xiao and others, 2008), which finds every link between classes
    and rules out the many texts that share only a passage without pairing them.
@@ -72,26 +73,32 @@ def group_near_duplicates(
         texts = aggregate(rows, ["digest"], first=first, copies="count(*)")
         texts = scratch.hold(texts.select("digest", "copies", "first.*"))
 
-        seats = scratch.hold(_shared_buckets(texts))
-        contested = texts.join(seats.select("node").distinct(), "node").select(*KEY, "node")
-        their_docs = join_by_key(docs.select("doc_id", "text"), contested, "inner", once=True)
+        contested = scratch.hold(_contested(texts))
+        keys = contested.select(*KEY, "node")
+        their_docs = join_by_key(docs.select("doc_id", "text"), keys, "inner", once=True)
         bags = scratch.hold(describe_texts(their_docs, list_units, "units array<long>", "node"))
 
-        comparable = f"node != pivot AND {_reaches('pivot_weight', 'weight', 'pivot_weight', least)}"
-        pairs = seats.where(comparable).select("node", "pivot")
+        seats = scratch.hold(_seats(contested))
+        comparable = _reaches("least(weight, pivot_weight)", "weight", "pivot_weight", least)
+        pairs = seats.where(comparable).selectExpr("node", "pivot AS other_node")
         roots = component_roots(_verified(pairs, bags, least, scratch), scratch)
 
-        unsettled = bags.join(_unsettled(seats, roots), "node")
-        further = _verified(_prefix_pairs(unsettled, least, scratch), bags, least, scratch)
-        if not further.isEmpty():
-            roots = component_roots(roots.union(further), scratch)
-        return materialize(_classes(rows, texts, roots, scratch))
+        unsettled = scratch.hold(bags.join(_unsettled(seats, roots), "node"))
+        pairs = _prefix_pairs(unsettled, least, scratch)
+        further = _verified(pairs, unsettled.drop("root"), least, scratch)
+        mergers = component_roots(further.select("root", "other_root"), scratch)
+        return materialize(_classes(rows, texts, roots, mergers, scratch))
 
 
 def drop_near_duplicates(docs: DataFrame, **parameters: float) -> DataFrame:
     """`docs`, with all their columns, but only the kept row of each class of near duplicates."""
-    kept = group_near_duplicates(docs, **parameters).where("kept")
-    return join_by_key(docs, kept.select(doc_rank(), "text_hash"), "left_semi", once=True)
+    grouped = group_near_duplicates(docs, **parameters).withColumn("doc_rank", doc_rank())
+    fates = aggregate(grouped.where("class_size > 1"), KEY, stays="any(kept)", goes="any(NOT kept)")
+    losing = materialize(fates.where("goes"))
+    untouched = join_by_key(docs, losing.select(*KEY), "left_anti")
+    if (repeated := losing.where("stays").select(*KEY)).isEmpty():
+        return untouched
+    return untouched.union(join_by_key(docs, repeated, "left_semi", once=True))
 
 
 def _reaches(overlap: str, weight: str, other_weight: str, least: Fraction) -> str:
@@ -100,28 +107,35 @@ def _reaches(overlap: str, weight: str, other_weight: str, least: Fraction) -> s
     return f"{top + bottom}L * {overlap} >= {top}L * ({weight} + {other_weight})"
 
 
-def _shared_buckets(texts: DataFrame) -> DataFrame:
-    """Each `node` of every `bucket` with several, beside the bucket's lightest, its `pivot`."""
-    members = texts.selectExpr("node", "weight", "explode(buckets) AS bucket")
-    buckets = aggregate(
-        members,
-        ["bucket"],
-        members="count(*)",
-        pivot="min_by(node, shiftleft(weight, 32) + hash(node))",
-        pivot_weight="min(weight)",
-    )
-    return salted_join(members, buckets.where("members > 1"), ["bucket"], ["node"])
+def _contested(texts: DataFrame) -> DataFrame:
+    """The texts that share `buckets`, with just those, and how many texts they have `met` there."""
+    own = [*KEY, "node", "weight"]
+    members = texts.selectExpr("node", "explode(buckets) AS bucket")
+    crowds = aggregate(members, ["bucket"], members="count(*)").where("members > 1")
+    shared = salted_join(members, crowds, ["bucket"], ["node"])
+    meetings = aggregate(shared, ["node"], buckets="collect_list(bucket)", met="sum(members)")
+    return texts.select(*own).join(meetings, "node")
+
+
+def _seats(contested: DataFrame) -> DataFrame:
+    """Each `node` beside each other text that is the `pivot` of some of its `buckets`."""
+    members = contested.selectExpr("node", "weight", "met", "explode(buckets) AS bucket")
+    pivots = aggregate(members, ["bucket"], best="max(struct(met, -node AS tie, node, weight))")
+    pivots = pivots.selectExpr("bucket", "best.node AS pivot", "best.weight AS pivot_weight")
+    seated = salted_join(members, pivots, ["bucket"], ["node"]).where("node != pivot")
+    pair = ["node", "weight", "pivot", "pivot_weight"]
+    return aggregate(seated, pair, buckets="collect_list(bucket)")
 
 
 def _verified(pairs: DataFrame, bags: DataFrame, least: Fraction, scratch: Scratch) -> DataFrame:
-    """The pairs of nodes whose bags overlap enough. The second node of a pair may be a hot one."""
-    pairs = scratch.hold(pairs.toDF("node", "other").distinct())
+    """The pairs of a `node` and an `other_node`, which may be a hot one, that overlap enough."""
     if pairs.isEmpty():
         return pairs
-    both = salted_join(pairs, bags.toDF("other", "other_units"), ["other"], ["node"])
+    others = bags.toDF("other_node", "other_units")
+    both = salted_join(pairs, others, ["other_node"], ["node"]).join(bags, "node")
     overlap = "size(array_intersect(units, other_units))"
     similar = _reaches(overlap, "size(units)", "size(other_units)", least)
-    return scratch.hold(both.join(bags, "node").where(similar).select("node", "other"))
+    return scratch.hold(both.where(similar).select(*pairs.columns))
 
 
 def _with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
@@ -130,7 +144,7 @@ def _with_root(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _unsettled(seats: DataFrame, roots: DataFrame) -> DataFrame:
     """The `node` and `root` of members of buckets where two classes meet apart from the pivot."""
-    others = _with_root(seats.where("members > 2 AND node != pivot").select("bucket", "node"), roots)
+    others = _with_root(seats, roots).selectExpr("node", "root", "explode(buckets) AS bucket")
     mixed = aggregate(others, ["bucket"], mixed="min(root) != max(root)").where("mixed")
     return salted_join(others, mixed, ["bucket"], ["node"]).select("node", "root").distinct()
 
@@ -141,9 +155,7 @@ def _prefix_pairs(bags: DataFrame, least: Fraction, scratch: Scratch) -> DataFra
     Only units found in several classes can link them. Each bag's are ranked rarest first, so two
     bags overlap in no more than what is `left` of either from the first unit that they share.
     """
-    units = scratch.hold(bags).selectExpr(
-        "node", "root", "size(units) AS weight", "explode(units) AS unit"
-    )
+    units = bags.selectExpr("node", "root", "size(units) AS weight", "explode(units) AS unit")
     spread = aggregate(units, ["unit"], uses="count(*)", mixed="min(root) != max(root)")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("uses"), "unit")
     ranked = salted_join(units, spread.where("mixed"), ["unit"], ["node"]).select(
@@ -168,11 +180,17 @@ def _prefix_pairs(bags: DataFrame, least: Fraction, scratch: Scratch) -> DataFra
     met = salted_join(entries, outsiders, ["unit"], ["node"])
     possible = _reaches("least(left, other_left)", "weight", "other_weight", least)
     once = "(root = main_root OR root > other_root)"
-    return met.where(f"{once} AND {possible}").select("node", "other_node")
+    pairs = met.where(f"{once} AND {possible}").select("node", "root", "other_node", "other_root")
+    return scratch.hold(pairs.distinct())
 
 
-def _classes(rows: DataFrame, texts: DataFrame, roots: DataFrame, scratch: Scratch) -> DataFrame:
-    members = scratch.hold(_with_root(texts.drop("buckets", "weight"), roots))
+def _classes(
+    rows: DataFrame, texts: DataFrame, roots: DataFrame, mergers: DataFrame, scratch: Scratch
+) -> DataFrame:
+    """Give each row its class, from the `roots` of texts and the `mergers` of those roots."""
+    rooted = _with_root(texts.drop("buckets", "weight"), roots)
+    merged = salted_join(rooted, mergers.toDF("root", "merged"), ["root"], ["node"], "left")
+    members = scratch.hold(merged.withColumn("root", F.coalesce("merged", "root")))
     first = "min(struct(doc_rank, text_hash, node, doc_id))"
     classes = aggregate(members, ["root"], first=first, class_size="sum(copies)")
     by_digest = salted_join(members.select("digest", "root"), classes, ["root"], ["digest"])
