@@ -30,6 +30,8 @@ from tripmill.llm.documents import KEY, Columns, describe_texts, doc_rank, join_
 from tripmill.llm.joins import salted_join
 from tripmill.runtime import Scratch, materialize
 
+_DOCUMENTS_PER_FILE = 20_000
+
 
 def group_near_duplicates(
     docs: DataFrame,
@@ -69,6 +71,8 @@ def group_near_duplicates(
     )
     with Scratch(docs.sparkSession) as scratch:
         rows = scratch.hold(signed.withColumn("node", F.monotonically_increasing_id()))
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        scratch.max_files = max(cores, rows.count() // _DOCUMENTS_PER_FILE)
         first = "min(struct(doc_rank, text_hash, node, doc_id, weight, buckets))"
         texts = aggregate(rows, ["digest"], first=first, copies="count(*)")
         texts = scratch.hold(texts.select("digest", "copies", "first.*"))
@@ -87,7 +91,8 @@ def group_near_duplicates(
         pairs = _prefix_pairs(unsettled, least, scratch)
         further = _verified(pairs, unsettled.drop("root"), least, scratch)
         mergers = component_roots(further.select("root", "other_root"), scratch)
-        return materialize(_classes(rows, texts, roots, mergers, scratch))
+        classes = _classes(rows, texts, roots, mergers, scratch)
+        return materialize(classes.coalesce(scratch.max_files))
 
 
 def drop_near_duplicates(docs: DataFrame, **parameters: float) -> DataFrame:
