@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,7 @@ from tripmill.frames import aggregate
 from tripmill.llm.arrays import merge_spans, plain_words
 from tripmill.llm.documents import Columns, describe_texts, map_batches, portions, text_bytes
 from tripmill.llm.guessing import LONGEST_WORD, SHORTEST_WORD, cheapest_segments, total_bits
+from tripmill.runtime import Scratch
 
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "password")
@@ -84,8 +86,14 @@ def common_words(docs: DataFrame, size: int = 30_000) -> list[str]:
             yield {"word": words.take(fitting[order[firsts]]), "uses": uses}
 
     counts = map_batches(docs.select(text_bytes()), count, "word binary, uses long")
-    ranked = aggregate(counts, ["word"], uses="sum(uses)").orderBy(F.desc("uses"), "word")
-    return [word.decode(errors="replace") for word, _ in ranked.take(size)]
+    with Scratch(docs.sparkSession) as scratch:
+        totals = scratch.hold(aggregate(counts, ["word"], uses="sum(uses)"))
+        # Without the cut-off, every partition would send `size` words of its own.
+        tiers = totals.groupBy("uses").count().orderBy(F.desc("uses")).take(size)
+        reached = zip(tiers, accumulate(tier["count"] for tier in tiers))
+        cut_off = next((tier.uses for tier, words in reached if words >= size), 0)
+        ranked = totals.where(F.col("uses") >= cut_off).orderBy(F.desc("uses"), "word")
+        return [word.decode(errors="replace") for word, _ in ranked.take(size)]
 
 
 def scan_secrets(
