@@ -57,6 +57,20 @@ def test_salting_spreads_a_hot_key_and_changes_no_row(spark, how):
     assert len({row.task for row in placed if row.key == 1}) > 3
 
 
+def test_a_key_under_the_row_limit_is_split_when_it_outweighs_a_task(spark):
+    rows = spark.range(24_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    many_tasks = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with default_settings(spark, {}, many_tasks):
+        joined = salted_join(rows, spark.range(24_000).toDF("key"), ["key"], ["id"])
+        loads = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
+    assert loads.total() == 24_000
+    assert max(loads.values()) < 24_000 / 6
+
+
 @pytest.mark.parametrize(("bound", "join"), [(1000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
 def test_facts_are_broadcast_only_within_their_bound(spark, monkeypatch, bound, join):
     monkeypatch.setattr(keyed, "MAX_BROADCAST_BYTES", bound)

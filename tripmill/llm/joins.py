@@ -15,6 +15,8 @@ from tripmill.llm.documents import spare_name
 _HOT_KEYS = 1000
 _MAX_SALTS = 4096
 _SIGHTINGS_PER_SALT = 100
+# Fewer sightings than this say nothing about a key's size.
+_LEAST_SIGHTINGS = 4
 
 
 def salted_join(
@@ -27,19 +29,15 @@ def salted_join(
 ) -> DataFrame:
     """`rows.join(table, keys, how)`, for an inner join or any kind of left join.
 
-    The sizes of keys in `rows` are estimated first, so `rows` should be cheap to read again. Rows
-    of a key with more than `rows_per_salt` are split by the hash of their `spread_by` columns, and
-    the table's rows for that key are repeated for each part. The estimate never changes the result.
+    The sizes of keys in `rows` are estimated first, so `rows` should be cheap to read again. A key
+    is hot if it has more rows than an even share of one task, or than `rows_per_salt`. Its rows are
+    split by the hash of their `spread_by` columns, and the table's rows for that key are repeated
+    for each part. The estimate never changes the result.
     """
     hot_key, salts, salt = (spare_name(name, rows, table) for name in ("hot_key", "salts", "salt"))
-    share = min(_SIGHTINGS_PER_SALT / rows_per_salt, 1.0)
-    per_salt = share * rows_per_salt
-    sighted = rows.sample(fraction=share, seed=0).groupBy(F.xxhash64(*keys)).count()
-    hot = sighted.where(F.col("count") > per_salt).orderBy(F.desc("count")).take(_HOT_KEYS)
-    if not hot:
+    if not (parts := _hot_keys(rows, keys, rows_per_salt)):
         return rows.join(table, list(keys), how)
 
-    parts = [(key, min(math.ceil(count / per_salt), _MAX_SALTS)) for key, count in hot]
     splits = F.broadcast(small_frame(rows.sparkSession, parts, {hot_key: "bigint", salts: "int"}))
     left, right = (
         side.join(splits, F.xxhash64(*keys) == F.col(hot_key), "left") for side in (rows, table)
@@ -48,3 +46,17 @@ def salted_join(
     left = left.withColumn(salt, F.pmod(F.hash(*spread_by), count)).drop(hot_key, salts)
     right = right.withColumn(salt, F.explode(F.sequence(F.lit(0), count - 1))).drop(hot_key, salts)
     return left.join(right, [*keys, salt], how).drop(salt)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> list[tuple[int, int]]:
+    """The hash of each hot key, and the number of parts to split it into."""
+    share = min(_SIGHTINGS_PER_SALT / rows_per_salt, 1.0)
+    sighted = rows.sample(fraction=share, seed=0).select(F.xxhash64(*keys).alias("key"))
+    counts = sighted.rollup("key").count().where(F.col("count") > _LEAST_SIGHTINGS)
+    if not (ranked := counts.orderBy(F.desc("count"), "key").take(_HOT_KEYS + 1)):
+        return []
+    (_, total), *largest = ranked
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_salt = min(max(total / tasks, _LEAST_SIGHTINGS), share * rows_per_salt)
+    parts = ((key, math.ceil(count / per_salt)) for key, count in largest)
+    return [(key, min(salts, _MAX_SALTS)) for key, salts in parts if salts > 1]
