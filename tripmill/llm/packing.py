@@ -13,6 +13,7 @@ result does not depend on how the documents are partitioned.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.frames import aggregate
+from tripmill.frames import aggregate, small_frame
 from tripmill.llm.arrays import offsets_of, ranges
 from tripmill.llm.documents import Columns, describe_texts, map_batches, portions
 from tripmill.llm.tokenizing import Encoder
@@ -36,6 +37,8 @@ _PIECES = (
 _WEIGHT_UNITS = 1 << 16
 _TOKENS_PER_STRETCH = 1 << 25
 _STRETCHES_PER_PARTITION = 8
+# Beyond this many, stretches grow longer, so that the table of their starts stays under 6 MB.
+_MAX_STRETCHES = 1 << 18
 _PORTION_BYTES = 1 << 22
 
 
@@ -186,28 +189,36 @@ def _line_up(queued: DataFrame, rotation: RoundRobin) -> DataFrame:
     """Add the tokens `ahead` of each document in its queue, which is ordered by `ticket`.
 
     Each queue is cut into stretches of about equal size, so a hot source spreads over many tasks.
-    Only the stretches' totals are summed in sequence.
+    Only the stretches' totals, whose number is bounded, are summed in sequence.
     """
     total = max(sum(rotation.sizes), 1)
     partitions = int(queued.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stretches = max(_STRETCHES_PER_PARTITION * partitions, total // _TOKENS_PER_STRETCH)
+    stretches = min(stretches, _MAX_STRETCHES)
     widths = [(1 << 62) // (stretches * size // total + 1) + 1 for size in rotation.sizes]
     width = F.lit(widths).cast("array<long>")[F.col("queue")]
     queued = queued.withColumn("stretch", F.call_function("div", F.col("ticket"), width))
 
-    def sum_before(column: str, keys: Sequence[str], order: Sequence[str]) -> Column:
-        frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum(column).over(frame) - F.col(column)
-
-    stretch = ["queue", "stretch"]
-    totals = aggregate(queued, stretch, tokens="sum(doc_tokens)")
-    bases = totals.select(*stretch, sum_before("tokens", ["queue"], ["stretch"]).alias("base"))
-    ahead = F.col("base") + sum_before("doc_tokens", stretch, ["ticket", "doc_id", "source"])
-    return queued.join(bases, stretch).select(
+    in_order = Window.partitionBy("queue", "stretch").orderBy("ticket", "doc_id", "source")
+    so_far = F.sum("doc_tokens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    ahead = F.col("base") + so_far - F.col("doc_tokens")
+    return queued.join(F.broadcast(_stretch_bases(queued)), ["queue", "stretch"]).select(
         "doc_id", "source", "doc_tokens", "ids", "queue", ahead.alias("ahead")
     )
 
 
+def _stretch_bases(queued: DataFrame) -> DataFrame:
+    """Per `queue` and `stretch`, its `base`: the tokens of the queue's earlier stretches."""
+    totals = aggregate(queued, ["queue", "stretch"], tokens="sum(doc_tokens)")
+    passed: Counter[int] = Counter()
+    bases = []
+    for queue, stretch, tokens in sorted(totals.collect()):
+        bases.append((queue, stretch, passed[queue]))
+        passed[queue] += tokens
+    types = {"queue": "int", "stretch": "bigint", "base": "bigint"}
+    return small_frame(queued.sparkSession, bases, types)
+
+
 def _pieces(docs: pa.RecordBatch, rotation: RoundRobin, queue: int, id_type: np.dtype) -> Columns:
     """Cut documents of one queue wherever its turn ends."""
     first, sizes = docs["ahead"].to_numpy(), docs["doc_tokens"].to_numpy()
