@@ -82,6 +82,18 @@ def test_facts_are_broadcast_only_within_their_bound(spark, monkeypatch, bound,
     assert join in kept._jdf.queryExecution().executedPlan().toString()
 
 
+def test_an_operator_gets_small_batches_and_leaves_the_session_as_it_was(spark):
+    @keyed.in_small_batches
+    def batch_sizes(docs):
+        sizes = keyed.map_batches(docs, lambda all_: ({"n": [len(one)]} for one in all_), "n long")
+        return [row.n for row in sizes.collect()]
+
+    text = f"repeat(string(id), {keyed.PORTION_BYTES // 2}) AS text"
+    sizes = batch_sizes(spark.range(10, 30, numPartitions=1).selectExpr(text))
+    assert sum(sizes) == 20 and max(sizes) <= 4
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
 def test_components_of_a_chain_a_star_and_a_cycle(spark):
     chain = random.Random(1).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((199, leaf) for leaf in range(100, 130))]

@@ -26,7 +26,14 @@ from tripmill.llm.arrays import (
     ranges,
     window_minima,
 )
-from tripmill.llm.documents import KEY, Columns, describe_texts, doc_rank, text_hash
+from tripmill.llm.documents import (
+    KEY,
+    Columns,
+    describe_texts,
+    doc_rank,
+    in_small_batches,
+    text_hash,
+)
 from tripmill.llm.joins import salted_join
 from tripmill.runtime import Scratch, materialize
 
@@ -56,6 +63,7 @@ aggregate(
 """
 
 
+@in_small_batches
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = 13, gram: int = 8, percent: int = 5
 ) -> DataFrame:

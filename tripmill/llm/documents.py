@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from typing import Any
+from functools import wraps
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tripmill.llm.arrays import offsets_of
-from tripmill.runtime import materialize
+from tripmill.runtime import default_settings, materialize
 
 Columns = Mapping[str, Any]
+T = TypeVar("T")
 
 # Two columns that are never null, which identify a document and put documents in order.
 KEY = ("doc_rank", "text_hash")
@@ -24,6 +26,8 @@ KEY = ("doc_rank", "text_hash")
 PORTION_BYTES = 1 << 19
 MAX_BROADCAST_BYTES = 32 << 20
 
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(3 * PORTION_BYTES)}
+
 
 def doc_rank() -> Column:
     """`doc_id`, with null after all numbers."""
@@ -74,6 +78,21 @@ def _bytes_in_memory(facts: DataFrame) -> int:
     return facts.agg(F.sum(8 * sum(arrays, F.lit(len(facts.columns) + 4)))).first()[0] or 0
 
 
+def in_small_batches(operator: Callable[..., T]) -> Callable[..., T]:
+    """Have Spark send Python a few portions at a time in the jobs that `operator(docs, ...)` runs.
+
+    A batch is copied several times outside the heap, and executors hold on to that memory. A size
+    that the session sets itself is left alone.
+    """
+
+    @wraps(operator)
+    def run(docs: DataFrame, *args: Any, **options: Any) -> T:
+        with default_settings(docs.sparkSession, _SMALL_BATCHES):
+            return operator(docs, *args, **options)
+
+    return run
+
+
 def portions(
     batches: Iterable[pa.RecordBatch], column: str, size: int = PORTION_BYTES
 ) -> Iterator[pa.RecordBatch]:

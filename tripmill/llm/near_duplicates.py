@@ -26,13 +26,22 @@ from tripmill.frames import aggregate
 from tripmill.llm.arrays import lists_of
 from tripmill.llm.bag_minhash import Bags, band_keys, signatures
 from tripmill.llm.components import component_roots
-from tripmill.llm.documents import KEY, Columns, describe_texts, doc_rank, join_by_key, text_hash
+from tripmill.llm.documents import (
+    KEY,
+    Columns,
+    describe_texts,
+    doc_rank,
+    in_small_batches,
+    join_by_key,
+    text_hash,
+)
 from tripmill.llm.joins import salted_join
 from tripmill.runtime import Scratch, materialize
 
 _DOCUMENTS_PER_FILE = 20_000
 
 
+@in_small_batches
 def group_near_duplicates(
     docs: DataFrame,
     threshold: float = 0.8,

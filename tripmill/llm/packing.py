@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tripmill.frames import aggregate, small_frame
 from tripmill.llm.arrays import offsets_of, ranges
-from tripmill.llm.documents import Columns, describe_texts, map_batches, portions
+from tripmill.llm.documents import Columns, describe_texts, in_small_batches, map_batches, portions
 from tripmill.llm.tokenizing import Encoder
 from tripmill.runtime import materialize
 
@@ -86,6 +86,7 @@ class RoundRobin:
         return self.weights[queue], max(sum(self.weights[queue:]), 1), sum(self.sizes[queue + 1 :])
 
 
+@in_small_batches
 def pack_by_mixture(
     docs: DataFrame,
     tokenizer_file: str,

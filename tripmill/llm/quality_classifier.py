@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.frames import aggregate
-from tripmill.llm.documents import text_hash
+from tripmill.llm.documents import in_small_batches, text_hash
 from tripmill.llm.joins import salted_join
 from tripmill.llm.signals import text_signals
 from tripmill.llm.training import fit_logistic, labelled_sample, log_odds, sigmoid
@@ -53,6 +53,7 @@ class QualityClassifier:
     good_share: float
 
 
+@in_small_batches
 def train_classifier(
     docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = 20_000
 ) -> QualityClassifier:
@@ -73,6 +74,7 @@ def site_of_url(url: Column | str) -> tuple[Column, Column]:
     return url_host(url), F.regexp_extract(url_path(url), "^/([^/]*)/", 1)
 
 
+@in_small_batches
 def classify_quality(
     docs: DataFrame,
     classifier: QualityClassifier,
