@@ -4,7 +4,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tripmill.runtime import Scratch, materialize, shared_folder, side_by_side
+from tripmill.runtime import Scratch, default_settings, materialize, shared_folder, side_by_side
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
@@ -40,3 +40,14 @@ def test_all_jobs_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, [lambda: 1 / 0, lambda: finished.append(spark.range(5).count())])
     assert finished == [5]
+
+
+def test_settings_nest_and_are_restored(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    with default_settings(spark, {key: "5"}):
+        with default_settings(spark, {key: "6"}):
+            assert spark.conf.get(key) == "5"
+        with default_settings(spark, {}, {key: "7"}):
+            assert spark.conf.get(key) == "7"
+        assert spark.conf.get(key) == "5"
+    assert spark.conf.get(key, None) is None

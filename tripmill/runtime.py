@@ -17,7 +17,7 @@ T = TypeVar("T")
 
 _MAX_CONCURRENT_JOBS = 8
 
-_SETTINGS_LOCK = threading.Lock()
+_SETTINGS_LOCK = threading.RLock()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -107,7 +107,10 @@ def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T
 def default_settings(
     spark: SparkSession, settings: Mapping[str, str], overrides: Mapping[str, str] | None = None
 ) -> Iterator[None]:
-    """Within the block, apply `overrides` and those `settings` that the session leaves unset."""
+    """Within the block, apply `overrides` and those `settings` that the session leaves unset.
+
+    Blocks may be nested. Those of different threads take turns, since they share the session.
+    """
     with _SETTINGS_LOCK:
         unset = {key: settings[key] for key in settings if spark.conf.get(key, None) is None}
         applied = {**unset, **(overrides or {})}
