@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,12 @@ CLASHING = (
     "score", "n_words", "spans", "digest", "quality", "start", "count", "queue", "stays",
 )
 
+# Settings under which small tables are shuffled as large ones are.
+PLAIN_SHUFFLE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _SYLLABLES = "ba ke li mo nu ra se ti vo zu ña ür ché don mar pel".split()
 _SMALL_WORDS = "the of a in to and is it".split()
 
@@ -73,6 +80,11 @@ def odd_rows(first_id: int = 9000) -> list[tuple]:
     ]
 
 
+def task_loads(rows: DataFrame) -> Counter[int]:
+    """How many of `rows` each task makes."""
+    return Counter(task for (task,) in rows.select(F.spark_partition_id()).collect())
+
+
 def runs_python(rows: DataFrame) -> bool:
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return bool(re.search("Python|Arrow|Pandas", plan))

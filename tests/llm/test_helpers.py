@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, words_of
+from tests.llm.corpus import PLAIN_SHUFFLE, documents, task_loads, words_of
 from tripmill.frames import small_frame
 from tripmill.llm import documents as keyed
 from tripmill.llm.arrays import merge_spans, plain_words, window_minima
@@ -45,11 +45,7 @@ def test_touching_and_nested_spans_merge():
 def test_salting_spreads_a_hot_key_and_changes_no_row(spark, how):
     rows = spark.range(900).selectExpr("id AS salt", "if(id % 3 = 0, 1, nullif(id % 50, 7)) AS key")
     table = spark.range(60).selectExpr("id % 40 AS key", "id AS value")
-    plain_shuffle = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with default_settings(spark, plain_shuffle):
+    with default_settings(spark, PLAIN_SHUFFLE):
         joined = salted_join(rows, table, ["key"], ["salt"], how, rows_per_salt=20)
         placed = joined.withColumn("task", F.spark_partition_id()).collect()
     plain = rows.join(table, "key", how).collect()
@@ -59,18 +55,21 @@ def test_salting_spreads_a_hot_key_and_changes_no_row(spark, how):
 
 def test_a_key_under_the_row_limit_is_split_when_it_outweighs_a_task(spark):
     rows = spark.range(24_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
-    many_tasks = {
-        "spark.sql.shuffle.partitions": "32",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with default_settings(spark, {}, many_tasks):
-        joined = salted_join(rows, spark.range(24_000).toDF("key"), ["key"], ["id"])
-        loads = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
+    with default_settings(spark, PLAIN_SHUFFLE, {"spark.sql.shuffle.partitions": "32"}):
+        loads = task_loads(salted_join(rows, spark.range(24_000).toDF("key"), ["key"], ["id"]))
     assert loads.total() == 24_000
     assert max(loads.values()) < 24_000 / 6
 
 
+def test_a_hot_key_is_split_though_its_rows_are_all_alike(spark):
+    rows = spark.range(2400, numPartitions=24).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    with default_settings(spark, PLAIN_SHUFFLE, {"spark.sql.shuffle.partitions": "32"}):
+        joined = salted_join(rows, rows.distinct(), ["key"], ["key"], rows_per_salt=20)
+        loads = task_loads(joined)
+    assert loads.total() == 2400
+    assert max(loads.values()) < 2400 / 6
+
+
 @pytest.mark.parametrize(("bound", "join"), [(1000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
 def test_facts_are_broadcast_only_within_their_bound(spark, monkeypatch, bound, join):
     monkeypatch.setattr(keyed, "MAX_BROADCAST_BYTES", bound)
@@ -105,6 +104,12 @@ def test_components_of_a_chain_a_star_and_a_cycle(spark):
     assert roots == dict.fromkeys(range(1, 40), 0) | stars
 
 
+def test_components_of_a_hub_that_is_hot_at_both_ends_of_its_links(spark):
+    with Scratch(spark) as scratch:
+        roots = component_roots(spark.range(6000).selectExpr("id", "3000L"), scratch).collect()
+    assert sorted(roots) == [(node, 0) for node in range(1, 6000)]
+
+
 def test_training_sample_is_bounded_and_skips_unclear_labels(spark):
     docs = documents(spark, [*((n, f"text {n}") for n in range(8)), (0, "again"), (None, "none")])
     marks = [(0, 1), (1, 1), (1, 0), (2, None), (3, 7), (4, 1), (4, 1), (5, 0), (6, 0), (None, 1)]

@@ -15,12 +15,13 @@ def component_roots(links: DataFrame, scratch: Scratch) -> DataFrame:
     `links` has two columns of node numbers. A node's parent is its smallest lower neighbour. Each
     pass moves the link to a parent up to the grandparent, and any other link to the parents of both
     its ends (Liu and Tarjan, 2019). Trees halve in height as they merge, until all are stars.
+    The hub of a large group can be either end of its links, so both joins are salted.
     """
     edges = _ordered(links)
     while not _all_stars(edges):
         parents = aggregate(edges, ["high"], parent="min(low)")
         lifted = salted_join(edges, parents.toDF("low", "low_parent"), ["low"], ["high"], "left")
-        moved = lifted.join(parents, "high").selectExpr(
+        moved = salted_join(lifted, parents, ["high"], ["low"], sized_by=edges).selectExpr(
             "if(low = parent, high, parent)", "coalesce(low_parent, low)"
         )
         edges = scratch.hold(_ordered(moved).distinct())

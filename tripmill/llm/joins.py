@@ -14,6 +14,7 @@ from tripmill.llm.documents import spare_name
 # Any key beyond the hottest thousand holds less than a thousandth of the rows.
 _HOT_KEYS = 1000
 _MAX_SALTS = 4096
+_ROWS_PER_SALT = 10_000
 _SIGHTINGS_PER_SALT = 100
 # Fewer sightings than this say nothing about a key's size.
 _LEAST_SIGHTINGS = 4
@@ -25,17 +26,19 @@ def salted_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
-    rows_per_salt: int = 10_000,
+    rows_per_salt: int = _ROWS_PER_SALT,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """`rows.join(table, keys, how)`, for an inner join or any kind of left join.
 
-    The sizes of keys in `rows` are estimated first, so `rows` should be cheap to read again. A key
-    is hot if it has more rows than an even share of one task, or than `rows_per_salt`. Its rows are
-    split by the hash of their `spread_by` columns, and the table's rows for that key are repeated
-    for each part. The estimate never changes the result.
+    The sizes of keys are estimated first, from `rows` or from a cheaper frame `sized_by` with the
+    same keys. A key is hot if it has more rows than an even share of one task, or than
+    `rows_per_salt`. Its rows are split by their `spread_by` columns and by the partition they come
+    from, which parts even rows that are all alike and stays the same when a task is run again. The
+    table's rows for that key are repeated for each part. The estimate never changes the result.
     """
     hot_key, salts, salt = (spare_name(name, rows, table) for name in ("hot_key", "salts", "salt"))
-    if not (parts := _hot_keys(rows, keys, rows_per_salt)):
+    if not (parts := hot_keys(rows if sized_by is None else sized_by, keys, rows_per_salt)):
         return rows.join(table, list(keys), how)
 
     splits = F.broadcast(small_frame(rows.sparkSession, parts, {hot_key: "bigint", salts: "int"}))
@@ -43,13 +46,16 @@ def salted_join(
         side.join(splits, F.xxhash64(*keys) == F.col(hot_key), "left") for side in (rows, table)
     )
     count = F.coalesce(salts, F.lit(1))
-    left = left.withColumn(salt, F.pmod(F.hash(*spread_by), count)).drop(hot_key, salts)
+    part = F.pmod(F.hash(*spread_by, F.spark_partition_id()), count)
+    left = left.withColumn(salt, part).drop(hot_key, salts)
     right = right.withColumn(salt, F.explode(F.sequence(F.lit(0), count - 1))).drop(hot_key, salts)
     return left.join(right, [*keys, salt], how).drop(salt)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> list[tuple[int, int]]:
-    """The hash of each hot key, and the number of parts to split it into."""
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], rows_per_salt: int = _ROWS_PER_SALT
+) -> list[tuple[int, int]]:
+    """The `xxhash64` of each hot key, and the number of parts to split it into."""
     share = min(_SIGHTINGS_PER_SALT / rows_per_salt, 1.0)
     sighted = rows.sample(fraction=share, seed=0).select(F.xxhash64(*keys).alias("key"))
     counts = sighted.rollup("key").count().where(F.col("count") > _LEAST_SIGHTINGS)
