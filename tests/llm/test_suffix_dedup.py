@@ -6,8 +6,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
-from tripmill.llm import queries
+from tests.llm.corpus import (
+    PLAIN_SHUFFLE,
+    documents,
+    odd_rows,
+    prose,
+    task_loads,
+    with_clashing_columns,
+)
+from tripmill.llm import queries, suffix_dedup
+from tripmill.llm.documents import map_batches
 from tripmill.llm.suffix_dedup import remove_repeated_bytes
 from tripmill.llm.suffix_sort import multikey_quicksort
 from tripmill.runtime import default_settings
@@ -74,6 +82,32 @@ def test_odd_rows_and_the_exact_length(spark):
     assert_as_plain_search(spark, [*enumerate(texts), *odd_rows()])
 
 
+@pytest.fixture
+def task_inputs(monkeypatch):
+    """What each kind of task is given, by the name of its function."""
+    inputs = {}
+
+    def note_input(rows, work, schema):
+        inputs[work.__name__] = rows
+        return map_batches(rows, work, schema)
+
+    monkeypatch.setattr(suffix_dedup, "map_batches", note_input)
+    return inputs
+
+
+def test_the_copies_of_one_text_spread_over_all_ranges(spark, task_inputs):
+    with default_settings(spark, PLAIN_SHUFFLE):
+        remove_repeated_bytes(documents(spark, enumerate([prose(1, 50)] * 2000)))
+        loads = task_loads(task_inputs["compare"])
+    assert max(loads.values()) < loads.total() / 4
+
+
+def test_a_repeated_row_does_not_gather_the_spans_of_all_its_copies(spark, task_inputs):
+    found = remove_repeated_bytes(documents(spark, [(None, prose(1, 50))] * 2000))
+    assert found.where("n_removed = n_bytes").count() == 2000
+    assert task_inputs["_cut_out"].selectExpr("max(size(found))").first()[0] < 200
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_nothing_to_compare(spark, rows):
     assert_as_plain_search(spark, rows)

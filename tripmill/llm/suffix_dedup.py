@@ -4,7 +4,7 @@
    windows pick alike, so sorting only these suffixes, about one in eighty, loses no repeat.
 2. The leads are counted. A suffix whose lead occurs once cannot match, so its text never moves.
 3. Sampled splitters range-partition the rest by their leading bytes. The key runs on through the
-   suffix to its position, so even a passage in a third of all documents spreads evenly.
+   suffix to its position, so even a passage or a text in a third of all documents spreads evenly.
 4. Each bucket is sorted by multikey quicksort, and neighbours show which windows repeat.
 5. Windows at the ends of buckets are compared across the boundaries, by a 128-bit digest.
 """
@@ -70,14 +70,15 @@ def remove_repeated_bytes(
     informed = texts.join(lone, list(KEY), "left")
     suffixes = map_batches(informed, picker.suffixes, f"{_SPAN}, before binary, suffix binary")
 
-    ranged = suffixes.repartitionByRange("suffix", "text_hash", "start")
+    ranged = suffixes.repartitionByRange("suffix", "text_hash", "start", "doc_rank")
     # The order is total, so that a task which is run again cuts the same buckets.
     by_lead = ranged.sortWithinPartitions(F.substring("suffix", 1, lead), *KEY, "start", "end")
     compared = map_batches(by_lead, picker.compare, f"{_SPAN}, digest binary")
     # A digest occurs once per bucket at most. Settled spans have none, and gather by document.
     peers = Window.partitionBy("digest", F.when(F.isnull("digest"), F.xxhash64(*KEY)))
     matched = compared.withColumn("copies", F.count("digest").over(peers)).where("copies != 1")
-    found = aggregate(matched, KEY, found="collect_list(shiftleft(bigint(start), 32) + end)")
+    # Repeated rows share their key, and each would otherwise get the spans of all.
+    found = aggregate(matched, KEY, found="collect_set(shiftleft(bigint(start), 32) + end)")
     return map_batches(texts.join(found, list(KEY), "left"), _cut_out, _RESULT)
 
 
