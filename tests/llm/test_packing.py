@@ -7,12 +7,14 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpus import PLAIN_SHUFFLE, documents, odd_rows, prose, with_clashing_columns
 from tripmill.llm import queries
 from tripmill.llm.packing import RoundRobin, assemble_sequences, pack_by_mixture
 from tripmill.llm.tokenizing import Encoder
+from tripmill.runtime import default_settings
 
 
 def served_in_turn(weights, sizes, window):
@@ -109,6 +111,16 @@ def test_every_window_holds_the_mixture_whatever_the_partitions(spark, tokenizer
     assert min(mixture["unlisted"]) >= max(max(mixture[source]) for source in shares)
 
 
+def test_a_row_that_is_half_the_corpus_is_packed_by_many_tasks(spark, tokenizer_file):
+    docs = documents(spark, [(n if n % 2 else None, "one two") for n in range(6000)])
+    with default_settings(spark, PLAIN_SHUFFLE):
+        packed = pack_by_mixture(docs, tokenizer_file, window=64)
+        pieces = packed.withColumn("task", F.spark_partition_id()).collect()
+    assert_gapless(pieces, 64)
+    assert sum(piece.length for piece in pieces if piece.doc_id is None) == 3 * 3000
+    assert max(Counter(piece.task for piece in pieces).values()) < len(pieces) / 3
+
+
 @pytest.mark.parametrize(("n_docs", "last_size"), [(20, 4), (21, 16)])
 def test_the_last_is_padded_unless_a_power_of_two(spark, tokenizer_file, n_docs, last_size):
     docs = documents(spark, [(n, "") for n in range(n_docs)])

@@ -7,7 +7,8 @@ only the final window is short, and what an empty queue leaves goes to the other
 
 What a queue has sent by any window, and with it the deficit, has a closed form. A task therefore
 takes up the rotation exactly where all earlier windows left it, without waiting for them, and the
-result does not depend on how the documents are partitioned.
+result does not depend on how the documents are partitioned, unless one row is repeated so often
+that its copies have to be scattered.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from tripmill.frames import aggregate, small_frame
 from tripmill.llm.arrays import offsets_of, ranges
 from tripmill.llm.documents import Columns, describe_texts, in_small_batches, map_batches, portions
+from tripmill.llm.joins import hot_keys
 from tripmill.llm.tokenizing import Encoder
 from tripmill.runtime import materialize
 
@@ -120,10 +122,11 @@ def pack_by_mixture(
         ids = [own.astype(id_type).tobytes() + end for own in encoded]
         return {"ids": ids, "doc_tokens": [len(own) // id_type.itemsize for own in ids]}
 
-    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 2).alias("ticket")
+    ticket = _ticket(F.lit(seed), "doc_id", "text").alias("ticket")
     carried = (F.col("doc_id").cast("long"), F.col("source").cast("string"), ticket)
     tokenized = describe_texts(docs, tokenize, "ids binary, doc_tokens long", *carried)
-    tokenized = materialize(tokenized, compression="zstd")
+    numbered = tokenized.withColumn("row", F.monotonically_increasing_id())
+    tokenized = _scatter_repeats(materialize(numbered, compression="zstd"))
     queue_of_row, rotation = _form_queues(tokenized, window, shares, min_turn)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -153,6 +156,18 @@ def assemble_sequences(pieces: DataFrame, window: int = 1024, pad_id: int = 0) -
     )
 
 
+def _ticket(*columns: Column | str) -> Column:
+    """A place in a queue, below 2^62."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 2)
+
+
+def _scatter_repeats(tokenized: DataFrame) -> DataFrame:
+    """Draw again, by the stored `row` number, any ticket whose copies would overload one task."""
+    crowded = F.xxhash64("ticket").isin([key for key, _ in hot_keys(tokenized, ["ticket"])])
+    ticket = F.when(crowded, _ticket("ticket", "row")).otherwise(F.col("ticket"))
+    return tokenized.withColumn("ticket", ticket).drop("row")
+
+
 def _form_queues(
     tokenized: DataFrame, window: int, shares: Mapping[str | None, float] | None, min_turn: int
 ) -> tuple[Column, RoundRobin]:
