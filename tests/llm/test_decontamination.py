@@ -64,6 +64,13 @@ def test_odd_rows_and_odd_items(spark):
     assert_as_plain_search(spark, rows, items)
 
 
+def test_a_preamble_of_all_items_repeated_in_many_documents(spark):
+    preamble = prose(1, 60)
+    items = [(n, f"{preamble} {prose(100 + n, 15)}") for n in range(400)]
+    rows = [(n, f"{preamble} {prose(100 + n, 15)} " * 50) for n in range(40)]
+    assert_as_plain_search(spark, rows, items)
+
+
 def test_empty_tables(spark):
     assert_as_plain_search(spark, [(1, prose(1, 30))], [])
     assert_as_plain_search(spark, [], [(1, prose(1, 30))])

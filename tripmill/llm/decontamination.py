@@ -4,7 +4,8 @@ Both sides keep the smallest k-gram hash of every window of words (Schleimer, Wi
 2003). A window has the same minimum wherever it occurs, so no shared window can be missed. A Bloom
 filter of bounded size discards nearly all other fingerprints where the documents are read. Each hit
 is then extended to the windows around it, and these are joined on fingerprint and words together.
-The result is thus exact, and a phrase that many items and documents share forms no idle pairs.
+The result is thus exact. A window meets one row however many items hold it, and a document looks up
+each set of items once, so a preamble that a whole benchmark shares costs no more than its listing.
 """
 
 from __future__ import annotations
@@ -100,15 +101,7 @@ def find_contamination(
 
         winnowed = materialize(describe_texts(docs, winnow_docs, _ANCHORS, "doc_id", text_hash()))
         winnowed = winnowed.withColumn("doc_rank", doc_rank())
-        matches = salted_join(
-            _extended(winnowed.select(*KEY, F.inline("anchors")), *KEY),
-            _extended(sought, "item_id").drop("start", "end").distinct(),
-            ["fingerprint", "passage"],
-            [*KEY, "start"],
-        )
-        found = materialize(
-            aggregate(matches, KEY, spans=_MERGED_SPANS, item_ids="collect_set(item_id)")
-        )
+        found = materialize(_found(winnowed.select(*KEY, F.inline("anchors")), sought, scratch))
     return (
         winnowed.join(found, list(KEY), "left")
         .selectExpr(
@@ -156,6 +149,22 @@ def _anchors(
     return {"n_words": words.counts, "anchors": lists_of(anchors, per_text)}
 
 
+def _found(anchors: DataFrame, sought: DataFrame, scratch: Scratch) -> DataFrame:
+    """The `spans` and `item_ids` of each document whose `anchors` lie in a `sought` window."""
+    same = ["fingerprint", "passage"]
+    of_docs, of_items = _extended(anchors, *KEY), _extended(sought, "item_id")
+    owned = aggregate(of_items, same, item_ids="sort_array(collect_set(item_id))")
+    passages = scratch.hold(owned.selectExpr("*", "unhex(sha2(to_json(item_ids), 256)) AS items"))
+    matches = salted_join(of_docs, passages.drop("item_ids"), same, [*KEY, "start"])
+    hit = scratch.hold(aggregate(matches, KEY, spans=_MERGED_SPANS, sets="collect_set(items)"))
+
+    members = passages.select("items", "item_ids").dropDuplicates(["items"])
+    named = salted_join(hit.selectExpr(*KEY, "explode(sets) AS items"), members, ["items"], KEY)
+    each = named.selectExpr(*KEY, "explode(item_ids) AS item_id")
+    listed = aggregate(each, KEY, item_ids="collect_set(item_id)")
+    return hit.drop("sets").join(listed, list(KEY), "left")
+
+
 def _extended(anchors: DataFrame, *carried: str) -> DataFrame:
     """Each window around an anchor: the `passage`, and its `start` and `end` in words."""
     shifted = anchors.withColumn("shift", F.expr("explode(sequence(0, size(words) - window))"))
