@@ -1,15 +1,20 @@
 """Iterative graph algorithms over frames of `source`, `target` and a value per link.
 
 The graph stays in the cluster. Each pass cuts its state from its lineage in the shared folder, and
-returns one number by which to decide whether to go on.
+returns a few totals by which to decide how to go on.
 """
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tripmill.frames import aggregate, union_all
 from tripmill.runtime import Scratch, materialize
 
 _HOPS_PER_PASS = 4
+_REMEMBERED_PASSES = 5
+# Keeps the blend well defined when several passes move in the same direction.
+_RIDGE = 1e-12
 
 
 def pagerank(
@@ -17,15 +22,15 @@ def pagerank(
     links: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-9,
-    steps_per_pass: int = 10,
+    steps_per_pass: int = 5,
 ) -> DataFrame:
     """The weighted PageRank `score` of every `node`, given `links` with a `weight` among them.
 
     Whatever is spread evenly, the undamped part and all that a node without links holds, only
     scales the result. So each step sets score = 1 + what arrives along links, by a join and a sum.
-    After a pass of several steps the scores are rescaled until that evenly spread part is 1 per
-    node, which removes the slowest part of the error. Passes go on until the scores, as shares of
-    their total, have moved by less than `tolerance` in all.
+    Each pass of several steps starts from the blend of the last few passes in which their moves
+    cancel best (Anderson, 1965), which removes the slowest parts of the error. Passes go on until
+    the scores, as shares of their total, have moved by less than `tolerance` in all.
     """
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
@@ -34,24 +39,44 @@ def pagerank(
         weighted = links.withColumnRenamed("source", "node").join(outgoing, "node")
         share = f"{damping}D * weight / outgoing AS share"
         shares = scratch.hold(weighted.selectExpr("node", "target", share))
-        spread = f"IF(outgoing IS NULL, 1D, 1 - {damping}D) AS spread"
-        start = nodes.join(outgoing, "node", "left").selectExpr("node", spread, "1D AS score")
-        state = scratch.hold(start)
+        no_passes = "CAST(array() AS array<struct<score: double, move: double>>) AS passes"
+        state = scratch.hold(nodes.selectExpr("node", "1D AS start", no_passes))
+        latest = "array_prepend(passes, struct(score, score - start AS move))"
+        remembered = 0
         while True:
-            scores = state.select("node", "score")
+            scores = state.selectExpr("node", "start AS score")
             for _ in range(steps_per_pass):
                 arriving = shares.join(scores, "node").selectExpr("target", "score * share")
                 received = state.selectExpr("node", "1D AS score").union(arriving)
                 scores = aggregate(received, ["node"], score="sum(score)")
-            state = scratch.hold(state.withColumnRenamed("score", "before").join(scores, "node"))
-            total, change, scale = state.selectExpr(
-                "coalesce(sum(score), 1D)",
-                "coalesce(sum(abs(score - before)), 0D)",
-                "count(*) / sum(score * spread)",
-            ).first()
+            remembered = min(remembered + 1, _REMEMBERED_PASSES)
+            passes = f"slice({latest}, 1, {remembered}) AS passes"
+            state = scratch.hold(state.join(scores, "node").selectExpr("node", passes))
+            total, change, products = _progress(state, remembered)
             if change < tolerance * total:
-                return materialize(state.selectExpr("node", f"score / {total!r}D AS score"))
-            state = state.selectExpr("node", "spread", f"score * {scale!r}D AS score")
+                final = f"passes[0].score / {total!r}D AS score"
+                return materialize(state.selectExpr("node", final))
+            state = state.withColumn("start", _blend(products))
+
+
+def _progress(state: DataFrame, passes: int) -> tuple[float, float, np.ndarray]:
+    """The last pass's total score and total change, and the inner products of all passes' moves."""
+    pairs = np.ndindex(passes, passes)
+    total, change, *products = state.selectExpr(
+        "coalesce(sum(passes[0].score), 1D)",
+        "coalesce(sum(abs(passes[0].move)), 0D)",
+        *(f"sum(passes[{one}].move * passes[{other}].move)" for one, other in pairs),
+    ).first()
+    return total, change, np.reshape(products, (passes, passes))
+
+
+def _blend(products: np.ndarray) -> Column:
+    """The mean of the passes' scores under those weights that make their mean move shortest."""
+    lengths = np.sqrt(np.diag(products))
+    cosines = products / np.outer(lengths, lengths) + _RIDGE * np.eye(len(lengths))
+    weights = np.linalg.solve(cosines, 1 / lengths) / lengths
+    shares = enumerate((weights / weights.sum()).tolist())
+    return sum((share * F.col("passes")[at]["score"] for at, share in shares), F.lit(0.0))
 
 
 def follow_to_roots(pointers: DataFrame) -> DataFrame:
