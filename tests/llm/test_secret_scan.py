@@ -18,7 +18,7 @@ FRAGMENTS = ["ToKen", "to\u212aen", "api_key", *'=:" é', "AKIA", "B2" * 3, "c0d
 LATE_AND_LONG = (1, "y" * 200_000 + " token=" + "aB3" * 9000)
 
 
-def matched_plainly(text):
+def matched_plainly(text, whole=False):
     keys = "(?ai)(password|passwd|secret|token|api_?key)"
     kinds = [
         ("assign", keys + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
@@ -26,7 +26,7 @@ def matched_plainly(text):
         ("hex", "[0-9a-f]+", 0, 32),
     ]
     found = [
-        (*match.span(group), kind)
+        (*match.span(0 if whole else group), kind)
         for kind, pattern, group, shortest in kinds
         for match in re.finditer(pattern, text)
         if len(match[group]) >= shortest
@@ -112,8 +112,23 @@ def test_query_digests_the_fixed_kinds(spark, medium_data):
     rows = queries.secret_spans(spark, medium_data).join(docs, "doc_id").collect()
     assert any(row.n_assign for row in rows)
     for row in rows:
-        plain = matched_plainly(row.text)
+        plain = matched_plainly(row.text, whole=True)
         listed = [f"{kind}:{start}:{end}" for start, end, kind in plain]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
         assert row.n_assign + row.n_access + row.n_hex == len(plain)
+
+
+def test_query_spans_are_whole_matches_in_order_of_their_start(spark, tmp_path):
+    expected = {
+        "😀 Token = 'abcdefgh'": "assign:2:19",
+        "secret=" + "c0de" * 8: "assign:0:39,hex:7:39",
+        "AKIA" + "B2" * 6 + "TOKEN=abcdefgh": "access:0:21,assign:16:30",
+        "token=short": "",
+        None: "",
+    }
+    documents(spark, enumerate(expected)).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+    assert [(row.spans, row.base_sha256) for row in rows] == [
+        (spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in expected.values()
+    ]
