@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tripmill.frames import aggregate
+from tripmill.operators.spread import spread
 
 
 def first_copies(rows: DataFrame, batch: str) -> DataFrame:
@@ -14,15 +15,17 @@ def first_copies(rows: DataFrame, batch: str) -> DataFrame:
     `batch` is an integer with few values, such as a month. Each gets a bit in a mask, which saves
     the second shuffle of whole rows that a distinct count would take.
     """
-    numbers = [str(number) for (number,) in rows.select(batch).dropna().distinct().collect()]
+    sizes = dict(aggregate(rows, [batch], copies="count(*)").collect())
+    numbers = [str(number) for number in sizes if number is not None]
     place = f"int(array_position(array({', '.join(numbers) or 0}), {batch}))"
     masks = [
         f"bit_or(IF({place} DIV 64 = {word}, shiftleft(1L, {place} % 64), 0))"
         for word in range(len(numbers) // 64 + 1)
     ]
+    keys = [name for name in rows.columns if name != batch]
     return aggregate(
-        rows,
-        [name for name in rows.columns if name != batch],
+        spread(rows, keys, sum(sizes.values())),
+        keys,
         first_batch=f"min({batch})",
         copies="count(*)",
         batches=" + ".join(f"bigint(bit_count({mask}))" for mask in masks),
