@@ -10,7 +10,9 @@ import pytest
 from tests.builders import NAN, bag, raw_rows
 from tripmill.audits import raw_files
 from tripmill.operators import spread
+from tripmill.plans.loading import TripLoader
 from tripmill.services import YELLOW
+from tripmill.sources.warehouse import Warehouse
 
 TASK_ROWS = 10
 
@@ -47,6 +49,19 @@ def trip_shuffles(capsys):
     return run
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The frames that have replaced partitions, by the name of their table."""
+    frames, replace_partitions = {}, Warehouse.replace_partitions
+
+    def note(warehouse, table, rows, partitions):
+        frames[table.name] = rows
+        replace_partitions(warehouse, table, rows, partitions)
+
+    monkeypatch.setattr(Warehouse, "replace_partitions", note)
+    return frames
+
+
 def assert_bounded(shuffles, rows=len(TRIPS)):
     assert shuffles
     for origin, tasks in shuffles:
@@ -58,3 +73,12 @@ def test_copies_across_files_are_found_in_bounded_tasks(raw, trip_shuffles):
     found = raw_files.distinct_across_files(raw, YELLOW)
     assert_bounded(trip_shuffles(found))
     assert bag(found, "file_month", "copies", "file_count") == {(1, 2, 2): 48, (1, 2, 1): 2}
+
+
+def test_a_load_shuffles_its_rows_once_and_writes_few_parts(raw, warehouse, written, trip_shuffles):
+    TripLoader(warehouse, YELLOW).load(raw)
+    [(_, tasks)] = shuffles = trip_shuffles(written[YELLOW.table])
+    assert_bounded(shuffles)
+    stored = warehouse.read(YELLOW.table)
+    assert bag(stored, "file_month") == {1: 50, 2: 48}
+    assert len(stored.inputFiles()) <= tasks + 1

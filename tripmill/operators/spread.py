@@ -8,10 +8,13 @@ are dealt out by its keys first are grouped where they land, which is still one
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
+from tripmill.months import Month
+
 TASK_ROWS = 500_000
 
 # For more tasks than this, Spark by default sorts each input split to shuffle it, and may spill it.
@@ -25,6 +28,28 @@ def spread(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     return rows.repartition(_task_count(rows, count), *keys)
 
 
+def spread_by_file(rows: DataFrame, counts: Mapping[Month, int]) -> DataFrame:
+    """Deal rows so that copies meet and a task holds few files, and add its number as `task`.
+
+    The files, which have `counts` rows, are laid end to end and cut into equal shares. A row's hash
+    is its place within its file. A large file thus gets many tasks, and small ones share one.
+    """
+    total = sum(counts.values())
+    if not total:
+        return rows.selectExpr("*", "0 AS task")
+    tasks = min(_task_count(rows, total), total)
+    stretches = ", ".join(
+        f"{year * 100 + month}, array({start}L, {count}L)"
+        for ((year, month), count), start in zip(
+            counts.items(), accumulate(counts.values(), initial=0)
+        )
+    )
+    stretch = f"try_element_at(map({stretches}), file_year * 100 + file_month)"
+    place = f"{stretch}[0] + pmod(xxhash64(*), {stretch}[1])"
+    dealt = rows.selectExpr("*", f"int(({place}) * {tasks} DIV {total}) AS task")
+    return dealt.repartitionById(tasks, "task")
+
+
 def _task_count(rows: DataFrame, count: int) -> int:
     """Enough tasks for `count` rows, and equally many for each core.
 

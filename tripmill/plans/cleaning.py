@@ -84,7 +84,8 @@ def take_census(raw: DataFrame, service: Service) -> Census:
 
 def feed_rows(raw: DataFrame, service: Service) -> DataFrame:
     """Raw rows in declared column order and with NaN as null. Other schemas are refused."""
-    return _run(f"SELECT {_feed_columns(service)} FROM {_raw(service)}", {service: raw})
+    check_columns(raw, service.lake_types, f"raw {service.name} rows")
+    return raw.selectExpr(*_feed_columns(service))
 
 
 def clean_trips(
@@ -93,17 +94,23 @@ def clean_trips(
     options: CleaningOptions = DEFAULT_OPTIONS,
     keep: Mapping[str, str] | None = None,
     census: Census | None = None,
+    deal: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The rows that `raw` contributes to the service's table.
 
     `keep` names expressions over feed columns to return beside them. A consumer that ignores
     `rate_code_id` does not pay for filling it, because Spark removes a left join to unused unique
     keys. For the others, the fill reads step 1's shuffle once more.
+
+    `deal` makes that shuffle, for a caller that needs the trips in tasks of its own choice. It gets
+    the feed rows, and may add columns in which all copies of a row agree.
     """
     keep = keep or {}
+    feed = feed_rows(raw, service)
+    feed = deal(feed) if deal else feed
     columns = {name: name for name in [*service.table_types, *keep]} | _calendar_labels(options)
     typed = _typed_rows(service, options, keep, census=census)
-    return _run(f"SELECT {_named(columns)} FROM ({typed})", {service: raw})
+    return _run(f"SELECT {_named(columns)} FROM ({typed})", {service: feed})
 
 
 def clean_all_trips(
@@ -121,7 +128,8 @@ def clean_all_trips(
         FROM ({_typed_rows(service, options, {}, only(service))})"""
         for service in raw
     ]
-    return _run(" UNION ALL ".join(selects), raw)
+    feeds = {service: feed_rows(rows, service) for service, rows in raw.items()}
+    return _run(" UNION ALL ".join(selects), feeds)
 
 
 def screened_rows(raw: DataFrame, service: Service) -> DataFrame:
@@ -129,10 +137,10 @@ def screened_rows(raw: DataFrame, service: Service) -> DataFrame:
     statement = f"""
         SELECT file_year, file_month, copies, {is_billable(service)} AS billable,
                {_bad_column(service)} AS bad_column
-        FROM (SELECT {_feed_columns(service)}, count(*) AS copies FROM {_raw(service)} GROUP BY ALL)
+        FROM (SELECT *, count(*) AS copies FROM {_feed(service)} GROUP BY ALL)
         {_join_doubtful_code(service)}
     """
-    return _run(statement, {service: raw})
+    return _run(statement, {service: feed_rows(raw, service)})
 
 
 def rejected_rows(raw: DataFrame, service: Service, census: Census | None = None) -> DataFrame:
@@ -145,12 +153,12 @@ def rejected_rows(raw: DataFrame, service: Service, census: Census | None = None
         SELECT DISTINCT *, {reason} AS reason
         FROM (
             SELECT feed.*, {_bad_column(service)} AS bad_column
-            FROM (SELECT {_feed_columns(service)} FROM {_raw(service)}) AS feed
+            FROM {_feed(service)} AS feed
             {_join_doubtful_code(service, census)}
         )
         WHERE {is_billable(service)} AND bad_column IS NOT NULL
     """
-    return _run(statement, {service: raw})
+    return _run(statement, {service: feed_rows(raw, service)})
 
 
 def is_billable(service: Service) -> str:
@@ -174,31 +182,30 @@ def all_trips(trips: Mapping[Service, DataFrame]) -> DataFrame:
     return union_all(frames)
 
 
-def _run(statement: str, raw: Mapping[Service, DataFrame]) -> DataFrame:
-    """Plan a statement over the services' frames, after checking their columns."""
-    for service, rows in raw.items():
-        check_columns(rows, service.lake_types, f"raw {service.name} rows")
-    frames = {service.name: rows for service, rows in raw.items()}
-    return next(iter(raw.values())).sparkSession.sql(statement, **frames)
+def _run(statement: str, feeds: Mapping[Service, DataFrame]) -> DataFrame:
+    """Plan a statement over the services' feed rows."""
+    frames = {service.name: rows for service, rows in feeds.items()}
+    return next(iter(feeds.values())).sparkSession.sql(statement, **frames)
 
 
-def _raw(service: Service) -> str:
-    """The placeholder for a service's frame in a statement."""
+def _feed(service: Service) -> str:
+    """The placeholder for a service's feed rows in a statement."""
     return f"{{{service.name}}}"
 
 
-def _feed_columns(service: Service) -> str:
-    return ", ".join(
+def _feed_columns(service: Service) -> list[str]:
+    return [
         f"nanvl({name}, NULL) AS {name}" if kind == "double" else name
         for name, kind in service.lake_types.items()
-    )
+    ]
 
 
 def _distinct_rows(service: Service, only: str = "true") -> str:
     # A join on the file key adds this filter to one side. Stated on both, their shuffles are equal.
     in_a_file = "file_year IS NOT NULL AND file_month IS NOT NULL"
     return f"""
-        SELECT DISTINCT {_feed_columns(service)} FROM {_raw(service)} WHERE {in_a_file} AND ({only})
+        SELECT *, count(*) AS copies FROM {_feed(service)} WHERE {in_a_file} AND ({only})
+        GROUP BY ALL
     """
 
 
@@ -212,11 +219,11 @@ def _typed_rows(
     """The accepted rows under their table's names and types, still without calendar labels."""
     values = {field.name: _table_value(field, options) for field in service.loaded_fields}
     fill = _join_commonest_code(_distinct_rows(service), "fill") if service.metered else ""
-    # As one condition the screening stays above the shuffle, which the fill can then share.
+    # By naming `copies` the screening stays above the shuffle, which the fill can then share.
     rows = f"""
         SELECT {_named({**values, **keep})}, file_year, file_month
         FROM ({_distinct_rows(service, only)}) {_join_doubtful_code(service, census)} {fill}
-        WHERE IF({is_billable(service)}, {_bad_column(service)}, 'unbillable') IS NULL
+        WHERE IF(copies > 0 AND {is_billable(service)}, {_bad_column(service)}, 'unpaid') IS NULL
     """
     if options.complete_rows_only:
         return f"SELECT * FROM ({rows}) WHERE {' AND '.join(f'{v} IS NOT NULL' for v in values)}"
@@ -243,7 +250,7 @@ def _join_doubtful_code(service: Service, census: Census | None = None) -> str:
     if not service.metered:
         return ""
     in_doubtful_file = f"""(file_year, file_month) IN (
-        SELECT /*+ BROADCAST */ DISTINCT file_year, file_month FROM {_raw(service)}
+        SELECT /*+ BROADCAST */ DISTINCT file_year, file_month FROM {_feed(service)}
         WHERE {_UNFIT_CODE}
     )"""
     if census is not None:
@@ -253,10 +260,12 @@ def _join_doubtful_code(service: Service, census: Census | None = None) -> str:
 
 def _join_commonest_code(distinct_rows: str, alias: str) -> str:
     """Join each file's commonest rate code as `{alias}.code`. The broadcast is a row per month."""
+    # Spark shares the shuffle only if `copies` is used here too.
     return f"""LEFT JOIN (
         SELECT /*+ BROADCAST */ file_year AS year, file_month AS month,
                mode(ratecodeid, true) AS code
         FROM ({distinct_rows})
+        WHERE copies > 0
         GROUP BY file_year, file_month
     ) AS {alias} ON file_year = {alias}.year AND file_month = {alias}.month"""
 
