@@ -82,3 +82,21 @@ def test_a_load_shuffles_its_rows_once_and_writes_few_parts(raw, warehouse, writ
     stored = warehouse.read(YELLOW.table)
     assert bag(stored, "file_month") == {1: 50, 2: 48}
     assert len(stored.inputFiles()) <= tasks + 1
+
+
+def test_a_table_is_compared_with_one_shuffle_of_each_side(spark, raw, warehouse, trip_shuffles):
+    changed = [TRIPS[0] | {"ratecodeid": 2.0}, {"file_month": 3}]
+    TripLoader(warehouse, YELLOW).load(raw_rows(spark, YELLOW, *changed, *TRIPS[2:], *EQUAL_PAIRS))
+    stale = raw_files.stale_table_months(raw, warehouse.read(YELLOW.table), YELLOW)
+    shuffles = trip_shuffles(stale)
+    assert len(shuffles) == 2
+    assert_bounded(shuffles, rows=2 * len(TRIPS))
+    assert sorted(stale.collect()) == [(2019, 1, 49, 2, 1), (2019, 2, 48, 0, 0), (2019, 3, 1, 0, 1)]
+
+
+def test_a_very_large_table_is_compared_in_batches(raw, warehouse, trip_shuffles, monkeypatch):
+    monkeypatch.setattr(spread, "_UNSORTED_TASKS", 12)
+    TripLoader(warehouse, YELLOW).load(raw.where("file_month = 1"))
+    stale = raw_files.stale_table_months(raw, warehouse.read(YELLOW.table), YELLOW)
+    assert len(trip_shuffles(stale)) > 2
+    assert sorted(stale.collect()) == [(2019, 1, 50, 0, 0), (2019, 2, 0, 48, 0)]

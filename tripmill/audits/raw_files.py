@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from tripmill.frames import aggregate
-from tripmill.months import filed_in, months_of
+from tripmill.frames import aggregate, union_all
+from tripmill.months import Month, filed_in, months_of
 from tripmill.operators.commonest import commonest
 from tripmill.operators.copies import changed_copies, count_copies, first_copies
 from tripmill.operators.profile import profile_columns
-from tripmill.plans.cleaning import clean_trips, feed_rows, screened_rows
+from tripmill.operators.spread import file_batches, spread
+from tripmill.plans.cleaning import TIME_COLUMNS, clean_trips, feed_rows, screened_rows
 from tripmill.services import FILE_KEY, Service
 
 
@@ -64,8 +67,36 @@ def stale_table_months(raw: DataFrame, stored: DataFrame, service: Service) -> D
 
     A month with missing or surplus rows was landed again or changed by hand, and needs a reload.
     """
+    keys = raw.select(*FILE_KEY).union(stored.select(*FILE_KEY)).dropna()
+    counts = {Month(*key): count for *key, count in keys.groupBy(*FILE_KEY).count().collect()}
+    return union_all(
+        _compare(raw.where(filed_in(batch)), stored.where(filed_in(batch)), service, count)
+        for batch, count in file_batches(counts)
+    )
+
+
+def _compare(raw: DataFrame, stored: DataFrame, service: Service, count: int) -> DataFrame:
+    """`stale_table_months` of files whose two sides have `count` rows in all.
+
+    Both sides are dealt out by a hash of the values that a load keeps, so a raw row is cleaned in
+    the task that holds its stored trip. They are compared there in full, and each side moves once.
+    """
+
+    def deal(rows: DataFrame, values: list[str]) -> DataFrame:
+        hashed = rows.selectExpr("*", f"hash({', '.join(values)}) AS kept_hash")
+        return spread(hashed, ["kept_hash"], count)
+
+    # A readable time has one spelling, which casting it back to text restores.
+    kept = [
+        field
+        for field in service.loaded_fields
+        if field.feed_type == field.type or field.name in TIME_COLUMNS
+    ]
+    old = deal(stored, [f"CAST({field.name} AS {field.feed_type})" for field in kept])
+    deal_feed = partial(deal, values=[field.feed_name for field in kept])
+    new = clean_trips(raw, service, keep={"kept_hash": "kept_hash"}, deal=deal_feed)
     return aggregate(
-        count_copies(stored, clean_trips(raw, service)),
+        count_copies(old, new),
         FILE_KEY,
         stored_rows="sum(old_copies)",
         missing_rows="sum(greatest(new_copies - old_copies, 0))",

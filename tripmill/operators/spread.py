@@ -50,6 +50,21 @@ def spread_by_file(rows: DataFrame, counts: Mapping[Month, int]) -> DataFrame:
     return dealt.repartitionById(tasks, "task")
 
 
+def file_batches(counts: Mapping[Month, int]) -> list[tuple[list[Month], int]]:
+    """At least one batch of whole files with its rows, each small enough to shuffle unsorted.
+
+    A file that is too large for that is a batch of its own.
+    """
+    batches, months, rows = [], [], 0
+    for month, count in sorted(counts.items()):
+        if months and rows + count > _UNSORTED_TASKS * TASK_ROWS:
+            batches.append((months, rows))
+            months, rows = [], 0
+        months.append(month)
+        rows += count
+    return [*batches, (months, rows)]
+
+
 def _task_count(rows: DataFrame, count: int) -> int:
     """Enough tasks for `count` rows, and equally many for each core.
 
