@@ -11,7 +11,8 @@ from tests.builders import NAN, bag, raw_rows
 from tripmill.audits import raw_files
 from tripmill.operators import spread
 from tripmill.plans.loading import TripLoader
-from tripmill.services import YELLOW
+from tripmill.queries.catalog import QUERIES
+from tripmill.services import SERVICES, YELLOW
 from tripmill.sources.warehouse import Warehouse
 
 TASK_ROWS = 10
@@ -31,6 +32,16 @@ def raw(spark, lake):
     return lake.read(YELLOW)
 
 
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory):
+    """Delivered tables in which every service has as many different trips as `TRIPS`."""
+    path = tmp_path_factory.mktemp("delivered")
+    trips = [trip | {"pulocationid": n, "tip_amount": n % 4.0} for n, trip in enumerate(TRIPS)]
+    for service in SERVICES:
+        raw_rows(spark, service, *trips).write.parquet(f"{path}/{service.name}_raw.parquet")
+    return str(path)
+
+
 @pytest.fixture
 def trip_shuffles(capsys):
     """Runs a frame, and gives each shuffle of whole trips as its origin and number of tasks."""
@@ -100,3 +111,8 @@ def test_a_very_large_table_is_compared_in_batches(raw, warehouse, trip_shuffles
     stale = raw_files.stale_table_months(raw, warehouse.read(YELLOW.table), YELLOW)
     assert len(trip_shuffles(stale)) > 2
     assert sorted(stale.collect()) == [(2019, 1, 50, 0, 0), (2019, 2, 0, 48, 0)]
+
+
+def test_the_busiest_season_takes_one_shuffle_per_service(spark, folder, written, trip_shuffles):
+    assert QUERIES["busiest_season"](spark, folder).collect() == [("winter", 3 * len(TRIPS))]
+    assert [len(trip_shuffles(written[service.table])) for service in SERVICES] == [1, 1, 1]
