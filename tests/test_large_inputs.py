@@ -9,10 +9,12 @@ import pytest
 
 from tests.builders import NAN, bag, raw_rows
 from tripmill.audits import raw_files
+from tripmill.frames import small_frame
 from tripmill.operators import spread
 from tripmill.plans.loading import TripLoader
 from tripmill.queries.catalog import QUERIES
-from tripmill.services import SERVICES, YELLOW
+from tripmill.services import METERED, SERVICES, YELLOW
+from tripmill.sources.csv_files import ZONE_TYPES
 from tripmill.sources.warehouse import Warehouse
 
 TASK_ROWS = 10
@@ -39,6 +41,8 @@ def folder(spark, tmp_path_factory):
     trips = [trip | {"pulocationid": n, "tip_amount": n % 4.0} for n, trip in enumerate(TRIPS)]
     for service in SERVICES:
         raw_rows(spark, service, *trips).write.parquet(f"{path}/{service.name}_raw.parquet")
+    zones = small_frame(spark, [(2, "North", "Quay", "Inner")], ZONE_TYPES)
+    zones.write.parquet(f"{path}/zone_lookup.parquet")
     return str(path)
 
 
@@ -116,3 +120,8 @@ def test_a_very_large_table_is_compared_in_batches(raw, warehouse, trip_shuffles
 def test_the_busiest_season_takes_one_shuffle_per_service(spark, folder, written, trip_shuffles):
     assert QUERIES["busiest_season"](spark, folder).collect() == [("winter", 3 * len(TRIPS))]
     assert [len(trip_shuffles(written[service.table])) for service in SERVICES] == [1, 1, 1]
+
+
+def test_the_top_zone_takes_one_shuffle_per_service(spark, folder, written, trip_shuffles):
+    assert QUERIES["top_revenue_zone"](spark, folder).collect() == [("Quay", 2457.6)]
+    assert [len(trip_shuffles(written[service.table])) for service in METERED] == [1, 1]
