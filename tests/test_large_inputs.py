@@ -4,6 +4,8 @@ All trips are made up for the tests, and a task is allowed so few that they coun
 """
 
 import re
+import time
+from itertools import takewhile
 
 import pytest
 
@@ -77,6 +79,27 @@ def written(monkeypatch):
     return frames
 
 
+@pytest.fixture
+def write_plans(spark):
+    """Gives the plans of the writes that the test has run so far."""
+    began = time.time() * 1000
+
+    def so_far() -> list[str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+        latest_first = (runs.apply(n) for n in reversed(range(runs.size())))
+        own = takewhile(lambda run: run.submissionTime() >= began, latest_first)
+        plans = (run.physicalPlanDescription() for run in own)
+        return [plan for plan in plans if "WriteFiles" in plan]
+
+    return so_far
+
+
+def assert_unsorted(plans):
+    assert plans
+    assert not any("- Sort" in plan or "* Sort" in plan for plan in plans)
+
+
 def assert_bounded(shuffles, rows=len(TRIPS)):
     assert shuffles
     for origin, tasks in shuffles:
@@ -125,3 +148,8 @@ def test_the_busiest_season_takes_one_shuffle_per_service(spark, folder, written
 def test_the_top_zone_takes_one_shuffle_per_service(spark, folder, written, trip_shuffles):
     assert QUERIES["top_revenue_zone"](spark, folder).collect() == [("Quay", 2457.6)]
     assert [len(trip_shuffles(written[service.table])) for service in METERED] == [1, 1]
+
+
+def test_lake_and_table_are_written_without_sorting(spark, folder, write_plans):
+    assert bag(QUERIES["etl_yellow"](spark, folder), "file_month") == {1: 48, 2: 48}
+    assert_unsorted(write_plans())

@@ -1,10 +1,18 @@
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
 
-from tripmill.runtime import Scratch, default_settings, materialize, shared_folder, side_by_side
+from tripmill.runtime import (
+    Scratch,
+    default_settings,
+    materialize,
+    shared_folder,
+    side_by_side,
+    unsorted_writes,
+)
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
@@ -51,3 +59,17 @@ def test_settings_nest_and_are_restored(spark):
             assert spark.conf.get(key) == "7"
         assert spark.conf.get(key) == "5"
     assert spark.conf.get(key, None) is None
+
+
+def test_unsorted_writes_last_until_the_last_block_ends_and_yield_to_the_session(spark):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    with ExitStack() as first:
+        first.enter_context(unsorted_writes(spark))
+        with unsorted_writes(spark):
+            first.close()
+            assert int(spark.conf.get(key)) > 0
+    assert spark.conf.get(key, None) is None
+    with default_settings(spark, {key: "3"}):
+        with unsorted_writes(spark):
+            assert spark.conf.get(key) == "3"
+        assert spark.conf.get(key) == "3"

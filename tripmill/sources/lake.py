@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tripmill.frames import check_columns, ddl
 from tripmill.months import Month
+from tripmill.runtime import unsorted_writes
 from tripmill.services import ADDED_COLUMNS, FILE_KEY, FILE_KEY_TYPES, Service
 from tripmill.sources.files import FILE_STREAM_OPTIONS, Files
 from tripmill.sources.partitions import partition_path, write_and_find_stale
@@ -113,7 +114,8 @@ def replace_months(rows: DataFrame, folder: str, months: Iterable[Month] = ()) -
 
     def write(batch: DataFrame) -> None:
         writer = batch.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(folder, mode="overwrite", partitionBy=list(FILE_KEY))
+        with unsorted_writes(spark):
+            writer.parquet(folder, mode="overwrite", partitionBy=list(FILE_KEY))
 
     Files(spark).make_folder(folder)
     replaced = set(months).intersection(stored_months(spark, folder))
