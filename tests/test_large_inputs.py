@@ -12,6 +12,7 @@ import pytest
 from tests.builders import NAN, bag, raw_rows
 from tripmill.audits import raw_files
 from tripmill.frames import small_frame
+from tripmill.models import rate_code
 from tripmill.operators import spread
 from tripmill.plans.loading import TripLoader
 from tripmill.queries.catalog import QUERIES
@@ -153,3 +154,11 @@ def test_the_top_zone_takes_one_shuffle_per_service(spark, folder, written, trip
 def test_lake_and_table_are_written_without_sorting(spark, folder, write_plans):
     assert bag(QUERIES["etl_yellow"](spark, folder), "file_month") == {1: 48, 2: 48}
     assert_unsorted(write_plans())
+
+
+def test_rate_code_examples_are_cleaned_in_bounded_tasks(raw, trip_shuffles):
+    examples = rate_code.trips_with_reported_code(raw, YELLOW)
+    shuffles = trip_shuffles(examples)
+    assert len(shuffles) == 1
+    assert_bounded(shuffles)
+    assert bag(examples, "file_month", "reported_code") == {(1, 1): 50, (2, 1): 48}

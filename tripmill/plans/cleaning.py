@@ -9,7 +9,7 @@ Within each file, in this order:
 5. the rest get their warehouse names, types and calendar labels.
 
 The file key is only ever one more grouping column, so a large file is spread over all tasks.
-Step 1 is the one shuffle of whole rows.
+Step 1 is the one shuffle of whole rows. A census of at most one column comes first, and sizes it.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from tripmill.functions import calendar
 from tripmill.functions.numbers import is_not_integer, number_text
 from tripmill.functions.times import is_unreadable_time
 from tripmill.months import Month, filed_in_sql
+from tripmill.operators.spread import spread
 from tripmill.services import FHV, FILE_KEY, GREEN, Field, Service
 
 # Columns whose raw values may not fit the table. A rejected row names its first offender.
@@ -35,6 +36,7 @@ UNREADABLE_TIME = "unreadable_time"
 NOT_AN_INTEGER = "not_an_integer"
 
 _UNFIT_CODE = is_not_integer("nanvl(ratecodeid, NULL)")
+_IN_A_FILE = "file_year IS NOT NULL AND file_month IS NOT NULL"
 
 # The columns of all services together. Yellow has those of green, one under another name.
 TRIP_TYPES = {"service": "string"} | GREEN.table_types | FHV.table_types
@@ -107,7 +109,8 @@ def clean_trips(
     """
     keep = keep or {}
     feed = feed_rows(raw, service)
-    feed = deal(feed) if deal else feed
+    census = census or _census_of_files(feed, service)
+    feed = deal(feed) if deal else _spread_copies(feed, census)
     columns = {name: name for name in [*service.table_types, *keep]} | _calendar_labels(options)
     typed = _typed_rows(service, options, keep, census=census)
     return _run(f"SELECT {_named(columns)} FROM ({typed})", {service: feed})
@@ -182,6 +185,15 @@ def all_trips(trips: Mapping[Service, DataFrame]) -> DataFrame:
     return union_all(frames)
 
 
+def _census_of_files(feed: DataFrame, service: Service) -> Census:
+    return take_census(feed.where(_IN_A_FILE), service)
+
+
+def _spread_copies(feed: DataFrame, census: Census) -> DataFrame:
+    """Feed rows in tasks of bounded size, with all copies of a row in the same one."""
+    return spread(feed, feed.columns, sum(census.rows.values()))
+
+
 def _run(statement: str, feeds: Mapping[Service, DataFrame]) -> DataFrame:
     """Plan a statement over the services' feed rows."""
     frames = {service.name: rows for service, rows in feeds.items()}
@@ -202,9 +214,8 @@ def _feed_columns(service: Service) -> list[str]:
 
 def _distinct_rows(service: Service, only: str = "true") -> str:
     # A join on the file key adds this filter to one side. Stated on both, their shuffles are equal.
-    in_a_file = "file_year IS NOT NULL AND file_month IS NOT NULL"
     return f"""
-        SELECT *, count(*) AS copies FROM {_feed(service)} WHERE {in_a_file} AND ({only})
+        SELECT *, count(*) AS copies FROM {_feed(service)} WHERE {_IN_A_FILE} AND ({only})
         GROUP BY ALL
     """
 
