@@ -12,10 +12,11 @@ import pytest
 from tests.builders import NAN, bag, raw_rows
 from tripmill.audits import raw_files
 from tripmill.frames import small_frame
-from tripmill.models import rate_code
+from tripmill.models import rate_code, tip
 from tripmill.operators import spread
 from tripmill.plans.loading import TripLoader
 from tripmill.queries.catalog import QUERIES
+from tripmill.queries.dataset import Dataset
 from tripmill.services import METERED, SERVICES, YELLOW
 from tripmill.sources.csv_files import ZONE_TYPES
 from tripmill.sources.warehouse import Warehouse
@@ -162,3 +163,9 @@ def test_rate_code_examples_are_cleaned_in_bounded_tasks(raw, trip_shuffles):
     assert len(shuffles) == 1
     assert_bounded(shuffles)
     assert bag(examples, "file_month", "reported_code") == {(1, 1): 50, (2, 1): 48}
+
+
+def test_tip_examples_are_cleaned_in_bounded_tasks(spark, folder, trip_shuffles):
+    examples = tip.card_trips(Dataset(spark, folder).trips(METERED))
+    assert_bounded(trip_shuffles(examples))
+    assert bag(examples, "generous") == {True: len(TRIPS), False: len(TRIPS)}

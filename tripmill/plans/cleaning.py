@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -26,6 +27,7 @@ from tripmill.functions.numbers import is_not_integer, number_text
 from tripmill.functions.times import is_unreadable_time
 from tripmill.months import Month, filed_in_sql
 from tripmill.operators.spread import spread
+from tripmill.runtime import side_by_side
 from tripmill.services import FHV, FILE_KEY, GREEN, Field, Service
 
 # Columns whose raw values may not fit the table. A rejected row names its first offender.
@@ -126,13 +128,16 @@ def clean_all_trips(
     `only` gives a condition that limits the work to some raw rows, while rate codes are still
     judged on whole files.
     """
+    feeds = {service: feed_rows(rows, service) for service, rows in raw.items()}
+    jobs = [partial(_census_of_files, feed, service) for service, feed in feeds.items()]
+    census = dict(zip(feeds, side_by_side(next(iter(raw.values())).sparkSession, jobs)))
     selects = [
         f"""SELECT {_named(_common_columns(service) | _calendar_labels(options))}
-        FROM ({_typed_rows(service, options, {}, only(service))})"""
+        FROM ({_typed_rows(service, options, {}, only(service), census[service])})"""
         for service in raw
     ]
-    feeds = {service: feed_rows(rows, service) for service, rows in raw.items()}
-    return _run(" UNION ALL ".join(selects), feeds)
+    dealt = {service: _spread_copies(feed, census[service]) for service, feed in feeds.items()}
+    return _run(" UNION ALL ".join(selects), dealt)
 
 
 def screened_rows(raw: DataFrame, service: Service) -> DataFrame:
