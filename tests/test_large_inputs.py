@@ -169,3 +169,12 @@ def test_tip_examples_are_cleaned_in_bounded_tasks(spark, folder, trip_shuffles)
     examples = tip.card_trips(Dataset(spark, folder).trips(METERED))
     assert_bounded(trip_shuffles(examples))
     assert bag(examples, "generous") == {True: len(TRIPS), False: len(TRIPS)}
+
+
+def test_audits_count_distinct_rows_in_bounded_tasks(raw, trip_shuffles):
+    counts = raw_files.cleaning_row_counts(raw, YELLOW)
+    assert_bounded(trip_shuffles(counts))
+    assert sorted(counts.collect()) == [(2019, 1, 52, 50, 50, 0, 50), (2019, 2, 48, 48, 48, 0, 48)]
+    support = raw_files.rate_code_support(raw, YELLOW)
+    assert_bounded(trip_shuffles(support))
+    assert sorted(support.collect()) == [(2019, 1, 1, 50, 50, 0), (2019, 2, 1, 48, 48, 0)]

@@ -31,7 +31,8 @@ def cleaning_row_counts(raw: DataFrame, service: Service) -> DataFrame:
 
 def rate_code_support(raw: DataFrame, service: Service) -> DataFrame:
     """The rate code that fills each file's gaps, and how many distinct rows speak for it."""
-    codes = commonest(feed_rows(raw, service).distinct(), FILE_KEY, "ratecodeid")
+    feed = feed_rows(raw, service)
+    codes = commonest(spread(feed, feed.columns, feed.count()).distinct(), FILE_KEY, "ratecodeid")
     return codes.withColumnsRenamed(
         {"commonest": "mode_code", "commonest_rows": "mode_rows", "present_rows": "coded_rows"}
     )

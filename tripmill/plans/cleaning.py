@@ -114,7 +114,7 @@ def clean_trips(
     census = census or _census_of_files(feed, service)
     feed = deal(feed) if deal else _spread_copies(feed, census)
     columns = {name: name for name in [*service.table_types, *keep]} | _calendar_labels(options)
-    typed = _typed_rows(service, options, keep, census=census)
+    typed = _typed_rows(service, options, keep, census)
     return _run(f"SELECT {_named(columns)} FROM ({typed})", {service: feed})
 
 
@@ -133,7 +133,7 @@ def clean_all_trips(
     census = dict(zip(feeds, side_by_side(next(iter(raw.values())).sparkSession, jobs)))
     selects = [
         f"""SELECT {_named(_common_columns(service) | _calendar_labels(options))}
-        FROM ({_typed_rows(service, options, {}, only(service), census[service])})"""
+        FROM ({_typed_rows(service, options, {}, census[service], only(service))})"""
         for service in raw
     ]
     dealt = {service: _spread_copies(feed, census[service]) for service, feed in feeds.items()}
@@ -142,13 +142,15 @@ def clean_all_trips(
 
 def screened_rows(raw: DataFrame, service: Service) -> DataFrame:
     """Each file's distinct rows as `copies`, `billable` and the first `bad_column`, if any."""
+    feed = feed_rows(raw, service)
+    census = _census_of_files(feed, service)
     statement = f"""
         SELECT file_year, file_month, copies, {is_billable(service)} AS billable,
                {_bad_column(service)} AS bad_column
         FROM (SELECT *, count(*) AS copies FROM {_feed(service)} GROUP BY ALL)
-        {_join_doubtful_code(service)}
+        {_join_doubtful_code(service, census)}
     """
-    return _run(statement, {service: feed_rows(raw, service)})
+    return _run(statement, {service: _spread_copies(feed, census)})
 
 
 def rejected_rows(raw: DataFrame, service: Service, census: Census | None = None) -> DataFrame:
@@ -156,17 +158,19 @@ def rejected_rows(raw: DataFrame, service: Service, census: Census | None = None
 
     Rows are screened before their copies are removed, so only the rejected ones are shuffled.
     """
+    feed = feed_rows(raw, service)
+    census = census or _census_of_files(feed, service)
     reason = f"IF(bad_column IN {TIME_COLUMNS}, '{UNREADABLE_TIME}', '{NOT_AN_INTEGER}')"
     statement = f"""
         SELECT DISTINCT *, {reason} AS reason
         FROM (
             SELECT feed.*, {_bad_column(service)} AS bad_column
-            FROM {_feed(service)} AS feed
+            FROM {{unshuffled}} AS feed
             {_join_doubtful_code(service, census)}
         )
         WHERE {is_billable(service)} AND bad_column IS NOT NULL
     """
-    return _run(statement, {service: feed_rows(raw, service)})
+    return _run(statement, {service: _spread_copies(feed, census)}, unshuffled=feed)
 
 
 def is_billable(service: Service) -> str:
@@ -199,10 +203,10 @@ def _spread_copies(feed: DataFrame, census: Census) -> DataFrame:
     return spread(feed, feed.columns, sum(census.rows.values()))
 
 
-def _run(statement: str, feeds: Mapping[Service, DataFrame]) -> DataFrame:
-    """Plan a statement over the services' feed rows."""
+def _run(statement: str, feeds: Mapping[Service, DataFrame], **others: DataFrame) -> DataFrame:
+    """Plan a statement over the services' feed rows, and `others` by their placeholders."""
     frames = {service.name: rows for service, rows in feeds.items()}
-    return next(iter(feeds.values())).sparkSession.sql(statement, **frames)
+    return next(iter(feeds.values())).sparkSession.sql(statement, **frames, **others)
 
 
 def _feed(service: Service) -> str:
@@ -229,8 +233,8 @@ def _typed_rows(
     service: Service,
     options: CleaningOptions,
     keep: Mapping[str, str],
+    census: Census,
     only: str = "true",
-    census: Census | None = None,
 ) -> str:
     """The accepted rows under their table's names and types, still without calendar labels."""
     values = {field.name: _table_value(field, options) for field in service.loaded_fields}
@@ -257,20 +261,15 @@ def _bad_column(service: Service) -> str:
     return f"CASE {cases} END"
 
 
-def _join_doubtful_code(service: Service, census: Census | None = None) -> str:
+def _join_doubtful_code(service: Service, census: Census) -> str:
     """Join the commonest rate code of just those files in which it could be unfit.
 
-    They are the files that hold an unfit code. There is normally none, which the `census` or else
-    a scan of one column shows, and Spark then drops the join.
+    They are the files that hold an unfit code. There is normally none, which the `census` shows,
+    and Spark then drops the join.
     """
     if not service.metered:
         return ""
-    in_doubtful_file = f"""(file_year, file_month) IN (
-        SELECT /*+ BROADCAST */ DISTINCT file_year, file_month FROM {_feed(service)}
-        WHERE {_UNFIT_CODE}
-    )"""
-    if census is not None:
-        in_doubtful_file = filed_in_sql(census.doubtful)
+    in_doubtful_file = filed_in_sql(census.doubtful)
     return _join_commonest_code(_distinct_rows(service, in_doubtful_file), "doubtful")
 
 
