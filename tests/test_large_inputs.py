@@ -14,6 +14,7 @@ from tripmill.audits import raw_files
 from tripmill.frames import small_frame
 from tripmill.models import rate_code, tip
 from tripmill.operators import spread
+from tripmill.plans import tables
 from tripmill.plans.loading import TripLoader
 from tripmill.queries.catalog import QUERIES
 from tripmill.queries.dataset import Dataset
@@ -178,3 +179,13 @@ def test_audits_count_distinct_rows_in_bounded_tasks(raw, trip_shuffles):
     support = raw_files.rate_code_support(raw, YELLOW)
     assert_bounded(trip_shuffles(support))
     assert sorted(support.collect()) == [(2019, 1, 1, 50, 50, 0), (2019, 2, 1, 48, 48, 0)]
+
+
+def test_a_republished_month_is_loaded_in_bounded_tasks(
+    spark, raw, lake, warehouse, written, trip_shuffles, write_plans
+):
+    TripLoader(warehouse, YELLOW).load(raw)
+    tables.apply_delivery(raw_rows(spark, YELLOW, *TRIPS[:30] * 4), YELLOW, lake, warehouse)
+    assert_bounded(trip_shuffles(written[YELLOW.table]), rows=120)
+    assert_unsorted(write_plans())
+    assert bag(warehouse.read(YELLOW.table), "file_month") == {1: 30, 2: 48}
