@@ -189,3 +189,9 @@ def test_a_republished_month_is_loaded_in_bounded_tasks(
     assert_bounded(trip_shuffles(written[YELLOW.table]), rows=120)
     assert_unsorted(write_plans())
     assert bag(warehouse.read(YELLOW.table), "file_month") == {1: 30, 2: 48}
+
+
+def test_a_star_is_written_without_sorting(spark, folder, write_plans):
+    facts = QUERIES["trip_star_schema"](spark, folder)
+    assert bag(facts, "dropoff_zone") == {"Quay": 3 * len(TRIPS)}
+    assert_unsorted([plan for plan in write_plans() if "fact_trips" in plan])
