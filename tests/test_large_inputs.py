@@ -195,3 +195,9 @@ def test_a_star_is_written_without_sorting(spark, folder, write_plans):
     facts = QUERIES["trip_star_schema"](spark, folder)
     assert bag(facts, "dropoff_zone") == {"Quay": 3 * len(TRIPS)}
     assert_unsorted([plan for plan in write_plans() if "fact_trips" in plan])
+
+
+def test_services_loaded_side_by_side_are_all_written_unsorted(spark, folder, write_plans):
+    assert bag(QUERIES["etl_all_services"](spark, folder), "row_count") == {len(TRIPS): 3, 1: 1}
+    assert_unsorted(write_plans())
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
