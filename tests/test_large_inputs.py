@@ -201,3 +201,10 @@ def test_services_loaded_side_by_side_are_all_written_unsorted(spark, folder, wr
     assert bag(QUERIES["etl_all_services"](spark, folder), "row_count") == {len(TRIPS): 3, 1: 1}
     assert_unsorted(write_plans())
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_live_counts_are_cleaned_in_bounded_tasks(spark, folder, written, trip_shuffles):
+    assert bag(QUERIES["stream_pickup_counts"](spark, folder), "trips") == {3 * len(TRIPS): 3}
+    _of_totals, *of_trips = trip_shuffles(written["pickup_counts_by_file"])
+    assert len(of_trips) == len(SERVICES)
+    assert_bounded(of_trips)
