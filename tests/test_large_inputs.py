@@ -208,3 +208,11 @@ def test_live_counts_are_cleaned_in_bounded_tasks(spark, folder, written, trip_s
     _of_totals, *of_trips = trip_shuffles(written["pickup_counts_by_file"])
     assert len(of_trips) == len(SERVICES)
     assert_bounded(of_trips)
+
+
+def test_a_restart_shuffles_its_files_once(spark, folder, written, trip_shuffles):
+    log = QUERIES["resume_interrupted_load"](spark, folder)
+    assert bag(log, "file_month", "table_rows") == {(1, 48): 3, (2, 96): 3}
+    shuffles = trip_shuffles(written[YELLOW.table])
+    assert len(shuffles) == 1
+    assert_bounded(shuffles, rows=48)
