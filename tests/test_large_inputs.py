@@ -15,6 +15,7 @@ from tripmill.frames import small_frame
 from tripmill.models import rate_code, tip
 from tripmill.operators import spread
 from tripmill.plans import tables
+from tripmill.plans.cleaning import clean_trips
 from tripmill.plans.loading import TripLoader
 from tripmill.queries.catalog import QUERIES
 from tripmill.queries.dataset import Dataset
@@ -216,3 +217,19 @@ def test_a_restart_shuffles_its_files_once(spark, folder, written, trip_shuffles
     shuffles = trip_shuffles(written[YELLOW.table])
     assert len(shuffles) == 1
     assert_bounded(shuffles, rows=48)
+
+
+def test_a_load_parses_its_times_before_the_shuffle(spark, lake, warehouse, written, capsys):
+    # Deliberately unreadable times. They differ, so their rate code is the commonest one.
+    odd = ["soon", "2019-02-30 08:00:00", "2019-01-07T08:00:00", None]
+    rows = [{"pickup_datetime": text, "ratecodeid": 5.0} for text in odd]
+    rows += [{"extra": 1.0}, {"extra": 2.0}, {}, {}, {"ratecodeid": None}]
+    lake.replace_months(YELLOW, raw_rows(spark, YELLOW, *rows))
+    TripLoader(warehouse, YELLOW).load(lake.read(YELLOW))
+    stored = warehouse.read(YELLOW.table)
+    assert bag(stored, "rate_code_id") == {1: 3, 5: 2}
+    assert bag(stored) == bag(clean_trips(lake.read(YELLOW), YELLOW))
+    written[YELLOW.table].explain("formatted")
+    groupings = re.findall(r"Keys \[\d+\]: .*total_amount.*", capsys.readouterr().out)
+    assert groupings
+    assert all("pickup_time#" in keys and "dropoff_time#" in keys for keys in groupings)

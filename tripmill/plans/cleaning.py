@@ -20,13 +20,14 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripmill.frames import aggregate, check_columns, union_all
 from tripmill.functions import calendar
 from tripmill.functions.numbers import is_not_integer, number_text
-from tripmill.functions.times import is_unreadable_time
-from tripmill.months import Month, filed_in_sql
-from tripmill.operators.spread import spread
+from tripmill.functions.times import is_unreadable_time, parse_time
+from tripmill.months import Month, filed_in, filed_in_sql
+from tripmill.operators.spread import spread, spread_by_file
 from tripmill.runtime import side_by_side
 from tripmill.services import FHV, FILE_KEY, GREEN, Field, Service
 
@@ -118,6 +119,24 @@ def clean_trips(
     return _run(f"SELECT {_named(columns)} FROM ({typed})", {service: feed})
 
 
+def clean_files(
+    raw: DataFrame,
+    service: Service,
+    months: Sequence[Month],
+    census: Census,
+    options: CleaningOptions = DEFAULT_OPTIONS,
+) -> DataFrame:
+    """`clean_trips` of the given files, in tasks that hold few files and so write well-sized parts.
+
+    Each time is parsed once, before the shuffle, which also leaves less to move and to compare.
+    """
+    counts = {month: census.rows[month] for month in months if month in census.rows}
+    feed = _parse_times(feed_rows(raw, service).where(filed_in(months)), service)
+    columns = {name: name for name in service.table_types} | _calendar_labels(options)
+    typed = _typed_rows(service, options, {name: name for name in TIME_COLUMNS}, census)
+    return _run(f"SELECT {_named(columns)} FROM ({typed})", {service: spread_by_file(feed, counts)})
+
+
 def clean_all_trips(
     raw: Mapping[Service, DataFrame],
     options: CleaningOptions = DEFAULT_OPTIONS,
@@ -198,6 +217,18 @@ def _census_of_files(feed: DataFrame, service: Service) -> Census:
     return take_census(feed.where(_IN_A_FILE), service)
 
 
+def _parse_times(feed: DataFrame, service: Service) -> DataFrame:
+    """Feed rows with their times added as `TIME_COLUMNS`. Only an unreadable one keeps its text.
+
+    A readable time has one spelling, so the same rows are copies of each other as before.
+    """
+    texts = {name: service.feed_name(name) for name in TIME_COLUMNS}
+    parsed = feed.withColumns({name: F.expr(parse_time(text)) for name, text in texts.items()})
+    return parsed.withColumns(
+        {text: F.expr(f"IF({name} IS NULL, {text}, NULL)") for name, text in texts.items()}
+    )
+
+
 def _spread_copies(feed: DataFrame, census: Census) -> DataFrame:
     """Feed rows in tasks of bounded size, with all copies of a row in the same one."""
     return spread(feed, feed.columns, sum(census.rows.values()))
@@ -236,7 +267,10 @@ def _typed_rows(
     census: Census,
     only: str = "true",
 ) -> str:
-    """The accepted rows under their table's names and types, still without calendar labels."""
+    """The accepted rows under their table's names and types, still without calendar labels.
+
+    An expression in `keep` takes the place of a table column of the same name.
+    """
     values = {field.name: _table_value(field, options) for field in service.loaded_fields}
     fill = _join_commonest_code(_distinct_rows(service), "fill") if service.metered else ""
     # By naming `copies` the screening stays above the shuffle, which the fill can then share.

@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 from tripmill.frames import aggregate, check_columns, small_frame, union_all
 from tripmill.functions.calendar import NO_SEASON, TimeRange, range_label
 from tripmill.months import Month, filed_in, months_of
-from tripmill.operators.spread import spread_by_file
 from tripmill.plans.cleaning import (
     NOT_AN_INTEGER,
     TIME_COLUMNS,
     UNREADABLE_TIME,
     Census,
     CleaningOptions,
-    clean_trips,
+    clean_files,
     feed_rows,
     rejected_rows,
     take_census,
@@ -155,15 +154,7 @@ class TripLoader:
         options = self.options()
 
         def write_trips() -> None:
-            # Dealt by file, the tasks that remove the copies also write well-sized parts.
-            counts = {month: census.rows[month] for month in months if month in census.rows}
-            trips = clean_trips(
-                raw.where(filed_in(months)),
-                self.service,
-                options,
-                census=census,
-                deal=partial(spread_by_file, counts=counts),
-            )
+            trips = clean_files(raw, self.service, months, census, options)
             self.warehouse.replace_partitions(self.trips, trips, months)
 
         def write_quarantine() -> None:
