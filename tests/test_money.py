@@ -1,12 +1,14 @@
 """Absurd amounts, which cleaning lets through, give exact cents or null but never an error."""
 
+import re
 from collections import Counter
 
 import pytest
 
 from tests.builders import bag, raw_rows
 from tripmill.audits import fares
-from tripmill.frames import small_frame
+from tripmill.frames import aggregate, small_frame
+from tripmill.functions.numbers import money_sum
 from tripmill.models.tip import card_trips
 from tripmill.months import months_of
 from tripmill.plans.cleaning import by_service, clean_all_trips
@@ -59,3 +61,24 @@ def test_daily_revenue(warehouse, raw, trips):
     assert bag(revenue.read(), "dropoff_location_id", "total_cents") == Counter(
         [(1, HUGE), (2, None), (3, 0)]
     )
+
+
+def test_whole_cents_add_up_as_integers_to_the_sum_of_their_decimals(spark, capsys):
+    groups = [
+        [0.1, 0.2, -0.07, 9999.99, None],
+        [0.29, 1e4, 1.005, 0.00000001, 0.1 + 0.2],
+        [n / 100 for n in range(-999_999, 999_999, 997)],
+        [None, float("nan"), 1e300],
+        [1.7e308, 12.8],
+        [5e29, 12.8],
+        [9e29, 9e29, 12.8],
+        [-0.0],
+    ]
+    rows = [(key, amount) for key, amounts in enumerate(groups) for amount in amounts]
+    amounts = small_frame(spark, rows, {"key": "int", "x": "double"})
+    found = aggregate(amounts, ["key"], total=money_sum("x"))
+    decimals = aggregate(amounts, ["key"], total="try_sum(try_cast(x AS DECIMAL(38, 8)))")
+    assert found.dtypes == decimals.dtypes
+    assert bag(found) == bag(decimals)
+    found.explain()
+    assert re.search(r"partial_sum\(if .*? as bigint\) else null\)", capsys.readouterr().out)

@@ -27,7 +27,14 @@ def money_sum(amount: str) -> str:
 
     An amount from 1e30 up counts as missing, and a sum that large is null.
     """
-    return f"try_sum(try_cast({amount} AS DECIMAL(38, 8)))"
+    # Making a decimal of a double is slow, so everyday amounts of whole cents add up as integers.
+    everyday = f"abs({amount}) < 1e4 AND rint({amount} * 100) / 100 = {amount}"
+    in_cents = f"sum(IF({everyday}, bigint(rint({amount} * 100)), NULL)) * 0.01BD"
+    other = f"try_cast(IF({everyday}, NULL, {amount}) AS DECIMAL(38, 8))"
+    # With all 38 digits in use, Spark would drop the last place to make room for a carry.
+    exact = f"try_cast(try_sum({other}) AS DECIMAL(37, 8)) + coalesce({in_cents}, 0)"
+    huge = f"try_cast(try_sum({other}) + coalesce({in_cents}, 0) AS DECIMAL(38, 8))"
+    return f"IF(count({other}) = 0, {in_cents}, coalesce({exact}, {huge}))"
 
 
 def number_text(number: str, whole_suffix: str = "") -> str:
