@@ -13,6 +13,7 @@ from tests.builders import NAN, bag, raw_rows
 from tripmill.audits import raw_files
 from tripmill.frames import small_frame
 from tripmill.models import rate_code, tip
+from tripmill.months import Month
 from tripmill.operators import spread
 from tripmill.plans import tables
 from tripmill.plans.cleaning import clean_trips
@@ -83,6 +84,21 @@ def written(monkeypatch):
     return frames
 
 
+@pytest.fixture
+def task_rows(spark, monkeypatch):
+    """The rows per task of each shuffle planned, if one file of `TRIPS` fills an unsorted one."""
+    shares, task_count = [], spread._task_count
+
+    def note(rows, count):
+        shares.append(count / task_count(rows, count))
+        return task_count(rows, count)
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 1)
+    monkeypatch.setattr(spread, "_UNSORTED_TASKS", 6)
+    monkeypatch.setattr(spread, "_task_count", note)
+    return shares
+
+
 @pytest.fixture
 def write_plans(spark):
     """Gives the plans of the writes that the test has run so far."""
@@ -233,3 +249,13 @@ def test_a_load_parses_its_times_before_the_shuffle(spark, lake, warehouse, writ
     groupings = re.findall(r"Keys \[\d+\]: .*total_amount.*", capsys.readouterr().out)
     assert groupings
     assert all("pickup_time#" in keys and "dropoff_time#" in keys for keys in groupings)
+
+
+def test_tasks_do_not_grow_with_a_very_large_delivery(spark, lake, warehouse, task_rows):
+    tables.apply_delivery(raw_rows(spark, YELLOW, {}, {"file_month": 3}), YELLOW, lake, warehouse)
+    tables.apply_delivery(raw_rows(spark, YELLOW, *TRIPS, *EQUAL_PAIRS), YELLOW, lake, warehouse)
+    assert max(task_rows) <= TASK_ROWS
+    assert bag(warehouse.read(YELLOW.table), "file_month") == {1: 50, 2: 48, 3: 1}
+    months = [Month(2019, month) for month in (1, 2, 3)]
+    TripLoader(warehouse, YELLOW).load(raw_rows(spark, YELLOW, *TRIPS), months)
+    assert bag(warehouse.read(YELLOW.table), "file_month") == {1: 48, 2: 48}

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tripmill.frames import aggregate, check_columns, small_frame, union_all
 from tripmill.functions.calendar import NO_SEASON, TimeRange, range_label
 from tripmill.months import Month, filed_in, months_of
+from tripmill.operators.spread import file_batches
 from tripmill.plans.cleaning import (
     NOT_AN_INTEGER,
     TIME_COLUMNS,
@@ -150,12 +151,16 @@ class TripLoader:
         return months
 
     def write(self, raw: DataFrame, months: Sequence[Month], census: Census) -> None:
-        """Replace these files' trips and quarantined rows, without recording it."""
+        """Replace these files' trips and quarantined rows, without recording it.
+
+        Very many rows are cleaned and written in batches of whole files, so that tasks do not grow.
+        """
         options = self.options()
 
         def write_trips() -> None:
-            trips = clean_files(raw, self.service, months, census, options)
-            self.warehouse.replace_partitions(self.trips, trips, months)
+            for batch, _ in file_batches({month: census.rows.get(month, 0) for month in months}):
+                trips = clean_files(raw, self.service, batch, census, options)
+                self.warehouse.replace_partitions(self.trips, trips, batch)
 
         def write_quarantine() -> None:
             rejected = rejected_rows(raw.where(filed_in(months)), self.service, census)
