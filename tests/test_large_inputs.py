@@ -20,9 +20,10 @@ from tripmill.plans.cleaning import clean_trips
 from tripmill.plans.loading import TripLoader
 from tripmill.queries.catalog import QUERIES
 from tripmill.queries.dataset import Dataset
+from tripmill.runtime import default_settings
 from tripmill.services import METERED, SERVICES, YELLOW
 from tripmill.sources.csv_files import ZONE_TYPES
-from tripmill.sources.warehouse import Warehouse
+from tripmill.sources.warehouse import Table, Warehouse
 
 TASK_ROWS = 10
 
@@ -259,3 +260,16 @@ def test_tasks_do_not_grow_with_a_very_large_delivery(spark, lake, warehouse, ta
     months = [Month(2019, month) for month in (1, 2, 3)]
     TripLoader(warehouse, YELLOW).load(raw_rows(spark, YELLOW, *TRIPS), months)
     assert bag(warehouse.read(YELLOW.table), "file_month") == {1: 48, 2: 48}
+
+
+def test_a_star_is_stored_compactly_and_joins_its_bases_first(spark, folder, capsys):
+    facts = QUERIES["trip_star_schema"](spark, folder)
+    assert {file.split(".")[-2] for file in facts.inputFiles()} == {"zstd"}
+    facts.explain()
+    assert re.findall(r"Join \[(\w+)#", capsys.readouterr().out)[-1] == "base_key"
+
+
+def test_tables_keep_a_codec_that_the_session_sets(spark, warehouse):
+    with default_settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        warehouse.overwrite(Table.like("numbers", spark.range(3)), spark.range(3))
+    assert {file.split(".")[-2] for file in warehouse.read("numbers").inputFiles()} == {"snappy"}

@@ -73,12 +73,13 @@ class StarSchema:
     def read(self) -> DataFrame:
         """Every stored fact with the values of its dimensions."""
         joined = self.warehouse.read(FACTS)
+        # Only bases can outgrow a broadcast. Joined first, their shuffle carries no other texts.
+        for name in ("base", "date"):
+            joined = joined.join(self._dimension(name), f"{name}_key")
         for side in ("pickup", "dropoff"):
             zones = self._dimension("zone")
             zones = zones.toDF(*(f"{side}_{column}" for column in zones.columns))
             joined = joined.join(zones, f"{side}_zone_key")
-        for name in ("date", "base"):
-            joined = joined.join(self._dimension(name), f"{name}_key")
         places = ("location_id", "zone", "borough")
         return joined.select(
             "trip_key",
