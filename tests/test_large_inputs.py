@@ -273,3 +273,8 @@ def test_tables_keep_a_codec_that_the_session_sets(spark, warehouse):
     with default_settings(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
         warehouse.overwrite(Table.like("numbers", spark.range(3)), spark.range(3))
     assert {file.split(".")[-2] for file in warehouse.read("numbers").inputFiles()} == {"snappy"}
+
+
+def test_tasks_do_not_grow_with_the_backlog_of_a_stream(spark, folder, task_rows):
+    assert bag(QUERIES["stream_pickup_counts"](spark, folder), "trips") == {3 * len(TRIPS): 3}
+    assert max(task_rows) <= TASK_ROWS

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmill.frames import aggregate, small_frame, union_all
 from tripmill.functions.numbers import money_sum
 from tripmill.months import Month, filed_in
-from tripmill.plans.cleaning import DEFAULT_OPTIONS, TRIP_TYPES, clean_all_trips
+from tripmill.operators.spread import file_batches
+from tripmill.plans.cleaning import DEFAULT_OPTIONS, TRIP_TYPES, all_trips, clean_files, take_census
 from tripmill.plans.options import TableOptions
 from tripmill.reports.zone_join import with_zone
 from tripmill.services import FILE_KEY, METERED, SERVICES, Service
@@ -30,7 +31,8 @@ class LiveSummary:
     summary from all such rows. The shares are the stream's state. They are stored by file, so only
     new files are ever cleaned, and a file that is seen again replaces its share. This suits
     summaries whose size does not grow with the trips, since all of it is rewritten each time.
-    Files are cleaned with the options of their service's table, if the warehouse has one.
+    Files are cleaned with the options of their service's table, if the warehouse has one. A very
+    large backlog is cleaned in several shuffles of whole files, so that tasks do not grow with it.
     """
 
     name: str
@@ -53,7 +55,12 @@ class LiveSummary:
 
         def cleaned(service: Service, months: Sequence[Month]) -> DataFrame:
             options = TableOptions(warehouse, service).read() or DEFAULT_OPTIONS
-            return clean_all_trips({service: lake.read(service).where(filed_in(months))}, options)
+            raw = lake.read(service)
+            census = take_census(raw.where(filed_in(months)), service)
+            return union_all(
+                all_trips({service: clean_files(raw, service, batch, census, options)})
+                for batch, _ in file_batches(census.rows)
+            )
 
         def update(arrivals: Arrivals) -> None:
             trips = union_all(cleaned(*arrival) for arrival in arrivals.items())
