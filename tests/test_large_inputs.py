@@ -278,3 +278,8 @@ def test_tables_keep_a_codec_that_the_session_sets(spark, warehouse):
 def test_tasks_do_not_grow_with_the_backlog_of_a_stream(spark, folder, task_rows):
     assert bag(QUERIES["stream_pickup_counts"](spark, folder), "trips") == {3 * len(TRIPS): 3}
     assert max(task_rows) <= TASK_ROWS
+
+
+def test_tasks_do_not_grow_with_a_first_load_of_all_services(spark, folder, task_rows):
+    assert bag(QUERIES["etl_all_services"](spark, folder), "row_count") == {len(TRIPS): 3, 1: 1}
+    assert max(task_rows) <= TASK_ROWS

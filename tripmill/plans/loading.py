@@ -156,15 +156,18 @@ class TripLoader:
         Very many rows are cleaned and written in batches of whole files, so that tasks do not grow.
         """
         options = self.options()
+        counts = {month: census.rows.get(month, 0) for month in months}
 
         def write_trips() -> None:
-            for batch, _ in file_batches({month: census.rows.get(month, 0) for month in months}):
+            for batch, _ in file_batches(counts):
                 trips = clean_files(raw, self.service, batch, census, options)
                 self.warehouse.replace_partitions(self.trips, trips, batch)
 
         def write_quarantine() -> None:
-            rejected = rejected_rows(raw.where(filed_in(months)), self.service, census)
-            self.warehouse.replace_partitions(self.quarantine, rejected, months)
+            for batch, _ in file_batches(counts):
+                own = census._replace(rows={month: counts[month] for month in batch})
+                rejected = rejected_rows(raw.where(filed_in(batch)), self.service, own)
+                self.warehouse.replace_partitions(self.quarantine, rejected, batch)
 
         side_by_side(raw.sparkSession, [write_trips, write_quarantine])
 
