@@ -283,3 +283,22 @@ def test_tasks_do_not_grow_with_the_backlog_of_a_stream(spark, folder, task_rows
 def test_tasks_do_not_grow_with_a_first_load_of_all_services(spark, folder, task_rows):
     assert bag(QUERIES["etl_all_services"](spark, folder), "row_count") == {len(TRIPS): 3, 1: 1}
     assert max(task_rows) <= TASK_ROWS
+
+
+def test_a_load_that_stops_between_batches_is_finished_by_a_restart(
+    raw, warehouse, task_rows, monkeypatch
+):
+    replace_partitions = warehouse.replace_partitions
+
+    def fail_on_february(table, rows, months):
+        if months == [Month(2019, 2)]:
+            raise ConnectionError("made-up failure")
+        replace_partitions(table, rows, months)
+
+    with monkeypatch.context() as faulty, pytest.raises(ConnectionError):
+        faulty.setattr(warehouse, "replace_partitions", fail_on_february)
+        TripLoader(warehouse, YELLOW).load_new(raw)
+    assert bag(warehouse.read(YELLOW.table), "file_month") == {1: 50}
+    TripLoader(warehouse, YELLOW).load_new(raw)
+    assert bag(warehouse.read(YELLOW.table), "file_month") == {1: 50, 2: 48}
+    assert bag(tables.load_history(warehouse, [YELLOW]), "table_rows") == {50: 1, 98: 1}
